@@ -53,7 +53,9 @@ def finite_double(name: str) -> Column:
 
 def all_finite(names: Iterable[str]) -> Column:
     """True where none of the columns is null, NaN or infinite, and false elsewhere."""
-    return F.expr(f"coalesce({' AND '.join(map(is_finite_sql, names)) or 'true'}, false)")
+    # A plain conjunction: Catalyst multiplies a condition on many columns by each alias of them.
+    tests = (f"{quoted(name)} IS NOT NULL AND {is_finite_sql(name)}" for name in names)
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what the queries return, independently of how Spark computes it.
 
-``<query>.sql`` belongs to the query of that name. A line ``-- uses: a, b`` puts the statements
-``parts/a.sql`` and ``parts/b.sql`` in front as the relations ``a`` and ``b``.
+``<query>.sql`` belongs to the query of that name. A line ``-- uses: a, b as c`` puts the statements
+``parts/a.sql`` and ``parts/b.sql`` in front as the relations ``a`` and ``c``.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ def _parts(text: str) -> dict[str, str]:
     """The parts that a statement needs, each after those that it needs itself."""
     found = {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-        for part in line.split(", "):
+        for entry in line.split(", "):
+            part, _, alias = entry.partition(" as ")
             body = (_FOLDER / "parts" / f"{part}.sql").read_text(encoding="utf-8")
-            found |= _parts(body) | {part: body}
+            found |= _parts(body) | {alias or part: body}
     return found
