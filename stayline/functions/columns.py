@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -30,9 +30,14 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def name_at(names: Sequence[str], position: str = "position") -> Column:
+def value_at(values: Iterable[Any], data_type: str = "double", position: str = "position") -> Column:
+    """The one of ``values`` that a zero-based position column stands for."""
+    return constant(list(values), f"array<{data_type}>")[F.col(position)]
+
+
+def name_at(names: Iterable[str], position: str = "position") -> Column:
     """The name that a zero-based position column stands for."""
-    return constant(list(names), "array<string>")[F.col(position)]
+    return value_at(names, "string", position)
 
 
 def is_finite_sql(name: str) -> str:
@@ -46,6 +51,11 @@ def finite(name: str) -> Column:
     return F.expr(f"if({is_finite_sql(name)}, {quoted(name)}, NULL) AS {quoted(name)}")
 
 
+def as_double(name: str) -> Column:
+    """The column as a double, under its own name."""
+    return F.expr(f"double({quoted(name)}) AS {quoted(name)}")
+
+
 def finite_double(name: str) -> Column:
     """The column as a double, with NaN and infinities turned into null."""
     return F.expr(f"if({is_finite_sql(name)}, double({quoted(name)}), NULL) AS {quoted(name)}")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.columns import SCORE_DECIMALS, all_finite, rounded
+from stayline.functions.columns import all_present
 from stayline.jobs import training
 from stayline.models.forests import Forests
 from stayline.models.store import Models, ModelSet, stacked
 from stayline.operators.accounts import UPDATE_ORDER, newest_updates
-from stayline.operators.encoding import with_label
-from stayline.operators.roc import roc_auc
+from stayline.operators.encoding import scorable, with_label
+from stayline.operators.roc import as_scores, roc_auc
 from stayline.plans.parallel import run_together, spread
 from stayline.plans.small import local_frame
 from stayline.plans.workspace import pinned
@@ -34,8 +35,9 @@ def retrain_and_compare(extract: DataFrame, updates: DataFrame, saved: ModelSet)
         fields = ["customer_id", *UPDATE_ORDER, settings.label, *settings.categories, *settings.measures]
         newest = newest_updates(with_label(updates, settings.target).select(fields))
         rows = newest.join(extract.select("customer_id").distinct(), "customer_id", "anti")
-        rows = saved.rates.apply(prepared.rates.apply(rows, new_rates, "customer_id"), settings.rate_columns, "customer_id")
-        return pinned(rows.where(all_finite([*settings.features, *new_rates.values()])))
+        rows = saved.rates.apply(rows, settings.rate_columns, "customer_id")
+        rows = prepared.rates.apply(rows, new_rates, "customer_id")
+        return pinned(scorable(rows, settings).where(all_present(new_rates.values())))
 
     def new_model() -> Models | None:
         return training.fit_logistic_model(prepared, settings) if prepared.classes.has_both else None
@@ -43,16 +45,15 @@ def retrain_and_compare(extract: DataFrame, updates: DataFrame, saved: ModelSet)
     test, fitted = run_together(spark, [later_customers, new_model])
     scores = old_models.score(test, [settings.label])
     if fitted:
-        reencoded = test.withColumns({name: F.col(new_rates[category]) for category, name in settings.rate_columns.items()})
+        reencoded = test.withColumns({settings.rate_columns[name]: F.col(new) for name, new in new_rates.items()})
         scores = scores.union(fitted.score(reencoded, [settings.label]).withColumn("model_id", F.lit(None)))
-    judged = scores.withColumns({"true_label": F.col(settings.label), "score": rounded(F.col("log_odds"), SCORE_DECIMALS)})
-    areas = roc_auc(judged, ["model_id"]).selectExpr("model_id", "n_positive + n_negative AS n_test", "auc")
+    areas = roc_auc(as_scores(scores, settings.label, "log_odds"), ["model_id"]).select("model_id", "auc")
 
     # Every model has a row, also where there is nothing to test it on.
     ids = [model.model_id for model in old_models.models] + [None]
-    n_test = test.count()
-    listed = local_frame(spark, [(model_id, n_test, None) for model_id in ids], "model_id bigint, n_test bigint, auc double")
-    return listed.union(areas).groupBy("model_id").agg(F.max("n_test").alias("n_test"), F.max("auc").alias("auc"))
+    listed = local_frame(spark, [(model_id, None) for model_id in ids], "model_id bigint, auc double")
+    n_test = F.lit(test.count()).cast("bigint").alias("n_test")
+    return listed.union(areas).groupBy("model_id").agg(n_test, F.max("auc").alias("auc"))
 
 
 def compare_reloaded(accounts: DataFrame, settings: RunSettings) -> DataFrame:
@@ -64,11 +65,12 @@ def compare_reloaded(accounts: DataFrame, settings: RunSettings) -> DataFrame:
     def forest() -> Models:
         return Forests(pinned(training.fit_forest(prepared, settings.forest, settings).table), settings.features)
 
-    def compared(fit) -> tuple[str, DataFrame]:
+    def compared(fit: Callable[[], Models]) -> tuple[str, DataFrame]:
         fitted = fit()
         loaded = training.saved(fitted, prepared.rates, settings)
         before = fitted.score(rows, [*keep, *settings.features]).drop("model_id")
-        after = loaded.score(before.withColumnRenamed("probability_1", "probability_before"), [*keep, "probability_before"])
+        before = before.withColumnRenamed("probability_1", "probability_before")
+        after = loaded.score(before, [*keep, "probability_before"])
         return fitted.kind, after.select(*keep, "probability_before", F.col("probability_1").alias("probability_after"))
 
     fits = [partial(training.fit_logistic_model, prepared, settings), forest]

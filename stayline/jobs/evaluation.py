@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.columns import SCORE_DECIMALS, rounded
+from stayline.functions.columns import SCORE_DECIMALS
 from stayline.functions.labels import predicted_class
 from stayline.models.explanations import rank_importances, shap_ranking
 from stayline.models.store import MODEL_KEYS, Models, ModelSet, stacked
@@ -21,13 +21,6 @@ from stayline.sources.reports import write_reports
 from stayline.sources.tables import write_table
 
 
-def judged(probabilities: DataFrame, settings: RunSettings) -> DataFrame:
-    """Add the columns that metrics read: ``true_label``, and ``score`` as the rounded probability."""
-    return probabilities.withColumns(
-        {"true_label": F.col(settings.label), "score": rounded(F.col("probability"), SCORE_DECIMALS)}
-    )
-
-
 def feature_ranking(models: Mapping[str, Models]) -> DataFrame:
     """Each model's features by signed coefficient or by decrease in impurity."""
     return rank_importances(stacked({kind: own.importances() for kind, own in models.items()}), MODEL_KEYS)
@@ -45,11 +38,17 @@ def write_classification_reports(scores: DataFrame, settings: RunSettings, by_sp
 
 
 def write_roc_curves(scores: DataFrame, settings: RunSettings) -> DataFrame:
-    """Write ``roc_curves``, one table with a folder per model."""
-    return write_table(roc.roc_curve(scores, MODEL_KEYS), f"{settings.results_dir}/roc_curves", MODEL_KEYS)
+    """Write ``roc_curves``, one table with a folder per model, and ``roc_auc``, which is returned."""
+    curves, areas = roc.curve_and_auc(scores, MODEL_KEYS)
+    writes = [
+        partial(write_table, curves, f"{settings.results_dir}/roc_curves", MODEL_KEYS),
+        partial(write_table, areas, f"{settings.results_dir}/roc_auc"),
+    ]
+    return run_together(scores.sparkSession, writes)[-1]
 
 
 def write_feature_ranking(models: Mapping[str, Models], settings: RunSettings) -> DataFrame:
+    """Write ``feature_ranking``, one table with a folder per model."""
     return write_table(feature_ranking(models), f"{settings.results_dir}/feature_ranking", MODEL_KEYS)
 
 
@@ -66,9 +65,9 @@ def evaluate(
 ) -> DataFrame:
     """Write every model's report, ROC curve, feature ranking and SHAP values; return reports and AUC.
 
-    ``scores`` are the models' ``judged`` predictions for ``rows``, already written or pinned.
+    ``scores`` are the models' written predictions for ``rows``, with the columns of ``roc.as_scores``.
     """
-    reports, *_ = run_together(
+    reports, areas, *_ = run_together(
         rows.sparkSession,
         [
             partial(write_classification_reports, scores, settings),
@@ -77,8 +76,7 @@ def evaluate(
             *(partial(write_shap, own, rows, background, settings) for own in models.values()),
         ],
     )
-    areas = roc.roc_auc(scores, MODEL_KEYS).select(*MODEL_KEYS, "auc")
-    return reports.join(areas, list(MODEL_KEYS), "left")
+    return reports.join(areas.select(*MODEL_KEYS, "auc"), list(MODEL_KEYS), "left")
 
 
 def labelled_features(accounts: DataFrame, saved: ModelSet, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -94,4 +92,4 @@ def evaluate_saved(accounts: DataFrame, saved: ModelSet, settings: RunSettings)
     probabilities = saved.probabilities(rows, [settings.id_column, settings.label])
     predictions = probabilities.withColumn("prediction", predicted_class(F.col("probability"), SCORE_DECIMALS))
     written = write_table(predictions, f"{settings.results_dir}/predictions")
-    return evaluate(saved.models, judged(written, settings), rows, rows, settings)
+    return evaluate(saved.models, roc.as_scores(written, settings.label, "probability"), rows, rows, settings)

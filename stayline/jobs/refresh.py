@@ -71,7 +71,8 @@ class ScoreTable:
         batch = self._table.next_batch()
         newest = newest_updates(self._models.features_of(updates, ["update_id", "changed_at", "customer_id"]))
         changes = newer_rows(self._table, self._models.probabilities(newest, ["customer_id", *UPDATE_ORDER]), batch)
-        self._table.merge(changes.select(*self._table.keys, *UPDATE_ORDER, "stored.old_probability", "probability"), batch)
+        columns = [*self._table.keys, *UPDATE_ORDER, "stored.old_probability", "probability"]
+        self._table.merge(changes.select(columns), batch)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("rescored", F.col("update_id").isNotNull()).drop(*UPDATE_ORDER)

@@ -86,7 +86,9 @@ def fit_logistic_model(prepared: Prepared, settings: RunSettings) -> LogisticMod
 
 def fit_forest(prepared: Prepared, forest: ForestSettings, settings: RunSettings) -> Forests:
     """One forest as a lazy table, which is grown when it is saved or pinned."""
-    trees = grow_forests(prepared.train, settings.features, settings.label, settings.id_column, [forest], settings.seed, prepared.classes)
+    trees = grow_forests(
+        prepared.train, settings.features, settings.label, settings.id_column, [forest], settings.seed, prepared.classes
+    )
     return Forests(trees, settings.features)
 
 

@@ -27,7 +27,7 @@ from stayline.models.splits import BINS, LEAF, NODE, Draws, Rules
 from stayline.models.training_rows import ClassCounts
 from stayline.models.trees import descend
 from stayline.operators.profile import measure_values
-from stayline.plans.small import local_frame
+from stayline.plans.small import few_rows, local_frame
 from stayline.plans.workspace import pinned
 from stayline.settings import ForestSettings
 from stayline.sources.tables import SCHEMAS
@@ -91,7 +91,8 @@ def grow_forests(
         first_tree_id += forest.n_estimators
 
     per_wave = trees_per_wave // step
-    waves = [_Wave(groves[at : at + per_wave], list(features), borders, task_rows) for at in range(0, len(groves), per_wave)]
+    starts = range(0, len(groves), per_wave)
+    waves = [_Wave(groves[start : start + per_wave], list(features), borders, task_rows) for start in starts]
     if len(waves) == 1:
         return _grown(waves[0], packed)
     return reduce(DataFrame.union, [pinned(_grown(wave, packed)) for wave in waves])
@@ -125,7 +126,8 @@ def _grown(wave: _Wave, packed: DataFrame) -> DataFrame:
             .groupBy("grove", "cell")
             .agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))
         )
-        wave = wave.after(_per_key(histograms, "grove", wave.split_large, "grove bigint, parents binary, children binary").collect())
+        decisions = _per_key(histograms, "grove", wave.split_large, "grove bigint, parents binary, children binary")
+        wave = wave.after(few_rows(decisions, len(wave.groves), "groves"))
 
     spark = packed.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -251,7 +253,8 @@ class _Wave:
                 else:
                     continue
                 tasks = pa.array([turn * len(self.groves) + at for turn in parts], pa.int32())
-                yield pa.record_batch({"task": tasks, "rows": pa.array([part.tobytes() for part in parts.values()], pa.binary())})
+                values = pa.array([part.tobytes() for part in parts.values()], pa.binary())
+                yield pa.record_batch({"task": tasks, "rows": values})
 
     def finish(self, task: int, dealt: pa.Table) -> pa.Table:
         """Grow one task's leaves into subtrees."""
@@ -259,7 +262,8 @@ class _Wave:
         grove, (rows, block) = self.groves[at], self._unpacked(dealt["rows"].to_pylist())
         leaves = grove.open[grove.turns(self.task_rows) == turn]
         pieces = min(len(leaves), math.ceil(splits.sizes(leaves).sum() / _ROWS_AT_ONCE))
-        grown = [splits.grow(some, grove.draws(rows, block, some), grove.rules) for some in np.array_split(leaves, pieces)]
+        portions = np.array_split(leaves, pieces)
+        grown = [splits.grow(some, grove.draws(rows, block, some), grove.rules) for some in portions]
         return pa.table({"grove": [at] * len(grown), "nodes": [nodes.tobytes() for nodes in grown]})
 
     def assemble(self, at: int, pieces: pa.Table) -> pa.Table:

@@ -1,39 +1,51 @@
 """Random forests as a table of trees: scoring, exact SHAP values and feature importances.
 
-The table has one row per tree and one list element per node. Forests that are measured to be
-small are broadcast. Larger ones stay distributed: blocks of rows meet shards of trees in a
-cogroup, and Spark adds up the shards' parts.
+The table has one row per tree and one list element per node. How trees and rows meet follows from
+their measured sizes:
+
+* a small forest is broadcast, and the rows are scored where they lie;
+* a large forest and up to some millions of rows meet in a cogroup, a shard and a block per task;
+* a large forest on more rows is broadcast in shards of bounded size, with one scan for each.
+
+In the last two cases Spark adds up the parts that the shards give for a row.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from stayline.functions.columns import quoted
-from stayline.models.trees import Tree, add_shap, leaf_values, trees_of
+from stayline.functions.columns import constant, quoted
+from stayline.models.tree_shap import add_shap
+from stayline.models.trees import Tree, leaf_values, trees_of
 from stayline.plans.joins import broadcast_limit
+from stayline.plans.small import few_rows
+from stayline.plans.workspace import pinned
 
 # Adds one tree's part to an array of (outputs, rows), given a block of (features, rows).
 Kernel = Callable[[Tree, np.ndarray, np.ndarray], None]
 
+MOST_TREES = 100_000
 NODE_BYTES = 64
+# What one task of the cogroup holds, and the most blocks, and so copies of the trees, that it makes.
 SHARD_NODES = 1_000_000
 BLOCK_ROWS = 200_000
+MOST_BLOCKS = 32
 
 # Above this size, splitting the trees among the cores beats sending all of them to each.
-_MOST_BROADCAST_NODES = 100_000
-_ROWS_AT_ONCE = 16_384
+_SMALL_FOREST_NODES = 100_000
+_ROWS_AT_ONCE = 40_000
 # Parts on this grid add up exactly, so the order in which shards arrive changes no digit.
 _SUM_GRID = 2.0**-38
 
@@ -48,32 +60,58 @@ def _add_explanation(tree: Tree, block: np.ndarray, out: np.ndarray) -> None:
     add_shap(tree, block, out[2:])
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Arrow batches joined into larger tables, over which the set-up of each tree is spread."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= 2 * _ROWS_AT_ONCE:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _in_even_batches(rows: pa.Table) -> list[pa.RecordBatch]:
+    batches = math.ceil(len(rows) / _ROWS_AT_ONCE)
+    return rows.combine_chunks().to_batches(math.ceil(len(rows) / batches)) if batches else []
+
+
 @dataclass(frozen=True)
 class _Task:
-    """Runs a kernel over Arrow rows, which hold the kept columns and then the features."""
+    """Sums a kernel over trees, for Arrow rows that hold the kept columns and then the features."""
 
     keep: Sequence[str]
     features: Sequence[str]
     outputs: Sequence[str]
     kernel: Kernel
+    has_all_trees: bool = False
+
+    def with_broadcast(self, trees: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forests = self._forests(trees.value)
+        for rows in _gathered(batches):
+            yield from self._sums(forests, rows)
 
-    def forests(self, table: pa.Table) -> dict[int, list[Tree]]:
+    def with_shard(self, rows: pa.Table, trees: pa.Table) -> pa.Table:
+        parts = list(self._sums(self._forests(trees), rows))
+        return pa.Table.from_batches(parts) if parts else pa.table({})
+
+    def _forests(self, table: pa.Table) -> dict[int, list[Tree]]:
         trees = sorted(trees_of(table, self.features), key=lambda tree: tree.model_id)
         return {model_id: list(own) for model_id, own in groupby(trees, lambda tree: tree.model_id)}
 
-    def sums(self, forests: dict[int, list[Tree]], rows: pa.Table, on_grid: bool) -> Iterator[pa.RecordBatch]:
+    def _sums(self, forests: dict[int, list[Tree]], rows: pa.Table) -> Iterator[pa.RecordBatch]:
         """Per row and forest, the sums over the trees and their number."""
         for model_id, trees in forests.items():
             own = rows.filter(pc.field("model_id") == model_id) if "model_id" in self.keep else rows
-            pieces = math.ceil(len(own) / _ROWS_AT_ONCE)
-            for batch in own.combine_chunks().to_batches(math.ceil(len(own) / pieces)) if pieces else ():
+            for batch in _in_even_batches(own):
                 columns = batch.columns[len(self.keep) : len(self.keep) + len(self.features)]
                 block = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
                 unusable = ~np.isfinite(block).all(axis=0)
                 out = np.zeros((len(self.outputs), len(batch)))
                 for tree in trees:
                     self.kernel(tree, block, out)
-                if on_grid:
+                if not self.has_all_trees:
                     out = np.rint(out / _SUM_GRID) * _SUM_GRID
                 yield pa.RecordBatch.from_pydict(
                     {name: batch[name] for name in self.keep}
@@ -82,24 +120,6 @@ class _Task:
                 )
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Arrow batches joined into larger tables, over which the set-up of each tree is spread."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= 4 * _ROWS_AT_ONCE:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _with_all_trees(task: _Task, trees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    forests = task.forests(trees.value)
-    for rows in _gathered(batches):
-        yield from task.sums(forests, rows, on_grid=False)
-
-
 @dataclass(frozen=True)
 class Forests:
     """The forests of a tree table. ``node_estimate`` stands in for measuring a table that is costly to read."""
@@ -127,81 +147,109 @@ class Forests:
     def explain(self, rows: DataFrame, keep: Sequence[str], background: DataFrame | None = None) -> DataFrame:
         """Per row and forest: the exact ``shap_<feature>``, which with ``base_value`` add up to ``probability``.
 
-        The trees' own training counts serve as the background, so none is needed.
+        They explain the probability of leaving; those of staying are their negatives. The trees' own
+        training counts serve as the background, so none is needed.
         """
         outputs = ["base_value", "probability", *(f"shap_{name}" for name in self.features)]
         return self.averaged(rows, keep, outputs, _add_explanation)
 
+    def importances(self) -> DataFrame:
+        """Each feature's share of a tree's decrease in impurity, averaged over the trees that have any."""
+        # Size times impurity of a node with the class counts a and b.
+        gini = "2D * a * b / (a + b)"
+        entropy = "if(a > 0, a * log2((a + b) / a), 0) + if(b > 0, b * log2((a + b) / b), 0)"
+        impurity = f"zip_with(n_existing, n_attrited, (a, b) -> if(criterion = 'gini', {gini}, {entropy}))"
+        gains = (
+            self.table.selectExpr("*", f"explode(array({impurity})) AS impurity")
+            .selectExpr("*", "posexplode(left_child) AS (node, left)")
+            .where("left >= 0")
+            .groupBy("model_id", "tree_id", F.expr("split_feature[node] AS feature"))
+            .agg(
+                F.expr("sum(impurity[node] - impurity[left] - impurity[right_child[node]]) AS gain"),
+                F.expr("max(impurity[0]) AS root"),
+            )
+        )
+        shares = (
+            gains.withColumn("total", F.sum("gain").over(Window.partitionBy("model_id", "tree_id")))
+            # A total that is only the noise of the subtractions counts as none.
+            .where("total > 1e-12 * root")
+            .selectExpr("model_id", "feature", "greatest(gain / total, 0) AS share")
+        )
+        zeros = self.table.select("model_id", F.explode(constant(list(self.features), "array<string>")), F.lit(0.0))
+        summed = shares.union(zeros).groupBy("model_id", "feature").agg(F.sum("share").alias("share"))
+        # Every counted tree's shares sum to 1, so their grand total is the number of those trees.
+        importance = F.try_divide("share", F.sum("share").over(Window.partitionBy("model_id")))
+        return summed.select("model_id", "feature", F.coalesce(importance, F.lit(0.0)).alias("importance"))
+
     def averaged(self, rows: DataFrame, keep: Sequence[str], outputs: Sequence[str], kernel: Kernel) -> DataFrame:
         """Per row and forest, the mean over the trees of what ``kernel`` computes.
 
         ``keep`` must start with a unique id. If it includes ``model_id``, a row meets that forest only.
         """
         task = _Task(list(keep), list(self.features), list(outputs), kernel)
-        inputs = rows.selectExpr(
-            *map(quoted, keep), *(f"double({quoted(name)}) AS _x{at}" for at, name in enumerate(self.features))
-        )
-        keys = list(dict.fromkeys([*keep, "model_id"]))
-        types = {name: inputs.schema[name].dataType for name in keep} | {"model_id": LongType(), "_trees": LongType()}
-        schema = StructType([StructField(*field) for field in (types | dict.fromkeys(outputs, DoubleType())).items()])
-        if self._broadcast is not None:
-            sums = inputs.mapInArrow(partial(_with_all_trees, task, self._broadcast), schema)
+        features = (f"double({quoted(name)}) AS _x{at}" for at, name in enumerate(self.features))
+        inputs = rows.selectExpr(*map(quoted, keep), *features)
+        types = {name: inputs.schema[name].dataType for name in keep} | {"model_id": LongType()}
+        keys, figures = list(map(quoted, types)), list(map(quoted, outputs))
+        types |= {"_trees": LongType()} | dict.fromkeys(outputs, DoubleType())
+        schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+        blocks = 0 if self._is_small else max(1, math.ceil(inputs.count() / BLOCK_ROWS))
+        if 0 < blocks <= MOST_BLOCKS:
+            sums = self._by_cogroup(inputs, task, schema, blocks)
         else:
-            parts = self._by_shards(inputs, task, schema)
-            sums = parts.groupBy(keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in map(quoted, ["_trees", *outputs])))
-        return sums.selectExpr(*map(quoted, keys), *(f"{name} / _trees AS {name}" for name in map(quoted, outputs)))
+            task = replace(task, has_all_trees=len(self._broadcasts) == 1)
+            scans = [inputs.mapInArrow(partial(task.with_broadcast, shard), schema) for shard in self._broadcasts]
+            sums = reduce(DataFrame.union, scans)
+        if not task.has_all_trees:
+            sums = sums.groupBy(keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in ["_trees", *figures]))
+        return sums.selectExpr(*keys, *(f"{name} / _trees AS {name}" for name in figures))
 
     @cached_property
     def _nodes(self) -> int:
-        return self.node_estimate or self.table.agg(F.sum(F.size("threshold"))).first()[0] or 0
+        return self.node_estimate or sum(_tree_sizes(self.table).values())
+
+    @property
+    def _broadcast_nodes(self) -> int:
+        return broadcast_limit(self.table) // NODE_BYTES
+
+    @property
+    def _is_small(self) -> bool:
+        return not self.node_estimate and self._nodes <= min(_SMALL_FOREST_NODES, self._broadcast_nodes)
 
     @cached_property
-    def _broadcast(self):
-        """The table as a broadcast variable, if it is measured to be small."""
-        if self.node_estimate or self._nodes > min(_MOST_BROADCAST_NODES, broadcast_limit(self.table) // NODE_BYTES):
-            return None
-        return self.spark.sparkContext.broadcast(self.table.toArrow())
-
-    def _by_shards(self, inputs: DataFrame, task: _Task, schema: StructType) -> DataFrame:
-        blocks = max(1, math.ceil(inputs.count() / BLOCK_ROWS))
+    def _broadcasts(self) -> list[Broadcast]:
+        """The table in shards, each of which keeps to the broadcast limit or is a single tree."""
+        shards = [self.table] if self._is_small else _shards(pinned(self.table), self._broadcast_nodes)
+        return [self.spark.sparkContext.broadcast(shard.toArrow()) for shard in shards]
+
+    def _by_cogroup(self, inputs: DataFrame, task: _Task, schema: StructType, blocks: int) -> DataFrame:
+        """Task ``block * shards + shard`` gets that block of the rows and that shard of the trees."""
         cores = self.spark.sparkContext.defaultParallelism
         shards = max(math.ceil(self._nodes / SHARD_NODES), math.ceil(cores / blocks))
         block, shard = f"pmod(xxhash64({quoted(task.keep[0])}), {blocks})", f"pmod(tree_id, {shards})"
 
-        def dealt(frame: DataFrame, tasks: str):
+        def dealt(frame: DataFrame, tasks: str) -> GroupedData:
             copies = frame.selectExpr("*", f"explode(cast({tasks} AS array<int>)) AS _task")
             return copies.repartitionById(blocks * shards, "_task").groupBy("_task")
 
-        def meet(rows: pa.Table, trees: pa.Table) -> pa.Table:
-            parts = list(task.sums(task.forests(trees), rows, on_grid=True))
-            return pa.Table.from_batches(parts) if parts else pa.table({})
-
         rows = dealt(inputs, f"sequence({block} * {shards}, {block} * {shards} + {shards - 1})")
         trees = dealt(self.table, f"sequence({shard}, {shard} + {(blocks - 1) * shards}, {shards})")
-        return rows.cogroup(trees).applyInArrow(meet, schema)
+        return rows.cogroup(trees).applyInArrow(lambda rows, trees: task.with_shard(rows, trees), schema)
 
-    def importances(self) -> DataFrame:
-        """Each feature's share of a tree's decrease in impurity, averaged over the trees that have any."""
-        entropy = " + ".join(f"if({count} > 0, {count} * log2((a + b) / {count}), 0)" for count in "ab")
-        impurity = f"zip_with(n_existing, n_attrited, (a, b) -> if(criterion = 'gini', 2D * a * b / (a + b), {entropy}))"
-        gains = (
-            self.table.selectExpr("*", f"explode(array({impurity})) AS impurity")
-            .selectExpr("*", "posexplode(left_child) AS (node, left)")
-            .where("left >= 0")
-            .groupBy("model_id", "tree_id", F.expr("split_feature[node] AS feature"))
-            .agg(
-                F.expr("sum(impurity[node] - impurity[left] - impurity[right_child[node]]) AS gain"),
-                F.expr("max(impurity[0]) AS root"),
-            )
-        )
-        shares = (
-            gains.withColumn("total", F.sum("gain").over(Window.partitionBy("model_id", "tree_id")))
-            # A total that is only the noise of the subtractions counts as none.
-            .where("total > 1e-12 * root")
-            .selectExpr("model_id", "feature", "greatest(gain / total, 0) AS share")
-        )
-        zeros = self.table.select("model_id").distinct().select("model_id", F.explode(F.lit(list(self.features))), F.lit(0.0))
-        summed = shares.union(zeros).groupBy("model_id", "feature").agg(F.sum("share").alias("share"))
-        # Every counted tree's shares sum to 1, so their grand total is the number of those trees.
-        trees = F.sum("share").over(Window.partitionBy("model_id"))
-        return summed.select("model_id", "feature", F.coalesce(F.try_divide("share", trees), F.lit(0.0)).alias("importance"))
+
+def _tree_sizes(table: DataFrame) -> dict[int, int]:
+    """The nodes of each tree, by rising id."""
+    return dict(sorted(few_rows(table.select("tree_id", F.size("threshold")), MOST_TREES, "trees")))
+
+
+def _shards(table: DataFrame, most_nodes: int) -> list[DataFrame]:
+    """Runs of consecutive trees with at most ``most_nodes`` together; a larger tree is a run of its own."""
+    runs, room = [], 0
+    for tree_id, nodes in _tree_sizes(table).items():
+        if nodes > room:
+            runs.append([])
+            room = most_nodes
+        runs[-1].append(tree_id)
+        room -= nodes
+    return [table.where(F.col("tree_id").between(run[0], run[-1])) for run in runs]

@@ -69,7 +69,8 @@ class _Search:
         # Equilibrating keeps features of very different scales from hiding each other.
         scale = 1 / np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).tiny))
         step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient, rcond=1e-15)[0]
-        return _Search(self.centre, self.trial, objective, self.trial - step, gradient @ step <= _RELATIVE_GAP * objective)
+        is_done = gradient @ step <= _RELATIVE_GAP * objective
+        return _Search(self.centre, self.trial, objective, self.trial - step, is_done)
 
 
 def _searches(frame: pd.DataFrame) -> list[_Search]:
@@ -160,4 +161,5 @@ def fit_by_group(
     weights = f"slice(best, 2, {len(features)})"
     intercept = f"best[0] - aggregate(zip_with({weights}, centre, (w, c) -> w * c), 0D, (sum, part) -> sum + part)"
     terms = F.map_from_arrays(F.lit(["intercept", *features]), F.expr(f"array_prepend({weights}, {intercept})"))
-    return searches.select(F.col("group").alias(group), F.explode(terms).alias("term", "coefficient"), "n_rows", "objective")
+    coefficients = F.explode(terms).alias("term", "coefficient")
+    return searches.select(F.col("group").alias(group), coefficients, "n_rows", "objective")

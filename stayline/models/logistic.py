@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.functions.columns import SCORE_DECIMALS, all_finite, number, quoted, rounded
+from stayline.errors import UnfitData
+from stayline.functions.columns import all_finite, as_double, constant, number, quoted
 from stayline.models.training_rows import ClassCounts
-from stayline.operators.roc import roc_auc
+from stayline.operators.roc import as_scores, roc_auc
 from stayline.plans.parallel import run_together
 from stayline.plans.small import few_rows, local_frame
 from stayline.settings import LogisticSettings
@@ -27,15 +28,18 @@ _TOLERANCE = 1e-11
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Log-odds of leaving = ``intercept`` + the sum of each feature times its weight."""
+    """Log-odds of leaving = ``intercept`` + the sum of each feature times its weight.
+
+    A model that was just fitted also knows the ``objective`` at which the fit ended.
+    """
 
     model_id: int | None
     intercept: float
     weights: Mapping[str, float]
+    objective: float | None = None
 
-    def log_odds_sql(self) -> str:
-        terms = (f"{number(weight)} * {quoted(name)}" for name, weight in self.weights.items())
-        return " + ".join([number(self.intercept), *terms])
+    def log_odds_at(self, point: Mapping[str, float]) -> float:
+        return self.intercept + sum(weight * point[name] for name, weight in self.weights.items())
 
 
 def fit_logistic(
@@ -58,30 +62,39 @@ def fit_logistic(
         tol=_TOLERANCE,
         family="binomial",
     )
-    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
-    fitted = estimator.fit(rows.select(array_to_vector(values).alias("features"), F.col(label).alias("label")))
-    return LogisticModel(0, fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    vector = array_to_vector(F.array(*map(as_double, features)))
+    fitted = estimator.fit(rows.select(vector.alias("features"), F.col(label).alias("label")))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    return LogisticModel(0, fitted.intercept, weights, fitted.summary.objectiveHistory[-1] * classes.total)
 
 
 def fitted_coefficients(rows: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings) -> DataFrame:
-    """Fit, and give each term's coefficient beside the number of rows and the objective; nothing without both classes."""
-    classes = ClassCounts.of(rows, label)
-    if not classes.has_both:
-        return local_frame(rows.sparkSession, [], "term string, coefficient double, n_rows bigint, objective double")
-    model = fit_logistic(rows, features, label, settings, classes)
-    terms = ", ".join(number(value) for value in [model.intercept, *model.weights.values()])
-    penalty = sum(weight**2 for weight in model.weights.values()) / (2 * settings.c)
-    loss = "greatest(wrongness, 0) + log1p(exp(-abs(wrongness)))"
-    return (
-        rows.selectExpr(f"({model.log_odds_sql()}) * (1 - 2 * {quoted(label)}) AS wrongness")
-        .agg(F.count("*").alias("n_rows"), (F.sum(F.expr(loss)) + penalty).alias("objective"))
-        .select(
-            F.explode(F.map_from_arrays(F.lit(["intercept", *model.weights]), F.expr(f"array({terms})"))),
-            "n_rows",
-            "objective",
-        )
-        .toDF("term", "coefficient", "n_rows", "objective")
-    )
+    """Fit, and give each term's coefficient beside the number of rows and the objective.
+
+    Without both classes there are no rows.
+    """
+    classes, terms = ClassCounts.of(rows, label), []
+    if classes.has_both:
+        model = fit_logistic(rows, features, label, settings, classes)
+        coefficients = [("intercept", model.intercept), *model.weights.items()]
+        terms = [(term, coefficient, classes.total, model.objective) for term, coefficient in coefficients]
+    return local_frame(rows.sparkSession, terms, "term string, coefficient double, n_rows bigint, objective double")
+
+
+def _terms(model: LogisticModel, features: Sequence[str]) -> dict[str, float | None]:
+    weights = {f"_weight{at}": model.weights.get(name, 0.0) for at, name in enumerate(features)}
+    return {"model_id": model.model_id, "_intercept": model.intercept} | weights
+
+
+def _records(terms: Sequence[Mapping[str, float | None]], features: Sequence[str]) -> Column:
+    """Models as one constant array, so that the generated code is the same for any number of them."""
+    weights = ", ".join(f"_weight{at}: double" for at in range(len(features)))
+    return constant(terms, f"array<struct<model_id: bigint, _intercept: double, _base: double, {weights}>>")
+
+
+def _log_odds(features: Sequence[str]) -> Column:
+    products = (f"_weight{at} * {quoted(name)}" for at, name in enumerate(features))
+    return F.expr(" + ".join(["_intercept", *products])).alias("log_odds")
 
 
 def cross_validate(
@@ -96,13 +109,15 @@ def cross_validate(
         for fold, train in usable.items()
     ]
     models = dict(zip(usable, run_together(spark, fits), strict=True))
-    log_odds = F.coalesce(
-        *(F.when(F.col("fold") == fold, F.expr(model.log_odds_sql())) for fold, model in models.items()),
-        F.lit(None).cast("double"),
+    by_fold = _records([_terms(models[fold], features) if fold in models else {} for fold in range(folds)], features)
+    held_out = (
+        folded.withColumn("_model", by_fold[F.col("fold")])
+        .select("*", "_model.*")
+        .select("fold", label, _log_odds(features))
+        .transform(as_scores, label, "log_odds")
     )
-    held_out = folded.select("fold", F.col(label).alias("true_label"), log_odds.alias("score"))
-    accuracy = held_out.groupBy("fold").agg(F.expr("avg(int(int(score > 0) = true_label)) AS accuracy"))
-    areas = roc_auc(held_out.withColumn("score", rounded(F.col("score"), SCORE_DECIMALS)), ["fold"])
+    accuracy = held_out.groupBy("fold").agg(F.expr("avg(int(int(log_odds > 0) = true_label)) AS accuracy"))
+    areas = roc_auc(held_out, ["fold"])
     sizes = [(fold, train.total, test.total) for fold, (train, test) in enumerate(counts)]
     return (
         local_frame(spark, sizes, "fold int, n_train bigint, n_test bigint")
@@ -128,6 +143,8 @@ class LogisticModels:
             LogisticModel(row.model_id, row.intercept, dict(zip(row.feature_names, row.coefficients, strict=True)))
             for row in few_rows(table, MOST_MODELS, "logistic models")
         ]
+        if unknown := {name for model in models for name in model.weights} - set(features):
+            raise UnfitData(f"the logistic models take features that the settings lack: {sorted(unknown)}")
         return cls(table.sparkSession, models, features)
 
     @property
@@ -137,8 +154,11 @@ class LogisticModels:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row and model: ``log_odds`` and both class probabilities, null unless all features are finite."""
-        return self._per_model(rows, keep, lambda model: {"log_odds": model.log_odds_sql()}).selectExpr(
-            "*", "1 / (1 + exp(log_odds)) AS probability_0", "1 / (1 + exp(-log_odds)) AS probability_1"
+        terms = [_terms(model, self.features) for model in self.models]
+        return (
+            self._beside(rows, terms)
+            .select(*keep, "model_id", _log_odds(self.features))
+            .selectExpr("*", "1 / (1 + exp(log_odds)) AS probability_0", "1 / (1 + exp(-log_odds)) AS probability_1")
         )
 
     def explain(self, rows: DataFrame, keep: Sequence[str], background: DataFrame | None = None) -> DataFrame:
@@ -149,29 +169,21 @@ class LogisticModels:
         usable = (rows if background is None else background).where(all_finite(self.features))
         found = usable.selectExpr(*(f"coalesce(avg({quoted(name)}), 0D)" for name in self.features)).first()
         means = dict(zip(self.features, found, strict=True))
-
-        def figures(model: LogisticModel) -> dict[str, str]:
-            base = model.intercept + sum(weight * means[name] for name, weight in model.weights.items())
-            return {"base_value": number(base), "log_odds": model.log_odds_sql()} | {
-                f"shap_{name}": f"{number(model.weights.get(name, 0.0))} * ({quoted(name)} - {number(mean)})"
-                for name, mean in means.items()
-            }
-
-        return self._per_model(rows, keep, figures)
+        terms = [_terms(model, self.features) | {"_base": model.log_odds_at(means)} for model in self.models]
+        values = (
+            F.expr(f"_weight{at} * ({quoted(name)} - {number(mean)}) AS {quoted(f'shap_{name}')}")
+            for at, (name, mean) in enumerate(means.items())
+        )
+        base = F.col("_base").alias("base_value")
+        return self._beside(rows, terms).select(*keep, "model_id", base, _log_odds(self.features), *values)
 
     def importances(self) -> DataFrame:
         """Each model's signed coefficients."""
         rows = [(one.model_id, name, one.weights.get(name, 0.0)) for one in self.models for name in self.features]
         return local_frame(self.spark, rows, "model_id bigint, feature string, importance double")
 
-    def _per_model(
-        self, rows: DataFrame, keep: Sequence[str], figures: Callable[[LogisticModel], Mapping[str, str]]
-    ) -> DataFrame:
-        def record(model: LogisticModel) -> Column:
-            values = ", ".join(f"if(_usable, {sql}, NULL) AS {quoted(name)}" for name, sql in figures(model).items())
-            return F.expr(f"struct(bigint({'NULL' if model.model_id is None else model.model_id}) AS model_id, {values})")
-
-        # A stand-in gives the result its columns when there is no model.
-        records = F.array(*map(record, self.models or [LogisticModel(None, 0.0, {})]))
-        result = rows.withColumn("_usable", all_finite(self.features)).select(*keep, F.inline(records))
-        return result if self.models else result.limit(0)
+    def _beside(self, rows: DataFrame, terms: Sequence[Mapping[str, float | None]]) -> DataFrame:
+        """Each row once per model, with the model's terms; these are null unless all features are finite."""
+        ids_only = _records([{"model_id": model.model_id} for model in self.models], self.features)
+        models = F.when(all_finite(self.features), _records(terms, self.features)).otherwise(ids_only)
+        return rows.select("*", F.inline(models))

@@ -30,7 +30,13 @@ _RATES_TABLE = "saved_rates"
 
 def stacked(frames: dict[str, DataFrame]) -> DataFrame:
     """Frames with equal columns, keyed by kind of model, as one with the column ``model_kind`` in front."""
-    return reduce(DataFrame.unionByName, [frame.select(F.lit(kind).alias("model_kind"), "*") for kind, frame in frames.items()])
+    marked = [frame.select(F.lit(kind).alias("model_kind"), "*") for kind, frame in frames.items()]
+    return reduce(DataFrame.unionByName, marked)
+
+
+def read_models(spark: SparkSession, folder: str, kind: str, features: Sequence[str]) -> Models:
+    """The models of one kind from their table in ``folder``: ``linear_models`` or ``forest_trees``."""
+    return KINDS[kind].from_table(read_table(spark, folder, KINDS[kind].table_name), features)
 
 
 @dataclass(frozen=True)
@@ -45,15 +51,10 @@ class ModelSet:
     def read(
         cls, spark: SparkSession, folder: str, kinds: Sequence[str] = tuple(KINDS), settings: RunSettings = DEFAULTS
     ) -> ModelSet:
-        """From a folder with the table ``saved_rates`` and each kind's: ``linear_models``, ``forest_trees``."""
-
-        def models(kind: str) -> Models:
-            return KINDS[kind].from_table(read_table(spark, folder, KINDS[kind].table_name), settings.features)
-
-        def rates() -> Rates:
-            return Rates.of(read_table(spark, folder, _RATES_TABLE))
-
-        found_rates, *found = run_together(spark, [rates, *(partial(models, kind) for kind in kinds)])
+        """From a folder with the table ``saved_rates`` and that of each kind."""
+        rates = partial(Rates.of, read_table(spark, folder, _RATES_TABLE))
+        models = [partial(read_models, spark, folder, kind, settings.features) for kind in kinds]
+        found_rates, *found = run_together(spark, [rates, *models])
         return cls(found_rates, dict(zip(kinds, found, strict=True)), settings)
 
     def features_of(self, accounts: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -74,7 +75,8 @@ class ModelSet:
 def save_model(models: Models, rates: Rates, models_dir: str) -> None:
     """Write the models and their rates to ``<models_dir>/<kind>``, in place of earlier ones."""
     tables = {models.table_name: models.table, _RATES_TABLE: rates.table.coalesce(1) if rates.inlined else rates.table}
-    writes = [partial(write_table, table, f"{models_dir}/{models.kind}/{name}.parquet") for name, table in tables.items()]
+    folder = f"{models_dir}/{models.kind}"
+    writes = [partial(write_table, table, f"{folder}/{name}.parquet") for name, table in tables.items()]
     run_together(models.spark, writes)
 
 

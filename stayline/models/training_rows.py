@@ -25,10 +25,15 @@ class ClassCounts:
     @classmethod
     def by_fold(cls, folded: DataFrame, label: str, folds: int) -> list[tuple[ClassCounts, ClassCounts]]:
         """For each fold, the counts of the other folds and its own."""
-        found = {fold: counts for fold, *counts in folded.groupBy("fold").agg(*_counts(label)).collect()}
-        own = [found.get(fold, [0, 0, 0]) for fold in range(folds)]
-        overall = [sum(column) for column in zip(*own, strict=True)]
-        return [(cls(*(whole - part for whole, part in zip(overall, counts, strict=True))), cls(*counts)) for counts in own]
+        found = {fold: cls(*counts) for fold, *counts in folded.groupBy("fold").agg(*_counts(label)).collect()}
+        none = cls(0, 0, 0)
+        return [
+            (sum((counts for other, counts in found.items() if other != fold), none), found.get(fold, none))
+            for fold in range(folds)
+        ]
+
+    def __add__(self, other: ClassCounts) -> ClassCounts:
+        return ClassCounts(self.total + other.total, self.negatives + other.negatives, self.positives + other.positives)
 
     @property
     def has_both(self) -> bool:

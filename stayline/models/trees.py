@@ -1,4 +1,4 @@
-"""What a task computes from one decision tree and a block of rows: leaves and exact SHAP values.
+"""One decision tree inside a task, and the leaves that a block of rows reaches in it.
 
 Blocks are arrays of (features, rows), so that one feature's values lie side by side.
 """
@@ -12,9 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Up to this many features on a path, the patterns that occur are found by marking, not sorting.
-_MARKED_BITS = 20
-
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values.flat[places]`` for places known to be valid; this mode of take is the fastest."""
@@ -90,69 +87,3 @@ def leaf_values(tree: Tree, block: np.ndarray, depths: Sequence[float] = (np.inf
     """Each row's probability under the tree as cut off at each of the rising ``depths``."""
     stops = descend(block, tree.feature, tree.threshold, tree.left, tree.right, depths)
     return [pick(tree.value, nodes) for nodes in stops]
-
-
-def add_shap(tree: Tree, block: np.ndarray, out: np.ndarray) -> None:
-    """Add the tree's path-dependent Shapley values to ``out``, an array shaped like the block.
-
-    The game is a sum over leaves, and a leaf sees a row only through its *pattern*: the set of
-    features on which the row strays from the path to the leaf. Each leaf is therefore solved once
-    per pattern that occurs, not once per row.
-    """
-    rules = [np.polynomial.legendre.leggauss(points) for points in range(1, len(block) // 2 + 2)]
-    pattern_type = np.min_scalar_type(2 ** min(len(block), 64) - 1).type
-    pending = [(0, {}, np.zeros(block.shape[1], pattern_type))]
-    while pending:
-        node, shares, patterns = pending.pop()
-        if tree.left[node] < 0:
-            if shares:
-                distinct, place = _distinct(patterns, len(shares))
-                solved = _solve_leaf(tree.value[node], np.array([*shares.values()]), distinct, *rules[(len(shares) - 1) // 2])
-                for feature, values in zip(shares, solved):
-                    out[feature] += pick(values, place)
-            continue
-        feature = tree.feature[node]
-        bit = pattern_type(1 << [*shares, feature].index(feature))
-        goes_right = (block[feature] > tree.threshold[node]) * bit
-        for child, strays in ((tree.left[node], goes_right), (tree.right[node], goes_right ^ bit)):
-            if tree.value[child] > 0:
-                share = shares.get(feature, 1.0) * tree.size[child] / tree.size[node]
-                pending.append((child, shares | {feature: share}, patterns | strays))
-
-
-def _distinct(patterns: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns that cover those given, and each row's place among them."""
-    if bits > _MARKED_BITS:
-        return np.unique(patterns, return_inverse=True)
-    kind, patterns = patterns.dtype, patterns.astype(np.intp)
-    if 16 << bits <= len(patterns):
-        return np.arange(1 << bits, dtype=kind), patterns
-    occurs = np.zeros(1 << bits, bool)
-    occurs[patterns] = True
-    distinct = np.flatnonzero(occurs)
-    place = np.empty(1 << bits, np.intp)
-    place[distinct] = np.arange(len(distinct))
-    return distinct.astype(kind), pick(place, patterns)
-
-
-def _solve_leaf(
-    value: float, shares: np.ndarray, patterns: np.ndarray, points: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """The Shapley values (path features, patterns) of one leaf.
-
-    ``shares[j]`` is the part of the training weight that follows the path on feature ``j``. With
-    each feature joining the coalition with chance ``t``, the leaf is reached with a probability
-    that is a product over the features; a Shapley value is the integral over ``t`` of its slope
-    in one feature (Owen, 1972). That is a polynomial, which Gauss-Legendre points integrate exactly.
-    """
-    t = (points + 1) / 2
-    straying = shares[:, None] * (1 - t)
-    following = straying + t
-    masks = 1 << np.arange(len(shares), dtype=patterns.dtype)
-    strays = (patterns & masks[:, None] != 0).astype(float)
-    reach = np.exp(np.log(straying / following).T @ strays)
-    weights = value * weights / 2 * following.prod(axis=0)
-    if_following = (1 - shares[:, None]) * weights / following
-    change = (if_following + weights / (1 - t)) @ reach
-    change *= strays
-    return np.subtract(if_following @ reach, change, out=change)

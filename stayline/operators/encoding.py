@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayline.functions.columns import all_finite, constant, finite, finite_double, name_at, quoted, rounded
+from stayline.functions.columns import all_finite, all_present, as_double, constant, finite, name_at, quoted, rounded
 from stayline.functions.labels import encoded_label
 from stayline.operators.profile import category_values
 from stayline.plans.joins import lookup
@@ -21,6 +21,7 @@ INLINED_RATES = 256
 
 
 def with_label(accounts: DataFrame, target: Target) -> DataFrame:
+    """Add the integer code of each account's outcome."""
     return accounts.withColumn(target.label, encoded_label(target))
 
 
@@ -48,17 +49,18 @@ class Rates:
 
     @classmethod
     def of(cls, table: DataFrame) -> Rates:
+        """From a written or pinned table."""
         table = table.select("category", "category_value", "rate")
         rows = rows_if_few(table, INLINED_RATES)
         if rows is None:
-            return cls(pinned(table), None)
+            return cls(table, None)
         return cls(local_frame(table.sparkSession, rows, table.schema), rows)
 
     @classmethod
     def learn(cls, labelled: DataFrame, settings: RunSettings) -> Rates:
         """The mean label of each value, rounded as the settings say."""
         rates = category_rates(labelled, settings.categories, settings.label)
-        return cls.of(rates.withColumn("rate", rounded(F.col("rate"), settings.rate_decimals)))
+        return cls.of(pinned(rates.withColumn("rate", rounded(F.col("rate"), settings.rate_decimals))))
 
     def apply(self, rows: DataFrame, columns: Mapping[str, str], id_column: str) -> DataFrame:
         """Add each category's rate under its name in ``columns``; null for null and unknown values."""
@@ -89,14 +91,18 @@ def encode(accounts: DataFrame, settings: RunSettings, keep_categories: bool = F
 
 
 def model_input(accounts: DataFrame, rates: Rates, settings: RunSettings, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, a row id first, and the features as doubles, null where they are not usable."""
-    encoded = rates.apply(accounts, settings.rate_columns, keep[0])
-    return encoded.select(*keep, *map(finite_double, settings.measures), *map(quoted, settings.rate_columns.values()))
+    """The ``keep`` columns, a row id first, and the features as doubles."""
+    return rates.apply(accounts, settings.rate_columns, keep[0]).select(*keep, *map(as_double, settings.features))
+
+
+def is_scorable(settings: RunSettings) -> Column:
+    """Whether an encoded row has all its features; never null."""
+    return all_finite(settings.measures) & all_present(settings.rate_columns.values())
 
 
 def scorable(rows: DataFrame, settings: RunSettings) -> DataFrame:
     """The rows of a model input that have all their features."""
-    return rows.where(all_finite(settings.features))
+    return rows.where(is_scorable(settings))
 
 
 def encode_out_of_fold(folded: DataFrame, settings: RunSettings, folds: int) -> DataFrame:
@@ -108,7 +114,7 @@ def encode_out_of_fold(folded: DataFrame, settings: RunSettings, folds: int) ->
         .agg(F.array(*(rounded(rate, settings.rate_decimals) for rate in others)).alias("rate"))
         .withColumn("category", name_at(settings.categories))
     )
-    encoded = Rates.of(rates_by_fold).apply(folded, settings.rate_columns, settings.id_column)
+    encoded = Rates.of(pinned(rates_by_fold)).apply(folded, settings.rate_columns, settings.id_column)
     return encoded.withColumns({name: F.col(name)[F.col("fold")] for name in settings.rate_columns.values()})
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from stayline.functions.columns import finite, finite_double, name_at, quoted
 from stayline.plans.joins import lookup
@@ -24,6 +24,12 @@ def _fractional_columns(frame: DataFrame) -> set[str]:
     return {field.name for field in frame.schema if isinstance(field.dataType, DoubleType | FloatType)}
 
 
+def numeric_columns(frame: DataFrame, without: Sequence[str] = ()) -> tuple[str, ...]:
+    """All numeric columns but those named, for taking the measures from a table instead of a list."""
+    numeric = (field.name for field in frame.schema if isinstance(field.dataType, NumericType))
+    return tuple(name for name in numeric if name not in without)
+
+
 def without_non_finite(frame: DataFrame) -> DataFrame:
     """The frame with NaN and infinities turned into null."""
     return frame.withColumns({name: finite(name) for name in _fractional_columns(frame)})
@@ -105,8 +111,9 @@ def summarise(frame: DataFrame, measures: Sequence[str], shares: Sequence[float]
     return [summary(name) for name in measures]
 
 
-def summary_table(frame: DataFrame, summaries: Sequence[MeasureSummary]) -> DataFrame:
-    """Summaries with their quartiles as a table, in the session of ``frame``."""
+def numeric_summary(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of each measure."""
+    summaries = summarise(frame, measures, QUARTILES)
     return local_frame(
         frame.sparkSession,
         [(one.name, one.n, one.mean, one.std, one.low, *one.quantiles, one.high) for one in summaries],
@@ -115,11 +122,6 @@ def summary_table(frame: DataFrame, summaries: Sequence[MeasureSummary]) -> Data
     )
 
 
-def numeric_summary(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each measure."""
-    return summary_table(frame, summarise(frame, measures, QUARTILES))
-
-
 def approximate_summary(frame: DataFrame, measures: Sequence[str], by: str, rank_error: float = 0.001) -> DataFrame:
     """Count, extremes and quartiles per measure and group in a single pass.
 

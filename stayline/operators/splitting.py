@@ -8,21 +8,25 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.errors import UnfitData
 from stayline.functions.columns import in_random_share, random_key
 from stayline.plans.joins import lookup
 from stayline.plans.ordered import Ordered, ranked
-from stayline.plans.selection import Span, values_at
-from stayline.plans.small import few_rows
+from stayline.plans.selection import consecutive, holding, values_at
+from stayline.plans.small import rows_if_few
 from stayline.plans.workspace import pinned
 
 MOST_CLASSES = 100
 
+_LEADING_BITS = 10
+
 
 def held_out_rows(n: int, test_share: float) -> int:
     """``test_share`` of ``n`` rows, rounded up; 0.3 counts as exactly three tenths."""
@@ -38,22 +42,31 @@ def apportion(total: int, sizes: Sequence[int]) -> list[int]:
 
 
 class _Classes:
-    """The values of an integer ``key``, class by class, ready to be looked up by position."""
+    """The values of a 64-bit ``key``, class by class, ready to be looked up by position."""
 
     def __init__(self, rows: DataFrame, label: Column, key: Column):
-        grouped = rows.groupBy(label.alias("label")).agg(F.count("*"), F.min(key), F.max(key))
-        found = few_rows(grouped, MOST_CLASSES, "classes; split_many_strata takes any number")
-        found.sort(key=lambda row: (row.label is not None, row.label))
-        self.members = [label.eqNullSafe(row.label) for row in found]
-        self.spans = [Span(f"class_{at}", *row[1:]) for at, row in enumerate(found)]
-        self._keys = rows.select(*(F.when(member, key).alias(span.column) for member, span in self))
-
-    def __iter__(self):
-        return zip(self.members, self.spans, strict=True)
+        # Counting by the key's leading bits makes this pass the first step of the search as well.
+        by_cell = rows.groupBy(label.alias("label"), F.shiftright(key, 64 - _LEADING_BITS))
+        found = rows_if_few(by_cell.agg(F.min(key), F.max(key), F.count("*")), MOST_CLASSES << _LEADING_BITS)
+        cells = defaultdict(list)
+        for value, _, *cell in found or ():
+            cells[value].append(cell)
+        if found is None or len(cells) > MOST_CLASSES:
+            raise UnfitData(f"expected at most {MOST_CLASSES} classes; split_many_strata takes any number")
+
+        values = sorted(cells, key=lambda value: (value is not None, value))
+        self.members = [label.eqNullSafe(value) for value in values]
+        self.sizes = [sum(count for _, _, count in cells[value]) for value in values]
+        self._spans = [consecutive(f"class_{at}", cells[value]) for at, value in enumerate(values)]
+        self._keys = rows.select(*(F.when(member, key).alias(f"class_{at}") for at, member in enumerate(self.members)))
 
     def keys_at(self, positions: Sequence[Sequence[int]]) -> list[list[int]]:
-        found = values_at(self._keys, dict(zip(self.spans, positions, strict=True)))
-        return [[found[span.column, at] for at in wanted] for span, wanted in zip(self.spans, positions, strict=True)]
+        """For each class, its keys at the given zero-based positions of their rising order."""
+        wanted = {}
+        for spans, own in zip(self._spans, positions, strict=True):
+            wanted |= holding(spans, own)
+        found = values_at(self._keys, wanted)
+        return [[found[f"class_{at}", position] for position in own] for at, own in enumerate(positions)]
 
 
 def split(rows: DataFrame, id_column: str, test_share: float, seed: int, stratify_by: str | None = None) -> DataFrame:
@@ -63,8 +76,7 @@ def split(rows: DataFrame, id_column: str, test_share: float, seed: int, stratif
     """
     key = random_key(id_column, seed)
     classes = _Classes(rows, F.col(stratify_by) if stratify_by else F.lit(0), key)
-    sizes = [span.count for span in classes.spans]
-    quotas = apportion(held_out_rows(sum(sizes), test_share), sizes)
+    quotas = apportion(held_out_rows(sum(classes.sizes), test_share), classes.sizes)
     last_keys = classes.keys_at([[quota - 1] if quota else [] for quota in quotas])
     chosen = [F.when(member, key <= last[0]) for member, last in zip(classes.members, last_keys, strict=True) if last]
     return rows.withColumn("is_test", F.coalesce(*chosen, F.lit(False)))
@@ -79,7 +91,7 @@ def assign_folds(rows: DataFrame, id_column: str, label: str, folds: int) -> Dat
         lengths = (size // folds + (fold < size % folds) for fold in range(folds))
         return [start for start in itertools.accumulate(lengths) if start < size]
 
-    first_ids = classes.keys_at([later_starts(span.count) for span in classes.spans])
+    first_ids = classes.keys_at([later_starts(size) for size in classes.sizes])
     folds_by_class = [
         F.when(member, sum(((key >= first).cast("int") for first in firsts), F.lit(0)))
         for member, firsts in zip(classes.members, first_ids, strict=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.columns import all_finite, name_at, quoted
 from stayline.functions.labels import is_mapped
-from stayline.operators.encoding import Rates
+from stayline.operators.encoding import Rates, is_scorable
 from stayline.settings import RunSettings
 
 
@@ -28,7 +28,7 @@ def unusable_fields(accounts: DataFrame, rates: Rates, settings: RunSettings) ->
     )
     return (
         rates.apply(accounts, settings.rate_columns, settings.id_column)
-        .where(~(is_mapped(settings.target) & all_finite(settings.features)))
+        .where(~(is_mapped(settings.target) & is_scorable(settings)))
         .select(settings.id_column, F.array(*texts).alias("texts"), F.posexplode(problems).alias("position", "problem"))
         .where("problem IS NOT NULL")
         .select(
@@ -42,5 +42,6 @@ def unusable_fields(accounts: DataFrame, rates: Rates, settings: RunSettings) ->
 
 def unseen_categories(settings: RunSettings) -> Column:
     """On encoded rows, the number of categories that have a value but no rate."""
-    unseen = (f"int({quoted(name)} IS NOT NULL AND {quoted(rate)} IS NULL)" for name, rate in settings.rate_columns.items())
+    columns = settings.rate_columns.items()
+    unseen = (f"int({quoted(category)} IS NOT NULL AND {quoted(rate)} IS NULL)" for category, rate in columns)
     return F.expr(" + ".join(["0", *unseen]))

@@ -15,76 +15,80 @@ from pyspark.sql import functions as F
 
 from stayline.plans.workspace import pinned
 
-_PLACE = ["_group", "_slice"]
-
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows cut into consecutive slices of their group's order."""
 
     rows: DataFrame
+    groups: tuple[str, ...]
     order: tuple[Column | str, ...]
+    slices: int
 
     @classmethod
     def of(cls, frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Ordered:
         """Slice ``frame``. ``order`` must leave no ties within a group; null is a group too."""
-        # Joins treat nulls inside a struct as equal, so the group travels as one.
-        ranged = frame.repartitionByRange(*groups, *order)
-        sliced = ranged.withColumns({"_group": F.struct(*groups or [F.lit(0)]), "_slice": F.spark_partition_id()})
-        return cls(pinned(sliced), tuple(order))
+        # The range borders come from a sample, so the slices are fixed before anything reads them twice.
+        rows = pinned(frame.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
+        return cls(rows, tuple(groups), tuple(order), max(1, rows.rdd.getNumPartitions()))
 
     def with_neighbours(self, name: str, value: Column) -> Ordered:
         """Add ``is_first`` and, as ``name``, the never-null ``value`` of the group's next row, if any."""
-        inside = self._inside()
-        rows = self.rows.withColumns({name: F.lead(value).over(inside), "is_first": F.row_number().over(inside) == 1})
-        seams = (
-            rows.where("is_first")
-            .select(
-                *_PLACE,
-                F.lead(value).over(_across()).alias("_beyond"),
-                (F.row_number().over(_across()) > 1).alias("_continues"),
-            )
-            .where("_continues OR _beyond IS NOT NULL")
+        inside, across = self._inside(), self._across()
+        rows = self._by_slice().withColumns(
+            {name: F.lead(value).over(inside), "is_first": F.row_number().over(inside) == 1}
         )
+        if self.slices == 1:
+            return replace(self, rows=rows)
+
+        carried = {"_beyond": F.lead(value).over(across), "_continues": F.row_number().over(across) > 1}
+        seams = rows.where("is_first").withColumns(carried).where("_continues OR _beyond IS NOT NULL")
         mended = {name: F.coalesce(name, "_beyond"), "is_first": F.expr("is_first AND _continues IS NOT TRUE")}
-        return replace(self, rows=_with_seams(rows, seams).withColumns(mended).drop("_beyond", "_continues"))
+        return replace(self, rows=self._with_seams(rows, seams, list(carried)).withColumns(mended).drop(*carried))
 
     def with_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Add ``<name>``, the sum of each amount up to and including the row, and ``<name>_total``."""
         so_far = self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole_slice = self._inside().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        earlier = _across().rowsBetween(Window.unboundedPreceding, -1)
-        whole_group = _across().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
+        whole_group = self._across().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-        carried, local, combined = {}, {}, {}
+        local, carried, combined = {}, {}, {}
         for name, amount in amounts.items():
             before, total = f"_{name}_before", f"_{name}_total"
-            carried |= {before: F.sum(name).over(earlier), total: F.sum(name).over(whole_group)}
             local |= {name: F.sum(amount).over(so_far), f"{name}_total": F.sum(amount).over(whole_slice)}
+            carried |= {before: F.sum(name).over(earlier), total: F.sum(name).over(whole_group)}
             combined |= {
                 name: F.col(name) + F.coalesce(before, F.lit(0)),
                 f"{name}_total": F.coalesce(total, f"{name}_total"),
             }
+        rows = self._by_slice().withColumns(local)
+        if self.slices == 1:
+            return rows.drop("_slice")
+
         seams = (
-            self.rows.groupBy(_PLACE)
+            self.rows.groupBy(*self.groups, "_slice")
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
             .withColumns(carried | {"_slices": F.count("*").over(whole_group)})
             .where("_slices > 1")
-            .select(*_PLACE, *carried)
         )
-        return _with_seams(self.rows.withColumns(local), seams).withColumns(combined).drop(*_PLACE, *carried)
-
-    def _inside(self) -> WindowSpec:
-        return Window.partitionBy(_PLACE).orderBy(*self.order)
+        return self._with_seams(rows, seams, list(carried)).withColumns(combined).drop("_slice", *carried)
 
+    def _by_slice(self) -> DataFrame:
+        """The rows with a partitioning that windows accept; each slice stays whole, in a task of its own."""
+        return self.rows.repartitionById(self.slices, "_slice")
 
-def _across() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_slice")
+    def _inside(self) -> WindowSpec:
+        return Window.partitionBy(*self.groups, "_slice").orderBy(*self.order)
 
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy(*self.groups).orderBy("_slice")
 
-def _with_seams(rows: DataFrame, seams: DataFrame) -> DataFrame:
-    # Only a slice's first and last group can cross a seam: at most two rows per shuffle partition.
-    return rows.join(F.broadcast(seams), _PLACE, "left")
+    def _with_seams(self, rows: DataFrame, seams: DataFrame, columns: Sequence[str]) -> DataFrame:
+        # Joins treat nulls inside a struct as equal, so the group and its slice travel as one.
+        place = F.struct(*self.groups, "_slice").alias("_place")
+        # Only a slice's first and last group can cross a seam: at most two rows per slice.
+        return rows.select("*", place).join(F.broadcast(seams.select(place, *columns)), "_place", "left").drop("_place")
 
 
 def ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

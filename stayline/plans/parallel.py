@@ -23,10 +23,9 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
 
     An input that scans in parallel anyway is returned as it is, so large tables are not shuffled.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = frame.inputFiles()
-    if 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * _ONE_TASK_BYTES:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    sizes = files.sizes_if_few(frame, cores - 1)
+    if sizes and sum(sizes) < cores * _ONE_TASK_BYTES:
         return frame.repartition(cores, by)
     return frame
 

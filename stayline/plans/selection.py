@@ -8,7 +8,7 @@ random split and the borders of cross-validation folds are all found this way.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,13 +35,27 @@ class Span:
         return self.below <= position < self.below + self.count
 
 
+def consecutive(column: str, cells: Iterable[Sequence[Number]], below: int = 0) -> list[Span]:
+    """The spans of disjoint cells ``(low, high, count)`` that follow ``below`` smaller values."""
+    spans = []
+    for low, high, count in sorted(cells):
+        spans.append(Span(column, count, low, high, below))
+        below += count
+    return spans
+
+
+def holding(spans: Iterable[Span], positions: Sequence[int]) -> dict[Span, list[int]]:
+    """The spans that hold any of the positions, each with its own."""
+    return {span: own for span in spans if (own := [position for position in positions if span.holds(position)])}
+
+
 def values_at(
     frame: DataFrame, wanted: Mapping[Span, Iterable[int]], cells: int = CELLS
 ) -> dict[tuple[str, int], Number]:
     """The values at zero-based positions of sorted columns, keyed by ``(column, position)``.
 
-    ``wanted`` gives the positions for the span of each whole column. The columns must be all
-    longs or all finite doubles; nulls are skipped.
+    ``wanted`` gives the positions by the span that is known to hold them, such as that of the
+    whole column. The columns must be all longs or all finite doubles; nulls are skipped.
     """
     found = {}
     while True:
@@ -56,12 +70,9 @@ def values_at(
                     searching.setdefault(span, []).append(position)
         if not searching:
             return found
-        wanted = {
-            part: inside
-            for span, parts in _subdivide(frame, list(searching), cells).items()
-            for part in parts
-            if (inside := [position for position in searching[span] if part.holds(position)])
-        }
+        wanted = {}
+        for span, parts in _subdivide(frame, list(searching), cells).items():
+            wanted |= holding(parts, searching[span])
 
 
 def _subdivide(frame: DataFrame, spans: list[Span], cells: int) -> dict[Span, list[Span]]:
@@ -82,12 +93,10 @@ def _subdivide(frame: DataFrame, spans: list[Span], cells: int) -> dict[Span, li
         .agg(F.min("value"), F.max("value"), F.count("*"))
         .drop("cell")
     )
-    parts = {span: [] for span in spans}
-    below = [span.below for span in spans]
-    for index, low, high, count in sorted(zip(*counts.toArrow().to_pydict().values(), strict=True)):
-        parts[spans[index]].append(Span(spans[index].column, count, low, high, below[index]))
-        below[index] += count
-    return parts
+    cells_of = defaultdict(list)
+    for index, *cell in zip(*counts.toArrow().to_pydict().values(), strict=True):
+        cells_of[spans[index]].append(cell)
+    return {span: consecutive(span.column, own, span.below) for span, own in cells_of.items()}
 
 
 def _cell(span: Span, cells: int) -> str:

@@ -8,7 +8,7 @@ from stayline.jobs import imports
 from stayline.models.store import ModelSet
 from stayline.plans.workspace import job_folder
 from stayline.settings import DEFAULTS
-from stayline.sources import exports
+from stayline.sources import exports, inference
 from stayline.sources.tables import read_table
 
 
@@ -31,7 +31,12 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every export from all its values."""
-    return exports.infer_types(read_table(spark, data_dir, "account_csv"))
+    return inference.infer_types(read_table(spark, data_dir, "account_csv"))
+
+
+def csv_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer one schema for all exports together: each column by name, the files that have it, and its type."""
+    return inference.merged_schema(read_table(spark, data_dir, "account_csv"))
 
 
 def score_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def encode_with_saved_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered update, once, encoded with the rates saved at training time."""
     updates = delivered_once(read_table(spark, data_dir, "account_updates"), "update_id", ["customer_id", *CATEGORIES])
     encoded = Rates.of(read_table(spark, data_dir, "saved_rates")).apply(updates, DEFAULTS.rate_columns, "update_id")
-    return encoded.select("update_id", "customer_id", *_RATE_COLUMNS, validation.unseen_categories(DEFAULTS).alias("n_unseen"))
+    n_unseen = validation.unseen_categories(DEFAULTS).alias("n_unseen")
+    return encoded.select("update_id", "customer_id", *_RATE_COLUMNS, n_unseen)
 
 
 def branch_rate_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def encode_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account encoded with rates from the other four cross-validation folds."""
     folded = splitting.assign_folds(_labelled(spark, data_dir), "row_id", "churn", DEFAULTS.grid.folds)
-    return encoding.encode_out_of_fold(folded, DEFAULTS, DEFAULTS.grid.folds).select("row_id", "churn", "fold", *_RATE_COLUMNS)
+    encoded = encoding.encode_out_of_fold(folded, DEFAULTS, DEFAULTS.grid.folds)
+    return encoded.select("row_id", "churn", "fold", *_RATE_COLUMNS)
 
 
 def rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +117,5 @@ def split_by_customer_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's place among five stratified, unshuffled cross-validation folds."""
-    return splitting.assign_folds(_labelled(spark, data_dir).select("row_id", "churn"), "row_id", "churn", DEFAULTS.grid.folds)
+    rows = _labelled(spark, data_dir).select("row_id", "churn")
+    return splitting.assign_folds(rows, "row_id", "churn", DEFAULTS.grid.folds)

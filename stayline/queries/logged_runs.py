@@ -34,7 +34,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's test report as a CSV file of its own, and return the files as read back."""
     folder = f"{job_folder(spark, 'report_csv_export')}/reports"
-    write_reports(metrics.classification_report(_log(spark, data_dir, "prediction", split="test"), _RUN), "run_id", folder)
+    reports = metrics.classification_report(_log(spark, data_dir, "prediction", split="test"), _RUN)
+    write_reports(reports, "run_id", folder)
     return read_reports(spark, folder, "run_id", "bigint")
 
 
@@ -81,5 +82,6 @@ def grid_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test results by every customer category, to see whom a model serves badly."""
-    customers = latest_accounts(read_table(spark, data_dir, "card_accounts").select("customer_id", "row_id", *CATEGORIES))
-    return metrics.segment_report(_log(spark, data_dir, "customer_id", "prediction", split="test"), _RUN, customers, CATEGORIES)
+    accounts = read_table(spark, data_dir, "card_accounts").select("customer_id", "row_id", *CATEGORIES)
+    predictions = _log(spark, data_dir, "customer_id", "prediction", split="test")
+    return metrics.segment_report(predictions, _RUN, latest_accounts(accounts), CATEGORIES)

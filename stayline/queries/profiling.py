@@ -38,7 +38,8 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's quartiles among stayers and leavers in one pass, within 0.1% of their rank."""
-    return profile.approximate_summary(with_label(_accounts(spark, data_dir), DEFAULTS.target), MEASURES, DEFAULTS.label)
+    labelled = with_label(_accounts(spark, data_dir), DEFAULTS.target)
+    return profile.approximate_summary(labelled, MEASURES, DEFAULTS.label)
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlations(with_label(_accounts(spark, data_dir), STUDY.target), [*MEASURES, STUDY.label])
 
 
+def correlation_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlations of the measures as a square table, with a row and a column for each."""
+    return correlation.as_matrix(correlation.correlations(_accounts(spark, data_dir), MEASURES), MEASURES)
+
+
 def correlation_plot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation plot of the measures: each cell's position, colour and marker size."""
     return heatmaps.correlation_plot(correlation.correlations(_accounts(spark, data_dir), MEASURES), MEASURES)

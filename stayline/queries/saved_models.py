@@ -12,7 +12,7 @@ from stayline.functions.columns import SCORE_DECIMALS, rounded
 from stayline.functions.labels import predicted_class
 from stayline.jobs import evaluation
 from stayline.models import explanations
-from stayline.models.store import KINDS, MODEL_KEYS, ModelSet, stacked
+from stayline.models.store import KINDS, MODEL_KEYS, ModelSet, read_models, stacked
 from stayline.operators import roc
 from stayline.operators.accounts import latest_accounts, top_rows
 from stayline.plans.parallel import spread
@@ -46,7 +46,8 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = ModelSet.read(spark, data_dir, ["forest"])
     rows = saved.features_of(spread(_accounts(spark, data_dir), "row_id"), ["row_id"])
     prediction = predicted_class(F.col("probability_1"), SCORE_DECIMALS).alias("prediction")
-    return saved.models["forest"].score(rows, ["row_id"]).select("model_id", "row_id", "probability_0", "probability_1", prediction)
+    scores = saved.models["forest"].score(rows, ["row_id"])
+    return scores.select("model_id", "row_id", "probability_0", "probability_1", prediction)
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models' ROC curves on one axis, to see which finds most leavers at each false-alarm rate."""
     saved = ModelSet.read(spark, data_dir)
     probabilities = saved.probabilities(_scorable(spark, data_dir, saved), ["row_id", DEFAULTS.label])
-    return roc.compare_curves(evaluation.judged(probabilities, DEFAULTS), MODEL_KEYS)
+    return roc.compare_curves(roc.as_scores(probabilities, DEFAULTS.label, "probability"), MODEL_KEYS)
 
 
 def auc_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +68,15 @@ def auc_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = ModelSet.read(spark, data_dir, ["logistic"])
     rows = evaluation.labelled_features(_accounts(spark, data_dir), saved, ("branch_code",))
     scores = saved.models["logistic"].score(rows, ["branch_code", DEFAULTS.label])
-    judged = scores.withColumns({"true_label": F.col(DEFAULTS.label), "score": rounded(F.col("log_odds"), SCORE_DECIMALS)})
-    return roc.roc_auc(judged, ["model_id", "branch_code"])
+    return roc.roc_auc(roc.as_scores(scores, DEFAULTS.label, "log_odds"), ["model_id", "branch_code"])
 
 
 def at_risk_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every branch and logistic model, the ten current customers most likely to leave."""
     saved = ModelSet.read(spark, data_dir, ["logistic"])
     keep = ["row_id", "customer_id", "branch_code", "attrition_flag"]
-    current = latest_accounts(saved.features_of(_accounts(spark, data_dir), keep)).where(F.col("attrition_flag") == STAYED)
+    latest = latest_accounts(saved.features_of(_accounts(spark, data_dir), keep))
+    current = latest.where(F.col("attrition_flag") == STAYED)
     scores = saved.models["logistic"].score(current, ["customer_id", "branch_code"]).where("log_odds IS NOT NULL")
     order = [rounded(F.col("log_odds"), SCORE_DECIMALS).desc(), "customer_id"]
     return top_rows(scores, ["model_id", "branch_code"], order, 10, "risk_rank").selectExpr(
@@ -85,14 +86,14 @@ def at_risk_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's features, by coefficient for logistic models and by impurity decrease for forests."""
-    models = {name: kind.from_table(read_table(spark, data_dir, kind.table_name), _FEATURES) for name, kind in KINDS.items()}
-    return evaluation.feature_ranking(models)
+    return evaluation.feature_ranking({kind: read_models(spark, data_dir, kind, _FEATURES) for kind in KINDS})
 
 
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorable account's logistic score, explained by one SHAP value per feature."""
     saved = ModelSet.read(spark, data_dir, ["logistic"])
-    explained = saved.models["logistic"].explain(evaluation.labelled_features(_accounts(spark, data_dir), saved), ["row_id"])
+    rows = evaluation.labelled_features(_accounts(spark, data_dir), saved)
+    explained = saved.models["logistic"].explain(rows, ["row_id"])
     return explained.select("model_id", *explained.drop("model_id").columns)
 
 
@@ -118,7 +119,8 @@ def shap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forests' mean absolute SHAP values within 5% of the greatest, from a sample of fixed size."""
     saved = ModelSet.read(spark, data_dir, ["forest"])
-    return explanations.estimate_shap_ranking(saved.models["forest"], _scorable(spark, data_dir, saved), "row_id", DEFAULTS.seed)
+    rows = _scorable(spark, data_dir, saved)
+    return explanations.estimate_shap_ranking(saved.models["forest"], rows, "row_id", DEFAULTS.seed)
 
 
 def shap_by_value_bin(spark: SparkSession, data_dir: str) -> DataFrame:

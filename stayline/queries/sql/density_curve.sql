@@ -7,6 +7,7 @@ WITH points AS (
     ), range(200) AS numbers(point_no)
     WHERE low < high
 )
-SELECT point_no, x, avg(exp(-pow((x - total_trans_ct) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS density, bandwidth
+SELECT point_no, x, avg(exp(-pow((x - total_trans_ct) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS density,
+    bandwidth
 FROM points, card_accounts
 GROUP BY point_no, x, bandwidth

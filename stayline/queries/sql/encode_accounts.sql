@@ -1,5 +1,6 @@
 -- uses: rates
-SELECT * EXCLUDE (branch_code, attrition_flag, churn_not_base, gender, education_level, marital_status, income_category, card_category)
+SELECT * EXCLUDE (branch_code, attrition_flag, churn_not_base, gender, education_level, marital_status,
+    income_category, card_category)
 FROM accounts LEFT JOIN (
     SELECT row_id,
         max(rounded_rate) FILTER (feature = 'gender') AS gender_churn,

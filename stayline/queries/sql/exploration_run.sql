@@ -4,8 +4,10 @@ WITH items AS (
     UNION ALL
     SELECT 'histogram', feature, bin::VARCHAR, attrition_flag FROM binned_values
 )
-SELECT kind AS section, feature, item, NULL::VARCHAR AS attrition_flag, count(*)::DOUBLE AS value FROM items GROUP BY ALL
+SELECT kind AS section, feature, item, NULL::VARCHAR AS attrition_flag, count(*)::DOUBLE AS value
+FROM items GROUP BY ALL
 UNION ALL
-SELECT kind || '_by_flag', feature, item, attrition_flag, count(*) FROM items WHERE attrition_flag IS NOT NULL GROUP BY ALL
+SELECT kind || '_by_flag', feature, item, attrition_flag, count(*)
+FROM items WHERE attrition_flag IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT 'correlation', x, y, NULL, r FROM correlations WHERE 'churn' NOT IN (x, y)

@@ -1,7 +1,8 @@
 -- uses: headers
 -- One row per data line that fits its header and column of that header; missing values are null.
 SELECT *, if(
-    regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AND isfinite(try_cast(text AS DOUBLE)),
+    regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+        AND isfinite(try_cast(text AS DOUBLE)),
     try_cast(text AS DOUBLE), NULL
 ) AS number
 FROM (

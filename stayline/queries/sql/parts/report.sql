@@ -10,7 +10,8 @@ WITH classes AS (
 )
 SELECT grp, 0 AS section, class, class::VARCHAR AS row_label, precision, recall, f1_score, support FROM classes
 UNION ALL
-SELECT grp, 1, 0, 'accuracy', sum(hits) / sum(support) AS accuracy, accuracy, accuracy, accuracy FROM classes GROUP BY grp
+SELECT grp, 1, 0, 'accuracy', sum(hits) / sum(support) AS accuracy, accuracy, accuracy, accuracy
+FROM classes GROUP BY grp
 UNION ALL
 SELECT grp, 2, 0, 'macro avg', avg(precision), avg(recall), avg(f1_score), sum(support) FROM classes GROUP BY grp
 UNION ALL

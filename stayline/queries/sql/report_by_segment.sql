@@ -1,7 +1,9 @@
 -- uses: logged, latest_accounts
 SELECT run_id, feature, category_value,
-    count(*) FILTER (true_label = 1 AND prediction = 1) AS tp, count(*) FILTER (true_label = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (true_label = 1 AND prediction = 0) AS fn, count(*) FILTER (true_label = 0 AND prediction = 0) AS tn,
+    count(*) FILTER (true_label = 1 AND prediction = 1) AS tp,
+    count(*) FILTER (true_label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (true_label = 1 AND prediction = 0) AS fn,
+    count(*) FILTER (true_label = 0 AND prediction = 0) AS tn,
     (tp + tn) / count(*) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score
 FROM (

@@ -4,7 +4,8 @@ WITH known AS (
     SELECT 'attrition_flag', unnest(['Existing Customer', 'Attrited Customer'])
 )
 SELECT row_id, field,
-    CASE WHEN text IS NULL THEN 'missing' WHEN field = 'attrition_flag' THEN 'unmapped_target' ELSE 'unknown_category' END
+    CASE WHEN text IS NULL THEN 'missing' WHEN field = 'attrition_flag' THEN 'unmapped_target'
+        ELSE 'unknown_category' END
         AS problem,
     text AS found_text
 FROM card_accounts UNPIVOT INCLUDE NULLS (text FOR field IN (

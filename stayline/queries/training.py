@@ -52,6 +52,14 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("row_id", "churn", "is_test", "probability_1 AS probability", "prediction")
 
 
+def trained_logistic_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test account's log-odds under a newly fitted model, explained against the training rows."""
+    prepared, settings = _prepared(spark, data_dir, "trained_logistic_shap")
+    model = training.train_logistic(prepared, settings)
+    explained = model.explain(prepared.test, ["row_id", "churn"], background=prepared.train).drop("model_id")
+    return write_table(explained, f"{settings.results_dir}/shap_values/{model.kind}")
+
+
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the logistic model fitted to convergence on all complete accounts."""
     rows = training.encode_all(_accounts(spark, data_dir), DEFAULTS).rows
@@ -74,7 +82,8 @@ def logistic_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new logistic model against the saved ones, by AUC on customers who arrived after the extract."""
     saved = ModelSet.read(spark, data_dir, ["logistic"])
-    return comparison.retrain_and_compare(_accounts(spark, data_dir), read_table(spark, data_dir, "account_updates"), saved)
+    updates = read_table(spark, data_dir, "account_updates")
+    return comparison.retrain_and_compare(_accounts(spark, data_dir), updates, saved)
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +108,8 @@ def trained_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = training.fit_forest(prepared, ForestSettings(max_depth=5, n_estimators=200), DEFAULTS).table
     importances = Forests(pinned(trees), DEFAULTS.features).importances()
     n_rows = F.lit(prepared.classes.total).cast("bigint").alias("n_rows")
-    return rank_importances(importances, ["model_id"], decimals=None).select("feature", n_rows, "importance", "importance_rank")
+    ranking = rank_importances(importances, ["model_id"], decimals=None)
+    return ranking.select("feature", n_rows, "importance", "importance_rank")
 
 
 def trained_forest_shap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +123,5 @@ def trained_forest_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's probability under a fitted model of either kind, before saving and after loading it."""
     settings = replace(DEFAULTS, forest=ForestSettings(max_depth=4, n_estimators=200))
-    return comparison.compare_reloaded(_accounts(spark, data_dir), settings.under(job_folder(spark, "model_save_reload")))
+    folder = job_folder(spark, "model_save_reload")
+    return comparison.compare_reloaded(_accounts(spark, data_dir), settings.under(folder))

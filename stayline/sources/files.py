@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import MissingInput
 
@@ -28,14 +28,19 @@ def require(spark: SparkSession, pattern: str, what: str) -> str:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
     system, location = _open(spark, path)
     return system.isFile(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of one of a DataFrame's ``inputFiles``."""
-    system, location = _open(spark, uri, is_uri=True)
-    return system.getFileStatus(location).getLen()
+def sizes_if_few(frame: DataFrame, most: int) -> list[int] | None:
+    """The bytes of each file that ``frame`` reads, if there are at most ``most`` of them."""
+    # The list stays in the JVM: a large table has millions of files, and Python fetches them one by one.
+    uris = frame._jdf.inputFiles()
+    if len(uris) > most:
+        return None
+    opened = (_open(frame.sparkSession, uri, is_uri=True) for uri in uris)
+    return [system.getFileStatus(location).getLen() for system, location in opened]
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -70,7 +70,8 @@ class CategoryRates(StreamJob):
             .agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col(label)).alias("n_churn"))
         )
         counts = added_to(self._rates, increments, ["n", "n_churn"], batch)
-        self._rates.merge(counts.withColumn("rate", rounded(F.try_divide("n_churn", "n"), self._settings.rate_decimals)), batch)
+        rate = rounded(F.try_divide("n_churn", "n"), self._settings.rate_decimals)
+        self._rates.merge(counts.withColumn("rate", rate), batch)
 
     def result(self) -> DataFrame:
         return self._rates.read().where("n > 0")
@@ -82,7 +83,10 @@ class UpdateScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, models: ModelSet):
         super().__init__(spark, folder)
         self._models = models
-        schema = "update_id bigint, model_kind string, model_id bigint, customer_id bigint, probability double, prediction int"
+        schema = (
+            "update_id bigint, model_kind string, model_id bigint, customer_id bigint, "
+            "probability double, prediction int"
+        )
         self._scores = BatchTable(spark, f"{folder}/scores", schema)
 
     def narrowed(self, stream: DataFrame) -> DataFrame:

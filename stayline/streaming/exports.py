@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.columns import all_present
+from stayline.functions.labels import encoded_label
 from stayline.plans.parallel import run_together
 from stayline.plans.workspace import pinned
-from stayline.settings import DEFAULTS, LEFT, RunSettings
+from stayline.settings import DEFAULTS, RunSettings
 from stayline.sources import files
 from stayline.sources.batches import BatchTable
 from stayline.sources.exports import ExportLayout, good_lines, numbered_lines, parse_lines, placed_lines, rejected_lines
@@ -31,7 +32,9 @@ class ExportImport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS):
         super().__init__(spark, folder)
         self._settings, self._layout = settings, ExportLayout.covering(settings)
-        self.accounts = BatchTable(spark, f"{folder}/accounts", f"line_id bigint, file_name string, {self._layout.schema}")
+        self.accounts = BatchTable(
+            spark, f"{folder}/accounts", f"line_id bigint, file_name string, {self._layout.schema}"
+        )
         self.quarantine = BatchTable(
             spark,
             f"{folder}/quarantine",
@@ -54,7 +57,7 @@ class ExportImport(StreamJob):
         tallies = {
             "n_good": F.col("is_good"),
             "n_rejected": ~F.col("is_good"),
-            "n_attrited": F.col(self._settings.target.column) == LEFT,
+            "n_attrited": F.col("is_good") & (encoded_label(self._settings.target) == 1),
             "n_complete": all_present([*self._settings.categories, *self._settings.measures]),
         }
         return (

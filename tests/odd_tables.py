@@ -88,7 +88,9 @@ def write_odd(source: str, folder: Path) -> str:
     tables |= {
         "card_accounts": _spoiled(accounts, ("row_id",), random),
         "account_updates": _odd_feed(tables["account_updates"], "update_id", ("received_at",), "customer_id", random),
-        "prediction_log": _odd_feed(tables["prediction_log"], "prediction_id", ("run_id", "logged_at"), "run_id", random),
+        "prediction_log": _odd_feed(
+            tables["prediction_log"], "prediction_id", ("run_id", "logged_at"), "run_id", random
+        ),
         "account_csv": _odd_exports(tables["account_csv"]),
     }
     for name, table in tables.items():

@@ -40,12 +40,13 @@ def assert_same_frame(found, expected, keys):
 
 def test_saved_forests_are_explained_exactly(spark, odd_dir, rows, forest_shap):
     totals = forest_shap.groupby(["model_id", "row_id"]).agg({"shap": "sum", "base_value": "max", "probability": "max"})
-    scores = saved_models.forest_scores(spark, odd_dir).toPandas().dropna().set_index(["model_id", "row_id"]).sort_index()
+    scores = saved_models.forest_scores(spark, odd_dir).toPandas().dropna().sort_values(["model_id", "row_id"])
     assert (totals.shap + totals.base_value).tolist() == pytest.approx(scores.probability_1.tolist(), abs=1e-12)
     assert totals.probability.tolist() == pytest.approx(scores.probability_1.tolist(), abs=1e-12)
 
     forest, row = ModelSet.read(spark, odd_dir).models["forest"], rows.first().asDict()
-    (tree,) = run_sql(odd_dir, "FROM forest_trees ORDER BY len(list_distinct(split_feature)), tree_id LIMIT 1").to_pylist()
+    fewest_features = "FROM forest_trees ORDER BY len(list_distinct(split_feature)), tree_id LIMIT 1"
+    (tree,) = run_sql(odd_dir, fewest_features).to_pylist()
     one_tree = type(forest)(forest.table.where(f"tree_id = {tree['tree_id']}"), FEATURES)
     found = one_tree.explain(rows.where(f"row_id = {row['row_id']}"), ["row_id"]).first()
     expected = brute_force.forest_shapley([tree], row, FEATURES)
@@ -64,7 +65,8 @@ def test_ranking(spark, odd_dir, forest_shap):
 def test_value_bins(spark, odd_dir, forest_shap):
     values = forest_shap.groupby("feature").feature_value
     low, high = values.transform("min"), values.transform("max")
-    binned = forest_shap.assign(bin=np.floor((forest_shap.feature_value - low) * 10 / (high - low)).clip(upper=9).fillna(0))
+    tenths = np.floor((forest_shap.feature_value - low) * 10 / (high - low))
+    binned = forest_shap.assign(bin=tenths.clip(upper=9).fillna(0))
     keys = ["model_id", "feature", "bin"]
     expected = binned.groupby(keys).shap.agg(n="size", mean_shap="mean", min_shap="min", max_shap="max").reset_index()
     assert_same_frame(saved_models.shap_by_value_bin(spark, odd_dir).toPandas(), expected, keys)
@@ -90,9 +92,12 @@ def test_estimated_ranking_grows_its_sample_until_it_is_close(spark, medium_dir,
     for _, own in both.groupby("model_id"):
         assert (own.mean_abs_shap - own.mean_abs_shap_exact).abs().max() <= 0.05 * own.mean_abs_shap_exact.max()
         assert own.sort_values("shap_rank").mean_abs_shap.is_monotonic_decreasing
-    assert_same_frame(saved_models.shap_ranking_approx(spark, medium_dir).toPandas(), estimated, ["model_id", "feature"])
+    again = saved_models.shap_ranking_approx(spark, medium_dir).toPandas()
+    assert_same_frame(again, estimated, ["model_id", "feature"])
 
 
-@pytest.mark.parametrize("name", ["tree_shap", "shap_ranking", "shap_ranking_approx", "shap_by_value_bin", "churn_reasons"])
+@pytest.mark.parametrize(
+    "name", ["tree_shap", "shap_ranking", "shap_ranking_approx", "shap_by_value_bin", "churn_reasons"]
+)
 def test_without_accounts_there_are_no_rows(spark, empty_dir, name):
     assert getattr(saved_models, name)(spark, empty_dir).collect() == []

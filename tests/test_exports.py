@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from stayline.errors import MissingInput
 from stayline.functions.csv_text import NULL_TOKENS
+from stayline.operators.profile import numeric_columns
 from stayline.plans.small import local_frame
-from stayline.settings import RunSettings
-from stayline.sources import exports
+from stayline.settings import RunSettings, Target
+from stayline.sources import exports, inference
 from stayline.sources.tables import SCHEMAS
 from tests.odd_tables import ODD_EXPORTS
 
@@ -47,10 +48,45 @@ def test_reasons_and_values(spark):
     assert (first.reason, first.credit_limit, first.gender, first.customer_id) == (None, 1500.0, "F", 7)
     assert (first.card_category, first.customer_age, first.income_category) == ('Reserve "Onyx"', None, None)
     assert by_text["-NaN, NA"].gender == " NA"
-    reasons = {"1e999,F": "bad_number", "12k,F,M,-1": "bad_id", '1,F"': "bad_quoting", "1,F,M,1,2,3,4,5,6": "too_many_fields"}
+    reasons = {
+        "1e999,F": "bad_number",
+        "12k,F,M,-1": "bad_id",
+        '1,F"': "bad_quoting",
+        "1,F,M,1,2,3,4,5,6": "too_many_fields",
+    }
     assert {text: by_text[text].reason for text in reasons} == reasons
 
 
+def test_settings_may_spell_the_account_fields_as_the_header_does(spark):
+    settings = RunSettings(categories=("Gender",), measures=("Credit_Limit",), target=Target("Attrition_Flag"))
+    lines = lines_of(spark, {"a.csv": ["Attrition_Flag,Gender,Credit_Limit", "Attrited Customer,F,12"]})
+    parsed = exports.parse_lines(lines, exports.ExportLayout.covering(settings))
+    assert len({name.lower() for name in parsed.columns}) == len(parsed.columns)
+    assert parsed.select("Attrition_Flag", "Gender", "Credit_Limit").collect() == [("Attrited Customer", "F", 12.0)]
+
+
+def test_files_without_a_schema_become_one_typed_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(',Age,Card limit,note,age\n0, 45 ,1.5,"say ""hi""",x\n1,51,N/A,7,x\n2,3,4,5,6,7\n')
+    (tmp_path / "b.csv").write_text('AGE,,visits\n28,2,9\n"bad\n')
+    (tmp_path / "c.csv").write_text('"bad header\nx\n')
+    table = inference.read_csv(spark, str(tmp_path))
+    assert table.dtypes == [
+        ("line_id", "bigint"),
+        ("age", "bigint"),
+        ("unnamed: 0", "double"),
+        ("unnamed: 1", "double"),
+        ("card limit", "double"),
+        ("visits", "double"),
+        ("note", "string"),
+    ]
+    assert table.drop("line_id").orderBy("age").collect() == [
+        (28, None, 2.0, None, 9.0, None),
+        (45, 0.0, None, 1.5, None, 'say "hi"'),
+        (51, 1.0, None, None, None, "7"),
+    ]
+    assert numeric_columns(table, without=["line_id", "unnamed: 0", "unnamed: 1"]) == ("age", "card limit", "visits")
+
+
 _TEXT = st.text(st.sampled_from('ab ,"\\é😀'), max_size=6) | st.sampled_from([*NULL_TOKENS, "Unknown"])
 
 

@@ -13,6 +13,7 @@ from stayline.functions.columns import random_key
 from stayline.models import forest_growth, forests, search, splits, trees
 from stayline.models.forest_growth import grow_forests
 from stayline.models.forests import Forests
+from stayline.models.tree_shap import add_shap
 from stayline.operators.splitting import assign_folds
 from stayline.plans.small import local_frame
 from stayline.settings import ForestGrid, ForestSettings, RunSettings
@@ -32,7 +33,8 @@ SETTINGS = RunSettings(
 def planted():
     """Made-up rows whose label depends on a and b together; c is noise, d constant, e mostly one value."""
     random = np.random.default_rng(1)
-    frame = pd.DataFrame({"id": np.arange(1500) * 7, "a": random.normal(size=1500), "b": random.integers(0, 6, 1500) * 1.0})
+    frame = pd.DataFrame({"id": np.arange(1500) * 7})
+    frame = frame.assign(a=random.normal(size=1500), b=random.integers(0, 6, 1500) * 1.0)
     frame = frame.assign(c=random.random(1500), d=3.0, e=(random.random(1500) < 0.03) * 1e12)
     return frame.assign(churn=(((frame.a > 0) & (frame.b >= 2)) ^ (random.random(1500) < 0.05)).astype("int32"))
 
@@ -100,7 +102,8 @@ def test_every_node_counts_its_bootstrap_rows_and_takes_the_best_split(spark, pl
         feature, threshold = tree["split_feature"][node], tree["threshold"][node]
         assert cost(part, feature, threshold) == pytest.approx(min(options))
         goes_left = part[feature] <= threshold
-        pending += [(tree["left_child"][node], part[goes_left], depth + 1), (tree["right_child"][node], part[~goes_left], depth + 1)]
+        pending.append((tree["left_child"][node], part[goes_left], depth + 1))
+        pending.append((tree["right_child"][node], part[~goes_left], depth + 1))
 
 
 def test_forest_learns_an_interaction_and_ranks_its_features_first(spark, rows):
@@ -113,18 +116,22 @@ def test_forest_learns_an_interaction_and_ranks_its_features_first(spark, rows):
 
 
 def test_two_rows_are_enough_and_one_class_is_not(spark):
-    rows = local_frame(spark, [(1, 0, *[0.0] * 5), (2, 1, *[1.0] * 5)], "id long, churn int, " + ", ".join(f"{name} double" for name in FEATURES))
+    schema = "id long, churn int, " + ", ".join(f"{name} double" for name in FEATURES)
+    rows = local_frame(spark, [(1, 0, *[0.0] * 5), (2, 1, *[1.0] * 5)], schema)
     forest = grown(rows, [ForestSettings(n_estimators=50)])
     assert len(forest) == 50 and all(tree["n_existing"][0] + tree["n_attrited"][0] > 0 for tree in forest)
     with pytest.raises(UnfitData, match="both classes"):
         grown(rows.where("churn = 1"), [ForestSettings()])
 
 
-@pytest.mark.parametrize("sharded", [False, True])
-def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch, sharded):
-    if sharded:
+@pytest.mark.parametrize("way", ["one broadcast", "cogroup", "broadcast shards"])
+def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch, way):
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 15)
+    if way == "cogroup":
         configure({"spark.stayline.broadcastBytes": "0"})
-        monkeypatch.setattr(forests, "BLOCK_ROWS", 15)
+    if way == "broadcast shards":
+        configure({"spark.stayline.broadcastBytes": str(60 * forests.NODE_BYTES)})
+        monkeypatch.setattr(forests, "MOST_BLOCKS", 2)
     random = np.random.default_rng(2)
     by_model = {
         5: [brute_force.random_tree(random, FEATURES[:4], 7, tree_id, 5) for tree_id in range(-2, 2)],
@@ -145,7 +152,8 @@ def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch,
         shap = {name: found[f"shap_{name}"] for name in FEATURES}
         assert shap == pytest.approx(brute_force.forest_shapley(own, row, FEATURES), abs=1e-11)
         expected = brute_force.forest_probability(own, row)
-        assert [found.probability, found.probability_1, found.base_value + sum(shap.values())] == pytest.approx([expected] * 3, abs=1e-10)
+        probabilities = [found.probability, found.probability_1, found.base_value + sum(shap.values())]
+        assert probabilities == pytest.approx([expected] * 3, abs=1e-10)
 
 
 def test_shap_values_of_a_path_with_many_features_add_up():
@@ -163,7 +171,7 @@ def test_shap_values_of_a_path_with_many_features_add_up():
     (tree,) = trees.trees_of(pa.table(chain), features)
     block = np.random.default_rng(3).normal(1.5, size=(25, 200))
     out = np.zeros_like(block)
-    trees.add_shap(tree, block, out)
+    add_shap(tree, block, out)
     assert out.sum(axis=0) + tree.value[0] == pytest.approx(trees.leaf_values(tree, block)[0], abs=1e-12)
 
 

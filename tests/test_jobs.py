@@ -51,12 +51,16 @@ def test_churn_run(spark, medium_dir, output):
     test = rows[rows.is_test]
     results = output / "churn_run" / "results"
     reports = read_reports(spark, str(results / "reports"), "model").toPandas().set_index(["model", "row_label"])
+    areas = spark.read.parquet(str(results / "roc_auc")).toPandas().set_index("model_kind")
     for kind in ("logistic", "forest"):
         assert_predicts(test, f"{kind}_", 0.87)
-        assert reports.recall[f"{kind}_0", "accuracy"] == pytest.approx((test[f"{kind}_prediction"] == test.churn).mean())
+        accuracy = (test[f"{kind}_prediction"] == test.churn).mean()
+        assert reports.recall[f"{kind}_0", "accuracy"] == pytest.approx(accuracy)
+        assert areas.auc[kind] == pytest.approx(pairwise_auc(test.churn, test[f"{kind}_probability"].round(9)))
         assert spark.read.parquet(str(results / "shap_values" / kind)).count() == len(test)
     assert names_in(output / "churn_run" / "models") == {"logistic", "forest"}
-    assert names_in(results / "roc_curves") == names_in(results / "feature_ranking") == {"model_kind=logistic", "model_kind=forest"}
+    for table in ("roc_curves", "feature_ranking"):
+        assert names_in(results / table) == {"model_kind=logistic", "model_kind=forest"}
     assert len(names_in(results / "exploration")) == 5
 
 
@@ -66,7 +70,8 @@ def test_study_run(spark, medium_dir, output):
     for kind in ("logistic", "forest"):
         assert_predicts(rows, f"{kind}_", 0.85)
     results = output / "churn_study_run" / "results"
-    assert names_in(results / "reports") == {f"model={kind}_0_{side}" for kind in ("logistic", "forest") for side in ("train", "test")}
+    reports = {f"model={kind}_0_{side}" for kind in ("logistic", "forest") for side in ("train", "test")}
+    assert names_in(results / "reports") == reports
     assert {"null_counts", "summary", "histograms", "correlations"} <= names_in(results / "profile")
     assert spark.read.parquet(str(results / "shap_ranking" / "forest")).count() == 19
 
@@ -89,6 +94,18 @@ def test_train_logistic_fits_the_training_rows_only(spark, medium_dir):
     assert_predicts(rows, "", 0.87)
 
 
+def test_trained_logistic_shap_explains_test_rows_against_training_rows(spark, odd_dir):
+    encoded = run_sql(odd_dir, sql.statement("encode_accounts")).to_pandas().dropna(subset=FEATURES).set_index("row_id")
+    found = queries.trained_logistic_shap(spark, odd_dir).toPandas()
+    train, test = encoded.drop(found.row_id), encoded.loc[found.row_id]
+    assert len(test) == -(-3 * len(encoded) // 10)
+    coefficients = logistic_minimiser(train[FEATURES].to_numpy(float), train.churn.to_numpy())
+    expected = (test[FEATURES] - train[FEATURES].mean()).to_numpy(float) * coefficients[1:]
+    values = found.filter(like="shap_")
+    assert values.to_numpy() == pytest.approx(expected, rel=1e-3, abs=1e-3)
+    assert (found.base_value + values.sum(axis=1)).tolist() == pytest.approx(found.log_odds.tolist(), abs=1e-9)
+
+
 def test_forest_fit_is_accurate_and_repeatable(spark, medium_dir):
     first, second = (queries.forest_fit(spark, medium_dir).orderBy("row_id").toPandas() for _ in range(2))
     assert first.equals(second)
@@ -110,7 +127,8 @@ def test_grid_names_and_saves_its_best_cell(spark, medium_dir, output):
 def test_trained_forest_shap_adds_up(spark, small_dir):
     rows = queries.trained_forest_shap(spark, small_dir).toPandas()
     assert len(rows) > 300 and rows.row_id.is_unique
-    assert (rows.base_value + rows.filter(like="shap_").sum(axis=1)).tolist() == pytest.approx(rows.probability.tolist(), abs=1e-9)
+    totals = rows.base_value + rows.filter(like="shap_").sum(axis=1)
+    assert totals.tolist() == pytest.approx(rows.probability.tolist(), abs=1e-9)
 
 
 def test_transactions_drive_churn_and_rates_hardly_do(spark, medium_dir):
@@ -136,7 +154,8 @@ def test_a_missing_or_half_saved_model_is_reported(spark, tmp_path):
 
 
 def test_evaluation_writes_every_model_and_a_rerun_replaces_it(spark, small_dir, empty_dir, output):
-    models = {f"model={row.model_kind}_{row.model_id}" for row in saved_models.evaluate_saved_models(spark, small_dir).collect()}
+    returned = saved_models.evaluate_saved_models(spark, small_dir).collect()
+    models = {f"model={row.model_kind}_{row.model_id}" for row in returned}
     results = output / "evaluate_saved_models" / "results"
     assert len(models) == 4 and names_in(results / "reports") == models
     assert spark.read.parquet(str(results / "feature_ranking")).count() == 4 * 19
@@ -146,7 +165,8 @@ def test_evaluation_writes_every_model_and_a_rerun_replaces_it(spark, small_dir,
 
 def test_one_class_is_reported(spark, small_dir, tmp_path):
     settings = QUICK.under(str(tmp_path))
-    prepared = training.prepare(read_table(spark, small_dir, "card_accounts").where("attrition_flag LIKE 'Existing%'"), settings)
+    stayers = read_table(spark, small_dir, "card_accounts").where("attrition_flag LIKE 'Existing%'")
+    prepared = training.prepare(stayers, settings)
     for train in (training.train_logistic, training.train_forest):
         with pytest.raises(UnfitData, match="both classes"):
             train(prepared, settings)
@@ -154,7 +174,8 @@ def test_one_class_is_reported(spark, small_dir, tmp_path):
 
 def test_a_failed_stage_is_named_and_the_run_can_start_again(spark, odd_dir, tmp_path, monkeypatch):
     lines, settings = read_table(spark, odd_dir, "account_csv"), replace(QUICK, rates_from="train").under(str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="stage 'train forest' failed: division by zero"):
+    message = "stage 'train forest' failed: division by zero"
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match=message):
         patch.setattr(training, "fit_forest", lambda *_: 1 / 0)
         runs.churn_run(lines, settings)
     assert runs.churn_run(lines, settings).count() == len(good_lines(odd_dir, settings))

@@ -31,7 +31,8 @@ def assert_minimal(terms, data, features):
     coefficients = terms.set_index("term").coefficient[["intercept", *features]].to_numpy()
     least = logistic_objective(values, labels, logistic_minimiser(values, labels))
     assert set(terms.n_rows) == {len(data)}
-    assert terms.objective.tolist() == pytest.approx([logistic_objective(values, labels, coefficients)] * len(terms), rel=1e-8)
+    reached = logistic_objective(values, labels, coefficients)
+    assert terms.objective.tolist() == pytest.approx([reached] * len(terms), rel=1e-8)
     assert terms.objective.iloc[0] == pytest.approx(least, rel=1e-8)
 
 
@@ -56,9 +57,11 @@ def test_cross_validation_matches_the_exact_minimiser(spark, data_dir):
 
 
 def test_every_large_enough_branch_gets_its_own_minimum(spark, data_dir):
-    accounts = run_sql(data_dir, "FROM card_accounts").to_pandas().replace([np.inf, -np.inf], np.nan).dropna(subset=MEASURES)
+    accounts = run_sql(data_dir, "FROM card_accounts").to_pandas()
+    accounts = accounts.replace([np.inf, -np.inf], np.nan).dropna(subset=MEASURES)
     accounts["churn"] = (accounts.attrition_flag == "Attrited Customer") * 1
-    branches = {code: own for code, own in accounts.groupby("branch_code") if len(own) >= 100 and own.churn.nunique() == 2}
+    by_branch = accounts.groupby("branch_code")
+    branches = {code: own for code, own in by_branch if len(own) >= 100 and own.churn.nunique() == 2}
     found = training.logistic_by_branch(spark, data_dir).toPandas()
     assert branches and set(found.branch_code) == set(branches)
     for code, terms in found.groupby("branch_code"):
@@ -71,7 +74,8 @@ def test_groups_that_are_collinear_separable_or_span_many_blocks(spark, as_if_la
     # Made-up groups: one dominant, one that a feature separates, and three that get no model.
     sizes = {"dominant": 2000, "separable": 400, "plain": 120, "one class": 150, "small": 99, None: 200}
     data = pd.DataFrame({"shop": [name for name, size in sizes.items() for _ in range(size)]})
-    data = data.assign(id=data.index, x=random.normal(size=len(data)) * 1e4, y=random.normal(size=len(data)) + 1e6, constant=7.0)
+    data = data.assign(id=data.index, constant=7.0)
+    data = data.assign(x=random.normal(size=len(data)) * 1e4, y=random.normal(size=len(data)) + 1e6)
     data = data.assign(total=data.x + data.y, churn=(random.logistic(size=len(data)) < data.x / 1e4 - 1) * 1)
     data.loc[data.shop == "separable", "churn"] = (data.x > 0) * 1
     data.loc[data.shop == "one class", "churn"] = 0
@@ -88,9 +92,12 @@ def test_new_model_is_compared_on_customers_outside_the_extract(spark, data_dir)
     coefficients = logistic_minimiser(train[FEATURES].to_numpy(float), train.churn.to_numpy())
     known = run_sql(data_dir, "SELECT customer_id FROM card_accounts")["customer_id"].to_pylist()
     later = run_sql(data_dir, sql.statement("stream_account_upsert")).to_pandas().query("customer_id not in @known")
-    scores = run_sql(data_dir, sql.statement("stream_scoring")).to_pandas().query("model_kind == 'logistic'").dropna(subset="probability")
-    rates = run_sql(data_dir, sql.statement("category_rates")).to_pandas().set_index(["feature", "category_value"]).rounded_rate
-    later = later.assign(**{f"{name}_churn": later[name].map(rates[name]) for name in CATEGORIES}).dropna(subset=FEATURES)
+    scores = run_sql(data_dir, sql.statement("stream_scoring")).to_pandas()
+    scores = scores.query("model_kind == 'logistic'").dropna(subset="probability")
+    rates = run_sql(data_dir, sql.statement("category_rates")).to_pandas()
+    rates = rates.set_index(["feature", "category_value"]).rounded_rate
+    later = later.assign(**{f"{name}_churn": later[name].map(rates[name]) for name in CATEGORIES})
+    later = later.dropna(subset=FEATURES)
     later = later[later.update_id.isin(scores.update_id)].set_index("update_id")
     labels = (later.attrition_flag == "Attrited Customer") * 1
 
@@ -107,5 +114,6 @@ def test_without_both_classes(spark, empty_dir):
         fit_logistic(spark.range(5).selectExpr("id", "1 AS churn"), ["id"], "churn", LogisticSettings())
     assert training.logistic_fit(spark, empty_dir).isEmpty()
     assert training.logistic_by_branch(spark, empty_dir).isEmpty()
-    assert sorted(training.logistic_cross_validation(spark, empty_dir).collect()) == [(fold, 0, 0, None, None) for fold in range(5)]
+    folds = training.logistic_cross_validation(spark, empty_dir).collect()
+    assert sorted(folds) == [(fold, 0, 0, None, None) for fold in range(5)]
     assert [row[1:] for row in training.retrain_and_compare(spark, empty_dir).collect()] == [(0, None)] * 3

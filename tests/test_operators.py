@@ -29,7 +29,8 @@ def test_encoding_with_other_column_names(spark):
     settings = RunSettings("id", ("Status", "Card holder"), (), Target("Outcome", "Left"))
     found = encoding.encode(accounts, settings, keep_categories=True).orderBy("id")
     assert found.columns == ["id", "Status", "Card holder", "Left", "Status_Left", "Card holder_Left"]
-    assert [row[3:] for row in found.collect()] == [(0, 0.33, 0.33), (0, 0.0, 0.5), (0, 0.33, 0.33), (1, 1.0, 0.5), (1, 0.33, 0.33)]
+    expected = [(0, 0.33, 0.33), (0, 0.0, 0.5), (0, 0.33, 0.33), (1, 1.0, 0.5), (1, 0.33, 0.33)]
+    assert [row[3:] for row in found.collect()] == expected
 
 
 def test_every_entry_of_the_mapping_applies(spark):
@@ -47,7 +48,10 @@ def test_rates_round_half_to_even_on_the_scaled_double(spark):
 @pytest.mark.parametrize("broadcast_bytes", ["10000000", "0"])
 def test_many_category_values_are_joined_to_the_same_result(spark, configure, monkeypatch, broadcast_bytes):
     rows = spark.range(600).selectExpr(
-        "id AS row_id", "if(id % 3 = 0, 'hot', string(nullif(id % 40, 1))) AS kind", "int(id % 7 = 0) AS churn", "int(id % 5) AS fold"
+        "id AS row_id",
+        "if(id % 3 = 0, 'hot', string(nullif(id % 40, 1))) AS kind",
+        "int(id % 7 = 0) AS churn",
+        "int(id % 5) AS fold",
     )
     settings = RunSettings(categories=("kind",), measures=())
 
@@ -100,7 +104,8 @@ def test_densities_with_outliers_and_whole_numbers(spark, exact, error):
     assert set(found.feature) == set(columns)
     for name, values in columns.items():
         bandwidth, points = values.std(ddof=1) * 20_000**-0.2, np.linspace(values.min(), values.max(), 200)
-        true = np.exp(-(((points[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+        distances = (points[:, None] - values) / bandwidth
+        true = np.exp(-(distances**2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
         assert found[found.feature == name].density.tolist() == pytest.approx(true, abs=error * true.max())
 
 
@@ -119,7 +124,8 @@ def test_correlations_are_pairwise_and_unmoved_by_a_large_offset(spark, configur
 def test_scales_clamp_and_keep_nulls(spark):
     value = F.col("value")
     rows = frame_of(spark, value=[-2.0, 0.0, 1.0, 3.0, None])
-    found = rows.select(color_index(value, -1.0, 1.0), marker_size(value, 0.0, 1.0), color_index(value, 1.0, 1.0)).collect()
+    scales = [color_index(value, -1.0, 1.0), marker_size(value, 0.0, 1.0), color_index(value, 1.0, 1.0)]
+    found = rows.select(scales).collect()
     assert found == [(0, 0.0, 255), (127, 5.0, 255), (255, 500.0, 255), (255, 500.0, 255), (None, None, None)]
 
 
@@ -139,7 +145,8 @@ def test_report_file_keeps_every_digit(spark, tmp_path):
     write_reports(report, "model", str(tmp_path / "reports"))
     (written,) = (tmp_path / "reports" / "model=m").glob("*.csv")
     precision, recall = np.array([2536 / 2571, 453 / 468]), np.array([2536 / 2551, 453 / 488])
-    scores, support = np.array([precision, recall, 2 * precision * recall / (precision + recall)]), np.array([2551.0, 488.0])
+    scores = np.array([precision, recall, 2 * precision * recall / (precision + recall)])
+    support = np.array([2551.0, 488.0])
     expected = {
         "0": [*scores[:, 0], support[0]],
         "1": [*scores[:, 1], support[1]],
@@ -149,7 +156,8 @@ def test_report_file_keeps_every_digit(spark, tmp_path):
     }
     lines = [",".join([label, *(repr(float(figure)) for figure in figures)]) for label, figures in expected.items()]
     assert written.read_text().splitlines() == [",precision,recall,f1-score,support", *lines]
-    assert_same_table(read_reports(spark, str(tmp_path / "reports"), "model").select(report.columns).toArrow(), report.toArrow())
+    read_back = read_reports(spark, str(tmp_path / "reports"), "model")
+    assert_same_table(read_back.select(report.columns).toArrow(), report.toArrow())
 
 
 def test_a_class_that_is_never_predicted_scores_zero(spark):
@@ -160,7 +168,8 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 
 
 def test_roc_curve_drops_only_points_between_equal_steps(spark, as_if_large):
-    rows = frame_of(spark, true_label=[1, 1, 1, 0, 1, 0, 0, 2, 1], score=[9.0, 8.0, 7.0, 6.0, 6.0, -0.0, 0.0, 5.0, np.nan])
+    scores = [9.0, 8.0, 7.0, 6.0, 6.0, -0.0, 0.0, 5.0, np.nan]
+    rows = frame_of(spark, true_label=[1, 1, 1, 0, 1, 0, 0, 2, 1], score=scores)
     found = roc.roc_curve(rows, []).orderBy("point_no").select("threshold", "tp", "fp").collect()
     assert found == [(10.0, 0, 0), (9.0, 1, 0), (7.0, 3, 0), (6.0, 4, 1), (0.0, 4, 3)]
 
@@ -181,4 +190,5 @@ def test_approximate_auc_keeps_its_bound(spark):
     rows = frame_of(spark, **data).repartition(6)
     expected = {name: pairwise_auc(*own) for name, own in runs.items()} | {"one class": None}
     assert {row.run: row.auc for row in roc.roc_auc(rows, ["run"]).collect()} == pytest.approx(expected)
-    assert {row.run: row.auc for row in roc.approximate_auc(rows, ["run"]).collect()} == pytest.approx(expected, abs=0.002)
+    estimates = {row.run: row.auc for row in roc.approximate_auc(rows, ["run"]).collect()}
+    assert estimates == pytest.approx(expected, abs=0.002)

@@ -48,7 +48,8 @@ def test_choice_depends_on_ids_and_seed_alone(spark):
     rows = spark.range(9000).selectExpr("concat('id-', id) AS id", "if(id % 9 = 0, NULL, id % 3) AS class")
     chosen = held_out(splitting.split(rows, "id", 0.25, 42, "class"))
     assert len(chosen) == 2250
-    assert held_out(splitting.split(rows.repartition(7).sortWithinPartitions(F.desc("id")), "id", 0.25, 42, "class")) == chosen
+    reordered = rows.repartition(7).sortWithinPartitions(F.desc("id"))
+    assert held_out(splitting.split(reordered, "id", 0.25, 42, "class")) == chosen
     assert len(held_out(splitting.split(rows, "id", 0.25, 43, "class")) & chosen) < 700
 
 
@@ -74,7 +75,8 @@ def test_prepared_sets_hold_the_complete_encoded_accounts(spark, data_dir):
 
 
 def test_rates_from_training_rows_only(spark, data_dir):
-    rows = features.encode_train_only(spark, data_dir).toPandas().merge(run_sql(data_dir, "FROM card_accounts").to_pandas())
+    accounts = run_sql(data_dir, "FROM card_accounts").to_pandas()
+    rows = features.encode_train_only(spark, data_dir).toPandas().merge(accounts)
     assert_stratified(rows)
     for category in CATEGORIES:
         rates = rows[~rows.is_test].groupby(category).churn.mean().round(2)
@@ -102,7 +104,14 @@ def test_customers_keep_their_side(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["split_random", "prepare_train_test", "encode_train_only", "split_stratified_by_branch", "split_by_customer_approx"]
+    "name",
+    [
+        "split_random",
+        "prepare_train_test",
+        "encode_train_only",
+        "split_stratified_by_branch",
+        "split_by_customer_approx",
+    ],
 )
 def test_no_accounts_give_no_rows(spark, empty_dir, name):
     assert getattr(features, name)(spark, empty_dir).collect() == []

@@ -50,7 +50,8 @@ def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(spark,
                 raise RuntimeError("stopped")
 
     def catch_up(job):
-        return job(spark, str(tmp_path / "job"), *extra).catch_up(stream_table(spark, str(tmp_path), table, files_per_batch=1))
+        stream = stream_table(spark, str(tmp_path), table, files_per_batch=1)
+        return job(spark, str(tmp_path / "job"), *extra).catch_up(stream)
 
     *early, late = deliveries(odd_dir, table)
     for at, part in enumerate(early):
