@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from stayline.functions.columns import all_present
 from stayline.jobs import training
-from stayline.models.forests import Forests
 from stayline.models.store import Models, ModelSet, stacked
 from stayline.operators.accounts import UPDATE_ORDER, newest_updates
 from stayline.operators.encoding import scorable, with_label
@@ -62,17 +61,14 @@ def compare_reloaded(accounts: DataFrame, settings: RunSettings) -> DataFrame:
     rows = spread(prepared.rows, settings.id_column)
     keep = [settings.id_column, settings.label]
 
-    def forest() -> Models:
-        return Forests(pinned(training.fit_forest(prepared, settings.forest, settings).table), settings.features)
-
-    def compared(fit: Callable[[], Models]) -> tuple[str, DataFrame]:
-        fitted = fit()
+    def compared(fit: Callable[[training.Prepared, RunSettings], Models]) -> tuple[str, DataFrame]:
+        fitted = fit(prepared, settings)
         loaded = training.saved(fitted, prepared.rates, settings)
         before = fitted.score(rows, [*keep, *settings.features]).drop("model_id")
         before = before.withColumnRenamed("probability_1", "probability_before")
         after = loaded.score(before, [*keep, "probability_before"])
         return fitted.kind, after.select(*keep, "probability_before", F.col("probability_1").alias("probability_after"))
 
-    fits = [partial(training.fit_logistic_model, prepared, settings), forest]
+    fits = [training.fit_logistic_model, training.fit_forest]
     both = stacked(dict(run_together(accounts.sparkSession, [partial(compared, fit) for fit in fits])))
     return both.select(settings.id_column, "model_kind", settings.label, "probability_before", "probability_after")

@@ -14,11 +14,13 @@ from stayline.models.forest_growth import grow_forests
 from stayline.models.forests import Forests
 from stayline.models.logistic import LogisticModels, fit_logistic
 from stayline.models.search import SearchResult, search_grid
+from stayline.models.shallow_forests import fit_shallow_forest, is_shallow
 from stayline.models.store import Models, load_model, save_model
 from stayline.models.training_rows import ClassCounts
 from stayline.operators.encoding import Rates, model_input, with_label
 from stayline.operators.splitting import split
 from stayline.plans.parallel import run_together, spread
+from stayline.plans.workspace import pinned
 from stayline.settings import ForestSettings, RunSettings
 from stayline.sources.tables import write_table
 
@@ -80,16 +82,27 @@ def prepare(accounts: DataFrame, settings: RunSettings) -> Prepared:
 
 
 def fit_logistic_model(prepared: Prepared, settings: RunSettings) -> LogisticModels:
+    """The logistic model of the training rows."""
     model = fit_logistic(prepared.train, settings.features, settings.label, settings.logistic, prepared.classes)
     return LogisticModels(prepared.rows.sparkSession, [model], settings.features)
 
 
-def fit_forest(prepared: Prepared, forest: ForestSettings, settings: RunSettings) -> Forests:
-    """One forest as a lazy table, which is grown when it is saved or pinned."""
+def fit_forest(prepared: Prepared, settings: RunSettings) -> Forests:
+    """``settings.forest`` on the training rows, fitted by Spark ML if it is shallow."""
+    if not is_shallow(settings.forest):
+        return _grown_forest(prepared, settings.forest, settings)
+    rows = spread(prepared.train, settings.id_column).sortWithinPartitions(settings.id_column)
+    trees = fit_shallow_forest(
+        rows, settings.features, settings.label, settings.forest, settings.seed, prepared.classes
+    )
+    return Forests(pinned(trees), settings.features)
+
+
+def _grown_forest(prepared: Prepared, forest: ForestSettings, settings: RunSettings) -> Forests:
     trees = grow_forests(
         prepared.train, settings.features, settings.label, settings.id_column, [forest], settings.seed, prepared.classes
     )
-    return Forests(trees, settings.features)
+    return Forests(pinned(trees), settings.features)
 
 
 def saved(models: Models, rates: Rates, settings: RunSettings) -> Models:
@@ -105,12 +118,13 @@ def train_logistic(prepared: Prepared, settings: RunSettings) -> LogisticModels:
 
 def train_forest(prepared: Prepared, settings: RunSettings) -> tuple[Forests, SearchResult | None]:
     """Fit and save the best forest of the grid or, with the grid switched off, ``settings.forest``."""
-    forest, search = settings.forest, None
-    if settings.grid.enabled:
-        search = search_grid(prepared.train, settings, f"{settings.results_dir}/grid_folds")
-        write_table(search.table(prepared.rows.sparkSession).coalesce(1), f"{settings.results_dir}/grid_search")
-        forest = search.cells[search.best_cell]
-    return saved(fit_forest(prepared, forest, settings), prepared.rates, settings), search
+    if not settings.grid.enabled:
+        return saved(fit_forest(prepared, settings), prepared.rates, settings), None
+    search = search_grid(prepared.train, settings, f"{settings.results_dir}/grid_folds")
+    write_table(search.table(prepared.rows.sparkSession).coalesce(1), f"{settings.results_dir}/grid_search")
+    # Whatever its depth, the best cell is refitted by the trainer that it was judged with.
+    best = _grown_forest(prepared, search.cells[search.best_cell], settings)
+    return saved(best, prepared.rates, settings), search
 
 
 def predict(models: Models, rows: DataFrame, settings: RunSettings) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Growing random forests on Spark, after PLANET (Panda, Herbach, Basu and Bayardo, 2009).
+"""Growing deep random forests on Spark, after PLANET (Panda, Herbach, Basu and Bayardo, 2009).
 
 While a node has more rows than a task should hold, every partition counts its own rows into
 histograms, Spark sums them, and the node is split from the sums. Once a node is small enough, its
 rows are shuffled to one task, which grows the whole subtree. No row is left out on either path,
 and both give the same tree. The forest comes out as a table and is never gathered in one place.
 
-Spark ML's forest is not used: it keeps every node in one process and takes a pass for each level
-of each group of nodes, which makes a grid of full-depth forests take hours.
+Spark ML, which fits the shallow forests, has only the first path and keeps every node in one
+process. Full-depth trees take it about a hundred times as long, too long for a grid of them.
 """
 
 from __future__ import annotations
@@ -33,10 +33,11 @@ from stayline.settings import ForestSettings
 from stayline.sources.tables import SCHEMAS
 
 # A node with more rows than this is split from histograms that are summed across the cluster.
-TASK_ROWS = 250_000
+TASK_ROWS = 1_000_000
 
-# Trees that share one shuffled copy of the rows.
+# The trees of a grove share one shuffled copy of the rows, which holds at most so many times TASK_ROWS.
 _TREES_PER_GROVE = 16
+_LOADS_PER_TASK = 8
 # Large nodes whose histograms one pass may hold; more trees than that allows are grown in waves.
 _NODES_PER_WAVE = 16_384
 _ROWS_AT_ONCE = 150_000
@@ -44,13 +45,6 @@ _ROWS_PER_PARTITION = 4_000_000
 _BORDER_SAMPLE_ROWS = 10_000
 
 
-def features_tried(max_features: str | int, n_features: int) -> int:
-    """The number of features that each node chooses from."""
-    named = {"auto": math.sqrt, "sqrt": math.sqrt, "log2": math.log2, "all": float}
-    count = named[max_features](n_features) if isinstance(max_features, str) else max_features
-    return min(max(1, int(count)), n_features)
-
-
 def fitted_depth(max_depth: int | None) -> int:
     """The depth at which trees stop: as asked, but at 30 at the latest, as in Spark ML."""
     return min(max_depth or splits.DEEPEST, splits.DEEPEST)
@@ -80,10 +74,12 @@ def grow_forests(
 
     large_per_tree = min(n_rows / task_rows, 1 / splits.SMALLEST_SPLIT_SHARE)
     trees_per_wave = max(1, _NODES_PER_WAVE // math.ceil(large_per_tree))
-    step = min(_TREES_PER_GROVE, trees_per_wave)
+    # On a large table the trees of a grove share few rows, and each brings up to two loads of its own.
+    shares_rows = n_rows <= _LOADS_PER_TASK * task_rows
+    step = min(_TREES_PER_GROVE if shares_rows else _LOADS_PER_TASK // 2, trees_per_wave)
     groves, first_tree_id = [], 0
     for model_id, forest in enumerate(forests):
-        tried = features_tried(forest.max_features, len(features))
+        tried = forest.features_tried(len(features))
         rules = Rules(forest.criterion, fitted_depth(forest.max_depth), len(features), tried, n_rows, seed)
         for start in range(0, forest.n_estimators, step):
             roots = splits.roots(range(start, min(start + step, forest.n_estimators)), n_rows)
@@ -132,7 +128,7 @@ def _grown(wave: _Wave, packed: DataFrame) -> DataFrame:
     spark = packed.sparkSession
     cores = spark.sparkContext.defaultParallelism
     open_rows = sum(splits.sizes(grove.open).sum() for grove in wave.groves)
-    partitions = cores * max(1, math.ceil(open_rows / _ROWS_PER_PARTITION / cores))
+    partitions = wave.task_count() if open_rows > cores * _ROWS_PER_PARTITION else cores
     schema = "grove bigint, nodes binary"
     dealt = packed.mapInArrow(wave.deal_rows, "task int, rows binary").repartitionById(partitions, "task")
     tops = [(at, grove.settled.tobytes()) for at, grove in enumerate(wave.groves) if len(grove.settled)]
@@ -202,9 +198,14 @@ class _Wave:
     task_rows: int
 
     def large_nodes(self) -> dict[int, np.ndarray]:
+        """By grove, the open leaves that are still too large for a task."""
         found = {at: grove.open[splits.sizes(grove.open) > self.task_rows] for at, grove in enumerate(self.groves)}
         return {at: nodes for at, nodes in found.items() if len(nodes)}
 
+    def task_count(self) -> int:
+        """Finishing tasks are numbered ``turn * len(groves) + grove``, all below this count."""
+        return len(self.groves) * (1 + max(int(grove.turns(self.task_rows).max(initial=0)) for grove in self.groves))
+
     def count_cells(self, packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One partition's part of the histograms of all large nodes."""
         large = self.large_nodes()
@@ -263,7 +264,7 @@ class _Wave:
         leaves = grove.open[grove.turns(self.task_rows) == turn]
         pieces = min(len(leaves), math.ceil(splits.sizes(leaves).sum() / _ROWS_AT_ONCE))
         portions = np.array_split(leaves, pieces)
-        grown = [splits.grow(some, grove.draws(rows, block, some), grove.rules) for some in portions]
+        grown = [splits.grow(some, grove.draws(rows, block, some).compacted(), grove.rules) for some in portions]
         return pa.table({"grove": [at] * len(grown), "nodes": [nodes.tobytes() for nodes in grown]})
 
     def assemble(self, at: int, pieces: pa.Table) -> pa.Table:

@@ -8,10 +8,9 @@ every pass sums the loss, gradient and Hessian of their blocks across the cluste
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, replace
 from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.columns import all_finite, quoted
+from stayline.models.newton import NewtonSearch
 from stayline.plans.joins import lookup
 from stayline.plans.workspace import pinned
 from stayline.settings import LogisticSettings
@@ -27,57 +27,13 @@ BLOCK_ROWS = 50_000
 
 _SEARCH_SCHEMA = "centre array<double>, best array<double>, objective double, trial array<double>, is_done boolean"
 _SEARCH_FIELDS = ["centre", "best", "objective", "trial", "is_done"]
-_RELATIVE_GAP = 1e-12
-
-
-@dataclass(frozen=True)
-class _Search:
-    """A damped Newton search. Coefficients start with the intercept, on features less ``centre``."""
-
-    centre: np.ndarray
-    best: np.ndarray
-    objective: float
-    trial: np.ndarray
-    is_done: bool
-
-    @classmethod
-    def start(cls, means: np.ndarray) -> _Search:
-        """From the means of the label and the features: the best model without features."""
-        trial = np.zeros(len(means))
-        trial[0] = np.log(means[0] / (1 - means[0]))
-        return cls(means[1:], trial, np.inf, trial, False)
-
-    def terms(self, values: np.ndarray) -> np.ndarray:
-        """The loss, gradient and Hessian of a block at the trial point, as one vector that can be summed."""
-        table = values.reshape(-1, len(self.trial))
-        labels, design = table[:, 0], np.column_stack([np.ones(len(table)), table[:, 1:] - self.centre])
-        log_odds = design @ self.trial
-        softplus = np.logaddexp(0, log_odds)
-        gradient = (np.exp(log_odds - softplus) - labels) @ design
-        hessian = (design.T * np.exp(log_odds - 2 * softplus)) @ design
-        return np.concatenate([[np.sum(softplus - labels * log_odds)], gradient, hessian.ravel()])
-
-    def advanced(self, terms: np.ndarray, c: float) -> _Search:
-        """Step on from the trial point if it is better, else go half the way back."""
-        size = len(self.trial)
-        penalty = np.r_[0, np.full(size - 1, 1 / c)]
-        objective = terms[0] + penalty @ self.trial**2 / 2
-        if not objective <= self.objective * (1 + _RELATIVE_GAP):
-            return replace(self, trial=(self.best + self.trial) / 2)
-        gradient = terms[1 : size + 1] + penalty * self.trial
-        hessian = terms[size + 1 :].reshape(size, size) + np.diag(penalty)
-        # Equilibrating keeps features of very different scales from hiding each other.
-        scale = 1 / np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).tiny))
-        step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient, rcond=1e-15)[0]
-        is_done = gradient @ step <= _RELATIVE_GAP * objective
-        return _Search(self.centre, self.trial, objective, self.trial - step, is_done)
-
-
-def _searches(frame: pd.DataFrame) -> list[_Search]:
-    return [_Search(*fields) for fields in frame[_SEARCH_FIELDS].itertuples(index=False)]
-
-
-def _with_searches(frame: pd.DataFrame, searches: list[_Search]) -> pd.DataFrame:
+
+
+def _searches(frame: pd.DataFrame) -> list[NewtonSearch]:
+    return [NewtonSearch(*fields) for fields in frame[_SEARCH_FIELDS].itertuples(index=False)]
+
+
+def _with_searches(frame: pd.DataFrame, searches: list[NewtonSearch]) -> pd.DataFrame:
     states = pd.DataFrame(map(astuple, searches), columns=_SEARCH_FIELDS, index=frame.index)
     return frame[["group", "n_rows"]].join(states)
 
@@ -87,7 +43,7 @@ def _started(settings: LogisticSettings, frames: Iterator[pd.DataFrame]) -> Iter
     for frame in frames:
         searches = []
         for means, values in zip(frame["means"], frame["values"], strict=True):
-            search = _Search.start(means)
+            search = NewtonSearch.from_means(means)
             for _ in range(0 if values is None else settings.max_iterations):
                 search = search.advanced(search.terms(values), settings.c)
                 if search.is_done:
@@ -108,6 +64,33 @@ def _advanced(c: float, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield _with_searches(frame, [search if terms is None else search.advanced(terms, c) for search, terms in steps])
 
 
+def _searched_together(blocks: DataFrame, started: DataFrame, settings: LogisticSettings) -> DataFrame:
+    """Run the searches of the groups that span several blocks to their end, with one pass per step."""
+    searches = pinned(started)
+    terms_schema = f"group {searches.schema['group'].dataType.simpleString()}, terms array<double>"
+    for _ in range(settings.max_iterations):
+        running = searches.where("NOT is_done")
+        if running.isEmpty():
+            break
+        terms = (
+            lookup(blocks, running, ["group"], "block", "inner")
+            .mapInPandas(_block_terms, terms_schema)
+            .groupBy("group")
+            .agg(vector_to_array(Summarizer.sum(array_to_vector("terms"))).alias("terms"))
+        )
+        judged = searches.join(terms, "group", "left")
+        searches = pinned(judged.mapInPandas(partial(_advanced, settings.c), searches.schema))
+    return searches
+
+
+def _coefficient_rows(searches: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per group and term, with the intercept of features that are not centred."""
+    weights = f"slice(best, 2, {len(features)})"
+    intercept = f"best[0] - aggregate(zip_with({weights}, centre, (w, c) -> w * c), 0D, (sum, part) -> sum + part)"
+    terms = F.map_from_arrays(F.lit(["intercept", *features]), F.expr(f"array_prepend({weights}, {intercept})"))
+    return searches.select("group", F.explode(terms).alias("term", "coefficient"), "n_rows", "objective")
+
+
 def fit_by_group(
     rows: DataFrame,
     group: str,
@@ -126,7 +109,7 @@ def fit_by_group(
     usable = rows.where(F.col(group).isNotNull() & all_finite(features)).withColumn("group", F.col(group))
     groups = pinned(
         usable.groupBy("group")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(f'avg({v})' for v in variables)}) AS means"))
+        .agg(F.count("*").alias("n_rows"), F.array(*(F.expr(f"avg({one})") for one in variables)).alias("means"))
         .where(f"n_rows >= {min_rows} AND means[0] > 0 AND means[0] < 1")
         .withColumn("blocks", F.ceil(F.col("n_rows") / block_rows))
     )
@@ -135,31 +118,14 @@ def fit_by_group(
         .groupBy("group", "blocks", F.pmod(F.xxhash64(id_column), F.col("blocks")).alias("block"))
         .agg(F.expr(f"flatten(collect_list(array({', '.join(variables)}))) AS values"))
     )
-    large = groups.where("blocks > 1")
+    large = groups.where("blocks > 1").withColumn("values", F.lit(None).cast("array<double>"))
     has_large = not large.isEmpty()
     if has_large:
         blocks = pinned(blocks)
 
-    group_type = f"group {rows.schema[group].dataType.simpleString()}"
-    schema = f"{group_type}, n_rows bigint, {_SEARCH_SCHEMA}"
+    schema = f"group {rows.schema[group].dataType.simpleString()}, n_rows bigint, {_SEARCH_SCHEMA}"
     start = partial(_started, settings)
     searches = blocks.where("blocks = 1").join(groups, ["group", "blocks"]).mapInPandas(start, schema)
     if has_large:
-        running = pinned(large.withColumn("values", F.lit(None).cast("array<double>")).mapInPandas(start, schema))
-        for _ in range(settings.max_iterations):
-            terms = (
-                lookup(blocks, running.where("NOT is_done"), ["group"], "block", "inner")
-                .mapInPandas(_block_terms, f"{group_type}, terms array<double>")
-                .groupBy("group")
-                .agg(vector_to_array(Summarizer.sum(array_to_vector("terms"))).alias("terms"))
-            )
-            running = pinned(running.join(terms, "group", "left").mapInPandas(partial(_advanced, settings.c), schema))
-            if running.where("NOT is_done").isEmpty():
-                break
-        searches = searches.union(running)
-
-    weights = f"slice(best, 2, {len(features)})"
-    intercept = f"best[0] - aggregate(zip_with({weights}, centre, (w, c) -> w * c), 0D, (sum, part) -> sum + part)"
-    terms = F.map_from_arrays(F.lit(["intercept", *features]), F.expr(f"array_prepend({weights}, {intercept})"))
-    coefficients = F.explode(terms).alias("term", "coefficient")
-    return searches.select(F.col("group").alias(group), coefficients, "n_rows", "objective")
+        searches = searches.union(_searched_together(blocks, large.mapInPandas(start, schema), settings))
+    return _coefficient_rows(searches, features).withColumnRenamed("group", group)

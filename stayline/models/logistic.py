@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.errors import UnfitData
 from stayline.functions.columns import all_finite, as_double, constant, number, quoted
-from stayline.models.training_rows import ClassCounts
+from stayline.models.newton import NewtonSearch
+from stayline.models.training_rows import ClassCounts, labelled_vectors
 from stayline.operators.roc import as_scores, roc_auc
 from stayline.plans.parallel import run_together
 from stayline.plans.small import few_rows, local_frame
@@ -22,9 +24,6 @@ from stayline.sources.tables import SCHEMAS
 
 MOST_MODELS = 1_000
 
-# Spark's default of 1e-6 stops visibly short of the minimum on collinear features.
-_TOLERANCE = 1e-11
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -59,13 +58,32 @@ def fit_logistic(
         regParam=1 / (settings.c * classes.total),
         standardization=False,
         maxIter=settings.max_iterations,
-        tol=_TOLERANCE,
         family="binomial",
     )
-    vector = array_to_vector(F.array(*map(as_double, features)))
-    fitted = estimator.fit(rows.select(vector.alias("features"), F.col(label).alias("label")))
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-    return LogisticModel(0, fitted.intercept, weights, fitted.summary.objectiveHistory[-1] * classes.total)
+    fitted = estimator.fit(labelled_vectors(rows, features, label))
+
+    # Spark ML stops near the minimum, but with an arbitrary division of weight among collinear
+    # features, which would show in rankings and SHAP values. A few Newton steps settle that.
+    search = NewtonSearch.from_coefficients(np.r_[fitted.intercept, fitted.coefficients.toArray()])
+    values = rows.select(*map(as_double, [label, *features]))
+    for _ in range(max(1, settings.max_iterations - fitted.summary.totalIterations)):
+        search = search.advanced(_summed_terms(values, search), settings.c)
+        if search.is_done:
+            break
+    intercept, *weights = search.best.tolist()
+    return LogisticModel(0, intercept, dict(zip(features, weights, strict=True)), float(search.objective))
+
+
+def _summed_terms(values: DataFrame, search: NewtonSearch) -> np.ndarray:
+    """One pass over rows of (label, features): each partition sums its own terms, and Spark those."""
+
+    def partition_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [search.terms(np.column_stack(batch.columns)) for batch in batches]
+        if parts:
+            yield pa.record_batch({"position": np.arange(len(parts[0])), "term": sum(parts)})
+
+    sums = values.mapInArrow(partition_terms, "position bigint, term double").groupBy("position").sum("term")
+    return np.array([term for _, term in sorted(sums.collect())])
 
 
 def fitted_coefficients(rows: DataFrame, features: Sequence[str], label: str, settings: LogisticSettings) -> DataFrame:
@@ -81,15 +99,15 @@ def fitted_coefficients(rows: DataFrame, features: Sequence[str], label: str, se
     return local_frame(rows.sparkSession, terms, "term string, coefficient double, n_rows bigint, objective double")
 
 
-def _terms(model: LogisticModel, features: Sequence[str]) -> dict[str, float | None]:
+def _record(model: LogisticModel, features: Sequence[str]) -> dict[str, float | None]:
     weights = {f"_weight{at}": model.weights.get(name, 0.0) for at, name in enumerate(features)}
     return {"model_id": model.model_id, "_intercept": model.intercept} | weights
 
 
-def _records(terms: Sequence[Mapping[str, float | None]], features: Sequence[str]) -> Column:
+def _as_constant(records: Sequence[Mapping[str, float | None]], features: Sequence[str]) -> Column:
     """Models as one constant array, so that the generated code is the same for any number of them."""
     weights = ", ".join(f"_weight{at}: double" for at in range(len(features)))
-    return constant(terms, f"array<struct<model_id: bigint, _intercept: double, _base: double, {weights}>>")
+    return constant(records, f"array<struct<model_id: bigint, _intercept: double, _base: double, {weights}>>")
 
 
 def _log_odds(features: Sequence[str]) -> Column:
@@ -109,9 +127,9 @@ def cross_validate(
         for fold, train in usable.items()
     ]
     models = dict(zip(usable, run_together(spark, fits), strict=True))
-    by_fold = _records([_terms(models[fold], features) if fold in models else {} for fold in range(folds)], features)
+    by_fold = [_record(models[fold], features) if fold in models else {} for fold in range(folds)]
     held_out = (
-        folded.withColumn("_model", by_fold[F.col("fold")])
+        folded.withColumn("_model", _as_constant(by_fold, features)[F.col("fold")])
         .select("*", "_model.*")
         .select("fold", label, _log_odds(features))
         .transform(as_scores, label, "log_odds")
@@ -154,9 +172,9 @@ class LogisticModels:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row and model: ``log_odds`` and both class probabilities, null unless all features are finite."""
-        terms = [_terms(model, self.features) for model in self.models]
+        records = [_record(model, self.features) for model in self.models]
         return (
-            self._beside(rows, terms)
+            self._beside(rows, records)
             .select(*keep, "model_id", _log_odds(self.features))
             .selectExpr("*", "1 / (1 + exp(log_odds)) AS probability_0", "1 / (1 + exp(-log_odds)) AS probability_1")
         )
@@ -169,21 +187,21 @@ class LogisticModels:
         usable = (rows if background is None else background).where(all_finite(self.features))
         found = usable.selectExpr(*(f"coalesce(avg({quoted(name)}), 0D)" for name in self.features)).first()
         means = dict(zip(self.features, found, strict=True))
-        terms = [_terms(model, self.features) | {"_base": model.log_odds_at(means)} for model in self.models]
+        records = [_record(model, self.features) | {"_base": model.log_odds_at(means)} for model in self.models]
         values = (
             F.expr(f"_weight{at} * ({quoted(name)} - {number(mean)}) AS {quoted(f'shap_{name}')}")
             for at, (name, mean) in enumerate(means.items())
         )
         base = F.col("_base").alias("base_value")
-        return self._beside(rows, terms).select(*keep, "model_id", base, _log_odds(self.features), *values)
+        return self._beside(rows, records).select(*keep, "model_id", base, _log_odds(self.features), *values)
 
     def importances(self) -> DataFrame:
         """Each model's signed coefficients."""
         rows = [(one.model_id, name, one.weights.get(name, 0.0)) for one in self.models for name in self.features]
         return local_frame(self.spark, rows, "model_id bigint, feature string, importance double")
 
-    def _beside(self, rows: DataFrame, terms: Sequence[Mapping[str, float | None]]) -> DataFrame:
-        """Each row once per model, with the model's terms; these are null unless all features are finite."""
-        ids_only = _records([{"model_id": model.model_id} for model in self.models], self.features)
-        models = F.when(all_finite(self.features), _records(terms, self.features)).otherwise(ids_only)
+    def _beside(self, rows: DataFrame, records: Sequence[Mapping[str, float | None]]) -> DataFrame:
+        """Each row once per model, with the model's coefficients; they are null unless all features are finite."""
+        ids_only = _as_constant([{"model_id": model.model_id} for model in self.models], self.features)
+        models = F.when(all_finite(self.features), _as_constant(records, self.features)).otherwise(ids_only)
         return rows.select("*", F.inline(models))

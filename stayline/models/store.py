@@ -18,7 +18,7 @@ from stayline.operators.encoding import Rates, model_input
 from stayline.plans.parallel import run_together
 from stayline.settings import DEFAULTS, RunSettings
 from stayline.sources import files
-from stayline.sources.tables import read_table, write_table
+from stayline.sources.tables import SCHEMAS, read_table, write_table
 
 Models = LogisticModels | Forests
 
@@ -73,16 +73,25 @@ class ModelSet:
 
 
 def save_model(models: Models, rates: Rates, models_dir: str) -> None:
-    """Write the models and their rates to ``<models_dir>/<kind>``, in place of earlier ones."""
-    tables = {models.table_name: models.table, _RATES_TABLE: rates.table.coalesce(1) if rates.inlined else rates.table}
-    folder = f"{models_dir}/{models.kind}"
-    writes = [partial(write_table, table, f"{folder}/{name}.parquet") for name, table in tables.items()]
-    run_together(models.spark, writes)
+    """Write the models and their rates to ``<models_dir>/<kind>``, in place of earlier ones.
+
+    Both are partitions of a single write, so no stop can leave a model beside the rates of another.
+    """
+    own = models.table.withColumn("content", F.lit(models.table_name))
+    few_files = rates.table if rates.inlined is None else rates.table.coalesce(1)
+    both = own.unionByName(few_files.withColumn("content", F.lit(_RATES_TABLE)), allowMissingColumns=True)
+    write_table(both, f"{models_dir}/{models.kind}", ["content"])
 
 
 def load_model(spark: SparkSession, models_dir: str, kind: str, settings: RunSettings = DEFAULTS) -> ModelSet:
     """What ``save_model`` wrote for one kind. A model whose saving was cut short counts as missing."""
     folder = f"{models_dir}/{kind}"
-    if not all(files.is_complete(spark, f"{folder}/{name}.parquet") for name in (KINDS[kind].table_name, _RATES_TABLE)):
+    if not files.is_complete(spark, folder):
         raise MissingInput(f"no saved {kind} model in {models_dir}")
-    return ModelSet.read(spark, folder, [kind], settings)
+
+    def table(name: str) -> DataFrame:
+        saved = spark.read.schema(f"{SCHEMAS[name]}, content string").parquet(folder)
+        return saved.where(F.col("content") == name).drop("content")
+
+    models = KINDS[kind].from_table(table(KINDS[kind].table_name), settings.features)
+    return ModelSet(Rates.of(table(_RATES_TABLE)), {kind: models}, settings)

@@ -1,13 +1,25 @@
-"""What the trainers need to know about their rows before they start."""
+"""Training rows as the trainers take them: counted by class, and as vectors for Spark ML."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.errors import UnfitData
+from stayline.functions.columns import as_double
+
+# Declaring the classes saves Spark ML a pass to count them.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+def labelled_vectors(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """The columns ``features`` and ``label`` that Spark ML's classifiers read."""
+    vector = array_to_vector(F.array(*map(as_double, features)))
+    return rows.select(vector.alias("features"), F.col(label).alias("label", metadata=_TWO_CLASSES))
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,11 @@ def pinned(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """The output folder of a job that was not given one.
 
@@ -37,6 +42,4 @@ def job_folder(spark: SparkSession, job: str) -> str:
     replaces the earlier one. Otherwise each run gets a new folder in the shared one.
     """
     root = spark.conf.get(OUTPUT_SETTING, None)
-    if root:
-        return f"{root.rstrip('/')}/{job}"
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{job}" if root else new_folder(spark, job)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stayline.jobs import comparison, runs, training
 from stayline.models import logistic
 from stayline.models.explanations import rank_importances
-from stayline.models.forests import Forests
 from stayline.models.group_logistic import fit_by_group
 from stayline.models.store import ModelSet
 from stayline.operators.encoding import with_label
@@ -104,9 +103,9 @@ def train_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that drive churn, ranked by a forest of 200 trees of depth 5 on all complete accounts."""
-    prepared = training.encode_all(_accounts(spark, data_dir), DEFAULTS)
-    trees = training.fit_forest(prepared, ForestSettings(max_depth=5, n_estimators=200), DEFAULTS).table
-    importances = Forests(pinned(trees), DEFAULTS.features).importances()
+    settings = replace(DEFAULTS, forest=ForestSettings(max_depth=5, n_estimators=200))
+    prepared = training.encode_all(_accounts(spark, data_dir), settings)
+    importances = training.fit_forest(prepared, settings).importances()
     n_rows = F.lit(prepared.classes.total).cast("bigint").alias("n_rows")
     ranking = rank_importances(importances, ["model_id"], decimals=None)
     return ranking.select("feature", n_rows, "importance", "importance_rank")

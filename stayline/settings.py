@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -32,6 +33,8 @@ MEASURES = (
 STAYED = "Existing Customer"
 LEFT = "Attrited Customer"
 
+_FEATURES_TRIED = {"auto": math.sqrt, "sqrt": math.sqrt, "log2": math.log2, "all": float}
+
 
 @dataclass(frozen=True)
 class Target:
@@ -74,11 +77,18 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.criterion not in ("gini", "entropy"):
             raise ValueError(f"criterion must be 'gini' or 'entropy', not {self.criterion!r}")
-        if isinstance(self.max_features, str) and self.max_features not in ("auto", "sqrt", "log2", "all"):
+        if isinstance(self.max_features, str) and self.max_features not in _FEATURES_TRIED:
             raise ValueError(f"unknown max_features {self.max_features!r}")
         if self.n_estimators < 1 or (self.max_depth is not None and self.max_depth < 1):
             raise ValueError("n_estimators and max_depth must be positive")
 
+    def features_tried(self, n_features: int) -> int:
+        """The number of features that each node chooses from."""
+        count = self.max_features
+        if isinstance(count, str):
+            count = _FEATURES_TRIED[count](n_features)
+        return min(max(1, int(count)), n_features)
+
 
 @dataclass(frozen=True)
 class ForestGrid:
@@ -105,7 +115,7 @@ class ForestGrid:
 class RunSettings:
     """Everything that a run depends on besides its data.
 
-    ``id_column`` must be unique and never null: splits, folds and bootstrap samples derive from
+    ``id_column`` must be an integer that is unique and never null: splits and folds derive from
     it, which makes them independent of the order and layout of the rows. ``rate_decimals`` of
     None keeps category rates unrounded. ``rates_from`` is ``"all"`` or ``"train"``; the latter
     keeps test outcomes out of the features. ``probabilities`` makes a run return the forest's

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from stayline.errors import UnfitData
@@ -13,6 +14,8 @@ from stayline.functions.columns import random_key
 from stayline.models import forest_growth, forests, search, splits, trees
 from stayline.models.forest_growth import grow_forests
 from stayline.models.forests import Forests
+from stayline.models.shallow_forests import fit_shallow_forest, tree_table
+from stayline.models.training_rows import labelled_vectors
 from stayline.models.tree_shap import add_shap
 from stayline.operators.splitting import assign_folds
 from stayline.plans.small import local_frame
@@ -123,6 +126,27 @@ def test_two_rows_are_enough_and_one_class_is_not(spark):
     with pytest.raises(UnfitData, match="both classes"):
         grown(rows.where("churn = 1"), [ForestSettings()])
 
+    shallow = ForestSettings(max_depth=2, n_estimators=50)
+    scores = Forests(fit_shallow_forest(rows, FEATURES, "churn", shallow, 42), FEATURES).score(rows, ["id"])
+    stayer, leaver = (row.probability_1 for row in scores.orderBy("id").collect())
+    assert 0 <= stayer < leaver <= 1
+    with pytest.raises(UnfitData, match="both classes"):
+        fit_shallow_forest(rows.where("churn = 0"), FEATURES, "churn", shallow, 42)
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_a_spark_ml_forest_keeps_its_scores_and_importances_as_a_table(spark, planted, criterion):
+    rows = spark.createDataFrame(pa.Table.from_pandas(planted))
+    vectors = labelled_vectors(rows, FEATURES, "churn")
+    model = RandomForestClassifier(impurity=criterion, numTrees=9, maxDepth=6, seed=1).fit(vectors)
+    forest = Forests(tree_table(spark, model, FEATURES), FEATURES)
+
+    expected = [row.probability[1] for row in model.transform(vectors).collect()]
+    found = [row.probability_1 for row in forest.score(rows, ["id"]).orderBy("id").collect()]
+    assert found == pytest.approx(expected, abs=1e-12)
+    importances = dict(forest.importances().select("feature", "importance").collect())
+    assert [importances[name] for name in FEATURES] == pytest.approx(model.featureImportances.toArray())
+
 
 @pytest.mark.parametrize("way", ["one broadcast", "cogroup", "broadcast shards"])
 def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch, way):
@@ -175,6 +199,20 @@ def test_shap_values_of_a_path_with_many_features_add_up():
     assert out.sum(axis=0) + tree.value[0] == pytest.approx(trees.leaf_values(tree, block)[0], abs=1e-12)
 
 
+@pytest.mark.parametrize("depth", [2, 3, 5, 9])
+def test_shap_values_of_a_large_block_match_brute_force(depth):
+    random = np.random.default_rng(depth)
+    made_up = brute_force.random_tree(random, FEATURES, depth, 0, 0)
+    (tree,) = trees.trees_of(pa.Table.from_pylist([made_up]), FEATURES)
+    block = random.integers(0, 5, (5, 20_000)) * 1.0
+    out = np.zeros_like(block)
+    add_shap(tree, block, out)
+    assert out.sum(axis=0) + tree.value[0] == pytest.approx(trees.leaf_values(tree, block)[0], abs=1e-12)
+    for at in range(0, 20_000, 1000):
+        expected = brute_force.forest_shapley([made_up], dict(zip(FEATURES, block[:, at], strict=True)), FEATURES)
+        assert out[:, at] == pytest.approx(list(expected.values()), abs=1e-12)
+
+
 def test_grid_search_equals_fitting_every_cell_on_its_own(spark, rows, tmp_path):
     result = search.search_grid(rows, SETTINGS, str(tmp_path))
     cells = SETTINGS.grid.cells()

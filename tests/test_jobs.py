@@ -4,11 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from stayline.__main__ import main
 from stayline.errors import MissingInput, StageFailed, UnfitData
 from stayline.jobs import runs, training
-from stayline.models.store import load_model
+from stayline.models.forests import Forests
+from stayline.models.store import ModelSet, load_model, save_model
+from stayline.operators.encoding import Rates
 from stayline.plans.workspace import OUTPUT_SETTING
 from stayline.queries import saved_models, sql
 from stayline.queries import training as queries
@@ -16,7 +19,7 @@ from stayline.settings import DEFAULTS, FOUR_FIELDS, ForestGrid, ForestSettings
 from stayline.sources.reports import read_reports
 from stayline.sources.tables import read_table
 from tests.brute_force import logistic_minimiser
-from tests.support import pairwise_auc, run_sql
+from tests.support import assert_same_table, pairwise_auc, run_sql
 
 FEATURES = list(DEFAULTS.features)
 QUICK = replace(DEFAULTS, grid=ForestGrid(enabled=False), forest=ForestSettings(max_depth=4, n_estimators=5))
@@ -147,12 +150,29 @@ def test_reloaded_models_predict_as_before(spark, medium_dir):
 
 
 def test_a_missing_or_half_saved_model_is_reported(spark, tmp_path):
-    (tmp_path / "forest" / "forest_trees.parquet").mkdir(parents=True)
+    (tmp_path / "forest" / "content=forest_trees").mkdir(parents=True)
     for kind in ("logistic", "forest"):
         with pytest.raises(MissingInput, match=f"no saved {kind} model"):
             load_model(spark, str(tmp_path), kind)
 
 
+def test_saving_again_replaces_model_and_rates_together(spark, small_dir, tmp_path):
+    saved = ModelSet.read(spark, small_dir)
+    forests, fewer_rates = saved.models["forest"], Rates.of(saved.rates.table.where("category = 'gender'"))
+    fewer_trees = Forests(forests.table.where("tree_id % 2 = 0"), FEATURES)
+    save_model(forests, saved.rates, str(tmp_path))
+    save_model(fewer_trees, fewer_rates, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path), "forest")
+    assert_same_table(loaded.models["forest"].table.toArrow(), fewer_trees.table.toArrow())
+    assert_same_table(loaded.rates.table.toArrow(), fewer_rates.table.toArrow())
+
+    failing = Forests(forests.table.where("assert_true(tree_id IS NULL, 'stopped') IS NULL"), FEATURES)
+    with pytest.raises(PySparkException, match="stopped"):
+        save_model(failing, saved.rates, str(tmp_path))
+    with pytest.raises(MissingInput):
+        load_model(spark, str(tmp_path), "forest")
+
+
 def test_evaluation_writes_every_model_and_a_rerun_replaces_it(spark, small_dir, empty_dir, output):
     returned = saved_models.evaluate_saved_models(spark, small_dir).collect()
     models = {f"model={row.model_kind}_{row.model_id}" for row in returned}
