@@ -31,6 +31,7 @@ _EXPORT_COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayline", description=__doc__)
     parser.add_argument("--master", help="Spark master, if it is not left to spark-submit")
+    parser.add_argument("--log", help="append the log of a run's stages to this file instead of printing it")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, purpose in _EXPORT_COMMANDS.items():
         command = commands.add_parser(name, help=purpose)
@@ -48,13 +49,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _on_exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _settings(arguments: argparse.Namespace) -> RunSettings:
     settings = STUDY if arguments.command == "study" else DEFAULTS
     if arguments.settings:
-        settings = RunSettings.from_file(arguments.settings)
-    if arguments.output:
-        settings = settings.under(arguments.output)
+        try:
+            settings = settings.with_file(arguments.settings)
+        except (OSError, TypeError, ValueError) as error:
+            raise StaylineError(f"cannot use the settings in {arguments.settings}: {error}") from error
+    return settings.under(arguments.output) if arguments.output else settings
+
 
+def _on_exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    settings = _settings(arguments)
     if arguments.command == "follow":
         job = ExportImport(spark, f"{settings.results_dir}/import", settings)
         job.start(stream_export_files(spark, arguments.exports), arguments.every).awaitTermination()
@@ -74,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {query.__doc__}")
         return 0
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(filename=arguments.log, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stayline").setLevel(logging.INFO)
     spark = open_session(arguments.master)
     try:

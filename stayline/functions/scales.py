@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The number of colours in a palette, and the area of the largest marker in square points.
 PALETTE_SIZE = 256
 LARGEST_MARKER = 500.0
 

@@ -6,6 +6,8 @@ redelivered rows and a merge that is run twice therefore change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ from stayline.sources.tables import ACCOUNT_FIELDS, ACCOUNT_FIELDS_SCHEMA
 _NO_UPDATE = ["timestamp(NULL) AS changed_at", "bigint(NULL) AS update_id"]
 
 
-def newer_rows(table: KeyedTable, candidates: DataFrame, batch: int) -> DataFrame:
-    """The candidates, one per key, that beat the table before ``batch``, with the ``stored`` row or null."""
-    return table.with_stored(candidates, batch).where(is_newer_than("stored"))
+def newer_rows(table: KeyedTable, candidates: DataFrame, batch: int, stored: Sequence[str] = ()) -> DataFrame:
+    """The candidates, one per key, that beat the table before ``batch``.
+
+    The struct ``stored`` holds the named columns of the row that each one replaces; null if there is none.
+    """
+    return table.with_stored(candidates, [*UPDATE_ORDER, *stored], batch).where(is_newer_than("stored"))
 
 
 class AccountTable:
@@ -45,6 +50,7 @@ class AccountTable:
         self._table.merge(without_non_finite(changes), batch)
 
     def read(self) -> DataFrame:
+        """The current accounts."""
         return self._table.read().drop("changed_at")
 
 
@@ -70,9 +76,11 @@ class ScoreTable:
         """Score only the customers that have updates, and merge those scores in."""
         batch = self._table.next_batch()
         newest = newest_updates(self._models.features_of(updates, ["update_id", "changed_at", "customer_id"]))
-        changes = newer_rows(self._table, self._models.probabilities(newest, ["customer_id", *UPDATE_ORDER]), batch)
+        scores = self._models.probabilities(newest, ["customer_id", *UPDATE_ORDER])
+        changes = newer_rows(self._table, scores, batch, stored=["old_probability"])
         columns = [*self._table.keys, *UPDATE_ORDER, "stored.old_probability", "probability"]
         self._table.merge(changes.select(columns), batch)
 
     def read(self) -> DataFrame:
+        """The current scores; ``rescored`` marks those that come from an update."""
         return self._table.read().withColumn("rescored", F.col("update_id").isNotNull()).drop(*UPDATE_ORDER)

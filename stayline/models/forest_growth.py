@@ -5,6 +5,9 @@ histograms, Spark sums them, and the node is split from the sums. Once a node is
 rows are shuffled to one task, which grows the whole subtree. No row is left out on either path,
 and both give the same tree. The forest comes out as a table and is never gathered in one place.
 
+Trees go through this in *groves*, which share their shuffled rows, and groves in *waves*, which
+share their passes over the table.
+
 Spark ML, which fits the shallow forests, has only the first path and keeps every node in one
 process. Full-depth trees take it about a hundred times as long, too long for a grid of them.
 """
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.columns import in_random_share, quoted, random_key
+from stayline.functions.columns import as_double, in_random_share, random_key
 from stayline.models import splits
 from stayline.models.splits import BINS, LEAF, NODE, Draws, Rules
 from stayline.models.training_rows import ClassCounts
@@ -67,32 +70,43 @@ def grow_forests(
     """
     n_rows = (classes or ClassCounts.of(rows, label)).require_both().total
     borders = _bin_borders(rows, features, id_column, n_rows, seed)
-    values = rows.select(random_key(id_column, seed), label, *(F.expr(f"double({quoted(name)})") for name in features))
+    values = rows.select(random_key(id_column, seed), label, *map(as_double, features))
     packed = values.mapInArrow(partial(_packed, borders), "rows binary")
     if n_rows > task_rows:
         packed = pinned(packed)
 
-    large_per_tree = min(n_rows / task_rows, 1 / splits.SMALLEST_SPLIT_SHARE)
-    trees_per_wave = max(1, _NODES_PER_WAVE // math.ceil(large_per_tree))
+    trees_per_grove, groves_per_wave = _portions(n_rows, task_rows)
+    groves = list(_planted(forests, trees_per_grove, len(features), n_rows, seed))
+    starts = range(0, len(groves), groves_per_wave)
+    waves = [_Wave(groves[start : start + groves_per_wave], list(features), borders, task_rows) for start in starts]
+    if len(waves) == 1:
+        return _grown(waves[0], packed)
+    return reduce(DataFrame.union, [pinned(_grown(wave, packed)) for wave in waves])
+
+
+def _portions(n_rows: int, task_rows: int) -> tuple[int, int]:
+    """The trees per grove, which bound a task's rows, and the groves per wave, which bound a pass's histograms."""
+    large_nodes_per_tree = math.ceil(min(n_rows / task_rows, 1 / splits.SMALLEST_SPLIT_SHARE))
+    trees_per_wave = max(1, _NODES_PER_WAVE // large_nodes_per_tree)
     # On a large table the trees of a grove share few rows, and each brings up to two loads of its own.
     shares_rows = n_rows <= _LOADS_PER_TASK * task_rows
-    step = min(_TREES_PER_GROVE if shares_rows else _LOADS_PER_TASK // 2, trees_per_wave)
-    groves, first_tree_id = [], 0
+    trees_per_grove = min(_TREES_PER_GROVE if shares_rows else _LOADS_PER_TASK // 2, trees_per_wave)
+    return trees_per_grove, trees_per_wave // trees_per_grove
+
+
+def _planted(
+    forests: Sequence[ForestSettings], trees_per_grove: int, n_features: int, n_rows: int, seed: int
+) -> Iterator[_Grove]:
+    """The groves of all forests, with nothing but their open roots."""
+    first_tree_id = 0
     for model_id, forest in enumerate(forests):
-        tried = forest.features_tried(len(features))
-        rules = Rules(forest.criterion, fitted_depth(forest.max_depth), len(features), tried, n_rows, seed)
-        for start in range(0, forest.n_estimators, step):
-            roots = splits.roots(range(start, min(start + step, forest.n_estimators)), n_rows)
-            groves.append(_Grove(model_id, first_tree_id, rules, settled=roots[:0], open=roots))
+        depth, tried = fitted_depth(forest.max_depth), forest.features_tried(n_features)
+        rules = Rules(forest.criterion, depth, n_features, tried, n_rows, seed)
+        for start in range(0, forest.n_estimators, trees_per_grove):
+            roots = splits.roots(range(start, min(start + trees_per_grove, forest.n_estimators)), n_rows)
+            yield _Grove(model_id, first_tree_id, rules, settled=roots[:0], open=roots)
         first_tree_id += forest.n_estimators
 
-    per_wave = trees_per_wave // step
-    starts = range(0, len(groves), per_wave)
-    waves = [_Wave(groves[start : start + per_wave], list(features), borders, task_rows) for start in starts]
-    if len(waves) == 1:
-        return _grown(waves[0], packed)
-    return reduce(DataFrame.union, [pinned(_grown(wave, packed)) for wave in waves])
-
 
 def _bin_borders(rows: DataFrame, features: Sequence[str], id_column: str, n_rows: int, seed: int) -> np.ndarray:
     """Per feature, the rising values that part its bins, padded with infinity.
@@ -187,6 +201,18 @@ class _Grove:
         before = np.cumsum(sizes) - sizes
         return (before - before[np.searchsorted(trees, trees)]).astype(np.int64) // task_rows
 
+    def rows_by_turn(self, rows: np.ndarray, block: np.ndarray, task_rows: int) -> dict[int, np.ndarray]:
+        """For each of the grove's tasks, those of ``rows`` that reach any of its leaves."""
+        if not len(self.settled):
+            return {0: rows}
+        if not len(self.open):
+            return {}
+        draws = self.draws(rows, block, self.open)
+        turn_of_draw = np.repeat(self.turns(task_rows), draws.counts)
+        turn, row = np.divmod(np.unique(turn_of_draw * len(rows) + draws.rows), len(rows))
+        turns, starts = np.unique(turn, return_index=True)
+        return dict(zip(turns.tolist(), np.split(rows.take(row), starts)[1:], strict=True))
+
 
 @dataclass(frozen=True)
 class _Wave:
@@ -244,18 +270,9 @@ class _Wave:
         """Send each finishing task the rows that reach any of its leaves, once."""
         for rows, block in self._blocks(packed):
             for at, grove in enumerate(self.groves):
-                if not len(grove.settled):
-                    parts = {0: rows}
-                elif len(grove.open):
-                    draws = grove.draws(rows, block, grove.open)
-                    pairs = np.unique(np.repeat(grove.turns(self.task_rows), draws.counts) * len(rows) + draws.rows)
-                    turns, starts = np.unique(pairs // len(rows), return_index=True)
-                    parts = dict(zip(turns.tolist(), np.split(rows.take(pairs % len(rows)), starts[1:]), strict=False))
-                else:
-                    continue
-                tasks = pa.array([turn * len(self.groves) + at for turn in parts], pa.int32())
-                values = pa.array([part.tobytes() for part in parts.values()], pa.binary())
-                yield pa.record_batch({"task": tasks, "rows": values})
+                if by_turn := grove.rows_by_turn(rows, block, self.task_rows):
+                    tasks = pa.array([turn * len(self.groves) + at for turn in by_turn], pa.int32())
+                    yield pa.record_batch({"task": tasks, "rows": [own.tobytes() for own in by_turn.values()]})
 
     def finish(self, task: int, dealt: pa.Table) -> pa.Table:
         """Grow one task's leaves into subtrees."""

@@ -129,8 +129,7 @@ def cross_validate(
     models = dict(zip(usable, run_together(spark, fits), strict=True))
     by_fold = [_record(models[fold], features) if fold in models else {} for fold in range(folds)]
     held_out = (
-        folded.withColumn("_model", _as_constant(by_fold, features)[F.col("fold")])
-        .select("*", "_model.*")
+        folded.select("*", F.inline(F.array(_as_constant(by_fold, features)[F.col("fold")])))
         .select("fold", label, _log_odds(features))
         .transform(as_scores, label, "log_odds")
     )

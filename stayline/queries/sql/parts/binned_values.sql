@@ -1,7 +1,7 @@
 -- uses: measure_values
 -- Each finite value with its automatic bin.
 SELECT feature, attrition_flag, n, k, low, width,
-    if(k = 1, 0, least(k - 1, floor((value - low) * k / width)))::BIGINT AS bin
+    if(k = 1, 0, least(k - 1, floor((value - low) * k / width)::BIGINT)) AS bin
 FROM measure_values JOIN (
     SELECT feature, count(*) AS n, max(value) - min(value) AS span,
         quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,

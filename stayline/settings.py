@@ -164,17 +164,17 @@ class RunSettings:
         """The same settings with results and models kept below ``folder``."""
         return replace(self, results_dir=f"{folder}/results", models_dir=f"{folder}/models")
 
-    @classmethod
-    def from_dict(cls, values: Mapping[str, Any]) -> RunSettings:
-        """Settings from nested plain values; absent keys keep their defaults, unknown keys fail."""
-        sections = {"target": Target, "logistic": LogisticSettings, "forest": ForestSettings, "grid": ForestGrid}
-        plain = {name: _frozen(value) for name, value in values.items()}
-        return cls(**plain | {name: kind(**plain[name]) for name, kind in sections.items() if name in plain})
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> RunSettings:
-        """Settings from a TOML file, in which the text ``"none"`` stands for None."""
-        return cls.from_dict(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    def with_values(self, values: Mapping[str, Any]) -> RunSettings:
+        """These settings changed by nested plain values; absent keys stay as they are, unknown keys fail."""
+        changes = {
+            name: replace(getattr(self, name, None), **value) if isinstance(value, Mapping) else value
+            for name, value in _frozen(values).items()
+        }
+        return replace(self, **changes)
+
+    def with_file(self, path: str | Path) -> RunSettings:
+        """These settings changed by a TOML file, in which the text ``"none"`` stands for None."""
+        return self.with_values(tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def _frozen(value: Any) -> Any:

@@ -29,6 +29,7 @@ class BatchTable:
     schema: str
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write one batch, in place of an earlier attempt at it."""
         return write_table(rows, f"{self.path}/batch={batch}")
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -46,6 +47,7 @@ class BatchTable:
         return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those before one."""
         return self.rows_of(self.batches(before)).drop("batch")
 
     def unseen(self, rows: DataFrame, id_column: str, before: int) -> DataFrame:
@@ -88,14 +90,15 @@ class KeyedTable:
             self.write_snapshot(self._resolved(snapshot, later), batch)
 
     def next_batch(self) -> int:
+        """The number after that of the last finished batch."""
         return max([-1, *self._snapshots.batches(), *self._changes.batches()]) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a batch."""
         return self._resolved(*self._parts(before))
 
-    def with_stored(self, rows: DataFrame, before: int) -> DataFrame:
-        """Add ``stored`` to rows with unique keys: the table's row before a batch as a struct, or null.
+    def with_stored(self, rows: DataFrame, columns: Sequence[str], before: int) -> DataFrame:
+        """Add ``stored`` to rows with unique keys: the table's ``columns`` before a batch as a struct, or null.
 
         If the keys are measured to be few, the table is narrowed to them before anything is shuffled.
         """
@@ -104,7 +107,7 @@ class KeyedTable:
         if snapshot or later:
             rows = pinned(rows)
             only = F.broadcast(rows.select(self.keys)) if fits_broadcast(rows.select(self.keys)) else None
-        stored = self._resolved(snapshot, later, only).select(*self.keys, F.struct("*").alias("stored"))
+        stored = self._resolved(snapshot, later, only).select(*self.keys, F.struct(*columns).alias("stored"))
         return rows.join(stored, self.keys, "left")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -55,7 +55,8 @@ class CategoryRates(StreamJob):
         return labelled.select("customer_id", *UPDATE_ORDER, self._settings.label, *self._settings.categories)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        changes = pinned(newer_rows(self._customers, newest_updates(rows), batch))
+        counted = [self._settings.label, *self._settings.categories]
+        changes = pinned(newer_rows(self._customers, newest_updates(rows), batch, stored=counted))
         steps = [partial(self._customers.merge, changes.drop("stored"), batch), partial(self._recount, changes, batch)]
         run_together(self.spark, steps)
 

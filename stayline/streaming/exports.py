@@ -40,18 +40,21 @@ class ExportImport(StreamJob):
             f"{folder}/quarantine",
             "line_id bigint, file_name string, line_no bigint, reason string, bad_field string, line_text string",
         )
-        self.files = BatchTable(spark, f"{folder}/files", "file_name string")
+        self.files = BatchTable(spark, f"{folder}/files", "file_name string, last_line_id bigint")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = rows if "line_no" in rows.columns else numbered_lines(rows)
+        lines = rows if "line_no" in rows.columns else numbered_lines(rows, self._last_line_id(before=batch))
         parsed = pinned(parse_lines(lines, self._layout))
         writes = [
             partial(self.accounts.write, good_lines(parsed), batch),
             partial(self.quarantine.write, rejected_lines(parsed), batch),
-            partial(self.files.write, lines.select("file_name").distinct(), batch),
+            partial(self.files.write, lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id")), batch),
         ]
         run_together(self.spark, writes)
 
+    def _last_line_id(self, before: int) -> int:
+        return self.files.read(before).agg(F.max("last_line_id")).first()[0] or 0
+
     def result(self) -> DataFrame:
         """Per file: its good and rejected lines, and the good ones that are leavers or complete."""
         tallies = {

@@ -58,4 +58,4 @@ class StreamJob(ABC):
 def added_to(table: KeyedTable, increments: DataFrame, counts: Sequence[str], batch: int) -> DataFrame:
     """The new ``counts`` of the keys in ``increments``: theirs plus the table's before ``batch``."""
     totals = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in counts}
-    return table.with_stored(increments, batch).withColumns(totals).drop("stored")
+    return table.with_stored(increments, counts, batch).withColumns(totals).drop("stored")

@@ -30,7 +30,7 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
     (tmp_path / "windows.csv").write_bytes("\r\n".join(texts[:50]).encode("utf-8-sig"))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(texts[:20]).encode()))
     found = exports.read_lines(spark, str(tmp_path)).collect()
-    assert len({row.line_id for row in found}) == 570
+    assert [row.line_id for row in sorted(found, key=lambda row: (row.file_name, row.line_no))] == list(range(1, 571))
     for name, count in (("unix.csv", 500), ("windows.csv", 50), ("packed.csv.gz", 20)):
         own = sorted((row.line_no, row.line_text) for row in found if row.file_name.endswith(name))
         assert own == list(enumerate(texts[:count], 1))

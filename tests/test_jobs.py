@@ -209,6 +209,8 @@ def test_command_line_trains_on_csv_files_and_scores_them(spark, small_dir, tmp_
     (tmp_path / "quick.toml").write_text("[grid]\nenabled = false\n[forest]\nn_estimators = 5\n")
     options = [str(inbox), "--settings", str(tmp_path / "quick.toml"), "--output", str(tmp_path)]
 
+    assert main(["check", str(inbox), "--settings", str(tmp_path / "absent.toml")]) == 1
+    assert "cannot use the settings" in capsys.readouterr().err
     assert main(["score", *options]) == 1
     assert "no saved forest model" in capsys.readouterr().err
     assert [main([command, *options]) for command in ("check", "run", "score")] == [0, 0, 0]

@@ -1,15 +1,23 @@
+"""Run settings: the shipped files, partial changes and bad values."""
+
 from pathlib import Path
 
 import pytest
 
-from stayline.settings import DEFAULTS, FOUR_FIELDS, ForestSettings, RunSettings
+from stayline.settings import DEFAULTS, FOUR_FIELDS, STUDY, ForestSettings, LogisticSettings
 
 CONFIG = Path(__file__).parent.parent / "config"
 
 
 def test_shipped_files_hold_the_built_in_settings():
-    assert RunSettings.from_file(CONFIG / "default.toml") == DEFAULTS
-    assert RunSettings.from_file(CONFIG / "four_fields.toml") == FOUR_FIELDS
+    assert DEFAULTS.with_file(CONFIG / "default.toml") == DEFAULTS
+    assert DEFAULTS.with_file(CONFIG / "four_fields.toml") == FOUR_FIELDS
+
+
+def test_values_change_only_what_they_name():
+    changed = STUDY.with_values({"seed": 7, "logistic": {"c": 0.5}, "grid": {"max_depth": [3, "none"]}})
+    assert (changed.seed, changed.logistic, changed.grid.max_depth) == (7, LogisticSettings(0.5, 3000), (3, None))
+    assert (changed.target, changed.stratify, changed.grid.folds) == (STUDY.target, False, 5)
 
 
 def test_grid_cells_come_in_order():
@@ -30,8 +38,9 @@ def test_grid_cells_come_in_order():
         {"forest": {"max_features": "half"}},
         {"logistic": {"c": 0}},
         {"seeds": 1},
+        {"grids": {"folds": 3}},
     ],
 )
 def test_bad_settings_fail_before_anything_runs(values):
     with pytest.raises((ValueError, TypeError)):
-        RunSettings.from_dict(values)
+        DEFAULTS.with_values(values)

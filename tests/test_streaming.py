@@ -73,6 +73,7 @@ def test_csv_files_moved_into_a_folder_are_imported_once(spark, tmp_path):
     found = job.catch_up(stream_export_files(spark, str(inbox))).orderBy("file_name").collect()
     assert [row[1:] for row in found] == [(1, 1, 1, 0), (2, 0, 0, 0)]
     assert job.quarantine.read().select("line_no", "reason").collect() == [(4, "bad_number")]
+    assert sorted(row.line_id for row in job.accounts.read().collect()) == [2, 6, 7]
 
 
 def test_keyed_table_across_snapshots_and_unfinished_writes(spark, tmp_path):
