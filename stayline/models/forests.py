@@ -225,8 +225,8 @@ class Forests:
 
     def _by_cogroup(self, inputs: DataFrame, task: _Task, schema: StructType, blocks: int) -> DataFrame:
         """Task ``block * shards + shard`` gets that block of the rows and that shard of the trees."""
-        cores = self.spark.sparkContext.defaultParallelism
-        shards = max(math.ceil(self._nodes / SHARD_NODES), math.ceil(cores / blocks))
+        cores_per_block = math.ceil(self.spark.sparkContext.defaultParallelism / blocks)
+        shards = cores_per_block * math.ceil(self._nodes / SHARD_NODES / cores_per_block)
         block, shard = f"pmod(xxhash64({quoted(task.keep[0])}), {blocks})", f"pmod(tree_id, {shards})"
 
         def dealt(frame: DataFrame, tasks: str) -> GroupedData:

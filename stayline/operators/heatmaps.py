@@ -8,46 +8,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.columns import constant, rounded
-from stayline.functions.scales import color_index, marker_size
+from stayline.functions.scales import LARGEST_MARKER, PALETTE_SIZE, color_index, marker_size
 from stayline.plans.joins import lookup
 from stayline.plans.ordered import ranked
 from stayline.plans.workspace import pinned
 
 
-def correlation_plot(correlations: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cells in the order of ``columns``, the first at the top, coloured by ``r`` and sized by ``|r|``."""
-    order, r = constant(list(columns), "array<string>"), F.col("r")
-
-    def place(axis: str) -> Column:
-        return F.array_position(order, F.col(axis)).cast("int")
-
-    return correlations.select(
-        "x",
-        "y",
-        "r",
-        (place("x") - 1).alias("x_pos"),
-        (len(columns) - place("y")).alias("y_pos"),
-        color_index(rounded(r, 12), -1.0, 1.0).alias("color_index"),
-        marker_size(F.abs(r), 0.0, 1.0).alias("marker_size"),
-    )
+def heatmap(
+    cells: DataFrame,
+    color: Column,
+    size: Column,
+    *,
+    color_range: Sequence[float] | None = None,
+    size_range: Sequence[float] | None = None,
+    x_order: Sequence[str] | None = None,
+    y_order: Sequence[str] | None = None,
+    colors: int = PALETTE_SIZE,
+    largest_marker: float = LARGEST_MARKER,
+) -> DataFrame:
+    """Add ``x_pos``, ``y_pos``, ``color_index`` and ``marker_size`` to cells with the columns ``x`` and ``y``.
 
-
-def heatmap(cells: DataFrame, color: str, size: str) -> DataFrame:
-    """Lay out cells ``(x, y)`` on sorted axes, with both scales spanning the cells' own extremes."""
-    cells = pinned(cells)
-    extremes = cells.agg(F.min(color), F.max(color), F.min(size), F.max(size)).first()
-    ticks = cells.unpivot([], ["x", "y"], "axis", "tick").distinct()
-    places = pinned(ranked(ticks, ["axis"], ["tick"], "place"))
-    laid_out = cells
-    for axis, other in ("xy", "yx"):
-        positions = places.where(F.col("axis") == axis).selectExpr(f"tick AS {axis}", f"int(place - 1) AS {axis}_pos")
-        laid_out = lookup(laid_out, positions, [axis], other)
-    return laid_out.select(
+    A scale without a range spans the cells' own extremes, and an axis without an order is sorted.
+    A value that a given order lacks has no position.
+    """
+    if not (color_range and size_range and x_order and y_order):
+        cells = pinned(cells)
+    if not (color_range and size_range):
+        extremes = cells.agg(F.min(color), F.max(color), F.min(size), F.max(size)).first()
+        color_range, size_range = color_range or extremes[:2], size_range or extremes[2:]
+    return _with_positions(cells, {"x": x_order, "y": y_order}).select(
         *cells.columns,
         "x_pos",
         "y_pos",
-        color_index(F.col(color), *extremes[:2]).alias("color_index"),
-        marker_size(F.col(size), *extremes[2:]).alias("marker_size"),
+        color_index(color, *color_range, colors).alias("color_index"),
+        marker_size(size, *size_range, largest_marker).alias("marker_size"),
+    )
+
+
+def _with_positions(cells: DataFrame, orders: dict[str, Sequence[str] | None]) -> DataFrame:
+    for axis, order in orders.items():
+        if order:
+            positions = constant({tick: at for at, tick in enumerate(order)}, "map<string, int>")
+            cells = cells.withColumn(f"{axis}_pos", F.try_element_at(positions, F.col(axis)))
+
+    if sorted_axes := [axis for axis, order in orders.items() if not order]:
+        ticks = cells.unpivot([], sorted_axes, "axis", "tick").distinct()
+        places = pinned(ranked(ticks, ["axis"], ["tick"], "place"))
+        for axis in sorted_axes:
+            own = places.where(F.col("axis") == axis).selectExpr(f"tick AS {axis}", f"int(place - 1) AS {axis}_pos")
+            cells = lookup(cells, own, [axis], spread_by="y" if axis == "x" else "x")
+    return cells
+
+
+def correlation_plot(correlations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cells in the order of ``columns``, the first at the top, coloured by ``r`` and sized by ``|r|``."""
+    return heatmap(
+        correlations.select("x", "y", "r"),
+        # Rounding keeps the noise in a perfect correlation from costing it the last colour.
+        rounded(F.col("r"), 12),
+        F.abs("r"),
+        color_range=(-1.0, 1.0),
+        size_range=(0.0, 1.0),
+        x_order=columns,
+        y_order=columns[::-1],
     )
 
 
@@ -59,4 +82,4 @@ def rate_heatmap(labelled: DataFrame, x: str, y: str, label: str) -> DataFrame:
         .groupBy("x", "y")
         .agg(F.count("*").alias("n"), F.avg(label).alias("rate"))
     )
-    return heatmap(cells, color="rate", size="n")
+    return heatmap(cells, F.col("rate"), F.col("n"))

@@ -75,8 +75,8 @@ class Ordered:
         return self._with_seams(rows, seams, list(carried)).withColumns(combined).drop("_slice", *carried)
 
     def _by_slice(self) -> DataFrame:
-        """The rows with a partitioning that windows accept; each slice stays whole, in a task of its own."""
-        return self.rows.repartitionById(self.slices, "_slice")
+        """The rows with each of several slices in a task of its own; hashing would let large ones collide."""
+        return self.rows.repartitionById(self.slices, "_slice") if self.slices > 1 else self.rows
 
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(*self.groups, "_slice").orderBy(*self.order)

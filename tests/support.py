@@ -41,6 +41,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def pairwise_auc(labels, scores) -> float:
     """The AUC by its definition."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)

@@ -134,6 +134,14 @@ def test_heatmap_of_a_single_cell(spark):
     assert found.collect() == [("p", "q", 2, 0.5, 0, 0, 255, 500.0)]
 
 
+def test_heatmap_with_a_given_order_range_and_palette(spark):
+    cells = frame_of(spark, x=["low", "high", "other"], y=["b", "a", "b"], value=[1.0, 5.0, 3.0])
+    value = F.col("value")
+    options = {"color_range": (0.0, 4.0), "x_order": ["low", "high"], "colors": 5, "largest_marker": 100}
+    found = heatmaps.heatmap(cells, value, value, **options).orderBy("value").drop("x", "y", "value").collect()
+    assert found == [(0, 1, 1, 1.0), (None, 1, 3, 50.5), (1, 0, 4, 100.0)]
+
+
 def predictions_of(spark, matrix):
     cells = [(actual, said, n) for actual, line in enumerate(matrix) for said, n in enumerate(line)]
     counts = local_frame(spark, cells, "true_label int, prediction int, n int")

@@ -15,7 +15,7 @@ from stayline.plans.ordered import Ordered, ranked
 from stayline.plans.parallel import run_together
 from stayline.plans.selection import Span, values_at
 from stayline.plans.small import few_rows, rows_if_few
-from tests.support import assert_same_table
+from tests.support import assert_same_table, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +29,6 @@ def largest_task(frame):
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("groups", [["key"], []])
 def test_running_totals_cross_the_seams(skewed, as_if_large, groups):
     ordered = Ordered.of(skewed, groups, [F.desc("id")])
