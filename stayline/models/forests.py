@@ -42,6 +42,8 @@ NODE_BYTES = 64
 SHARD_NODES = 1_000_000
 BLOCK_ROWS = 200_000
 MOST_BLOCKS = 32
+# Explaining visits every leaf for every row. Smaller shards keep its tasks short, and cheap to repeat.
+EXPLAINED_SHARD_NODES = 100_000
 
 # Above this size, splitting the trees among the cores beats sending all of them to each.
 _SMALL_FOREST_NODES = 100_000
@@ -151,7 +153,7 @@ class Forests:
         training counts serve as the background, so none is needed.
         """
         outputs = ["base_value", "probability", *(f"shap_{name}" for name in self.features)]
-        return self.averaged(rows, keep, outputs, _add_explanation)
+        return self.averaged(rows, keep, outputs, _add_explanation, EXPLAINED_SHARD_NODES)
 
     def importances(self) -> DataFrame:
         """Each feature's share of a tree's decrease in impurity, averaged over the trees that have any."""
@@ -181,7 +183,14 @@ class Forests:
         importance = F.try_divide("share", F.sum("share").over(Window.partitionBy("model_id")))
         return summed.select("model_id", "feature", F.coalesce(importance, F.lit(0.0)).alias("importance"))
 
-    def averaged(self, rows: DataFrame, keep: Sequence[str], outputs: Sequence[str], kernel: Kernel) -> DataFrame:
+    def averaged(
+        self,
+        rows: DataFrame,
+        keep: Sequence[str],
+        outputs: Sequence[str],
+        kernel: Kernel,
+        shard_nodes: int = SHARD_NODES,
+    ) -> DataFrame:
         """Per row and forest, the mean over the trees of what ``kernel`` computes.
 
         ``keep`` must start with a unique id. If it includes ``model_id``, a row meets that forest only.
@@ -196,7 +205,7 @@ class Forests:
 
         blocks = 0 if self._is_small else max(1, math.ceil(inputs.count() / BLOCK_ROWS))
         if 0 < blocks <= MOST_BLOCKS:
-            sums = self._by_cogroup(inputs, task, schema, blocks)
+            sums = self._by_cogroup(inputs, task, schema, blocks, self._shard_count(blocks, shard_nodes))
         else:
             task = replace(task, has_all_trees=len(self._broadcasts) == 1)
             scans = [inputs.mapInArrow(partial(task.with_broadcast, shard), schema) for shard in self._broadcasts]
@@ -223,10 +232,13 @@ class Forests:
         shards = [self.table] if self._is_small else _shards(pinned(self.table), self._broadcast_nodes)
         return [self.spark.sparkContext.broadcast(shard.toArrow()) for shard in shards]
 
-    def _by_cogroup(self, inputs: DataFrame, task: _Task, schema: StructType, blocks: int) -> DataFrame:
-        """Task ``block * shards + shard`` gets that block of the rows and that shard of the trees."""
+    def _shard_count(self, blocks: int, shard_nodes: int) -> int:
+        """Enough shards to keep to their size, and to give each core the same number of tasks."""
         cores_per_block = math.ceil(self.spark.sparkContext.defaultParallelism / blocks)
-        shards = cores_per_block * math.ceil(self._nodes / SHARD_NODES / cores_per_block)
+        return cores_per_block * math.ceil(self._nodes / shard_nodes / cores_per_block)
+
+    def _by_cogroup(self, inputs: DataFrame, task: _Task, schema: StructType, blocks: int, shards: int) -> DataFrame:
+        """Task ``block * shards + shard`` gets that block of the rows and that shard of the trees."""
         block, shard = f"pmod(xxhash64({quoted(task.keep[0])}), {blocks})", f"pmod(tree_id, {shards})"
 
         def dealt(frame: DataFrame, tasks: str) -> GroupedData:
