@@ -88,7 +88,7 @@ def labelled_features(accounts: DataFrame, saved: ModelSet, keep: tuple[str, ...
 
 def evaluate_saved(accounts: DataFrame, saved: ModelSet, settings: RunSettings) -> DataFrame:
     """Evaluate saved models on labelled accounts, writing their ``predictions`` and all that ``evaluate`` does."""
-    rows = labelled_features(spread(accounts, settings.id_column), saved)
+    rows = spread(labelled_features(accounts, saved), settings.id_column, reused=True)
     probabilities = saved.probabilities(rows, [settings.id_column, settings.label])
     predictions = probabilities.withColumn("prediction", predicted_class(F.col("probability"), SCORE_DECIMALS))
     written = write_table(predictions, f"{settings.results_dir}/predictions")

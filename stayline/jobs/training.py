@@ -91,7 +91,7 @@ def fit_forest(prepared: Prepared, settings: RunSettings) -> Forests:
     """``settings.forest`` on the training rows, fitted by Spark ML if it is shallow."""
     if not is_shallow(settings.forest):
         return _grown_forest(prepared, settings.forest, settings)
-    rows = spread(prepared.train, settings.id_column).sortWithinPartitions(settings.id_column)
+    rows = spread(prepared.train, settings.id_column, reused=True).sortWithinPartitions(settings.id_column)
     trees = fit_shallow_forest(
         rows, settings.features, settings.label, settings.forest, settings.seed, prepared.classes
     )

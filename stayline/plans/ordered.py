@@ -18,19 +18,21 @@ from stayline.plans.workspace import pinned
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows cut into consecutive slices of their group's order."""
+    """Rows cut into consecutive slices of their group's order, in which ``_position`` rises."""
 
     rows: DataFrame
     groups: tuple[str, ...]
-    order: tuple[Column | str, ...]
     slices: int
 
     @classmethod
     def of(cls, frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Ordered:
         """Slice ``frame``. ``order`` must leave no ties within a group; null is a group too."""
+        in_order = frame.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
         # The range borders come from a sample, so the slices are fixed before anything reads them twice.
-        rows = pinned(frame.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
-        return cls(rows, tuple(groups), tuple(order), max(1, rows.rdd.getNumPartitions()))
+        rows = pinned(
+            in_order.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        )
+        return cls(rows, tuple(groups), max(1, rows.rdd.getNumPartitions()))
 
     def with_neighbours(self, name: str, value: Column) -> Ordered:
         """Add ``is_first`` and, as ``name``, the never-null ``value`` of the group's next row, if any."""
@@ -41,8 +43,13 @@ class Ordered:
         if self.slices == 1:
             return replace(self, rows=rows)
 
-        carried = {"_beyond": F.lead(value).over(across), "_continues": F.row_number().over(across) > 1}
-        seams = rows.where("is_first").withColumns(carried).where("_continues OR _beyond IS NOT NULL")
+        carried = {"_beyond": F.lead("_first").over(across), "_continues": F.row_number().over(across) > 1}
+        seams = (
+            self.rows.groupBy(*self.groups, "_slice")
+            .agg(F.min_by(value, "_position").alias("_first"))
+            .withColumns(carried)
+            .where("_continues OR _beyond IS NOT NULL")
+        )
         mended = {name: F.coalesce(name, "_beyond"), "is_first": F.expr("is_first AND _continues IS NOT TRUE")}
         return replace(self, rows=self._with_seams(rows, seams, list(carried)).withColumns(mended).drop(*carried))
 
@@ -64,7 +71,7 @@ class Ordered:
             }
         rows = self._by_slice().withColumns(local)
         if self.slices == 1:
-            return rows.drop("_slice")
+            return rows.drop("_slice", "_position")
 
         seams = (
             self.rows.groupBy(*self.groups, "_slice")
@@ -72,14 +79,14 @@ class Ordered:
             .withColumns(carried | {"_slices": F.count("*").over(whole_group)})
             .where("_slices > 1")
         )
-        return self._with_seams(rows, seams, list(carried)).withColumns(combined).drop("_slice", *carried)
+        return self._with_seams(rows, seams, list(carried)).withColumns(combined).drop("_slice", "_position", *carried)
 
     def _by_slice(self) -> DataFrame:
         """The rows with each of several slices in a task of its own; hashing would let large ones collide."""
         return self.rows.repartitionById(self.slices, "_slice") if self.slices > 1 else self.rows
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups, "_slice").orderBy(*self.order)
+        return Window.partitionBy(*self.groups, "_slice").orderBy("_position")
 
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy("_slice")

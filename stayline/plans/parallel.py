@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.plans.workspace import pinned
 from stayline.sources import files
 
 Result = TypeVar("Result")
@@ -18,15 +19,16 @@ _ONE_TASK_BYTES = 128 * 2**20
 _MOST_JOBS_AT_ONCE = 8
 
 
-def spread(frame: DataFrame, by: str) -> DataFrame:
-    """Before costly per-row work, deal a few small input files out to all cores.
+def spread(frame: DataFrame, by: str, reused: bool = False) -> DataFrame:
+    """Before costly per-row work, deal a few small input files out to all cores; only once if ``reused``.
 
     An input that scans in parallel anyway is returned as it is, so large tables are not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sizes = files.sizes_if_few(frame, cores - 1)
     if sizes and sum(sizes) < cores * _ONE_TASK_BYTES:
-        return frame.repartition(cores, by)
+        dealt = frame.repartition(cores, by)
+        return pinned(dealt) if reused else dealt
     return frame
 
 

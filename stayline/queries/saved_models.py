@@ -27,9 +27,9 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_accounts")
 
 
-def _scorable(spark: SparkSession, data_dir: str, saved: ModelSet) -> DataFrame:
+def _scorable(spark: SparkSession, data_dir: str, saved: ModelSet, reused: bool = False) -> DataFrame:
     """Scorable accounts, spread over the cores for the costly work of a forest."""
-    return evaluation.labelled_features(spread(_accounts(spark, data_dir), "row_id"), saved)
+    return spread(evaluation.labelled_features(_accounts(spark, data_dir), saved), "row_id", reused)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's features by mean absolute SHAP value over all scorable accounts."""
     saved = ModelSet.read(spark, data_dir)
-    rows = _scorable(spark, data_dir, saved)
+    rows = _scorable(spark, data_dir, saved, reused=True)
     return stacked(
         {
             kind: explanations.shap_ranking(models.explain(rows, ["row_id"]), ["model_id"], _FEATURES)
@@ -119,14 +119,14 @@ def shap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forests' mean absolute SHAP values within 5% of the greatest, from a sample of fixed size."""
     saved = ModelSet.read(spark, data_dir, ["forest"])
-    rows = _scorable(spark, data_dir, saved)
+    rows = _scorable(spark, data_dir, saved, reused=True)
     return explanations.estimate_shap_ranking(saved.models["forest"], rows, "row_id", DEFAULTS.seed)
 
 
 def shap_by_value_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How low and high values of each feature push a forest's score: the table behind the summary plot."""
     saved = ModelSet.read(spark, data_dir, ["forest"])
-    rows = _scorable(spark, data_dir, saved)
+    rows = _scorable(spark, data_dir, saved, reused=True)
     explained = saved.models["forest"].explain(rows, ["row_id", *_FEATURES])
     return explanations.shap_by_value_bin(explained, rows, ["model_id"], _FEATURES)
 
