@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.errors import MissingInput
+from stayline.errors import MissingInput, UnfitData
 from stayline.functions.columns import SCORE_DECIMALS
 from stayline.functions.labels import predicted_class
 from stayline.models.forests import Forests
@@ -93,5 +93,8 @@ def load_model(spark: SparkSession, models_dir: str, kind: str, settings: RunSet
         saved = spark.read.schema(f"{SCHEMAS[name]}, content string").parquet(folder)
         return saved.where(F.col("content") == name).drop("content")
 
+    rates = Rates.of(table(_RATES_TABLE))
+    if lacking := set(settings.categories) - rates.categories():
+        raise UnfitData(f"the saved {kind} model has no rates for {sorted(lacking)}; use the settings of its run")
     models = KINDS[kind].from_table(table(KINDS[kind].table_name), settings.features)
-    return ModelSet(Rates.of(table(_RATES_TABLE)), {kind: models}, settings)
+    return ModelSet(rates, {kind: models}, settings)

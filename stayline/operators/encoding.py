@@ -62,6 +62,11 @@ class Rates:
         rates = category_rates(labelled, settings.categories, settings.label)
         return cls.of(pinned(rates.withColumn("rate", rounded(F.col("rate"), settings.rate_decimals))))
 
+    def categories(self) -> set[str]:
+        """The categories that have any rate."""
+        rows = self.table.select("category").distinct().collect() if self.inlined is None else self.inlined
+        return {row.category for row in rows}
+
     def apply(self, rows: DataFrame, columns: Mapping[str, str], id_column: str) -> DataFrame:
         """Add each category's rate under its name in ``columns``; null for null and unknown values."""
         if self.inlined is not None:

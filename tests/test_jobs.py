@@ -162,7 +162,9 @@ def test_saving_again_replaces_model_and_rates_together(spark, small_dir, tmp_pa
     fewer_trees = Forests(forests.table.where("tree_id % 2 = 0"), FEATURES)
     save_model(forests, saved.rates, str(tmp_path))
     save_model(fewer_trees, fewer_rates, str(tmp_path))
-    loaded = load_model(spark, str(tmp_path), "forest")
+    with pytest.raises(UnfitData, match="no rates for .*marital_status"):
+        load_model(spark, str(tmp_path), "forest")
+    loaded = load_model(spark, str(tmp_path), "forest", replace(DEFAULTS, categories=("gender",)))
     assert_same_table(loaded.models["forest"].table.toArrow(), fewer_trees.table.toArrow())
     assert_same_table(loaded.rates.table.toArrow(), fewer_rates.table.toArrow())
 
@@ -201,6 +203,14 @@ def test_a_failed_stage_is_named_and_the_run_can_start_again(spark, odd_dir, tmp
     assert runs.churn_run(lines, settings).count() == len(good_lines(odd_dir, settings))
 
 
+@pytest.mark.parametrize("without", ["categories", "measures"])
+def test_a_run_needs_only_one_kind_of_feature(spark, small_dir, tmp_path, without):
+    settings = replace(QUICK, forest=ForestSettings(n_estimators=3), **{without: ()}).under(str(tmp_path))
+    rows = runs.churn_run(read_table(spark, small_dir, "account_csv"), settings).toPandas()
+    assert len(rows) == len(good_lines(small_dir, settings))
+    assert rows[rows.is_test].notna().all(axis=None)
+
+
 def test_command_line_trains_on_csv_files_and_scores_them(spark, small_dir, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
