@@ -7,7 +7,7 @@ import pytest
 
 from stayline.errors import UnfitData
 from stayline.models.group_logistic import fit_by_group
-from stayline.models.logistic import fit_logistic
+from stayline.models.logistic import fit_logistic, fitted_coefficients
 from stayline.queries import sql, training
 from stayline.settings import CATEGORIES, DEFAULTS, MEASURES, LogisticSettings
 from tests.brute_force import logistic_minimiser, logistic_objective
@@ -40,6 +40,25 @@ def test_fit_reaches_the_minimum(spark, data_dir):
     assert_minimal(training.logistic_fit(spark, data_dir).toPandas(), encoded(data_dir), FEATURES)
 
 
+@pytest.mark.parametrize("oddity", ["outlier", "offset", "nearly collinear", "separable"])
+def test_fit_reaches_the_minimum_on_awkward_features(spark, oddity):
+    # Made-up rows whose label follows x and y, with one oddity each.
+    random = np.random.default_rng(5)
+    data = pd.DataFrame({"x": random.normal(size=3000) * 1e3, "y": random.normal(size=3000), "z": 7.0})
+    data["churn"] = (random.logistic(size=3000) < data.x / 1e3 + data.y - 1) * 1
+    if oddity == "outlier":
+        data.loc[0, ["x", "churn"]] = 1e10, 1
+    elif oddity == "offset":
+        data["y"] += 1e7
+    elif oddity == "nearly collinear":
+        data["z"] = (data.x + data.y).round(2)
+    else:
+        data["churn"] = (data.y > 0) * 1
+    rows = spark.createDataFrame(pa.Table.from_pandas(data))
+    terms = fitted_coefficients(rows, ["x", "y", "z"], "churn", LogisticSettings())
+    assert_minimal(terms.toPandas(), data, ["x", "y", "z"])
+
+
 def test_cross_validation_matches_the_exact_minimiser(spark, data_dir):
     data = encoded(data_dir)
     for _, members in data.groupby("churn"):
