@@ -5,13 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.llm import exact_dedup, packing, quality, simhash, substring_dedup, suffix_dedup
+from stayline.llm import (
+    exact_dedup,
+    license_scan,
+    merge_dropout,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from stayline.llm.attention import GatedAttention
 from stayline.llm.documents import vocabulary_path
 from stayline.plans.parallel import spread
 from stayline.sources import files
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+# What ``exact_copies`` returns, for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +51,11 @@ def earlier_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
 
 
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each document's license notices and tags, and the terms that follow from them."""
+    return license_scan.scan_licenses(read_documents(spark, data_dir))
+
+
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 400-byte string that occurs twice anywhere in the corpus."""
     return suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
@@ -47,6 +73,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a tenth of the merges dropped, and check that it decodes to its text."""
+    encoded = merge_dropout.encode_pieces(read_documents(spark, data_dir), vocabulary_path(PIECE_MODEL_FILE))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "lossless", "ids")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most two bits."""
     result = simhash.near_duplicates(read_documents(spark, data_dir))
