@@ -50,12 +50,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with the smallest id, of each component of ``near_duplicates``, with all its columns as they were.
 
-    Of the rows without a component, one stays for each fingerprint.
+    Of rows that share that id, and of those without a component, one stays for each fingerprint.
     """
     winners = (
         _components(docs, shingle_words, max_distance)
         .where("doc_id <=> component_id")
-        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
+        .groupBy("component_id", "fingerprint")
         .agg(F.min("id_key").alias("id_key"), F.min("text_key").alias("text_key"))
     )
     return texts_of(docs).select(*KEY, "row").join(winners, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
