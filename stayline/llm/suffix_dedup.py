@@ -10,8 +10,9 @@ refinement. The merge gives the common prefixes, and those give the intervals of
 Its symbols are eight bytes wide and aligned on the anchor, which takes an eighth of the rounds
 over an eighth of the suffixes. Each window's eight leftover bytes are compared within its interval.
 
-An anchor with more than ``most_segments`` occurrences that are not all alike is too *crowded* for one
-task. Its windows are spread over the cluster by their own 128-bit digests and counted there.
+An anchor with more than ``most_segments`` occurrences is too *crowded* for one task. Its segments are
+salted into lots that are merged apart. The lots then swap one 128-bit digest for each of their
+distinct windows, to find those that repeat only across lots.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm import arrays, burrows_wheeler
 from stayline.llm.documents import KEY, batch_maker, map_batches, texts_of
-from stayline.plans.scratch import Stage, scratch_tables
+from stayline.plans.scratch import scratch_tables
 from stayline.plans.workspace import pinned
 
 WINDOW_BYTES = 400
@@ -41,6 +43,16 @@ _MERGE_BYTES = 2**18
 _SEGMENT = ["anchor", "digest"]
 _PLACES = "id_key long, text_key long, anchor long, digest long, start int, length int, lead int"
 _REPEATS = "anchor long, digest long, first int, last int"
+_SWAPPED = np.dtype([("high", "u8"), ("low", "u8"), ("digest", "i8"), ("start", "i4")])
+
+
+class _Windows(NamedTuple):
+    """All windows of some segments, in order. One of each set of equal windows is its representative."""
+
+    segment: np.ndarray
+    start: np.ndarray
+    is_repeated: np.ndarray
+    is_representative: np.ndarray
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, most_segments: int = MOST_SEGMENTS) -> DataFrame:
@@ -89,17 +101,23 @@ def _with_spans(docs: DataFrame, window: int, most_segments: int) -> DataFrame:
 
     with scratch_tables(docs.sparkSession, "suffix-dedup") as stage:
         places = stage(map_batches(long_texts, partial(_segment_places, window), _PLACES, batch_size=2**16))
-        crowded = (F.count("*") > most_segments) & (F.min("digest") != F.max("digest"))
-        anchors = places.groupBy("anchor").agg(F.count("*").alias("occurrences"), crowded.alias("crowded"))
+        lots = F.when(F.min("digest") == F.max("digest"), 1).otherwise(F.ceil(F.count("*") / most_segments))
+        anchors = places.groupBy("anchor").agg(F.count("*").alias("occurrences"), lots.alias("lots"))
         places = stage(places.join(stage(anchors.where("occurrences > 1").drop("occurrences")), "anchor"))
-        segments = stage(_distinct_segments(places, long_texts))
-        repeats = _merged_repeats(segments.where("NOT crowded"), window)
-        if not segments.where("crowded").isEmpty():
-            repeats = repeats.unionByName(_counted_repeats(segments.where("crowded"), window, stage))
+        merged = stage(_merged_repeats(_distinct_segments(places, long_texts), window))
+        repeats = stage(
+            merged.where("meeting IS NULL")
+            .select(*_SEGMENT, "first", "last")
+            .union(_repeats_across_lots(merged.where("meeting IS NOT NULL")))
+            .groupBy(*_SEGMENT)
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        )
         # A segment's windows all overlap, so those that repeat cover one span.
         span = _span(F.col("start") + F.col("first"), F.col("start") + F.col("last") + window)
         spans = pinned(
-            places.join(repeats, _SEGMENT).groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+            places.join(repeats, _SEGMENT)
+            .groupBy(*KEY)
+            .agg(F.sort_array(F.collect_set(span)).alias("spans"))
             .withColumn("spans", _united(F.col("spans")))
         )
     return texts.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -128,37 +146,44 @@ def _segment_places(window: int, batch: pa.RecordBatch) -> list:
 
 def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Each segment once, with its number of copies and its bytes, read from one of its documents."""
-    one_place = F.min(F.struct(*KEY, "start", "length", "lead", "crowded")).alias("place")
+    one_place = F.min(F.struct(*KEY, "start", "length", "lead", "lots")).alias("place")
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
     return (
         places.groupBy(*_SEGMENT)
         .agg(F.count("*").alias("copies"), one_place)
         .select(*_SEGMENT, "copies", "place.*")
         .join(texts, KEY)
-        .select(*_SEGMENT, "copies", "lead", "crowded", content)
+        .select(*_SEGMENT, "copies", "lead", "lots", content)
     )
 
 
 def _merged_repeats(segments: DataFrame, window: int) -> DataFrame:
-    """The ``first`` and ``last`` repeated window of each segment that has one, from merged transforms."""
-    as_batch = batch_maker(_REPEATS)
+    """The ``first`` and ``last`` repeated window of each segment that has one in its lot, from merged transforms.
+
+    Further rows carry the ``windows`` that the lots of crowded anchors send to each ``meeting``.
+    """
+    schema = f"{_REPEATS}, meeting long, windows binary"
+    as_batch = batch_maker(schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_anchors(batches):
-            segment, start = _repeated_windows(batch, window)
-            rows, first, count = np.unique(segment, return_index=True, return_counts=True)
-            yield as_batch([*(batch[name].take(rows) for name in _SEGMENT), start[first], start[first + count - 1]])
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_lots(batches):
+            windows = _indexed_windows(batch, window)
+            rows, first, last = _first_and_last(windows.segment[windows.is_repeated], windows.start[windows.is_repeated])
+            yield as_batch([*(batch[name].take(rows) for name in _SEGMENT), first, last, *[pa.nulls(len(rows))] * 2])
+            anchors, meetings, packed = _to_swap(batch, windows, window)
+            yield as_batch([anchors, *[pa.nulls(len(anchors))] * 3, meetings, packed])
 
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, _REPEATS)
+    salted = segments.withColumn("lot", F.xxhash64("anchor", F.pmod("digest", "lots")))
+    return salted.repartition("lot").sortWithinPartitions("lot").mapInArrow(merge, schema)
 
 
-def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut rows sorted by anchor into batches of about ``_MERGE_BYTES`` that part no anchor."""
+def _whole_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows sorted by lot into batches of about ``_MERGE_BYTES`` that part no lot."""
     rest = None
     for batch in batches:
         batch = pa.concat_batches([rest, batch]) if rest else batch
-        anchors, (_, bounds) = batch["anchor"].to_numpy(), arrays.flat_bytes(batch["text"])
-        starts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
+        lots, (_, bounds) = batch["lot"].to_numpy(), arrays.flat_bytes(batch["text"])
+        starts = np.concatenate([[0], np.flatnonzero(lots[1:] != lots[:-1]) + 1])
         cuts = starts[np.diff(bounds[starts] // _MERGE_BYTES, prepend=-1) > 0]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
         rest = batch.slice(cuts[-1])
@@ -166,8 +191,8 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rest
 
 
-def _repeated_windows(segments: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The segment and start of every window that occurs twice among ``segments`` and their copies."""
+def _indexed_windows(segments: pa.RecordBatch, window: int) -> _Windows:
+    """Find the windows that occur twice among ``segments`` and their copies."""
     data, bounds = arrays.flat_bytes(segments["text"])
     lengths = np.diff(bounds)
     indent = -segments["lead"].to_numpy() % _SYMBOL_BYTES
@@ -199,29 +224,48 @@ def _repeated_windows(segments: pa.RecordBatch, window: int) -> tuple[np.ndarray
     order = shared[np.lexsort((edges[shared], group[shared]))]
     twins = (group[order[1:]] == group[order[:-1]]) & (edges[order[1:]] == edges[order[:-1]])
     repeated[order[1:][twins]] = repeated[order[:-1][twins]] = True
-    return segment[repeated], (start - origins[segment])[repeated]
+    is_representative = np.ones(len(segment), bool)
+    is_representative[order[1:][twins]] = False
+    return _Windows(segment, start - origins[segment], repeated, is_representative)
 
 
-def _counted_repeats(segments: DataFrame, window: int, stage: Stage) -> DataFrame:
-    """The same as ``_merged_repeats`` for crowded anchors, with no task holding an anchor."""
+def _first_and_last(segment: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct segments of windows that are sorted by segment and start, each with its extreme starts."""
+    distinct, first, count = np.unique(segment, return_index=True, return_counts=True)
+    return distinct, start[first], start[first + count - 1]
 
-    def digests(batch: pa.RecordBatch) -> list:
-        texts = batch["text"].to_pylist()
-        counts = np.array([len(text) - window + 1 for text in texts])
-        rows, starts = arrays.owners(arrays.bounds_of(counts)), arrays.ranges(0, counts)
-        contents = [
-            xxhash.xxh3_128_digest(texts[row][start : start + window])
-            for row, start in zip(rows.tolist(), starts.tolist(), strict=True)
-        ]
-        return [*(batch[name].take(rows) for name in (*_SEGMENT, "copies")), starts, contents]
 
-    windows = map_batches(segments, digests, "anchor long, digest long, copies long, start int, content binary")
-    repeated = windows.groupBy("content").agg(F.sum("copies").alias("copies")).where("copies > 1").select("content")
-    return (
-        windows.join(stage(repeated), "content", "left_semi")
-        .groupBy(*_SEGMENT)
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    )
+def _to_swap(segments: pa.RecordBatch, windows: _Windows, window: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct windows of crowded anchors, dealt by digest to as many meetings as their anchor has lots."""
+    lots, texts = segments["lots"].to_numpy(), segments["text"].to_pylist()
+    chosen = windows.is_representative & (lots > 1)[windows.segment]
+    segment, start = windows.segment[chosen], windows.start[chosen]
+    places = zip(segment.tolist(), start.tolist(), strict=True)
+    digests = b"".join(xxhash.xxh3_128_digest(texts[row][at : at + window]) for row, at in places)
+    high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    swapped = np.rec.fromarrays([high, low, segments["digest"].to_numpy()[segment], start], _SWAPPED)
+
+    address = np.column_stack([segments["anchor"].to_numpy()[segment], low.astype(np.int64) % lots[segment]])
+    order = np.lexsort(address.T)
+    opens = np.flatnonzero(np.diff(address[order], axis=0, prepend=[[0, -1]]).any(axis=1))
+    bounds = np.append(opens, len(order)) * _SWAPPED.itemsize
+    return *address[order[opens]].T, arrays.binary_column(np.frombuffer(swapped[order].tobytes(), np.uint8), bounds)
+
+
+def _repeats_across_lots(swapped: DataFrame) -> DataFrame:
+    """The first and last of each segment's windows that another lot sent to the same meeting."""
+    as_batch = batch_maker(_REPEATS)
+
+    def meet(table: pa.Table) -> pa.Table:
+        windows = np.frombuffer(b"".join(table["windows"].to_pylist()), _SWAPPED)
+        windows = windows[np.lexsort((windows["low"], windows["high"]))]
+        twins = (windows["high"][1:] == windows["high"][:-1]) & (windows["low"][1:] == windows["low"][:-1])
+        repeated = windows[np.append(twins, False) | np.append(False, twins)]
+        repeated = repeated[np.lexsort((repeated["start"], repeated["digest"]))]
+        digests, first, last = _first_and_last(repeated["digest"], repeated["start"])
+        return pa.table(as_batch([np.full(len(digests), table["anchor"][0].as_py()), digests, first, last]))
+
+    return swapped.select("anchor", "meeting", "windows").groupBy("anchor", "meeting").applyInArrow(meet, _REPEATS)
 
 
 def _span(start: Column, end: Column) -> Column:
