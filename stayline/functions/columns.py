@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 9
 
+# Sums of squares overflow for huge values, which are therefore counted in a unit that is a power of two.
+HUGE = 2.0**400
+HUGE_UNIT = 2.0**600
+
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -29,7 +29,7 @@ def newer_rows(table: KeyedTable, candidates: DataFrame, batch: int, stored: Seq
 
 
 class AccountTable:
-    """One current row per customer, with the ``action`` that last touched it."""
+    """One current row per customer, whose ``action`` says whether the feed has kept, updated or inserted it."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"customer_id bigint, action string, changed_at timestamp, update_id bigint, {ACCOUNT_FIELDS_SCHEMA}"
@@ -44,9 +44,10 @@ class AccountTable:
         """Replace known customers by their newest update, and insert new ones."""
         batch = self._table.next_batch() if batch is None else batch
         newest = newest_updates(updates.select("customer_id", *UPDATE_ORDER, *ACCOUNT_FIELDS))
-        changes = newer_rows(self._table, newest, batch).selectExpr(
-            "customer_id", "if(stored IS NULL, 'inserted', 'updated') AS action", *UPDATE_ORDER, *ACCOUNT_FIELDS
-        )
+        # A customer whom only the feed knows stays 'inserted', however many merges bring their updates.
+        action = "if(stored.action != 'inserted', 'updated', 'inserted') AS action"
+        newer = newer_rows(self._table, newest, batch, stored=["action"])
+        changes = newer.selectExpr("customer_id", action, *UPDATE_ORDER, *ACCOUNT_FIELDS)
         self._table.merge(without_non_finite(changes), batch)
 
     def read(self) -> DataFrame:

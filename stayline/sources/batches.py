@@ -7,18 +7,23 @@ therefore gets the same result however often it is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bisect
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.errors import MissingInput
 from stayline.plans.joins import fits_broadcast
 from stayline.plans.small import local_frame
 from stayline.plans.workspace import pinned
 from stayline.sources import files
 from stayline.sources.tables import write_table
 
+# The number of buckets that a new keyed table gets; by default, that of the shuffle partitions.
+BUCKETS_SETTING = "spark.stayline.stateBuckets"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -50,75 +55,140 @@ class BatchTable:
         """The rows of all finished batches, or of those before one."""
         return self.rows_of(self.batches(before)).drop("batch")
 
-    def unseen(self, rows: DataFrame, id_column: str, before: int) -> DataFrame:
-        """The distinct rows whose id is in no batch before the given one; rows with one id must be copies.
 
-        Only the span of the new ids is read from the table, so with ids that rise over time the
-        cost follows how late rows really are, while no row is ever too late.
-        """
-        rows, earlier = pinned(rows.distinct()), self.batches(before)
-        if not earlier:
-            return rows
-        low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-        seen = self.rows_of(earlier).where(F.col(id_column).between(low, high))
-        return pinned(rows.join(seen, id_column, "anti"))
+@dataclass(frozen=True)
+class _Manifest:
+    """For each bucket of a keyed table, the batches whose files make it up, oldest first."""
+
+    batches: list[list[int]]
+
+    def parts(self, buckets: Iterable[int]) -> list[tuple[int, int]]:
+        return [(batch, bucket) for bucket in buckets for batch in self.batches[bucket]]
 
 
 class KeyedTable:
     """A table with one row per key, in which a later batch replaces the rows of earlier ones.
 
-    A merge writes only the changed rows. After every ``snapshot_every`` merges the current rows are
-    written out whole, which bounds the work of a read. Nothing is ever deleted here: batches below
-    the last snapshot are unused and may be expired from outside.
+    Keys are hashed into buckets. A merge adds its changed rows to the buckets that it touches, and
+    rewrites one of those whole once it is made of ``most_parts`` batches. A batch ends with a
+    manifest of all buckets, so nothing is ever listed, and batches are numbered from 0 without gaps.
+    Nothing is deleted here: files that the latest two manifests do not name may be expired from outside.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], most_parts: int = 16):
         self.keys = list(keys)
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._snapshot_every = snapshot_every
+        self._spark, self._path, self._schema, self._most_parts = spark, path, schema, most_parts
 
     def write_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows``, one per key, the whole table as of ``batch``."""
-        self._snapshots.write(rows, batch)
+        self._commit(rows, self._manifest(before=0), batch)
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace ``changes``, which hold one row per key."""
-        self._changes.write(changes, batch)
-        snapshot, later = self._parts(before=batch + 1)
-        if len(later) >= self._snapshot_every:
-            self.write_snapshot(self._resolved(snapshot, later), batch)
+        manifest = self._manifest(batch)
+        if full := {bucket for bucket, own in enumerate(manifest.batches) if len(own) >= self._most_parts}:
+            changes = pinned(changes)
+            full &= self._touched(changes, manifest)
+            changes = self._resolved(manifest, full).join(changes, self.keys, "anti").unionByName(changes)
+            manifest = _Manifest([[] if bucket in full else own for bucket, own in enumerate(manifest.batches)])
+        self._commit(changes, manifest, batch)
 
     def next_batch(self) -> int:
-        """The number after that of the last finished batch."""
-        return max([-1, *self._snapshots.batches(), *self._changes.batches()]) + 1
+        """The number after that of the last finished batch, found by bisection."""
+
+        def is_missing(batch: int) -> bool:
+            return files.read_note(self._spark, self._manifest_path(batch)) is None
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect.bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a batch."""
-        return self._resolved(*self._parts(before))
+        manifest = self._manifest(self.next_batch() if before is None else before)
+        return self._resolved(manifest, range(len(manifest.batches)))
 
     def with_stored(self, rows: DataFrame, columns: Sequence[str], before: int) -> DataFrame:
         """Add ``stored`` to rows with unique keys: the table's ``columns`` before a batch as a struct, or null.
 
-        If the keys are measured to be few, the table is narrowed to them before anything is shuffled.
+        Only the rows' buckets are read. If the keys are measured to be few, those buckets are narrowed
+        to them before anything is shuffled.
         """
-        snapshot, later = self._parts(before)
-        only = None
-        if snapshot or later:
+        manifest, buckets, only = self._manifest(before), set(), None
+        if any(manifest.batches):
             rows = pinned(rows)
+            buckets = self._touched(rows, manifest)
             only = F.broadcast(rows.select(self.keys)) if fits_broadcast(rows.select(self.keys)) else None
-        stored = self._resolved(snapshot, later, only).select(*self.keys, F.struct(*columns).alias("stored"))
+        stored = self._resolved(manifest, buckets, only).select(*self.keys, F.struct(*columns).alias("stored"))
         return rows.join(stored, self.keys, "left")
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
-
-    def _resolved(self, snapshot: list[int], later: list[int], only: DataFrame | None = None) -> DataFrame:
-        base, changes = self._snapshots.rows_of(snapshot), self._changes.rows_of(later)
-        if only is not None:
-            base, changes = base.join(only, self.keys, "semi"), changes.join(only, self.keys, "semi")
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(self._spread(), F.lit(len(manifest.batches))).cast("int").alias("bucket")
+
+    def _spread(self) -> Column:
+        """The number that decides a row's bucket."""
+        return F.xxhash64(*self.keys)
+
+    def _touched(self, rows: DataFrame, manifest: _Manifest) -> set[int]:
+        return {row.bucket for row in rows.select(self._bucket(manifest)).distinct().collect()}
+
+    def _manifest_path(self, batch: int) -> str:
+        return f"{self._path}/manifests/{batch}.json"
+
+    def _manifest(self, before: int) -> _Manifest:
+        if before == 0:
+            buckets = self._spark.conf.get(BUCKETS_SETTING, None) or self._spark.conf.get("spark.sql.shuffle.partitions")
+            return _Manifest([[] for _ in range(int(buckets))])
+        note = files.read_note(self._spark, self._manifest_path(before - 1))
+        if note is None:
+            raise MissingInput(f"batch {before - 1} of the table at {self._path} is missing")
+        return _Manifest(**note)
+
+    def _commit(self, rows: DataFrame, kept: _Manifest, batch: int) -> None:
+        """Write ``rows`` by bucket, and then the manifest that adds them to what is ``kept``."""
+        folder = f"{self._path}/rows/batch={batch}"
+        bucketed = rows.select("*", self._bucket(kept)).hint("rebalance", "bucket")
+        write_table(bucketed.sortWithinPartitions("bucket", *self.keys), folder, ["bucket"])
+        written = {int(path.rpartition("=")[2]) for path in files.matching(self._spark, f"{folder}/bucket=*")}
+        batches = [[*own, batch] if bucket in written else own for bucket, own in enumerate(kept.batches)]
+        files.write_note(self._spark, self._manifest_path(batch), {"batches": batches})
+
+    def _rows_of(self, parts: Sequence[tuple[int, int]], only: DataFrame | None) -> DataFrame:
+        schema = f"{self._schema}, batch bigint"
+        if not parts:
+            return local_frame(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/rows")
+        rows = reader.parquet(*(f"{self._path}/rows/batch={batch}/bucket={bucket}" for batch, bucket in parts))
+        return (rows if only is None else rows.join(only, self.keys, "semi")).drop("bucket")
+
+    def _resolved(self, manifest: _Manifest, buckets: Iterable[int], only: DataFrame | None = None) -> DataFrame:
+        """The current rows of some buckets. Each one's oldest part, which is most of it, is not regrouped."""
+        parts = manifest.parts(buckets)
+        later = [(batch, bucket) for batch, bucket in parts if batch > manifest.batches[bucket][0]]
+        base, changes = self._rows_of(sorted(set(parts) - set(later)), only), self._rows_of(later, only)
         untouched = base.join(changes, self.keys, "anti")
-        if len(later) > 1:
+        if len({batch for batch, _ in later}) > 1:
             changes = changes.groupBy(self.keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")
         return untouched.unionByName(changes).drop("batch")
+
+
+class SeenIds(KeyedTable):
+    """The ids that a stream has taken in, so that no row counts twice and none is ever too late.
+
+    Neighbouring ids share a bucket. With ids that rise over time, a batch so touches few buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str):
+        super().__init__(spark, path, f"{id_column} bigint", [id_column])
+
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The distinct rows whose id is in no earlier batch; rows with one id must be copies."""
+        return pinned(self.with_stored(rows.distinct(), self.keys, batch).where("stored IS NULL").drop("stored"))
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Record the ids of a batch's ``unseen`` rows."""
+        self.merge(rows.select(self.keys), batch)
+
+    def _spread(self) -> Column:
+        return F.xxhash64(F.shiftright(self.keys[0], 16))

@@ -1,7 +1,10 @@
-"""Read-only questions to the Hadoop file system, which work alike on HDFS, object stores and disks."""
+"""Questions to the Hadoop file system, and small notes on it, which work alike on HDFS, object stores and disks."""
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import MissingInput
@@ -46,3 +49,27 @@ def sizes_if_few(frame: DataFrame, most: int) -> list[int] | None:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return bool(matching(spark, f"{folder}/_SUCCESS"))
+
+
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Write a small JSON object, in place of an earlier one."""
+    system, location = _open(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(json.dumps(note).encode()))
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What ``write_note`` wrote; None if there is nothing, or if its writing was cut short."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from stayline.functions.columns import quoted
 from stayline.settings import CATEGORIES, MEASURES
 from stayline.sources import files
 
+BATCH_BYTES_SETTING = "spark.stayline.batchBytes"
+BATCH_BYTES = 4 * 2**30
+
 _FRACTIONAL_MEASURES = (
     "credit_limit",
     "avg_open_to_buy",
@@ -43,7 +48,8 @@ SCHEMAS = {
     "linear_models": "model_id bigint, intercept double, feature_names array<string>, coefficients array<double>",
     "forest_trees": (
         "tree_id bigint, model_id bigint, criterion string, split_feature array<string>, threshold array<double>, "
-        "left_child array<int>, right_child array<int>, n_existing array<bigint>, n_attrited array<bigint>"
+        "left_child array<int>, right_child array<int>, n_existing array<bigint>, n_attrited array<bigint>, "
+        "borrowed array<boolean>"
     ),
 }
 
@@ -57,16 +63,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that takes a backlog in micro-batches of ``spark.stayline.batchBytes``, or of one file."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream: files added to its folder arrive as new rows."""
     path = _table_path(spark, data_dir, name)
     if files.is_file(spark, path):
         # A file stream wants a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,4 +86,4 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(quoted, frame.columns))

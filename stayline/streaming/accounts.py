@@ -16,7 +16,7 @@ from stayline.operators.profile import category_values, measure_values
 from stayline.plans.parallel import run_together
 from stayline.plans.workspace import pinned
 from stayline.settings import DEFAULTS, RunSettings
-from stayline.sources.batches import BatchTable, KeyedTable
+from stayline.sources.batches import BatchTable, KeyedTable, SeenIds
 from stayline.streaming.job import StreamJob, added_to
 
 
@@ -89,14 +89,17 @@ class UpdateScoring(StreamJob):
             "probability double, prediction int"
         )
         self._scores = BatchTable(spark, f"{folder}/scores", schema)
+        self._seen = SeenIds(spark, f"{folder}/seen", "update_id")
 
     def narrowed(self, stream: DataFrame) -> DataFrame:
         settings = self._models.settings
         return stream.select("update_id", "customer_id", *settings.categories, *settings.measures)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        scores = self._models.predictions(self._scores.unseen(rows, "update_id", batch), ["update_id", "customer_id"])
-        self._scores.write(scores.select("update_id", *MODEL_KEYS, "customer_id", "probability", "prediction"), batch)
+        fresh = self._seen.unseen(rows, batch)
+        scores = self._models.predictions(fresh, ["update_id", "customer_id"])
+        scores = scores.select("update_id", *MODEL_KEYS, "customer_id", "probability", "prediction")
+        run_together(self.spark, [partial(self._scores.write, scores, batch), partial(self._seen.add, fresh, batch)])
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -9,24 +9,36 @@ from pyspark.sql import functions as F
 
 from stayline.functions.columns import all_present
 from stayline.functions.labels import encoded_label
+from stayline.plans.joins import lookup
 from stayline.plans.parallel import run_together
 from stayline.plans.workspace import pinned
 from stayline.settings import DEFAULTS, RunSettings
 from stayline.sources import files
-from stayline.sources.batches import BatchTable
-from stayline.sources.exports import ExportLayout, good_lines, numbered_lines, parse_lines, placed_lines, rejected_lines
+from stayline.sources.batches import BatchTable, KeyedTable
+from stayline.sources.exports import (
+    IS_DATA_LINE,
+    ExportLayout,
+    good_lines,
+    numbered_lines,
+    parse_lines,
+    placed_lines,
+    rejected_lines,
+)
+from stayline.sources.tables import SCHEMAS, stream_reader
 from stayline.streaming.job import StreamJob
 
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files that are moved into a folder, each file once and whole."""
-    return placed_lines(spark.readStream.text(files.require(spark, folder, "CSV exports")))
+    return placed_lines(stream_reader(spark).text(files.require(spark, folder, "CSV exports")))
 
 
 class ExportImport(StreamJob):
     """Appends good lines to ``accounts`` and the other data lines to ``quarantine``.
 
-    Takes ``stream_export_files`` or a stream of a lines table in which each file arrives whole.
+    Takes ``stream_export_files`` or a stream of a lines table. In the latter a batch may end inside an
+    export, so headers are remembered, and lines that come before their header stay in ``waiting``.
+    They count as rejected for as long as they wait.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS):
@@ -41,10 +53,15 @@ class ExportImport(StreamJob):
             "line_id bigint, file_name string, line_no bigint, reason string, bad_field string, line_text string",
         )
         self.files = BatchTable(spark, f"{folder}/files", "file_name string, last_line_id bigint")
+        self.waiting = BatchTable(spark, f"{folder}/waiting", SCHEMAS["account_csv"])
+        self._headers = KeyedTable(spark, f"{folder}/headers", SCHEMAS["account_csv"], ["file_name"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = rows if "line_no" in rows.columns else numbered_lines(rows, self._last_line_id(before=batch))
-        parsed = pinned(parse_lines(lines, self._layout))
+        if "line_no" in rows.columns:
+            lines, ready = rows, self._with_headers(rows, batch)
+        else:
+            lines = ready = numbered_lines(rows, self._last_line_id(before=batch))
+        parsed = pinned(parse_lines(ready, self._layout))
         writes = [
             partial(self.accounts.write, good_lines(parsed), batch),
             partial(self.quarantine.write, rejected_lines(parsed), batch),
@@ -52,8 +69,23 @@ class ExportImport(StreamJob):
         ]
         run_together(self.spark, writes)
 
+    def _with_headers(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The new and waiting lines whose header has come, with those headers. The others go on waiting."""
+        lines = rows.unionByName(self._waiting_lines(before=batch))
+        self._headers.merge(rows.where("line_no = 1"), batch)
+        known = self._headers.with_stored(lines.select("file_name").distinct(), rows.columns, batch + 1)
+        headers = pinned(known.where("stored IS NOT NULL").select("stored.*"))
+        marked = lookup(lines, headers.selectExpr("file_name", "true AS has_header"), ["file_name"], "line_id")
+        self.waiting.write(marked.where("has_header IS NULL").select(rows.columns), batch)
+        return marked.where("has_header AND line_no != 1").select(rows.columns).unionByName(headers)
+
+    def _waiting_lines(self, before: int) -> DataFrame:
+        return self.waiting.rows_of([before - 1] if before else []).drop("batch")
+
     def _last_line_id(self, before: int) -> int:
-        return self.files.read(before).agg(F.max("last_line_id")).first()[0] or 0
+        """The highest id so far, which is in the latest batch that had any line."""
+        latest = (self.files.rows_of([batch]).agg(F.max("last_line_id")).first()[0] for batch in reversed(range(before)))
+        return next(filter(None, latest), 0)
 
     def result(self) -> DataFrame:
         """Per file: its good and rejected lines, and the good ones that are leavers or complete."""
@@ -63,10 +95,12 @@ class ExportImport(StreamJob):
             "n_attrited": F.col("is_good") & (encoded_label(self._settings.target) == 1),
             "n_complete": all_present([*self._settings.categories, *self._settings.measures]),
         }
+        waiting = self.waiting.rows_of(self.waiting.batches()[-1:]).where(IS_DATA_LINE)
+        rejected = self.quarantine.read().select("file_name").union(waiting.select("file_name"))
         return (
             self.accounts.read()
             .withColumn("is_good", F.lit(True))
-            .unionByName(self.quarantine.read().select("file_name", F.lit(False).alias("is_good")), True)
+            .unionByName(rejected.withColumn("is_good", F.lit(False)), True)
             .unionByName(self.files.read(), True)
             .groupBy("file_name")
             .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -9,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayline.errors import UnfitData
+from stayline.plans.workspace import OUTPUT_SETTING
+from stayline.sources import files
 from stayline.sources.batches import KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job whose ``process`` writes batch ``n`` from the input and the tables before ``n`` alone.
@@ -39,6 +45,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop or, given an interval such as ``"1 minute"``, keep running."""
+        self._claim_folder(stream)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.narrowed(stream)
@@ -54,6 +61,17 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _claim_folder(self, stream: DataFrame) -> None:
+        """Note which source the folder follows, and refuse to mix the rows of another into its tables."""
+        sources = stream._jdf.queryExecution().analyzed().collectLeaves().mkString(", ")
+        claim, path = {"source": sources}, f"{self.folder}/source.json"
+        earlier = files.read_note(self.spark, path)
+        if earlier is None:
+            files.write_note(self.spark, path, claim)
+        elif earlier != claim:
+            raise UnfitData(f"{self.folder} holds the state of {earlier['source']}; choose another folder")
+        log.info("the stream's state is in %s; to resume, use that folder again or set %s", self.folder, OUTPUT_SETTING)
+
 
 def added_to(table: KeyedTable, increments: DataFrame, counts: Sequence[str], batch: int) -> DataFrame:
     """The new ``counts`` of the keys in ``increments``: theirs plus the table's before ``batch``."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.functions.columns import utc_day
 from stayline.operators.metrics import IS_BINARY, OUTCOMES, outcome_counts, with_binary_scores
 from stayline.plans.parallel import run_together
-from stayline.sources.batches import BatchTable, KeyedTable
+from stayline.sources.batches import KeyedTable, SeenIds
 from stayline.streaming.job import StreamJob, added_to
 
 
@@ -21,7 +21,7 @@ class DailyReport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counted = BatchTable(spark, f"{folder}/counted", "prediction_id bigint")
+        self._counted = SeenIds(spark, f"{folder}/counted", "prediction_id")
         schema = (
             "run_id bigint, scored_day date, tp bigint, fp bigint, fn bigint, tn bigint, "
             "accuracy double, precision double, recall double, f1_score double"
@@ -34,13 +34,13 @@ class DailyReport(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._counted.unseen(rows, "prediction_id", batch)
+        fresh = self._counted.unseen(rows, batch)
 
         def recount() -> None:
             counts = added_to(self._report, outcome_counts(fresh, self._report.keys), OUTCOMES, batch)
             self._report.merge(with_binary_scores(counts), batch)
 
-        run_together(self.spark, [recount, partial(self._counted.write, fresh.select("prediction_id"), batch)])
+        run_together(self.spark, [recount, partial(self._counted.add, fresh, batch)])
 
     def result(self) -> DataFrame:
         return self._report.read()

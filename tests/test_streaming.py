@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayline.errors import UnfitData
 from stayline.jobs.refresh import AccountTable, ScoreTable
 from stayline.models.store import ModelSet
-from stayline.queries import sql
+from stayline.plans.workspace import OUTPUT_SETTING
+from stayline.queries import feeds, sql
 from stayline.sources import batches
-from stayline.sources.batches import KeyedTable
-from stayline.sources.tables import read_table, stream_table
+from stayline.sources.batches import BUCKETS_SETTING, KeyedTable
+from stayline.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from stayline.streaming.accounts import AccountUpsert, CategoryRates, FeedProfile, UpdateScoring
 from stayline.streaming.exports import ExportImport, stream_export_files
 from stayline.streaming.predictions import DailyReport
@@ -37,7 +39,8 @@ def deliveries(data_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(spark, odd_dir, tmp_path, name):
+def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(spark, odd_dir, tmp_path, configure, name):
+    configure({BATCH_BYTES_SETTING: "1"})
     table, kind = JOBS[name]
     extra = [ModelSet.read(spark, odd_dir)] if kind is UpdateScoring else []
     feed = tmp_path / f"{table}.parquet"
@@ -50,7 +53,7 @@ def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(spark,
                 raise RuntimeError("stopped")
 
     def catch_up(job):
-        stream = stream_table(spark, str(tmp_path), table, files_per_batch=1)
+        stream = stream_table(spark, str(tmp_path), table)
         return job(spark, str(tmp_path / "job"), *extra).catch_up(stream)
 
     *early, late = deliveries(odd_dir, table)
@@ -62,6 +65,35 @@ def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(spark,
     assert_same_table(catch_up(kind).toArrow(), run_sql(odd_dir, sql.statement(name)))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_backlog_of_shuffled_files_is_taken_in_several_batches(spark, odd_dir, tmp_path, configure, name):
+    configure({BATCH_BYTES_SETTING: "1", OUTPUT_SETTING: str(tmp_path)})
+    assert_same_table(getattr(feeds, name)(spark, odd_dir).toArrow(), run_sql(odd_dir, sql.statement(name)))
+    assert len(list((tmp_path / name / "checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
+def test_a_folder_resumes_its_own_source_and_refuses_another(spark, small_dir, medium_dir, tmp_path, configure):
+    configure({OUTPUT_SETTING: str(tmp_path)})
+    first = feeds.stream_account_upsert(spark, small_dir).toArrow()
+    with pytest.raises(UnfitData, match="holds the state of .*sf0.001"):
+        feeds.stream_account_upsert(spark, medium_dir)
+    assert_same_table(feeds.stream_account_upsert(spark, small_dir).toArrow(), first)
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "16"})
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], most_parts=1)
+    table.write_snapshot(spark.range(1000).selectExpr("id", "0 AS value"), 0)
+    change = spark.range(7, 8).selectExpr("id", "1 AS value")
+    looked_up = table.with_stored(change, ["value"], 1)
+    (bucket,) = {path.split("/")[-2] for path in looked_up.inputFiles()}
+    assert looked_up.collect() == [(7, 1, (0,))]
+    table.merge(change, 1)
+    assert [path.name for path in tmp_path.glob("rows/batch=1/bucket=*")] == [bucket]
+    assert sorted(table.read().collect()) == [(key, int(key == 7)) for key in range(1000)]
+    assert len(table.read().inputFiles()) == 16
+
+
 def test_csv_files_moved_into_a_folder_are_imported_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -76,18 +108,20 @@ def test_csv_files_moved_into_a_folder_are_imported_once(spark, tmp_path):
     assert sorted(row.line_id for row in job.accounts.read().collect()) == [2, 6, 7]
 
 
-def test_keyed_table_across_snapshots_and_unfinished_writes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], snapshot_every=2)
+def test_keyed_table_across_rewrites_and_unfinished_writes(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "1"})
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], most_parts=2)
     expected, history = {}, []
     for batch in range(5):
         history.append(dict(expected))
         table.merge(spark.range(batch, 10, batch + 1).selectExpr("id", f"{batch} AS value"), batch)
         expected |= dict.fromkeys(range(batch, 10, batch + 1), batch)
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch=1", "batch=3"]
+    assert [len(table.read(before).inputFiles()) for before in range(6)] == [0, 1, 2, 1, 2, 1]
     assert [dict(table.read(before).collect()) for before in range(5)] == history
 
-    unfinished = tmp_path / "changes" / "batch=5"
-    unfinished.mkdir()
+    unfinished = tmp_path / "rows" / "batch=5" / "bucket=0"
+    unfinished.mkdir(parents=True)
+    (tmp_path / "manifests" / "5.json").write_text('{"batches": [[4')
     (unfinished / "part-0.parquet").write_text("cut short")
     assert dict(table.read().collect()) == expected and table.next_batch() == 5
 
@@ -97,7 +131,7 @@ def test_merging_in_any_order_twice_or_after_a_stop_changes_nothing(spark, odd_d
     accounts = AccountTable(spark, str(tmp_path / "accounts"))
     scores = ScoreTable(spark, str(tmp_path / "scores"), ModelSet.read(spark, odd_dir, ["logistic"]))
 
-    def stopped(frame, path):
+    def stopped(frame, path, partition_by):
         frame.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         raise RuntimeError("stopped")
 
@@ -109,6 +143,5 @@ def test_merging_in_any_order_twice_or_after_a_stop_changes_nothing(spark, odd_d
             table.merge(updates)
         table.merge(updates)
         table.merge(updates)
-    expected = run_sql(odd_dir, sql.statement("accounts_upsert")).drop_columns("action")
-    assert_same_table(accounts.read().drop("action").toArrow(), expected)
+    assert_same_table(accounts.read().toArrow(), run_sql(odd_dir, sql.statement("accounts_upsert")))
     assert_same_table(scores.read().drop("model_kind").toArrow(), run_sql(odd_dir, sql.statement("scores_refresh")))
