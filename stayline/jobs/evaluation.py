@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.columns import SCORE_DECIMALS
 from stayline.functions.labels import predicted_class
-from stayline.models.explanations import rank_importances, shap_ranking
+from stayline.models.explanations import rank_importances, shap_by_value_bin, shap_ranking
 from stayline.models.store import MODEL_KEYS, Models, ModelSet, stacked
 from stayline.operators import metrics, roc
 from stayline.operators.encoding import scorable, with_label
@@ -53,11 +53,21 @@ def write_feature_ranking(models: Mapping[str, Models], settings: RunSettings) -
 
 
 def write_shap(models: Models, rows: DataFrame, background: DataFrame, settings: RunSettings) -> DataFrame:
-    """Write one kind's ``shap_values`` for the rows, and the ``shap_ranking`` that follows from them."""
-    values = models.explain(rows, [settings.id_column], background)
+    """Write one kind's ``shap_values`` beside the rows' features, then ``shap_summary`` and ``shap_ranking``."""
+    values = models.explain(rows, [settings.id_column, *settings.features], background)
     values = write_table(values, f"{settings.results_dir}/shap_values/{models.kind}")
     ranking = shap_ranking(values, ["model_id"], settings.features)
-    return write_table(ranking, f"{settings.results_dir}/shap_ranking/{models.kind}")
+    writes = [
+        partial(write_shap_summary, models.kind, values, rows, settings),
+        partial(write_table, ranking, f"{settings.results_dir}/shap_ranking/{models.kind}"),
+    ]
+    return run_together(rows.sparkSession, writes)[-1]
+
+
+def write_shap_summary(kind: str, explained: DataFrame, rows: DataFrame, settings: RunSettings) -> DataFrame:
+    """Write one kind's ``shap_summary``, a folder per model: the SHAP values by bin of each feature's value."""
+    summary = shap_by_value_bin(explained, rows, ["model_id"], settings.features)
+    return write_table(summary, f"{settings.results_dir}/shap_summary/{kind}", ["model_id"])
 
 
 def evaluate(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stayline.functions.columns import all_finite, all_present
 from stayline.functions.labels import predicted_class
-from stayline.models.forest_growth import grow_forests
+from stayline.models.binned_rows import BinnedRows
+from stayline.models.forest_growth import grow_forests, task_rows
 from stayline.models.forests import Forests
 from stayline.models.logistic import LogisticModels, fit_logistic
 from stayline.models.search import SearchResult, search_grid
@@ -18,12 +20,15 @@ from stayline.models.shallow_forests import fit_shallow_forest, is_shallow
 from stayline.models.store import Models, load_model, save_model
 from stayline.models.training_rows import ClassCounts
 from stayline.operators.encoding import Rates, model_input, with_label
+from stayline.operators.profile import numeric_columns
 from stayline.operators.splitting import split
 from stayline.plans.parallel import run_together, spread
 from stayline.plans.workspace import pinned
 from stayline.settings import ForestSettings, RunSettings
 from stayline.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -47,6 +52,21 @@ class Prepared:
         return self.rows.where("is_test")
 
 
+def with_table_measures(accounts: DataFrame, settings: RunSettings) -> RunSettings:
+    """The settings with their measures listed, if those are to come from the table.
+
+    They are the numeric columns, in stored order, besides id, target and categories. The others are logged.
+    """
+    if settings.measures_from == "list":
+        return settings
+    used = {name.lower() for name in (settings.id_column, settings.target.column, settings.label, *settings.categories)}
+    remaining = [name for name in accounts.columns if name.lower() not in used]
+    measures = tuple(name for name in numeric_columns(accounts) if name in remaining)
+    if left_out := [name for name in remaining if name not in measures]:
+        log.warning("columns that are not numeric are no features: %s", ", ".join(left_out))
+    return replace(settings, measures=measures, measures_from="list")
+
+
 def _complete(labelled: DataFrame, settings: RunSettings) -> DataFrame:
     return labelled.where(all_finite(settings.measures) & all_present(settings.categories))
 
@@ -90,19 +110,19 @@ def fit_logistic_model(prepared: Prepared, settings: RunSettings) -> LogisticMod
 def fit_forest(prepared: Prepared, settings: RunSettings) -> Forests:
     """``settings.forest`` on the training rows, fitted by Spark ML if it is shallow."""
     if not is_shallow(settings.forest):
-        return _grown_forest(prepared, settings.forest, settings)
-    rows = spread(prepared.train, settings.id_column, reused=True).sortWithinPartitions(settings.id_column)
-    trees = fit_shallow_forest(
-        rows, settings.features, settings.label, settings.forest, settings.seed, prepared.classes
-    )
+        return grown_forest(prepared, settings.forest, settings)
+    columns = (settings.features, settings.label, settings.id_column)
+    trees = fit_shallow_forest(prepared.train, *columns, settings.forest, settings.seed, prepared.classes)
     return Forests(pinned(trees), settings.features)
 
 
-def _grown_forest(prepared: Prepared, forest: ForestSettings, settings: RunSettings) -> Forests:
-    trees = grow_forests(
-        prepared.train, settings.features, settings.label, settings.id_column, [forest], settings.seed, prepared.classes
-    )
-    return Forests(pinned(trees), settings.features)
+def grown_forest(prepared: Prepared, forest: ForestSettings, settings: RunSettings) -> Forests:
+    """A forest of any depth on the training rows. On a large table, a restart reuses the trees in ``forest_waves``."""
+    n_rows = prepared.classes.require_both().total
+    columns = (settings.features, settings.label, settings.id_column)
+    binned = BinnedRows.of(prepared.train, *columns, n_rows, forest.max_bins, settings.seed)
+    trees = grow_forests(binned, [forest], n_rows, folder=f"{settings.results_dir}/forest_waves")
+    return Forests(trees if n_rows > task_rows(trees.sparkSession) else pinned(trees), settings.features)
 
 
 def saved(models: Models, rates: Rates, settings: RunSettings) -> Models:
@@ -123,7 +143,7 @@ def train_forest(prepared: Prepared, settings: RunSettings) -> tuple[Forests, Se
     search = search_grid(prepared.train, settings, f"{settings.results_dir}/grid_folds")
     write_table(search.table(prepared.rows.sparkSession).coalesce(1), f"{settings.results_dir}/grid_search")
     # Whatever its depth, the best cell is refitted by the trainer that it was judged with.
-    best = _grown_forest(prepared, search.cells[search.best_cell], settings)
+    best = grown_forest(prepared, search.cells[search.best_cell], settings)
     return saved(best, prepared.rates, settings), search
 
 

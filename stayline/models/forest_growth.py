@@ -2,323 +2,263 @@
 
 While a node has more rows than a task should hold, every partition counts its own rows into
 histograms, Spark sums them, and the node is split from the sums. Once a node is small enough, its
-rows are shuffled to one task, which grows the whole subtree. No row is left out on either path,
-and both give the same tree. The forest comes out as a table and is never gathered in one place.
+rows are shuffled to a task, which grows its subtree. Both ways give the same tree, and only the
+forest's settings and depth 30 stop it. What one task grew of a tree is one row of the tree table,
+so no row and no task holds a large tree whole.
 
-Trees go through this in *groves*, which share their shuffled rows, and groves in *waves*, which
-share their passes over the table.
-
-Spark ML, which fits the shallow forests, has only the first path and keeps every node in one
+Spark ML, which fits the shallow forests, has only the first way and keeps every node in one
 process. Full-depth trees take it about a hundred times as long, too long for a grid of them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.functions.columns import as_double, in_random_share, random_key
 from stayline.models import splits
-from stayline.models.splits import BINS, LEAF, NODE, Draws, Rules
-from stayline.models.training_rows import ClassCounts
+from stayline.models.binned_rows import BinnedRows, Block
+from stayline.models.splits import LEAF, Draws, Rules
 from stayline.models.trees import descend
-from stayline.operators.profile import measure_values
-from stayline.plans.small import few_rows, local_frame
-from stayline.plans.workspace import pinned
+from stayline.plans.workspace import new_folder
 from stayline.settings import ForestSettings
-from stayline.sources.tables import SCHEMAS
+from stayline.sources import files
+from stayline.sources.tables import SCHEMAS, write_table
+
+log = logging.getLogger(__name__)
 
 # A node with more rows than this is split from histograms that are summed across the cluster.
-TASK_ROWS = 1_000_000
+TASK_ROWS_SETTING = "spark.stayline.forestTaskRows"
+TASK_ROWS = 500_000
 
-# The trees of a grove share one shuffled copy of the rows, which holds at most so many times TASK_ROWS.
-_TREES_PER_GROVE = 16
-_LOADS_PER_TASK = 8
-# Large nodes whose histograms one pass may hold; more trees than that allows are grown in waves.
-_NODES_PER_WAVE = 16_384
-_ROWS_AT_ONCE = 150_000
-_ROWS_PER_PARTITION = 4_000_000
-_BORDER_SAMPLE_ROWS = 10_000
+# The histogram cells of one pass, which is also the most that a pass collects.
+_CELLS_PER_PASS = 2**21
+# On a large table, so many trees share their passes and are written together.
+_TREES_PER_WAVE = 50
+# On a table that fits a task, so many trees at most share one shuffled copy of it.
+_TREES_PER_TASK = 32
+_DRAWS_AT_ONCE = 150_000
+_DRAWS_PER_PARTITION = 4_000_000
 
 
-def fitted_depth(max_depth: int | None) -> int:
-    """The depth at which trees stop: as asked, but at 30 at the latest, as in Spark ML."""
-    return min(max_depth or splits.DEEPEST, splits.DEEPEST)
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of a node that one task finishes. It changes how the work is shared, never the trees."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
 
 
 def grow_forests(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    id_column: str,
+    rows: BinnedRows,
     forests: Sequence[ForestSettings],
-    seed: int,
-    classes: ClassCounts | None = None,
-    task_rows: int = TASK_ROWS,
+    n_rows: int,
+    held_out_fold: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """A tree table with one forest per settings; ``model_id`` and ``tree_id`` count from 0.
+    """A tree table with one forest per settings, on the ``n_rows`` rows outside ``held_out_fold``.
 
-    Features must be finite. A forest's tree ``t`` depends on the seed and ``t`` alone, so one with
-    fewer or shallower trees is a cut-out of a larger one. The table is lazy: write it for reuse.
+    ``model_id`` and ``tree_id`` count from 0. A forest's tree ``t`` depends on the seed and ``t`` alone,
+    so one with fewer or shallower trees is a cut-out of a larger one. If the rows fit a task, the
+    table is lazy. Otherwise it is written to ``folder`` in waves of trees, which a restart reuses.
     """
-    n_rows = (classes or ClassCounts.of(rows, label)).require_both().total
-    borders = _bin_borders(rows, features, id_column, n_rows, seed)
-    values = rows.select(random_key(id_column, seed), label, *map(as_double, features))
-    packed = values.mapInArrow(partial(_packed, borders), "rows binary")
-    if n_rows > task_rows:
-        packed = pinned(packed)
-
-    trees_per_grove, groves_per_wave = _portions(n_rows, task_rows)
-    groves = list(_planted(forests, trees_per_grove, len(features), n_rows, seed))
-    starts = range(0, len(groves), groves_per_wave)
-    waves = [_Wave(groves[start : start + groves_per_wave], list(features), borders, task_rows) for start in starts]
-    if len(waves) == 1:
-        return _grown(waves[0], packed)
-    return reduce(DataFrame.union, [pinned(_grown(wave, packed)) for wave in waves])
-
-
-def _portions(n_rows: int, task_rows: int) -> tuple[int, int]:
-    """The trees per grove, which bound a task's rows, and the groves per wave, which bound a pass's histograms."""
-    large_nodes_per_tree = math.ceil(min(n_rows / task_rows, 1 / splits.SMALLEST_SPLIT_SHARE))
-    trees_per_wave = max(1, _NODES_PER_WAVE // large_nodes_per_tree)
-    # On a large table the trees of a grove share few rows, and each brings up to two loads of its own.
-    shares_rows = n_rows <= _LOADS_PER_TASK * task_rows
-    trees_per_grove = min(_TREES_PER_GROVE if shares_rows else _LOADS_PER_TASK // 2, trees_per_wave)
-    return trees_per_grove, trees_per_wave // trees_per_grove
-
-
-def _planted(
-    forests: Sequence[ForestSettings], trees_per_grove: int, n_features: int, n_rows: int, seed: int
-) -> Iterator[_Grove]:
-    """The groves of all forests, with nothing but their open roots."""
-    first_tree_id = 0
+    spark = rows.blocks.sparkSession
+    most_rows, cores = task_rows(spark), spark.sparkContext.defaultParallelism
+    folder = folder or new_folder(spark, "forest")
+    tables, first_tree_id = [], 0
     for model_id, forest in enumerate(forests):
-        depth, tried = fitted_depth(forest.max_depth), forest.features_tried(n_features)
-        rules = Rules(forest.criterion, depth, n_features, tried, n_rows, seed)
-        for start in range(0, forest.n_estimators, trees_per_grove):
-            roots = splits.roots(range(start, min(start + trees_per_grove, forest.n_estimators)), n_rows)
-            yield _Grove(model_id, first_tree_id, rules, settled=roots[:0], open=roots)
-        first_tree_id += forest.n_estimators
-
-
-def _bin_borders(rows: DataFrame, features: Sequence[str], id_column: str, n_rows: int, seed: int) -> np.ndarray:
-    """Per feature, the rising values that part its bins, padded with infinity.
-
-    As in Spark ML they are quantiles of a sample; a feature with few values gets a bin for each.
-    """
-    sample = rows.where(in_random_share(id_column, seed + 1, min(1.0, _BORDER_SAMPLE_ROWS / n_rows)))
-    shares = ", ".join(f"{at / BINS}D" for at in range(1, BINS))
-    found = (
-        measure_values(sample, features)
-        .groupBy("position")
-        .agg(F.expr(f"percentile(value, array({shares}))"), F.slice(F.sort_array(F.collect_set("value")), 1, BINS + 1))
-    )
-    borders = np.full((len(features), BINS - 1), np.inf)
-    for position, quantiles, lowest in found.collect():
-        values = np.array(lowest)
-        own = np.unique(quantiles) if len(values) > BINS else values[:-1] / 2 + values[1:] / 2
-        borders[position, : len(own)] = own
-    return borders
-
-
-def _grown(wave: _Wave, packed: DataFrame) -> DataFrame:
+        rules, trees = Rules(forest, rows.borders, rows.seed), range(forest.n_estimators)
+        planted = partial(_Wave, model_id, first_tree_id, rules, rows.features, held_out_fold, most_rows)
+        if n_rows <= most_rows:
+            tasks = cores * math.ceil(len(trees) / _TREES_PER_TASK / cores)
+            tables.append(_grown(planted(math.ceil(len(trees) / tasks), splits.roots(trees, n_rows)), rows.blocks))
+        else:
+            for some in (trees[start : start + _TREES_PER_WAVE] for start in trees[::_TREES_PER_WAVE]):
+                described = (rows.digest, rows.features, rows.seed, held_out_fold, forest, model_id, first_tree_id, some)
+                path = f"{folder}/{hashlib.sha256(repr(described).encode()).hexdigest()[:16]}"
+                if files.is_complete(spark, path):
+                    log.info("reusing trees %d to %d", some[0], some[-1])
+                else:
+                    write_table(_grown(planted(1, splits.roots(some, n_rows)), rows.blocks), path)
+                tables.append(spark.read.schema(SCHEMAS["forest_trees"]).parquet(path))
+        first_tree_id += len(trees)
+    return reduce(DataFrame.union, tables)
+
+
+def _grown(wave: _Wave, blocks: DataFrame) -> DataFrame:
     """The tree table of one wave: a pass per level of large nodes, then one shuffle for all the rest."""
-    while wave.large_nodes():
-        histograms = (
-            packed.mapInArrow(wave.count_cells, "grove bigint, cell bigint, negatives bigint, positives bigint")
-            .groupBy("grove", "cell")
-            .agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))
-        )
-        decisions = _per_key(histograms, "grove", wave.split_large, "grove bigint, parents binary, children binary")
-        wave = wave.after(few_rows(decisions, len(wave.groves), "groves"))
+    spark, schema = blocks.sparkSession, SCHEMAS["forest_trees"]
+    while len(large := wave.large_nodes()):
+        wave = _split_large(wave, large, blocks)
 
-    spark = packed.sparkSession
+    leaves, tasks = wave.open_leaves()
     cores = spark.sparkContext.defaultParallelism
-    open_rows = sum(splits.sizes(grove.open).sum() for grove in wave.groves)
-    partitions = wave.task_count() if open_rows > cores * _ROWS_PER_PARTITION else cores
-    schema = "grove bigint, nodes binary"
-    dealt = packed.mapInArrow(wave.deal_rows, "task int, rows binary").repartitionById(partitions, "task")
-    tops = [(at, grove.settled.tobytes()) for at, grove in enumerate(wave.groves) if len(grove.settled)]
-    pieces = _per_key(dealt, "task", wave.finish, schema).union(local_frame(spark, tops, schema))
-    return _per_key(pieces, "grove", wave.assemble, SCHEMAS["forest_trees"])
-
-
-def _per_key(frame: DataFrame, key: str, task: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    return frame.groupBy(key).applyInArrow(lambda keys, table: task(keys[0].as_py(), table), schema)
+    busy = cores * max(1, math.ceil(splits.sizes(leaves).sum() / _DRAWS_PER_PARTITION / cores))
+    table = (
+        blocks.mapInArrow(wave.deal_rows, "task int, rows binary")
+        .repartitionById(min(busy, int(tasks.max(initial=0)) + 1), "task")
+        .groupBy("task")
+        .applyInArrow(lambda dealt: wave.finish(dealt), schema)
+    )
+    tops = wave.top_pieces()
+    return table.union(spark.createDataFrame(pa.concat_tables(tops), table.schema)) if tops else table
 
 
-def _packed(borders: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of (key, label, features) as one binary value with a byte per feature."""
-    for batch in batches:
-        key, label, *features = (column.to_numpy() for column in batch.columns)
-        rows = np.empty(len(batch), splits.row_type(len(features)))
-        rows["key"], rows["label"] = key.view(np.uint64), label
-        rows["bins"] = np.column_stack([np.searchsorted(*pair) for pair in zip(borders, features, strict=True)])
-        yield pa.record_batch({"rows": [rows.tobytes()]})
+def _split_large(wave: _Wave, large: np.ndarray, blocks: DataFrame) -> _Wave:
+    """The wave after one attempt at the nodes in the positions ``large``, from sums over all blocks."""
+    nodes, rules = wave.top[large], wave.rules
+    tried = splits.tried_features(nodes, rules)
+    ranges = np.zeros((2, *tried.shape))
+    if splits.is_zoomed(nodes, rules).any():
+        parts = blocks.mapInArrow(partial(wave.measure, nodes), "place bigint, low double, high double")
+        found = parts.groupBy("place").agg(F.min("low"), F.max("high")).toArrow().sort_by("place")
+        ranges = np.array(found.columns[1:]).reshape(ranges.shape)
+    parts = blocks.mapInArrow(partial(wave.count, nodes, ranges), "cell bigint, negatives bigint, positives bigint")
+    counted = parts.groupBy("cell").sum("negatives", "positives").toArrow().sort_by("cell")
+    made = splits.split_nodes(nodes, tried, ranges, np.array(counted.columns), rules)
+    return replace(wave, top=splits.in_key_order(np.delete(wave.top, large), nodes, made.children))
 
 
 @dataclass(frozen=True)
-class _Grove:
-    """A few trees of one forest as far as they have grown: settled nodes, and leaves still open."""
+class _Wave:
+    """Trees of one forest that grow together. ``top`` holds their large nodes and those nodes' children.
+
+    The methods that take Arrow data run as Spark tasks.
+    """
 
     model_id: int
     first_tree_id: int
     rules: Rules
-    settled: np.ndarray
-    open: np.ndarray
-
-    def draws(self, rows: np.ndarray, block: np.ndarray, targets: np.ndarray) -> Draws:
-        """The bootstrap draws among ``rows`` that reach ``targets``, which are open leaves in key order."""
-        nodes = splits.in_key_order(self.settled, self.open)
-        drawn, weights, counts = [], [], []
-        for tree in np.unique(targets["key"] >> 32).tolist():
-            own, wanted = splits.of_tree(nodes, tree), splits.of_tree(targets, tree)["key"]
-            chosen, weight = splits.bootstrap(rows, tree, self.rules)
-            count = [len(chosen)]
-            if len(own) > 1:
-                left = splits.left_children(own)
-                (leaves,) = descend(block, own["feature"], own["cut"], left, left + 1)
-                places = np.where(np.isin(own["key"], wanted), np.searchsorted(wanted, own["key"]), len(wanted))
-                target = places.astype(np.min_scalar_type(len(wanted)))[leaves[chosen]]
-                count = np.bincount(target, minlength=len(wanted) + 1)[:-1]
-                order = np.argsort(target, kind="stable")[: count.sum()]
-                chosen, weight = chosen[order], weight[order]
-            drawn.append(chosen)
-            weights.append(weight)
-            counts.append(count)
-        return Draws(block, np.concatenate(drawn), np.concatenate(weights), np.concatenate(counts))
-
-    def turns(self, task_rows: int) -> np.ndarray:
-        """Which of the grove's tasks finishes each open leaf; none gets over twice ``task_rows`` per tree."""
-        sizes, trees = splits.sizes(self.open), self.open["key"] >> 32
-        before = np.cumsum(sizes) - sizes
-        return (before - before[np.searchsorted(trees, trees)]).astype(np.int64) // task_rows
-
-    def rows_by_turn(self, rows: np.ndarray, block: np.ndarray, task_rows: int) -> dict[int, np.ndarray]:
-        """For each of the grove's tasks, those of ``rows`` that reach any of its leaves."""
-        if not len(self.settled):
-            return {0: rows}
-        if not len(self.open):
-            return {}
-        draws = self.draws(rows, block, self.open)
-        turn_of_draw = np.repeat(self.turns(task_rows), draws.counts)
-        turn, row = np.divmod(np.unique(turn_of_draw * len(rows) + draws.rows), len(rows))
-        turns, starts = np.unique(turn, return_index=True)
-        return dict(zip(turns.tolist(), np.split(rows.take(row), starts)[1:], strict=True))
-
-
-@dataclass(frozen=True)
-class _Wave:
-    """The groves that grow together. The methods that take Arrow data run as Spark tasks."""
-
-    groves: Sequence[_Grove]
     features: Sequence[str]
-    borders: np.ndarray
+    held_out_fold: int | None
     task_rows: int
-
-    def large_nodes(self) -> dict[int, np.ndarray]:
-        """By grove, the open leaves that are still too large for a task."""
-        found = {at: grove.open[splits.sizes(grove.open) > self.task_rows] for at, grove in enumerate(self.groves)}
-        return {at: nodes for at, nodes in found.items() if len(nodes)}
-
-    def task_count(self) -> int:
-        """Finishing tasks are numbered ``turn * len(groves) + grove``, all below this count."""
-        return len(self.groves) * (1 + max(int(grove.turns(self.task_rows).max(initial=0)) for grove in self.groves))
-
-    def count_cells(self, packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One partition's part of the histograms of all large nodes."""
-        large = self.large_nodes()
-        tried = {at: splits.tried_features(nodes["key"], self.groves[at].rules) for at, nodes in large.items()}
-        totals = {at: np.zeros((2, features.size * BINS), np.int64) for at, features in tried.items()}
-        for rows, block in self._blocks(packed):
-            for at, nodes in large.items():
-                cells, *counts = splits.histograms(self.groves[at].draws(rows, block, nodes), tried[at])
-                totals[at][:, cells] += counts
-        for at, (negatives, positives) in totals.items():
-            cells = np.flatnonzero(negatives + positives)
-            figures = {"cell": cells, "negatives": negatives[cells], "positives": positives[cells]}
-            yield pa.record_batch({"grove": np.full(len(cells), at)} | figures)
-
-    def split_large(self, at: int, histograms: pa.Table) -> pa.Table:
-        """Split one grove's large nodes by their summed histograms."""
-        nodes, rules, ordered = self.large_nodes()[at], self.groves[at].rules, histograms.sort_by("cell")
-        figures = (ordered[name].to_numpy() for name in ("cell", "negatives", "positives"))
-        children = splits.split_nodes(nodes, splits.tried_features(nodes["key"], rules), *figures, rules)
-        return pa.table({"grove": [at], "parents": [nodes.tobytes()], "children": [children.tobytes()]})
-
-    def after(self, decisions: Iterable[tuple[int, bytes, bytes]]) -> _Wave:
-        """The wave with the results of ``split_large`` worked in."""
-        groves = list(self.groves)
-        for at, *packed in decisions:
-            grove, (parents, children) = groves[at], (np.frombuffer(nodes, NODE) for nodes in packed)
-            is_open = splits.may_split(children, grove.rules)
-            groves[at] = replace(
-                grove,
-                settled=splits.in_key_order(grove.settled, parents, children[~is_open]),
-                open=splits.in_key_order(grove.open[~np.isin(grove.open["key"], parents["key"])], children[is_open]),
-            )
-        return replace(self, groves=groves)
-
-    def deal_rows(self, packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each finishing task the rows that reach any of its leaves, once."""
-        for rows, block in self._blocks(packed):
-            for at, grove in enumerate(self.groves):
-                if by_turn := grove.rows_by_turn(rows, block, self.task_rows):
-                    tasks = pa.array([turn * len(self.groves) + at for turn in by_turn], pa.int32())
-                    yield pa.record_batch({"task": tasks, "rows": [own.tobytes() for own in by_turn.values()]})
-
-    def finish(self, task: int, dealt: pa.Table) -> pa.Table:
-        """Grow one task's leaves into subtrees."""
-        turn, at = divmod(task, len(self.groves))
-        grove, (rows, block) = self.groves[at], self._unpacked(dealt["rows"].to_pylist())
-        leaves = grove.open[grove.turns(self.task_rows) == turn]
-        pieces = min(len(leaves), math.ceil(splits.sizes(leaves).sum() / _ROWS_AT_ONCE))
-        portions = np.array_split(leaves, pieces)
-        grown = [splits.grow(some, grove.draws(rows, block, some).compacted(), grove.rules) for some in portions]
-        return pa.table({"grove": [at] * len(grown), "nodes": [nodes.tobytes() for nodes in grown]})
-
-    def assemble(self, at: int, pieces: pa.Table) -> pa.Table:
-        """Join one grove's nodes into rows of the tree table."""
-        grove = self.groves[at]
-        nodes = splits.in_key_order(np.frombuffer(b"".join(pieces["nodes"].to_pylist()), NODE))
-        trees, starts = np.unique(nodes["key"] >> 32, return_index=True)
-        is_split = nodes["feature"] != LEAF
-        left = np.concatenate([splits.left_children(own) for own in np.split(nodes, starts[1:])]).astype(np.int32)
+    trees_per_task: int
+    top: np.ndarray
+
+    def large_nodes(self) -> np.ndarray:
+        """The positions of the open leaves that are too large for a task, as many as one pass can count."""
+        found = np.flatnonzero(splits.is_open(self.top, self.rules) & (splits.sizes(self.top) > self.task_rows))
+        return found[: max(1, _CELLS_PER_PASS // (self.rules.features_tried * self.rules.bins))]
+
+    def open_leaves(self) -> tuple[np.ndarray, np.ndarray]:
+        """The open leaves and the task that finishes each; none gets twice ``task_rows`` of any tree."""
+        leaves = self.top[splits.is_open(self.top, self.rules)]
+        sizes, trees = splits.sizes(leaves), leaves["key"] >> 32
+        before = np.cumsum(sizes) - sizes
+        load = (before - before[np.searchsorted(trees, trees)]) // self.task_rows
+        return leaves, np.unique(trees // self.trees_per_task << 32 | load, return_inverse=True)[1]
+
+    def measure(self, nodes: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One partition's extremes of the zoomed among ``nodes``."""
+        tried, zoomed = splits.tried_features(nodes, self.rules), splits.is_zoomed(nodes, self.rules)
+        low, high = np.full(tried.size, np.inf), np.full(tried.size, -np.inf)
+        for draws in self._draws(nodes, blocks):
+            own_low, own_high = splits.extremes(draws, zoomed, tried).reshape(2, -1)
+            low, high = np.minimum(low, own_low), np.maximum(high, own_high)
+        yield pa.record_batch({"place": np.arange(tried.size), "low": low, "high": high})
+
+    def count(self, nodes: np.ndarray, ranges: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One partition's part of the histograms of ``nodes``."""
+        tried, zoomed = splits.tried_features(nodes, self.rules), splits.is_zoomed(nodes, self.rules)
+        totals = np.zeros((2, tried.size * self.rules.bins), np.int64)
+        for draws in self._draws(nodes, blocks):
+            bins = splits.tried_bins(draws, zoomed, tried, ranges, self.rules)
+            cells, *counts = splits.histograms(draws, bins, self.rules)
+            totals[:, cells] += counts
+        cells = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch({"cell": cells, "negatives": totals[0, cells], "positives": totals[1, cells]})
+
+    def deal_rows(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each task its rows, with their leaf's place among the task's and each of its trees' draws of them."""
+        leaves, tasks = self.open_leaves()
+        deal = self._whole_blocks if self.trees_per_task > 1 else self._drawn_rows
+        for number, block in self._unpacked(blocks):
+            dealt = dict(deal(leaves, tasks, number, block))
+            yield pa.record_batch({"task": pa.array(dealt, pa.int32()), "rows": pa.array(dealt.values(), pa.binary())})
+
+    def _whole_blocks(self, roots: np.ndarray, tasks: np.ndarray, number: int, block: Block) -> Iterator[tuple]:
+        for task in np.unique(tasks).tolist():
+            trees = roots["key"][tasks == task] >> 32
+            times = [splits.bootstrap(number, len(block), tree, self.rules.seed) for tree in trees.tolist()]
+            yield task, block.packed(np.zeros(len(block), np.int32), np.stack(times))
+
+    def _drawn_rows(self, leaves: np.ndarray, tasks: np.ndarray, number: int, block: Block) -> Iterator[tuple]:
+        for rows, times, leaf in self._reaching(leaves, number, block):
+            order = np.argsort(leaf)
+            found, starts = np.unique(tasks[leaf[order]], return_index=True)
+            for task, own in zip(found.tolist(), np.split(order, starts)[1:], strict=True):
+                place = (leaf[own] - np.searchsorted(tasks, task)).astype(np.int32)
+                yield task, block.take(rows[own]).packed(place, times[None, own])
+
+    def finish(self, dealt: pa.Table) -> pa.Table:
+        """Grow one task's leaves into subtrees, and return them as one row per tree."""
+        leaves, tasks = self.open_leaves()
+        block, (place, times) = Block.unpacked(dealt["rows"].to_pylist())
+        by_tree = leaves[tasks == dealt["task"][0].as_py()].reshape(len(times), -1)
+        pieces, at_once = [], math.ceil(_DRAWS_AT_ONCE / len(block))
+        for start in range(0, len(times), at_once):
+            some = by_tree[start : start + at_once]
+            which, rows = np.nonzero(times[start : start + at_once])
+            draws = Draws.of(block, rows, times[start + which, rows], which * some.shape[1] + place[rows], some.size)
+            grown = splits.grow(some.ravel(), draws, self.rules)
+            for own, tree in zip(some, (some["key"][:, 0] >> 32).tolist(), strict=True):
+                ways = splits.ways_to(own, splits.of_tree(self.top, tree))
+                pieces.append(self._piece(splits.of_tree(grown, tree), ways))
+        return pa.concat_tables(pieces)
+
+    def top_pieces(self) -> list[pa.Table]:
+        """The rows for the nodes that were settled by passes."""
+        trees = (splits.of_tree(self.top, tree) for tree in np.unique(self.top["key"] >> 32).tolist())
+        marked = ((nodes, splits.is_open(nodes, self.rules)) for nodes in trees)
+        return [self._piece(nodes[~is_open], nodes[is_open]) for nodes, is_open in marked if not is_open.all()]
+
+    def _piece(self, own: np.ndarray, borrowed: np.ndarray) -> pa.Table:
+        """A row of the tree table: ``own`` nodes, and the ``borrowed`` ones that make a whole tree of them."""
+        nodes = splits.in_key_order(own, borrowed) if len(borrowed) else own
+        left = splits.left_children(nodes).astype(np.int32)
         per_node = {
             "split_feature": pa.array(["", *self.features]).take(nodes["feature"] + 1),
-            "threshold": np.where(is_split, self.borders[nodes["feature"], nodes["cut"]], 0.0),
+            "threshold": nodes["threshold"],
             "left_child": left,
-            "right_child": left + is_split,
-            "n_existing": nodes["negatives"].astype(np.int64),
-            "n_attrited": nodes["positives"].astype(np.int64),
+            "right_child": left + (nodes["feature"] != LEAF),
+            "n_existing": nodes["negatives"],
+            "n_attrited": nodes["positives"],
         }
-        offsets = np.append(starts, len(nodes)).astype(np.int32)
+        is_borrowed = np.isin(nodes["key"], borrowed["key"]) if len(borrowed) else None
         return pa.table(
-            {"tree_id": grove.first_tree_id + trees, "model_id": [grove.model_id] * len(trees)}
-            | {"criterion": [grove.rules.criterion] * len(trees)}
-            | {name: pa.ListArray.from_arrays(offsets, values) for name, values in per_node.items()}
+            {"tree_id": self.first_tree_id + (nodes["key"][:1] >> 32), "model_id": [self.model_id]}
+            | {"criterion": [self.rules.forest.criterion]}
+            | {name: pa.ListArray.from_arrays([0, len(nodes)], values) for name, values in per_node.items()}
+            | {"borrowed": pa.array([is_borrowed], pa.list_(pa.bool_()))}
         )
 
-    def _unpacked(self, values: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Packed rows, and their bins as a block of (features, rows)."""
-        rows = np.frombuffer(b"".join(values), splits.row_type(len(self.features)))
-        return rows, np.ascontiguousarray(rows["bins"].T)
-
-    def _blocks(self, packed: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A partition's packed rows, unpacked a bounded number at a time."""
-        waiting, enough = bytearray(), _ROWS_AT_ONCE * splits.row_type(len(self.features)).itemsize
-        for batch in packed:
-            for value in batch["rows"]:
-                waiting += value.as_py()
-                if len(waiting) >= enough:
-                    yield self._unpacked([waiting])
-                    waiting.clear()
-        if waiting:
-            yield self._unpacked([waiting])
+    def _unpacked(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+        """A partition's blocks with their numbers, without the held-out rows."""
+        for batch in blocks:
+            for number, packed in zip(batch["block"], batch["rows"], strict=True):
+                block, _ = Block.unpacked([packed.as_py()])
+                if self.held_out_fold is not None:
+                    block = block.take(np.flatnonzero(block.folds != self.held_out_fold))
+                if len(block):
+                    yield number.as_py(), block
+
+    def _reaching(self, targets: np.ndarray, number: int, block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per tree: the drawn rows that reach any of the leaves ``targets``, their draws, and which they reach."""
+        values, keys = block.comparable(self.rules.borders), np.append(targets["key"], -1)
+        for tree in np.unique(targets["key"] >> 32).tolist():
+            nodes, times = splits.of_tree(self.top, tree), splits.bootstrap(number, len(block), tree, self.rules.seed)
+            left, target = splits.left_children(nodes), np.searchsorted(keys[:-1], nodes["key"])
+            (reached,) = descend(values, nodes["feature"], nodes["threshold"].copy(), left, left + 1)
+            rows = np.flatnonzero((keys[target] == nodes["key"])[reached] & (times > 0))
+            yield rows, times[rows], target[reached[rows]]
+
+    def _draws(self, targets: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[Draws]:
+        """Block by block, all trees' draws that reach ``targets``."""
+        for number, block in self._unpacked(blocks):
+            by_tree = zip(*self._reaching(targets, number, block), strict=True)
+            yield Draws.of(block, *map(np.concatenate, by_tree), len(targets))

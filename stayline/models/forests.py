@@ -1,13 +1,12 @@
 """Random forests as a table of trees: scoring, exact SHAP values and feature importances.
 
-The table has one row per tree and one list element per node. How trees and rows meet follows from
-their measured sizes:
+Each row of the table is a tree, with one list element per node. A large tree is spread over several
+rows, its *pieces*. A piece is a tree in itself, as it repeats the way from the root to its own nodes
+and marks those copies in ``borrowed``. Borrowed nodes count as zero, so a tree is the sum of its pieces.
 
-* a small forest is broadcast, and the rows are scored where they lie;
-* a large forest and up to some millions of rows meet in a cogroup, a shard and a block per task;
-* a large forest on more rows is broadcast in shards of bounded size, with one scan for each.
-
-In the last two cases Spark adds up the parts that the shards give for a row.
+A table that is measured to be small is broadcast, and the rows are scored where they lie. Any other
+stays on the executors: shards of it meet blocks of the rows in a cogroup, and Spark adds up the
+shards' parts. Either way the rows are read once.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from itertools import groupby
 
 import numpy as np
@@ -30,27 +29,30 @@ from stayline.functions.columns import constant, quoted
 from stayline.models.tree_shap import add_shap
 from stayline.models.trees import Tree, leaf_values, trees_of
 from stayline.plans.joins import broadcast_limit
-from stayline.plans.small import few_rows
 from stayline.plans.workspace import pinned
 
 # Adds one tree's part to an array of (outputs, rows), given a block of (features, rows).
 Kernel = Callable[[Tree, np.ndarray, np.ndarray], None]
 
-MOST_TREES = 100_000
 NODE_BYTES = 64
-# What one task of the cogroup holds, and the most blocks, and so copies of the trees, that it makes.
-SHARD_NODES = 1_000_000
-BLOCK_ROWS = 200_000
-MOST_BLOCKS = 32
+# What one task of the cogroup holds.
+SHARD_NODES = 2_000_000
+BLOCK_ROWS = 500_000
 # Explaining visits every leaf for every row. Smaller shards keep its tasks short, and cheap to repeat.
 EXPLAINED_SHARD_NODES = 100_000
 
 # Above this size, splitting the trees among the cores beats sending all of them to each.
 _SMALL_FOREST_NODES = 100_000
 _ROWS_AT_ONCE = 40_000
+_MOST_PARTITIONS = 100_000
 # Parts on this grid add up exactly, so the order in which shards arrive changes no digit.
 _SUM_GRID = 2.0**-38
 
+_NODES_SCHEMA = (
+    "model_id bigint, tree_id bigint, node_no bigint, split_feature string, threshold double, "
+    "left_child bigint, right_child bigint, n_existing bigint, n_attrited bigint"
+)
+
 
 def _add_probability(tree: Tree, block: np.ndarray, out: np.ndarray) -> None:
     out[0] += leaf_values(tree, block)[0]
@@ -106,6 +108,7 @@ class _Task:
         """Per row and forest, the sums over the trees and their number."""
         for model_id, trees in forests.items():
             own = rows.filter(pc.field("model_id") == model_id) if "model_id" in self.keep else rows
+            n_roots = sum(int(tree.is_own[0]) for tree in trees)
             for batch in _in_even_batches(own):
                 columns = batch.columns[len(self.keep) : len(self.keep) + len(self.features)]
                 block = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
@@ -117,7 +120,7 @@ class _Task:
                     out = np.rint(out / _SUM_GRID) * _SUM_GRID
                 yield pa.RecordBatch.from_pydict(
                     {name: batch[name] for name in self.keep}
-                    | {"model_id": np.full(len(batch), model_id), "_trees": np.full(len(batch), len(trees))}
+                    | {"model_id": np.full(len(batch), model_id), "_trees": np.full(len(batch), n_roots)}
                     | {name: pa.array(values, mask=unusable) for name, values in zip(self.outputs, out, strict=True)}
                 )
 
@@ -164,7 +167,7 @@ class Forests:
         gains = (
             self.table.selectExpr("*", f"explode(array({impurity})) AS impurity")
             .selectExpr("*", "posexplode(left_child) AS (node, left)")
-            .where("left >= 0")
+            .where("left >= 0 AND borrowed[node] IS NOT TRUE")
             .groupBy("model_id", "tree_id", F.expr("split_feature[node] AS feature"))
             .agg(
                 F.expr("sum(impurity[node] - impurity[left] - impurity[right_child[node]]) AS gain"),
@@ -183,6 +186,10 @@ class Forests:
         importance = F.try_divide("share", F.sum("share").over(Window.partitionBy("model_id")))
         return summed.select("model_id", "feature", F.coalesce(importance, F.lit(0.0)).alias("importance"))
 
+    def nodes(self) -> DataFrame:
+        """One row per node. The root is ``node_no`` 0, and the children of ``n`` are ``2n + 1`` and ``2n + 2``."""
+        return self.table.mapInArrow(partial(_node_rows, list(self.features)), _NODES_SCHEMA)
+
     def averaged(
         self,
         rows: DataFrame,
@@ -190,10 +197,12 @@ class Forests:
         outputs: Sequence[str],
         kernel: Kernel,
         shard_nodes: int = SHARD_NODES,
+        n_rows: int | None = None,
     ) -> DataFrame:
         """Per row and forest, the mean over the trees of what ``kernel`` computes.
 
         ``keep`` must start with a unique id. If it includes ``model_id``, a row meets that forest only.
+        ``n_rows`` saves counting the rows.
         """
         task = _Task(list(keep), list(self.features), list(outputs), kernel)
         features = (f"double({quoted(name)}) AS _x{at}" for at, name in enumerate(self.features))
@@ -203,34 +212,29 @@ class Forests:
         types |= {"_trees": LongType()} | dict.fromkeys(outputs, DoubleType())
         schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
 
-        blocks = 0 if self._is_small else max(1, math.ceil(inputs.count() / BLOCK_ROWS))
-        if 0 < blocks <= MOST_BLOCKS:
-            sums = self._by_cogroup(inputs, task, schema, blocks, self._shard_count(blocks, shard_nodes))
+        if self._is_small:
+            sums = inputs.mapInArrow(partial(replace(task, has_all_trees=True).with_broadcast, self._broadcast), schema)
         else:
-            task = replace(task, has_all_trees=len(self._broadcasts) == 1)
-            scans = [inputs.mapInArrow(partial(task.with_broadcast, shard), schema) for shard in self._broadcasts]
-            sums = reduce(DataFrame.union, scans)
-        if not task.has_all_trees:
-            sums = sums.groupBy(keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in ["_trees", *figures]))
+            if n_rows is None:
+                inputs = pinned(inputs)
+                n_rows = inputs.count()
+            blocks = max(1, math.ceil(n_rows / BLOCK_ROWS))
+            parts = self._by_cogroup(inputs, task, schema, blocks, self._shard_count(blocks, shard_nodes))
+            sums = parts.groupBy(keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in ["_trees", *figures]))
         return sums.selectExpr(*keys, *(f"{name} / _trees AS {name}" for name in figures))
 
     @cached_property
     def _nodes(self) -> int:
-        return self.node_estimate or sum(_tree_sizes(self.table).values())
-
-    @property
-    def _broadcast_nodes(self) -> int:
-        return broadcast_limit(self.table) // NODE_BYTES
+        return self.node_estimate or self.table.agg(F.sum(F.size("threshold"))).first()[0] or 0
 
     @property
     def _is_small(self) -> bool:
-        return not self.node_estimate and self._nodes <= min(_SMALL_FOREST_NODES, self._broadcast_nodes)
+        most = min(_SMALL_FOREST_NODES, broadcast_limit(self.table) // NODE_BYTES)
+        return not self.node_estimate and self._nodes <= most
 
     @cached_property
-    def _broadcasts(self) -> list[Broadcast]:
-        """The table in shards, each of which keeps to the broadcast limit or is a single tree."""
-        shards = [self.table] if self._is_small else _shards(pinned(self.table), self._broadcast_nodes)
-        return [self.spark.sparkContext.broadcast(shard.toArrow()) for shard in shards]
+    def _broadcast(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.table.toArrow())
 
     def _shard_count(self, blocks: int, shard_nodes: int) -> int:
         """Enough shards to keep to their size, and to give each core the same number of tasks."""
@@ -239,29 +243,33 @@ class Forests:
 
     def _by_cogroup(self, inputs: DataFrame, task: _Task, schema: StructType, blocks: int, shards: int) -> DataFrame:
         """Task ``block * shards + shard`` gets that block of the rows and that shard of the trees."""
-        block, shard = f"pmod(xxhash64({quoted(task.keep[0])}), {blocks})", f"pmod(tree_id, {shards})"
+        block = f"pmod(xxhash64({quoted(task.keep[0])}), {blocks})"
+        shard = f"pmod(if(borrowed IS NULL, tree_id, xxhash64(tree_id, threshold)), {shards})"
 
         def dealt(frame: DataFrame, tasks: str) -> GroupedData:
             copies = frame.selectExpr("*", f"explode(cast({tasks} AS array<int>)) AS _task")
-            return copies.repartitionById(blocks * shards, "_task").groupBy("_task")
+            return copies.repartitionById(min(blocks * shards, _MOST_PARTITIONS), "_task").groupBy("_task")
 
         rows = dealt(inputs, f"sequence({block} * {shards}, {block} * {shards} + {shards - 1})")
         trees = dealt(self.table, f"sequence({shard}, {shard} + {(blocks - 1) * shards}, {shards})")
         return rows.cogroup(trees).applyInArrow(lambda rows, trees: task.with_shard(rows, trees), schema)
 
 
-def _tree_sizes(table: DataFrame) -> dict[int, int]:
-    """The nodes of each tree, by rising id."""
-    return dict(sorted(few_rows(table.select("tree_id", F.size("threshold")), MOST_TREES, "trees")))
-
-
-def _shards(table: DataFrame, most_nodes: int) -> list[DataFrame]:
-    """Runs of consecutive trees with at most ``most_nodes`` together; a larger tree is a run of its own."""
-    runs, room = [], 0
-    for tree_id, nodes in _tree_sizes(table).items():
-        if nodes > room:
-            runs.append([])
-            room = most_nodes
-        runs[-1].append(tree_id)
-        room -= nodes
-    return [table.where(F.col("tree_id").between(run[0], run[-1])) for run in runs]
+def _node_rows(features: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = pa.array(["", *features])
+    for batch in batches:
+        for tree in trees_of(pa.table(batch), features):
+            places, is_split = tree.places(), tree.left >= 0
+            positives = np.rint(tree.value * tree.size).astype(np.int64)
+            columns = {
+                "model_id": np.full(len(places), tree.model_id),
+                "tree_id": np.full(len(places), tree.tree_id),
+                "node_no": places - 1,
+                "split_feature": names.take((tree.feature + 1) * is_split),
+                "threshold": tree.threshold,
+                "left_child": np.where(is_split, 2 * places - 1, -1),
+                "right_child": np.where(is_split, 2 * places, -1),
+                "n_existing": tree.size - positives,
+                "n_attrited": positives,
+            }
+            yield pa.record_batch(columns).filter(tree.is_own)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from stayline.models.training_rows import ClassCounts, labelled_vectors
 from stayline.operators.roc import as_scores, roc_auc
 from stayline.plans.parallel import run_together
 from stayline.plans.small import few_rows, local_frame
+from stayline.plans.workspace import pinned
 from stayline.settings import LogisticSettings
 from stayline.sources.tables import SCHEMAS
 
@@ -67,18 +68,18 @@ def fit_logistic(
     search = NewtonSearch.from_coefficients(np.r_[fitted.intercept, fitted.coefficients.toArray()])
     values = rows.select(*map(as_double, [label, *features]))
     for _ in range(max(1, settings.max_iterations - fitted.summary.totalIterations)):
-        search = search.advanced(_summed_terms(values, search), settings.c)
+        search = search.advanced(_summed(values, search.terms), settings.c)
         if search.is_done:
             break
     intercept, *weights = search.best.tolist()
     return LogisticModel(0, intercept, dict(zip(features, weights, strict=True)), float(search.objective))
 
 
-def _summed_terms(values: DataFrame, search: NewtonSearch) -> np.ndarray:
-    """One pass over rows of (label, features): each partition sums its own terms, and Spark those."""
+def _summed(values: DataFrame, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass over rows of doubles: each partition sums the ``terms`` of its own rows, and Spark those."""
 
     def partition_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [search.terms(np.column_stack(batch.columns)) for batch in batches]
+        parts = [terms(np.column_stack(batch.columns)) for batch in batches]
         if parts:
             yield pa.record_batch({"position": np.arange(len(parts[0])), "term": sum(parts)})
 
@@ -143,6 +144,41 @@ def cross_validate(
     )
 
 
+def fold_accuracies(
+    folded: DataFrame, features: Sequence[str], label: str, folds: int, cells: Sequence[LogisticSettings]
+) -> list[list[float]]:
+    """Per cell and fold, the accuracy of the model fitted on the other folds.
+
+    All these models take their Newton steps in the same passes, about a dozen however many they are.
+    """
+    values = pinned(folded.select(*map(as_double, ["fold", label, *features])))
+    means = np.array(values.agg(*(F.avg(quoted(name)) for name in (label, *features))).first())
+    searches = {(cell, fold): NewtonSearch.from_means(means) for cell in cells for fold in range(folds)}
+    for step in range(max(cell.max_iterations for cell in cells)):
+        active = {key: search for key, search in searches.items() if not search.is_done and step < key[0].max_iterations}
+        if not active:
+            break
+        sums = np.split(_summed(values, partial(_training_terms, active)), len(active))
+        for ((cell, fold), search), own in zip(active.items(), sums, strict=True):
+            searches[cell, fold] = search.advanced(own, cell.c)
+    hits, sizes = _summed(values, partial(_held_out_hits, searches)).reshape(-1, 2).T
+    accuracies = dict(zip(searches, (hits / sizes).tolist(), strict=True))
+    return [[accuracies[cell, fold] for fold in range(folds)] for cell in cells]
+
+
+def _training_terms(searches: Mapping[tuple[LogisticSettings, int], NewtonSearch], table: np.ndarray) -> np.ndarray:
+    return np.concatenate([search.terms(table[table[:, 0] != fold, 1:]) for (_, fold), search in searches.items()])
+
+
+def _held_out_hits(searches: Mapping[tuple[LogisticSettings, int], NewtonSearch], table: np.ndarray) -> np.ndarray:
+    counts = []
+    for (_, fold), search in searches.items():
+        own = table[table[:, 0] == fold]
+        leaves = search.best[0] + (own[:, 2:] - search.centre) @ search.best[1:] > 0
+        counts += [np.sum(leaves == own[:, 1]), len(own)]
+    return np.array(counts, float)
+
+
 @dataclass(frozen=True)
 class LogisticModels:
     """Logistic models over the same features, applied together in one scan."""
@@ -174,7 +210,7 @@ class LogisticModels:
         records = [_record(model, self.features) for model in self.models]
         return (
             self._beside(rows, records)
-            .select(*keep, "model_id", _log_odds(self.features))
+            .select(*map(quoted, keep), "model_id", _log_odds(self.features))
             .selectExpr("*", "1 / (1 + exp(log_odds)) AS probability_0", "1 / (1 + exp(-log_odds)) AS probability_1")
         )
 
@@ -192,7 +228,8 @@ class LogisticModels:
             for at, (name, mean) in enumerate(means.items())
         )
         base = F.col("_base").alias("base_value")
-        return self._beside(rows, records).select(*keep, "model_id", base, _log_odds(self.features), *values)
+        beside = self._beside(rows, records)
+        return beside.select(*map(quoted, keep), "model_id", base, _log_odds(self.features), *values)
 
     def importances(self) -> DataFrame:
         """Each model's signed coefficients."""

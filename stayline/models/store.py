@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from stayline.models.forests import Forests
 from stayline.models.logistic import LogisticModels
 from stayline.operators.encoding import Rates, model_input
 from stayline.plans.parallel import run_together
+from stayline.plans.small import local_frame
 from stayline.settings import DEFAULTS, RunSettings
 from stayline.sources import files
 from stayline.sources.tables import SCHEMAS, read_table, write_table
@@ -26,6 +27,8 @@ KINDS = {kind.kind: kind for kind in (LogisticModels, Forests)}
 MODEL_KEYS = ("model_kind", "model_id")
 
 _RATES_TABLE = "saved_rates"
+_FEATURES_TABLE = "model_features"
+_FEATURES_SCHEMA = "features array<string>"
 
 
 def stacked(frames: dict[str, DataFrame]) -> DataFrame:
@@ -73,28 +76,40 @@ class ModelSet:
 
 
 def save_model(models: Models, rates: Rates, models_dir: str) -> None:
-    """Write the models and their rates to ``<models_dir>/<kind>``, in place of earlier ones.
+    """Write the models, their feature names and their rates to ``<models_dir>/<kind>``, in place of earlier ones.
 
-    Both are partitions of a single write, so no stop can leave a model beside the rates of another.
+    All are partitions of a single write, so no stop can leave a model beside the rates of another.
     """
-    own = models.table.withColumn("content", F.lit(models.table_name))
-    few_files = rates.table if rates.inlined is None else rates.table.coalesce(1)
-    both = own.unionByName(few_files.withColumn("content", F.lit(_RATES_TABLE)), allowMissingColumns=True)
-    write_table(both, f"{models_dir}/{models.kind}", ["content"])
+    contents = {
+        models.table_name: models.table,
+        _RATES_TABLE: rates.table if rates.inlined is None else rates.table.coalesce(1),
+        _FEATURES_TABLE: local_frame(models.spark, [(list(models.features),)], _FEATURES_SCHEMA),
+    }
+    marked = [table.withColumn("content", F.lit(name)) for name, table in contents.items()]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    write_table(together, f"{models_dir}/{models.kind}", ["content"])
 
 
 def load_model(spark: SparkSession, models_dir: str, kind: str, settings: RunSettings = DEFAULTS) -> ModelSet:
-    """What ``save_model`` wrote for one kind. A model whose saving was cut short counts as missing."""
+    """What ``save_model`` wrote for one kind. A model whose saving was cut short counts as missing.
+
+    Settings that take their measures from the table get those that the model was trained on.
+    """
     folder = f"{models_dir}/{kind}"
     if not files.is_complete(spark, folder):
         raise MissingInput(f"no saved {kind} model in {models_dir}")
 
-    def table(name: str) -> DataFrame:
-        saved = spark.read.schema(f"{SCHEMAS[name]}, content string").parquet(folder)
+    def table(name: str, schema: str) -> DataFrame:
+        saved = spark.read.schema(f"{schema}, content string").parquet(folder)
         return saved.where(F.col("content") == name).drop("content")
 
-    rates = Rates.of(table(_RATES_TABLE))
+    if settings.measures_from == "table":
+        features = table(_FEATURES_TABLE, _FEATURES_SCHEMA).first().features
+        measures = tuple(name for name in features if name not in settings.rate_columns.values())
+        settings = replace(settings, measures=measures, measures_from="list")
+    rates = Rates.of(table(_RATES_TABLE, SCHEMAS[_RATES_TABLE]))
     if lacking := set(settings.categories) - rates.categories():
         raise UnfitData(f"the saved {kind} model has no rates for {sorted(lacking)}; use the settings of its run")
-    models = KINDS[kind].from_table(table(KINDS[kind].table_name), settings.features)
+    name = KINDS[kind].table_name
+    models = KINDS[kind].from_table(table(name, SCHEMAS[name]), settings.features)
     return ModelSet(rates, {kind: models}, settings)

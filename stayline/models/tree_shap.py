@@ -61,7 +61,7 @@ def _children(tree: Tree, path: _Path, block: np.ndarray) -> Iterator[_Path]:
     bit = path.patterns.dtype.type(1 << [*path.shares, feature].index(feature))
     goes_right = (block[feature] > tree.threshold[node]) * bit
     for child, strays in ((tree.left[node], goes_right), (tree.right[node], goes_right ^ bit)):
-        if tree.value[child] > 0:
+        if tree.may_add[child]:
             share = path.shares.get(feature, 1.0) * tree.size[child] / tree.size[node]
             yield _Path(child, path.shares | {feature: share}, path.patterns | strays)
 

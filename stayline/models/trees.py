@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tree:
-    """One entry per node; node 0 is the root, and a leaf has children -1."""
+    """A tree or a piece of one, with one entry per node; node 0 is the root, and a leaf has children -1.
+
+    ``value`` is a node's share of leavers, or 0 if the node is borrowed from another piece.
+    """
 
     tree_id: int
     model_id: int
@@ -30,6 +34,20 @@ class Tree:
     right: np.ndarray
     size: np.ndarray
     value: np.ndarray
+    is_own: np.ndarray
+
+    @cached_property
+    def may_add(self) -> np.ndarray:
+        """Whether a leaf at or below each node may have a value."""
+        return (self.value > 0) | (~self.is_own & (self.left >= 0))
+
+    def places(self) -> np.ndarray:
+        """Each node's place in a binary heap: 1 for the root, ``2p`` and ``2p + 1`` for the children of ``p``."""
+        places, level = np.ones(len(self.left), np.int64), np.zeros(1, np.intp)
+        while len(level := level[self.left[level] >= 0]):
+            places[self.left[level]], places[self.right[level]] = 2 * places[level], 2 * places[level] + 1
+            level = np.concatenate([self.left[level], self.right[level]])
+        return places
 
 
 def trees_of(table: pa.Table, features: Sequence[str]) -> Iterator[Tree]:
@@ -43,6 +61,8 @@ def trees_of(table: pa.Table, features: Sequence[str]) -> Iterator[Tree]:
             table[name][row].values.to_numpy()
             for name in ("threshold", "left_child", "right_child", "n_existing", "n_attrited")
         )
+        borrowed = table["borrowed"][row]
+        is_own = ~borrowed.values.to_numpy(zero_copy_only=False) if borrowed.is_valid else np.ones(len(left), bool)
         yield Tree(
             table["tree_id"][row].as_py(),
             table["model_id"][row].as_py(),
@@ -51,7 +71,8 @@ def trees_of(table: pa.Table, features: Sequence[str]) -> Iterator[Tree]:
             left,
             right,
             negatives + positives,
-            positives / (negatives + positives),
+            is_own * positives / (negatives + positives),
+            is_own,
         )
 
 

@@ -32,11 +32,13 @@ def spread(frame: DataFrame, by: str, reused: bool = False) -> DataFrame:
     return frame
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = _MOST_JOBS_AT_ONCE
+) -> list[Result]:
     """Run independent steps side by side and return their results in order.
 
     All steps end before the first error is raised, so a failure leaves no job running.
     """
-    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

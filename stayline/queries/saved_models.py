@@ -128,7 +128,16 @@ def shap_by_value_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = ModelSet.read(spark, data_dir, ["forest"])
     rows = _scorable(spark, data_dir, saved, reused=True)
     explained = saved.models["forest"].explain(rows, ["row_id", *_FEATURES])
-    return explanations.shap_by_value_bin(explained, rows, ["model_id"], _FEATURES)
+    return explanations.shap_by_value_bin(explained, rows, ["model_id"], _FEATURES).drop("mean_value")
+
+
+def logistic_shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how low and high values of each feature push each logistic model's log-odds."""
+    saved = ModelSet.read(spark, data_dir, ["logistic"])
+    rows = _scorable(spark, data_dir, saved, reused=True)
+    explained = saved.models["logistic"].explain(rows, _FEATURES)
+    settings = DEFAULTS.under(job_folder(spark, "logistic_shap_summary"))
+    return evaluation.write_shap_summary("logistic", explained, rows, settings)
 
 
 def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

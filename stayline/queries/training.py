@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.jobs import comparison, runs, training
+from stayline.jobs import comparison, evaluation, runs, training, tuning
 from stayline.models import logistic
 from stayline.models.explanations import rank_importances
 from stayline.models.group_logistic import fit_by_group
 from stayline.models.store import ModelSet
 from stayline.operators.encoding import with_label
 from stayline.operators.splitting import assign_folds
+from stayline.plans.parallel import run_together
 from stayline.plans.workspace import job_folder, pinned
 from stayline.settings import DEFAULTS, FOUR_FIELDS, MEASURES, STUDY, ForestGrid, ForestSettings, RunSettings
 from stayline.sources.tables import read_table, write_table
@@ -101,6 +103,42 @@ def train_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.table(spark).withColumn("test_accuracy", F.when(F.col("is_best"), F.lit(accuracy).cast("double")))
 
 
+def estimator_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the logistic penalty and the forest's node sizes on all complete accounts, and save each winner."""
+    settings = DEFAULTS.under(job_folder(spark, "estimator_grid_search"))
+    return tuning.tune(_accounts(spark, data_dir), settings)
+
+
+def train_remaining_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models on every numeric column left after encoding, ids included, and score all complete accounts."""
+    # The id is a feature here like any other column, so a copy of it tells the rows apart.
+    accounts = _accounts(spark, data_dir).withColumn("account", F.col("row_id"))
+    settings = replace(DEFAULTS, id_column="account", measures_from="table", grid=ForestGrid(enabled=False))
+    settings = training.with_table_measures(accounts, settings.under(job_folder(spark, "train_remaining_columns")))
+    prepared = training.prepare(accounts, settings)
+    fits = [partial(train, prepared, settings) for train in (training.train_logistic, training.train_forest)]
+    linear, (forest, _) = run_together(spark, fits)
+    evaluation.write_feature_ranking({linear.kind: linear, forest.kind: forest}, settings)
+
+    keep = ["account", "churn", "is_test", *settings.features]
+    scored = linear.score(prepared.rows, keep).selectExpr(*keep, "probability_1 AS logistic_probability")
+    return forest.score(scored, scored.columns).select(
+        F.col("account").alias("row_id"),
+        "churn",
+        "is_test",
+        F.array(*settings.features).alias("features"),
+        "logistic_probability",
+        F.col("probability_1").alias("forest_probability"),
+    )
+
+
+def publish_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a fully grown forest of all complete accounts with its rates, and return its nodes as read back."""
+    settings = replace(DEFAULTS, grid=ForestGrid(enabled=False)).under(job_folder(spark, "publish_forest"))
+    forest, _ = training.train_forest(training.encode_all(_accounts(spark, data_dir), settings), settings)
+    return forest.nodes().selectExpr("int(tree_id) AS tree_no", "* EXCEPT (model_id, tree_id)")
+
+
 def trained_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that drive churn, ranked by a forest of 200 trees of depth 5 on all complete accounts."""
     settings = replace(DEFAULTS, forest=ForestSettings(max_depth=5, n_estimators=200))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import itertools
 import math
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 # The categorical and numeric fields of a card account, in the order that models take them.
 CATEGORIES = ("gender", "education_level", "marital_status", "income_category", "card_category")
@@ -66,13 +66,18 @@ class ForestSettings:
     """One random forest.
 
     ``max_features`` is the number of features tried at each node: a count, ``"sqrt"`` (or its
-    synonym ``"auto"``), ``"log2"`` or ``"all"``. A ``max_depth`` of None asks for full trees.
+    synonym ``"auto"``), ``"log2"`` or ``"all"``. A ``max_depth`` of None asks for full trees. A node
+    with fewer than ``min_samples_split`` draws is not split, and no split leaves fewer than
+    ``min_samples_leaf`` on a side. Splits are sought among ``max_bins`` bins per feature.
     """
 
     criterion: str = "gini"
     max_depth: int | None = None
     max_features: str | int = "sqrt"
     n_estimators: int = 100
+    min_samples_split: int = 2
+    min_samples_leaf: int = 1
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
         if self.criterion not in ("gini", "entropy"):
@@ -81,6 +86,8 @@ class ForestSettings:
             raise ValueError(f"unknown max_features {self.max_features!r}")
         if self.n_estimators < 1 or (self.max_depth is not None and self.max_depth < 1):
             raise ValueError("n_estimators and max_depth must be positive")
+        if self.min_samples_split < 2 or self.min_samples_leaf < 1 or not 2 <= self.max_bins <= 256:
+            raise ValueError("min_samples_split starts at 2, min_samples_leaf at 1, and max_bins runs from 2 to 256")
 
     def features_tried(self, n_features: int) -> int:
         """The number of features that each node chooses from."""
@@ -90,6 +97,9 @@ class ForestSettings:
         return min(max(1, int(count)), n_features)
 
 
+ModelSettings = TypeVar("ModelSettings", LogisticSettings, ForestSettings)
+
+
 @dataclass(frozen=True)
 class ForestGrid:
     """The forest settings to compare by stratified cross-validation, unless ``enabled`` is off."""
@@ -105,10 +115,34 @@ class ForestGrid:
         if self.folds < 2 or not self.cells():
             raise ValueError("a grid needs at least two folds and one value of each parameter")
 
-    def cells(self) -> list[ForestSettings]:
-        """Every combination, with the last parameter varying fastest."""
-        values = itertools.product(self.criterion, self.max_depth, self.max_features, self.n_estimators)
-        return [ForestSettings(*cell) for cell in values]
+    def cells(self, base: ForestSettings | None = None) -> list[ForestSettings]:
+        """Every combination, with the last parameter varying fastest; ``base`` gives the other parameters."""
+        names = ("criterion", "max_depth", "max_features", "n_estimators")
+        return varied(base or ForestSettings(), {name: getattr(self, name) for name in names})
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """The values to compare for any parameters of either kind of model; a kind that is None is left out."""
+
+    folds: int = 5
+    logistic: Mapping[str, Sequence[Any]] | None = field(default_factory=lambda: {"c": (0.0001, 0.01, 1.0, 100.0)})
+    forest: Mapping[str, Sequence[Any]] | None = field(
+        default_factory=lambda: {"min_samples_split": (2, 100), "min_samples_leaf": (1, 20)}
+    )
+
+    def __post_init__(self) -> None:
+        cells = [varied(LogisticSettings(), self.logistic or {}), varied(ForestSettings(), self.forest or {})]
+        if self.folds < 2 or not all(cells):
+            raise ValueError("tuning needs at least two folds and one value of each parameter")
+
+
+def varied(base: ModelSettings, values: Mapping[str, Sequence[Any]]) -> list[ModelSettings]:
+    """``base`` with every combination of the parameters' ``values``, the last parameter varying fastest."""
+    known = [parameter.name for parameter in fields(base)]
+    if unknown := [name for name in values if name not in known]:
+        raise ValueError(f"{type(base).__name__} has no parameter {unknown[0]!r}; it has {', '.join(known)}")
+    return [replace(base, **dict(zip(values, cell, strict=True))) for cell in itertools.product(*values.values())]
 
 
 @dataclass(frozen=True)
@@ -119,7 +153,8 @@ class RunSettings:
     it, which makes them independent of the order and layout of the rows. ``rate_decimals`` of
     None keeps category rates unrounded. ``rates_from`` is ``"all"`` or ``"train"``; the latter
     keeps test outcomes out of the features. ``probabilities`` makes a run return the forest's
-    probability of each class in place of its predicted class.
+    probability of each class in place of its predicted class. ``measures_from`` is ``"list"`` or
+    ``"table"``; the latter takes every numeric column that is neither target nor category instead.
     """
 
     id_column: str = "row_id"
@@ -137,13 +172,17 @@ class RunSettings:
     probabilities: bool = False
     results_dir: str = "results"
     models_dir: str = "models"
+    measures_from: str = "list"
+    tuning: Tuning = field(default_factory=Tuning)
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
         if self.rates_from not in ("all", "train"):
             raise ValueError(f"rates_from must be 'all' or 'train', not {self.rates_from!r}")
-        if not self.features or len(set(self.features)) < len(self.features):
+        if self.measures_from not in ("list", "table"):
+            raise ValueError(f"measures_from must be 'list' or 'table', not {self.measures_from!r}")
+        if (not self.features and self.measures_from == "list") or len(set(self.features)) < len(self.features):
             raise ValueError("a run needs at least one feature, and none may be named twice")
 
     @property

@@ -58,7 +58,7 @@ def random_tree(random: np.random.Generator, features, depth: int, tree_id: int,
 
     add(0)
     columns = dict(zip(lists, map(list, zip(*nodes, strict=True)), strict=True))
-    return {"tree_id": tree_id, "model_id": model_id, "criterion": "gini"} | columns
+    return {"tree_id": tree_id, "model_id": model_id, "criterion": "gini"} | columns | {"borrowed": None}
 
 
 def logistic_objective(values: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> float:

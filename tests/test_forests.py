@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from stayline.errors import UnfitData
 from stayline.functions.columns import random_key
+from stayline.jobs import training
 from stayline.models import forest_growth, forests, search, splits, trees
-from stayline.models.forest_growth import grow_forests
+from stayline.models.binned_rows import BinnedRows, bin_borders
+from stayline.models.forest_growth import TASK_ROWS_SETTING, grow_forests
 from stayline.models.forests import Forests
 from stayline.models.shallow_forests import fit_shallow_forest, tree_table
 from stayline.models.training_rows import labelled_vectors
 from stayline.models.tree_shap import add_shap
 from stayline.operators.splitting import assign_folds
 from stayline.plans.small import local_frame
-from stayline.settings import ForestGrid, ForestSettings, RunSettings
+from stayline.settings import ForestGrid, ForestSettings, LogisticSettings, RunSettings, varied
 from stayline.sources.tables import SCHEMAS
 from tests import brute_force
+from tests.support import assert_same_table, physical_plan
 
 FEATURES = ["a", "b", "c", "d", "e"]
 SETTINGS = RunSettings(
@@ -47,9 +50,20 @@ def rows(spark, planted):
     return spark.createDataFrame(pa.Table.from_pandas(planted)).repartition(3)
 
 
-def grown(rows, settings, seed=42, **options):
-    table = grow_forests(rows, FEATURES, "churn", "id", settings, seed, **options)
-    return sorted(table.toArrow().to_pylist(), key=lambda tree: tree["tree_id"])
+def binned(rows, seed=42, features=FEATURES, **options):
+    return BinnedRows.of(rows, features, "churn", "id", rows.count(), 64, seed, **options)
+
+
+def grown_table(rows, settings, seed=42, features=FEATURES, **options):
+    return grow_forests(binned(rows, seed, features), settings, rows.count(), **options)
+
+
+def grown(rows, settings):
+    return sorted(grown_table(rows, settings).toArrow().to_pylist(), key=lambda tree: tree["tree_id"])
+
+
+def nodes_of(table, features=FEATURES):
+    return Forests(table, features).nodes().toPandas().sort_values(["tree_id", "node_no"], ignore_index=True)
 
 
 def as_forests(spark, tree_rows, features=FEATURES):
@@ -62,19 +76,99 @@ def impurity(negatives, positives, criterion):
     return (negatives + positives) * (1 - shares @ shares if criterion == "gini" else -shares @ np.log2(shares))
 
 
-def test_trees_do_not_depend_on_layout_or_on_how_nodes_are_shared_out(rows, monkeypatch):
+def test_trees_do_not_depend_on_layout_or_on_how_nodes_are_shared_out(rows, configure, monkeypatch):
+    monkeypatch.setattr("stayline.models.binned_rows._BLOCK_ROWS", 400)
     settings = [ForestSettings("gini", None, "sqrt", 18), ForestSettings("entropy", 4, "all", 3)]
+    in_tasks = nodes_of(grown_table(rows, settings))
+    assert in_tasks.tree_id.unique().tolist() == list(range(21))
+    assert not nodes_of(grown_table(rows, settings, seed=43)).equals(in_tasks)
+    configure({TASK_ROWS_SETTING: "150"})
+    assert nodes_of(grown_table(rows.repartition(5, "c"), settings)).equals(in_tasks)
+    configure({TASK_ROWS_SETTING: "600"})
+    monkeypatch.setattr(forest_growth, "_TREES_PER_WAVE", 10)
+    monkeypatch.setattr(forest_growth, "_CELLS_PER_PASS", 1000)
+    assert nodes_of(grown_table(rows, settings)).equals(in_tasks)
+
+
+def test_trees_that_end_while_their_nodes_are_large(rows, configure):
+    settings = [ForestSettings(max_depth=2, n_estimators=3)]
     in_tasks = grown(rows, settings)
-    assert [tree["tree_id"] for tree in in_tasks] == list(range(21))
-    assert grown(rows.repartition(5, "c"), settings, task_rows=150) == in_tasks
-    monkeypatch.setattr(forest_growth, "_NODES_PER_WAVE", 30)
-    assert grown(rows, settings, task_rows=600) == in_tasks
-    assert grown(rows, settings, seed=43) != in_tasks
+    configure({TASK_ROWS_SETTING: "1"})
+    assert grown(rows, settings) == in_tasks
 
 
-def test_trees_that_end_while_their_nodes_are_large(rows):
-    settings = [ForestSettings(max_depth=2, n_estimators=3)]
-    assert grown(rows, settings, task_rows=1) == grown(rows, settings)
+def test_a_tree_in_pieces_scores_explains_and_ranks_like_the_whole(rows, configure):
+    def results():
+        forest = Forests(grown_table(rows, [ForestSettings(n_estimators=3)]).checkpoint(), FEATURES)
+        return forest.table.count(), forest.explain(rows.where("id < 500"), ["id"]), forest.importances()
+
+    n_trees, *whole = results()
+    configure({TASK_ROWS_SETTING: "300", "spark.stayline.broadcastBytes": "0"})
+    n_pieces, *in_pieces = results()
+    assert n_trees == 3 and n_pieces > 12
+    for one, other in zip(whole, in_pieces, strict=True):
+        frames = (each.orderBy(each.columns[:2]).toPandas() for each in (one, other))
+        pd.testing.assert_frame_equal(*frames, rtol=0, atol=1e-10)
+
+
+def test_a_restart_reuses_finished_waves(rows, configure, monkeypatch, tmp_path):
+    configure({TASK_ROWS_SETTING: "1400"})
+    monkeypatch.setattr(forest_growth, "_TREES_PER_WAVE", 2)
+    real, started = forest_growth._grown, []
+
+    def watched(wave, blocks):
+        started.append(wave.top["key"][0] >> 32)
+        if len(started) == 2:
+            raise RuntimeError("stopped")
+        return real(wave, blocks)
+
+    monkeypatch.setattr(forest_growth, "_grown", watched)
+    settings = [ForestSettings(max_depth=2, max_features="all", n_estimators=3)]
+    with pytest.raises(RuntimeError, match="stopped"):
+        grown_table(rows, settings, folder=str(tmp_path))
+    assert nodes_of(grown_table(rows, settings, folder=str(tmp_path))).tree_id.nunique() == 3
+    assert started == [0, 2, 2]
+
+
+def test_a_large_table_is_grown_to_pure_leaves(spark, configure):
+    # Two features in 64 bins each cannot tell these rows apart, and a tenth of the labels is noise.
+    configure({TASK_ROWS_SETTING: "100000"})
+    noise = [f"xxhash64(id, {salt}) / 9.3e18 AS {name}" for salt, name in enumerate("abc")]
+    rows = spark.range(300_000).selectExpr("id", *noise).withColumn("churn", F.expr("int((a > b) != (c > 0.8))"))
+    table = grown_table(rows, [ForestSettings(n_estimators=1)], features=["a", "b"])
+    nodes = nodes_of(table, ["a", "b"])
+    assert nodes.n_existing[0] + nodes.n_attrited[0] == 300_000 and len(nodes) > 20_000
+    assert (nodes.query("left_child < 0 and n_existing > 0 and n_attrited > 0").node_no >= 2**30 - 1).all()
+    assert table.agg(F.max(F.size("threshold"))).first()[0] < 0.7 * len(nodes)
+
+
+def test_large_nodes_are_split_on_exact_values_where_bins_fail(spark, configure):
+    rows = spark.range(4000).selectExpr("id", "double(id) AS a", "7D AS b", "int(id % 1000 > 700) AS churn")
+    coarse = BinnedRows.of(rows, ["a", "b"], "churn", "id", 4000, 3, 42)
+    settings = [ForestSettings(max_depth=4, n_estimators=2, max_bins=3)]
+    in_tasks = nodes_of(grow_forests(coarse, settings, 4000), ["a", "b"])
+    configure({TASK_ROWS_SETTING: "1000"})
+    assert in_tasks.threshold.nunique() > 6
+    assert nodes_of(grow_forests(coarse, settings, 4000), ["a", "b"]).equals(in_tasks)
+
+
+def test_thirty_rows_in_900_000_carry_the_only_signal(spark):
+    rows = spark.range(900_000).selectExpr("id", "int(id % 30000 = 7) AS b", "0 AS c", "b AS churn")
+    nodes = nodes_of(grown_table(rows, [ForestSettings(n_estimators=3)], features=["b", "c"]), ["b", "c"])
+    assert nodes.split_feature.tolist() == ["b", "", ""] * 3
+    assert nodes.n_attrited[1::3].sum() == nodes.n_existing[2::3].sum() == 0
+
+
+def test_a_dominant_value_has_a_border_on_either_side(spark):
+    rows = spark.range(100_000).selectExpr("CASE WHEN id < 100 THEN -id WHEN id < 200 THEN id ELSE 0 END AS a")
+    (borders,) = bin_borders(rows, ["a"], 64)
+    assert borders[np.isfinite(borders)].tolist() == [-0.5, 50]
+
+
+def test_nodes_keep_their_least_sizes(rows):
+    nodes = nodes_of(grown_table(rows, [ForestSettings(n_estimators=8, min_samples_split=50, min_samples_leaf=9)]))
+    sizes = (nodes.n_existing + nodes.n_attrited).groupby(nodes.left_child >= 0).min()
+    assert sizes[False] == 9 and 50 <= sizes[True] < 55
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
@@ -82,11 +176,9 @@ def test_every_node_counts_its_bootstrap_rows_and_takes_the_best_split(spark, pl
     few_values = planted.assign(a=planted.a.round(0), c=planted.c.round(1))
     rows = spark.createDataFrame(pa.Table.from_pandas(few_values))
     (tree,) = grown(rows, [ForestSettings(criterion, 6, "all", 1)])
-    data = rows.withColumn("key", random_key("id", 42)).toPandas()
-    packed = np.zeros(len(data), splits.row_type(5))
-    packed["key"] = data.key.to_numpy().view(np.uint64)
-    drawn, times = splits.bootstrap(packed, 0, splits.Rules(criterion, 6, 5, 5, len(data), 42))
-    assert 0.58 < len(drawn) / len(data) < 0.68 and 0.9 < times.sum() / len(data) < 1.1
+    data = rows.orderBy(random_key("id", 42)).toPandas()
+    times = splits.bootstrap(0, len(data), 0, 42)
+    assert 0.58 < np.mean(times > 0) < 0.68 and times.sum() == len(data)
 
     def counts(part):
         return int((part.churn == 0).sum()), int(part.churn.sum())
@@ -94,7 +186,7 @@ def test_every_node_counts_its_bootstrap_rows_and_takes_the_best_split(spark, pl
     def cost(part, feature, threshold):
         return sum(impurity(*counts(side), criterion) for _, side in part.groupby(part[feature] <= threshold))
 
-    pending = [(0, data.iloc[np.repeat(drawn, times.astype(int))], 0)]
+    pending = [(0, data.loc[data.index.repeat(times)], 0)]
     while pending:
         node, part, depth = pending.pop()
         assert (tree["n_existing"][node], tree["n_attrited"][node]) == counts(part)
@@ -124,14 +216,14 @@ def test_two_rows_are_enough_and_one_class_is_not(spark):
     forest = grown(rows, [ForestSettings(n_estimators=50)])
     assert len(forest) == 50 and all(tree["n_existing"][0] + tree["n_attrited"][0] > 0 for tree in forest)
     with pytest.raises(UnfitData, match="both classes"):
-        grown(rows.where("churn = 1"), [ForestSettings()])
+        training.fit_forest(training.Prepared(rows.where("churn = 1"), None, "churn"), SETTINGS)
 
     shallow = ForestSettings(max_depth=2, n_estimators=50)
-    scores = Forests(fit_shallow_forest(rows, FEATURES, "churn", shallow, 42), FEATURES).score(rows, ["id"])
+    scores = Forests(fit_shallow_forest(rows, FEATURES, "churn", "id", shallow, 42), FEATURES).score(rows, ["id"])
     stayer, leaver = (row.probability_1 for row in scores.orderBy("id").collect())
     assert 0 <= stayer < leaver <= 1
     with pytest.raises(UnfitData, match="both classes"):
-        fit_shallow_forest(rows.where("churn = 0"), FEATURES, "churn", shallow, 42)
+        fit_shallow_forest(rows.where("churn = 0"), FEATURES, "churn", "id", shallow, 42)
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
@@ -148,14 +240,13 @@ def test_a_spark_ml_forest_keeps_its_scores_and_importances_as_a_table(spark, pl
     assert [importances[name] for name in FEATURES] == pytest.approx(model.featureImportances.toArray())
 
 
-@pytest.mark.parametrize("way", ["one broadcast", "cogroup", "broadcast shards"])
+@pytest.mark.parametrize("way", ["one broadcast", "cogroup", "cogroup of many blocks"])
 def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch, way):
     monkeypatch.setattr(forests, "BLOCK_ROWS", 15)
-    if way == "cogroup":
+    if way != "one broadcast":
         configure({"spark.stayline.broadcastBytes": "0"})
-    if way == "broadcast shards":
-        configure({"spark.stayline.broadcastBytes": str(60 * forests.NODE_BYTES)})
-        monkeypatch.setattr(forests, "MOST_BLOCKS", 2)
+    if way == "cogroup of many blocks":
+        monkeypatch.setattr(forests, "BLOCK_ROWS", 1)
     random = np.random.default_rng(2)
     by_model = {
         5: [brute_force.random_tree(random, FEATURES[:4], 7, tree_id, 5) for tree_id in range(-2, 2)],
@@ -180,11 +271,24 @@ def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch,
         assert probabilities == pytest.approx([expected] * 3, abs=1e-10)
 
 
+def test_a_large_forest_reads_the_rows_once_and_is_never_collected(spark, rows, configure, monkeypatch, tmp_path):
+    configure({"spark.stayline.broadcastBytes": "0"})
+    rows.write.parquet(str(tmp_path / "rows"))
+    forest = as_forests(spark, [brute_force.random_tree(np.random.default_rng(at), FEATURES, 6, at, 0) for at in range(40)])
+    monkeypatch.setattr(Forests, "_broadcast", None)
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 10)
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    plan = physical_plan(forest.averaged(stored, ["id"], ["p"], forests._add_probability, shard_nodes=20, n_rows=1500))
+    assert plan.count("FileScan") == 1 and "Broadcast" not in plan
+    assert physical_plan(forest.explain(stored, ["id"])).count("Scan ExistingRDD") == 1
+
+
 def test_shap_values_of_a_path_with_many_features_add_up():
     features = [f"x{at}" for at in range(25)]
     chain = {
         "tree_id": [0],
         "model_id": [0],
+        "borrowed": [[False] * 51],
         "split_feature": [[name for feature in features for name in (feature, "")] + [""]],
         "threshold": [[0.0] * 51],
         "left_child": [[child for at in range(25) for child in (2 * at + 1, -1)] + [-1]],
@@ -217,8 +321,10 @@ def test_grid_search_equals_fitting_every_cell_on_its_own(spark, rows, tmp_path)
     result = search.search_grid(rows, SETTINGS, str(tmp_path))
     cells = SETTINGS.grid.cells()
     folded = assign_folds(rows, "id", "churn", 3)
+    by_fold = binned(folded, fold_column="fold")
     for fold in range(3):
-        forest = as_forests(spark, grown(folded.where(F.col("fold") != fold), cells))
+        table = grow_forests(by_fold, cells, folded.where(F.col("fold") != fold).count(), fold)
+        forest = as_forests(spark, table.toArrow().to_pylist())
         scores = forest.score(folded.where(F.col("fold") == fold), ["id", "churn"]).toPandas()
         accuracies = ((scores.probability_1.round(9) > 0.5) == scores.churn).groupby(scores.model_id).mean()
         assert [by_fold[fold] for by_fold in result.fold_accuracies] == pytest.approx(accuracies.tolist())
@@ -227,8 +333,31 @@ def test_grid_search_equals_fitting_every_cell_on_its_own(spark, rows, tmp_path)
     assert cells[result.best_cell].max_features != "sqrt"
 
 
+def test_a_search_over_any_parameters_reports_each_cells_smallest_nodes(rows, tmp_path):
+    values = {"max_bins": (8, 64), "min_samples_leaf": (1, 20), "max_depth": (1, None)}
+    cells = varied(ForestSettings(max_features="all", n_estimators=4), values)
+    result = search.search_forests(search.Folds.of(rows, SETTINGS, 2), cells, SETTINGS, str(tmp_path), True)
+    for cell, (split, leaf), accuracy in zip(cells, result.smallest_nodes, result.mean_accuracies, strict=True):
+        if cell.max_depth == 1:
+            assert 749 <= split <= 750 and leaf > 100 and accuracy < 0.85
+        else:
+            assert 2 * leaf <= split < 3 * leaf + 2 and leaf == cell.min_samples_leaf and accuracy > 0.85
+
+
+def test_a_logistic_search_equals_fitting_each_fold_on_its_own(rows):
+    settings = replace(SETTINGS, measures=("a", "b", "c"))
+    folds = search.Folds.of(rows, settings, 3)
+    usual, penalised = search.search_logistic(folds, [LogisticSettings(), LogisticSettings(1e-9)], settings).fold_accuracies
+    data = folds.rows.toPandas()
+    for fold in range(3):
+        train, test = data[data.fold != fold], data[data.fold == fold]
+        fitted = brute_force.logistic_minimiser(train[["a", "b", "c"]].to_numpy(), train.churn.to_numpy())
+        assert usual[fold] == ((fitted[0] + test[["a", "b", "c"]] @ fitted[1:] > 0) == test.churn).mean()
+        assert penalised[fold] == (test.churn == 0).mean()
+
+
 def test_a_restarted_search_reuses_finished_folds_of_the_same_search_only(rows, tmp_path, monkeypatch):
-    real, started = search._fold_accuracies, []
+    real, started = search._fold_readings, []
 
     def watched(folded, fold, *arguments):
         started.append(fold)
@@ -236,7 +365,7 @@ def test_a_restarted_search_reuses_finished_folds_of_the_same_search_only(rows,
             raise RuntimeError("stopped")
         return real(folded, fold, *arguments)
 
-    monkeypatch.setattr(search, "_fold_accuracies", watched)
+    monkeypatch.setattr(search, "_fold_readings", watched)
     with pytest.raises(RuntimeError, match="stopped"):
         search.search_grid(rows, SETTINGS, str(tmp_path))
     search.search_grid(rows, SETTINGS, str(tmp_path))

@@ -37,6 +37,10 @@ def test_grid_cells_come_in_order():
         {"grid": {"criterion": ["log_loss"]}},
         {"forest": {"max_features": "half"}},
         {"logistic": {"c": 0}},
+        {"forest": {"min_samples_split": 1}},
+        {"tuning": {"logistic": {"max_depth": [3]}}},
+        {"tuning": {"forest": {"min_samples_leaf": []}}},
+        {"measures_from": "file"},
         {"seeds": 1},
         {"grids": {"folds": 3}},
     ],
