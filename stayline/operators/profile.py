@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from stayline.functions.columns import finite, finite_double, name_at, quoted
+from stayline.functions.columns import HUGE, HUGE_UNIT, finite, finite_double, name_at, quoted
 from stayline.plans.joins import lookup
 from stayline.plans.ordered import Ordered
 from stayline.plans.selection import Span, values_at
@@ -91,6 +91,10 @@ def summarise(frame: DataFrame, measures: Sequence[str], shares: Sequence[float]
         .collect()
     )
     found = {measures[position]: figures for position, *figures in moments}
+    for name, figures in found.items():
+        if max(-figures[-2], figures[-1]) > HUGE:
+            in_units = F.col(quoted(name)) / HUGE_UNIT
+            figures[1:3] = values.agg(F.avg(in_units) * HUGE_UNIT, F.stddev_samp(in_units) * HUGE_UNIT).first()
     wanted = {
         Span(name, n, low, high): {near(share * (n - 1)) for share in shares for near in (math.floor, math.ceil)}
         for name, (n, _, _, low, high) in found.items()

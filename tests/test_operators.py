@@ -1,4 +1,4 @@
-"""Known answers and error bounds of the profiling, encoding and evaluation operators. The rows are made up."""
+"""Known answers and error bounds of the profiling, encoding and evaluation operators."""
 
 import numpy as np
 import pandas as pd
@@ -200,3 +200,12 @@ def test_approximate_auc_keeps_its_bound(spark):
     assert {row.run: row.auc for row in roc.roc_auc(rows, ["run"]).collect()} == pytest.approx(expected)
     estimates = {row.run: row.auc for row in roc.approximate_auc(rows, ["run"]).collect()}
     assert estimates == pytest.approx(expected, abs=0.002)
+
+
+def test_huge_values_do_not_overflow(spark):
+    x, y = np.r_[np.arange(99.0), 1e200], np.r_[np.arange(99.0) % 7, 20]
+    frame = frame_of(spark, x=x, y=y).repartition(4)
+    (found,) = correlation.correlations(frame, ["x", "y"]).where("x = 'x' AND y = 'y'").collect()
+    assert found.r == pytest.approx(np.corrcoef(x / 1e200, y)[0, 1])
+    (summary,) = profile.summarise(frame, ["x"])
+    assert (summary.mean, summary.std) == pytest.approx((1e198, 1e199))
