@@ -10,18 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import StaylineError
-from stayline.jobs import imports, runs
+from stayline.jobs import imports, runs, tuning
 from stayline.models.store import KINDS, load_model
 from stayline.queries.catalog import QUERIES
 from stayline.session import open_session
 from stayline.settings import DEFAULTS, STUDY, RunSettings
-from stayline.sources.exports import check_files, read_lines
+from stayline.sources.exports import check_files, read_lines, read_records
 from stayline.sources.tables import write_table
 from stayline.streaming.exports import ExportImport, stream_export_files
 
 _EXPORT_COMMANDS = {
     "run": "explore, encode, split, train and evaluate",
     "study": "profile, train, and compare both models on training and test rows",
+    "tune": "compare values of any parameters of both models, and save each kind's best",
+    "profile": "count, summarise and correlate the columns of files whose schema is unknown",
+    "import": "write the files as one typed table, with every column's type inferred",
     "check": "check that each file has good lines and all needed fields",
     "score": "score the exports with a model that a run has saved",
     "follow": "import the files that are new in a folder",
@@ -38,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("exports", help="a CSV file, a folder of them, or a glob pattern")
         command.add_argument("--settings", help="a TOML file of run settings")
         command.add_argument("--output", help="keep results and models below this folder")
+        if name != "follow":
+            command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     commands.choices["score"].add_argument("--model", choices=list(KINDS), default="forest")
     commands.choices["follow"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
@@ -65,7 +70,13 @@ def _on_exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
         job = ExportImport(spark, f"{settings.results_dir}/import", settings)
         job.start(stream_export_files(spark, arguments.exports), arguments.every).awaitTermination()
         return job.result()
-    lines = read_lines(spark, arguments.exports)
+    lines = (read_records if arguments.multi_line else read_lines)(spark, arguments.exports)
+    if arguments.command == "profile":
+        return imports.profile_exports(lines, settings)
+    if arguments.command == "import":
+        return imports.import_inferred(lines, settings)
+    if arguments.command == "tune":
+        return tuning.tune(*runs.imported(lines, settings))
     if arguments.command == "check":
         return check_files(lines, settings)
     if arguments.command == "score":

@@ -39,6 +39,24 @@ def csv_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.merged_schema(read_table(spark, data_dir, "account_csv"))
 
 
+def csv_inferred_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import each export without a declared schema, cell by cell, and account for every line."""
+    settings = DEFAULTS.under(job_folder(spark, "csv_inferred_import"))
+    return imports.import_cells(read_table(spark, data_dir, "account_csv"), settings)
+
+
+def csv_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import all exports without a declared schema as one typed table, and quarantine the unreadable lines."""
+    settings = DEFAULTS.under(job_folder(spark, "csv_inferred_table"))
+    return imports.import_inferred(read_table(spark, data_dir, "account_csv"), settings)
+
+
+def csv_inferred_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each export's rows and missing values, and summarise and correlate every numeric column."""
+    settings = DEFAULTS.under(job_folder(spark, "csv_inferred_profile"))
+    return imports.profile_exports(read_table(spark, data_dir, "account_csv"), settings)
+
+
 def score_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the exports' good lines with every saved model, and write the predictions by model."""
     settings = DEFAULTS.under(job_folder(spark, "score_csv_exports"))

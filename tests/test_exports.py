@@ -8,14 +8,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stayline.errors import MissingInput
+from stayline.errors import MissingInput, UnfitData
 from stayline.functions.csv_text import NULL_TOKENS
 from stayline.operators.profile import numeric_columns
 from stayline.plans.small import local_frame
+from stayline.plans.workspace import OUTPUT_SETTING
+from stayline.queries import sql
+from stayline.queries.exports import csv_inferred_table
 from stayline.settings import RunSettings, Target
 from stayline.sources import exports, inference
 from stayline.sources.tables import SCHEMAS
 from tests.odd_tables import ODD_EXPORTS
+from tests.support import run_sql
 
 
 def lines_of(spark, files):
@@ -69,22 +73,52 @@ def test_files_without_a_schema_become_one_typed_table(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',Age,Card limit,note,age\n0, 45 ,1.5,"say ""hi""",x\n1,51,N/A,7,x\n2,3,4,5,6,7\n')
     (tmp_path / "b.csv").write_text('AGE,,visits\n28,2,9\n"bad\n')
     (tmp_path / "c.csv").write_text('"bad header\nx\n')
-    table = inference.read_csv(spark, str(tmp_path))
+    with pytest.raises(UnfitData, match=r"3 lines cannot be read.* line 4 of .*a.csv \(too_many_fields\)"):
+        inference.read_csv(spark, str(tmp_path))
+    lines = exports.read_lines(spark, str(tmp_path))
+    reasons = [row.reason for row in inference.unreadable_lines(lines).orderBy("line_id").collect()]
+    assert reasons == ["too_many_fields", "bad_quoting", "bad_header"]
+    table = inference.typed_lines(lines)
     assert table.dtypes == [
         ("line_id", "bigint"),
-        ("age", "bigint"),
-        ("unnamed: 0", "double"),
-        ("unnamed: 1", "double"),
-        ("card limit", "double"),
+        ("Age", "bigint"),
+        ("Unnamed: 0", "double"),
+        ("Unnamed: 1", "double"),
+        ("Card limit", "double"),
         ("visits", "double"),
         ("note", "string"),
+        ("age.1", "string"),
     ]
     assert table.drop("line_id").orderBy("age").collect() == [
-        (28, None, 2.0, None, 9.0, None),
-        (45, 0.0, None, 1.5, None, 'say "hi"'),
-        (51, 1.0, None, None, None, "7"),
+        (28, None, 2.0, None, 9.0, None, None),
+        (45, 0.0, None, 1.5, None, 'say "hi"', "x"),
+        (51, 1.0, None, None, None, "7", "x"),
     ]
-    assert numeric_columns(table, without=["line_id", "unnamed: 0", "unnamed: 1"]) == ("age", "card limit", "visits")
+    assert numeric_columns(table, without=["line_id", "Unnamed: 0", "Unnamed: 1"]) == ("Age", "Card limit", "visits")
+
+
+def test_quoted_line_breaks_stray_quotes_and_repeated_names(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text('line_id,Note,Size,Size\n1,"two\nlines, ""quoted""",3,4\n2,5" tall,5,6\n3,short,7\n')
+    with pytest.raises(UnfitData, match="multi_line=True"):
+        inference.read_csv(spark, str(path))
+    table = inference.read_csv(spark, str(path), multi_line=True)
+    assert table.columns == ["line_id", "line_id.1", "Note", "Size", "Size.1"]
+    expected = [(2, 1, 'two\nlines, "quoted"', 3, 4.0), (3, 2, '5" tall', 5, 6.0), (4, 3, "short", 7, None)]
+    assert sorted(table.collect()) == expected
+    path.write_text("a,b\n1,2\n3,4,,5\n")
+    with pytest.raises(UnfitData, match="line 3 .*too_many_fields"):
+        inference.read_csv(spark, str(path), multi_line=True)
+
+
+def test_every_data_line_is_in_the_inferred_table_or_in_the_quarantine(spark, odd_dir, tmp_path, configure):
+    configure({OUTPUT_SETTING: str(tmp_path)})
+    table = csv_inferred_table(spark, odd_dir).toPandas().rename(columns=str.lower).set_index("line_id")
+    quarantine = spark.read.parquet(f"{tmp_path}/csv_inferred_table/results/quarantine").toPandas()
+    data_lines = run_sql(odd_dir, "FROM account_csv WHERE line_no > 1 AND line_text != ''").to_pandas()
+    assert len(quarantine) and sorted([*table.index, *quarantine.line_id]) == sorted(data_lines.line_id)
+    declared = run_sql(odd_dir, sql.statement("csv_import")).to_pandas()
+    assert table.gender[declared.line_id].tolist() == declared.gender.tolist()
 
 
 _TEXT = st.text(st.sampled_from('ab ,"\\é😀'), max_size=6) | st.sampled_from([*NULL_TOKENS, "Unknown"])

@@ -3,22 +3,26 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from stayline.__main__ import main
 from stayline.errors import MissingInput, StageFailed, UnfitData
 from stayline.jobs import runs, training
+from stayline.models.forest_growth import TASK_ROWS_SETTING
 from stayline.models.forests import Forests
 from stayline.models.store import ModelSet, load_model, save_model
 from stayline.operators.encoding import Rates
 from stayline.plans.workspace import OUTPUT_SETTING
 from stayline.queries import saved_models, sql
 from stayline.queries import training as queries
+from stayline.queries.features import prepare_train_test
 from stayline.settings import DEFAULTS, FOUR_FIELDS, ForestGrid, ForestSettings
 from stayline.sources.reports import read_reports
 from stayline.sources.tables import read_table
-from tests.brute_force import logistic_minimiser
+from tests.brute_force import forest_probability, forest_shapley, logistic_minimiser
 from tests.support import assert_same_table, pairwise_auc, run_sql
 
 FEATURES = list(DEFAULTS.features)
@@ -40,6 +44,14 @@ def good_lines(data_dir, settings):
     return lines.dropna(subset=[*settings.categories, *settings.measures])
 
 
+def saved_trees(spark, folder, settings=DEFAULTS):
+    return load_model(spark, str(folder / "models"), "forest", settings).models["forest"].table.toArrow().to_pylist()
+
+
+def complete_accounts(data_dir):
+    return run_sql(data_dir, sql.statement("encode_accounts")).to_pandas().dropna(subset=FEATURES)
+
+
 def assert_predicts(rows, prefix, least_auc):
     probability = rows[f"{prefix}probability"]
     assert (rows[f"{prefix}prediction"] == (probability > 0.5)).all()
@@ -79,13 +91,42 @@ def test_study_run(spark, medium_dir, output):
     assert spark.read.parquet(str(results / "shap_ranking" / "forest")).count() == 19
 
 
-def test_probability_run(spark, medium_dir):
+def test_probability_run(spark, medium_dir, output):
+    lines = run_sql(medium_dir, sql.statement("csv_import")).to_pandas()
+    lines["left"] = (lines.attrition_flag == "Attrited Customer").astype(int)
+    for category, name in FOUR_FIELDS.rate_columns.items():
+        lines[name] = lines.groupby(category).left.transform("mean").round(2)
+    features = list(FOUR_FIELDS.features)
     rows = queries.churn_probability_run(spark, medium_dir).toPandas()
-    assert sorted(rows.line_id) == sorted(good_lines(medium_dir, FOUR_FIELDS).line_id)
-    test = rows[rows.is_test]
-    assert (test.probability_0 + test.probability_1).tolist() == pytest.approx([1] * len(test))
+    assert sorted(rows.line_id) == sorted(lines.dropna(subset=features).line_id)
+    rows = rows.merge(lines)
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    assert (rows.churn == rows.left).all() and len(test) == -(-3 * len(rows) // 10)
+    assert test.churn.sum() == int(len(test) * rows.churn.mean() + 0.5)
+    assert train[["probability_0", "probability_1", "logistic_prediction"]].isna().all(axis=None)
+
+    coefficients = logistic_minimiser(train[features].to_numpy(float), train.churn.to_numpy())
+    log_odds = coefficients[0] + test[features].to_numpy(float) @ coefficients[1:]
+    assert (test.logistic_prediction == (log_odds > 0)).all()
+    folder = output / "churn_probability_run"
+    written = spark.read.parquet(str(folder / "results" / "predictions" / "model_kind=logistic")).toPandas()
+    probabilities = written.set_index("line_id").probability[test.line_id]
+    assert probabilities.tolist() == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+    trees = saved_trees(spark, folder, FOUR_FIELDS)
+    for row in test.head(10).to_dict("records"):
+        leaving = forest_probability(trees, row)
+        assert (row["probability_0"], row["probability_1"]) == pytest.approx((1 - leaving, leaving))
     assert pairwise_auc(test.churn, test.probability_1) >= 0.52
 
+    explored = spark.read.parquet(str(folder / "results" / "exploration")).select("feature").distinct()
+    assert {row.feature for row in explored.collect()} == {*FOUR_FIELDS.categories, *FOUR_FIELDS.measures}
+    for table in ("reports", "roc_curves", "feature_ranking", "shap_values", "shap_summary", "shap_ranking"):
+        assert len(names_in(folder / "results" / table)) == 2
+    for kind in ("logistic", "forest"):
+        summary = spark.read.parquet(str(folder / "results" / "shap_summary" / kind)).toPandas()
+        assert summary.groupby("feature").n.sum().to_dict() == dict.fromkeys(features, len(test))
+
 
 def test_train_logistic_fits_the_training_rows_only(spark, medium_dir):
     encoded = run_sql(medium_dir, sql.statement("encode_accounts")).to_pandas()
@@ -109,9 +150,12 @@ def test_trained_logistic_shap_explains_test_rows_against_training_rows(spark, o
     assert (found.base_value + values.sum(axis=1)).tolist() == pytest.approx(found.log_odds.tolist(), abs=1e-9)
 
 
-def test_forest_fit_is_accurate_and_repeatable(spark, medium_dir):
-    first, second = (queries.forest_fit(spark, medium_dir).orderBy("row_id").toPandas() for _ in range(2))
-    assert first.equals(second)
+def test_forest_fit_is_accurate_and_the_same_on_the_path_for_large_tables(spark, medium_dir, configure):
+    first = queries.forest_fit(spark, medium_dir).orderBy("row_id").toPandas()
+    assert first.equals(queries.forest_fit(spark, medium_dir).orderBy("row_id").toPandas())
+    configure({TASK_ROWS_SETTING: "4000"})
+    distributed = queries.forest_fit(spark, medium_dir).orderBy("row_id").toPandas()
+    pd.testing.assert_frame_equal(first, distributed, rtol=0, atol=1e-11)
     assert_predicts(first.rename(columns={"probability_1": "probability"}), "", 0.89)
     assert (first.prediction == first.churn)[first.is_test].mean() >= 0.9
 
@@ -127,12 +171,86 @@ def test_grid_names_and_saves_its_best_cell(spark, medium_dir, output):
     assert forest.table.groupBy("criterion").count().collect() == [(best.criterion, best.n_estimators)]
 
 
-def test_trained_forest_shap_adds_up(spark, small_dir):
+def test_trained_forest_shap_explains_the_test_rows_under_the_best_forest(spark, small_dir, output):
     rows = queries.trained_forest_shap(spark, small_dir).toPandas()
-    assert len(rows) > 300 and rows.row_id.is_unique
+    folder = output / "trained_forest_shap"
+    test = prepare_train_test(spark, small_dir).where("is_test").toPandas()
+    assert sorted(rows.row_id) == sorted(test.row_id)
     totals = rows.base_value + rows.filter(like="shap_").sum(axis=1)
     assert totals.tolist() == pytest.approx(rows.probability.tolist(), abs=1e-9)
 
+    trees, best = saved_trees(spark, folder), spark.read.parquet(f"{folder}/results/grid_search").where("is_best").first()
+    assert [tree["criterion"] for tree in trees] == [best.criterion] * best.n_estimators
+    for row in rows.merge(complete_accounts(small_dir)).head(10).to_dict("records"):
+        assert row["probability"] == pytest.approx(forest_probability(trees, row), abs=1e-9)
+
+
+def test_trained_forest_shap_values_match_brute_force(spark, small_dir, output, monkeypatch):
+    small_grid = ForestGrid(folds=2, criterion=("gini",), max_depth=(2, 3), n_estimators=(4,))
+    monkeypatch.setattr(queries, "DEFAULTS", replace(DEFAULTS, grid=small_grid))
+    rows = queries.trained_forest_shap(spark, small_dir).toPandas().merge(complete_accounts(small_dir))
+    trees = saved_trees(spark, output / "trained_forest_shap")
+    for row in rows.head(5).to_dict("records"):
+        found = {name: row[f"shap_{name}"] for name in FEATURES}
+        assert found == pytest.approx(forest_shapley(trees, row, FEATURES), abs=1e-12)
+
+
+def test_a_published_forest_is_fully_grown_on_as_many_draws_as_rows(spark, small_dir, output):
+    nodes = queries.publish_forest(spark, small_dir).toPandas().set_index(["tree_no", "node_no"])
+    counts = nodes[["n_existing", "n_attrited"]]
+    assert nodes.index.is_unique and counts.sum(axis=1).min() > 0
+    assert counts.xs(0, level="node_no").sum(axis=1).tolist() == [len(complete_accounts(small_dir))] * 100
+    inner = nodes[nodes.left_child >= 0]
+    trees = inner.index.get_level_values("tree_no")
+    left, right = (counts.loc[zip(trees, inner[side], strict=True)] for side in ("left_child", "right_child"))
+    assert (left.to_numpy() + right.to_numpy() == counts.loc[inner.index].to_numpy()).all()
+    assert len(nodes) == 2 * len(inner) + 100
+    assert complete_accounts(small_dir).groupby(FEATURES).churn.nunique().max() == 1
+    assert (counts[nodes.left_child < 0].min(axis=1) == 0).all()
+    assert sum(len(tree["threshold"]) for tree in saved_trees(spark, output / "publish_forest")) == len(nodes)
+
+
+def test_every_remaining_numeric_column_is_a_feature(spark, medium_dir, output, caplog):
+    rows = queries.train_remaining_columns(spark, medium_dir).toPandas().merge(complete_accounts(medium_dir), how="outer")
+    names = ["row_id", "customer_id", *FEATURES]
+    assert rows.is_test.isna().equals(rows.customer_id.isna())
+    rows = rows.dropna(subset="customer_id").astype({"is_test": bool})
+    assert (np.stack(rows.features) == rows[names].to_numpy(float)).all()
+    assert "are no features: branch_code" in caplog.text
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    coefficients = logistic_minimiser(np.stack(train.features), train.churn.to_numpy())
+    expected = 1 / (1 + np.exp(-coefficients[0] - np.stack(rows.features) @ coefficients[1:]))
+    assert rows.logistic_probability.tolist() == pytest.approx(expected, abs=1e-4)
+    settings = replace(DEFAULTS, measures_from="table")
+    for kind in ("logistic", "forest"):
+        assert pairwise_auc(test.churn, test[f"{kind}_probability"]) >= 0.87
+        loaded = load_model(spark, str(output / "train_remaining_columns" / "models"), kind, settings)
+        assert list(loaded.settings.features) == names
+
+
+def test_tuning_compares_both_kinds_and_saves_each_winner(spark, small_dir, output):
+    cells = queries.estimator_grid_search(spark, small_dir).orderBy("cell_no").toPandas()
+    linear, forest = (cells[cells.model_kind == kind] for kind in ("logistic", "forest"))
+    assert linear.c.tolist() == [0.0001, 0.01, 1, 100] and linear.smallest_leaf.isna().all() and forest.c.isna().all()
+    assert forest[["min_samples_split", "min_samples_leaf"]].to_numpy().tolist() == [[2, 1], [2, 20], [100, 1], [100, 20]]
+    assert forest[["smallest_split", "smallest_leaf"]].to_numpy().tolist() == [[2, 1], [40, 20], [100, 1], [100, 20]]
+    assert (cells.n_rows == len(complete_accounts(small_dir))).all() and (cells.mean_accuracy > 0.85).all()
+    for own in (linear, forest):
+        assert own.index[own.is_best].tolist() == [own.mean_accuracy.idxmax()]
+    folder = output / "estimator_grid_search"
+    assert names_in(folder / "models") == {"logistic", "forest"}
+    sizes = [np.add(tree["n_existing"], tree["n_attrited"]).min() for tree in saved_trees(spark, folder)]
+    assert min(sizes) == forest.min_samples_leaf[forest.is_best].item()
+
+
+@pytest.mark.parametrize("query", [queries.trained_forest_importance, queries.model_save_reload])
+def test_shallow_forests_do_not_depend_on_the_files(spark, small_dir, tmp_path, query):
+    table, folder = pq.read_table(f"{small_dir}/card_accounts.parquet"), tmp_path / "card_accounts.parquet"
+    folder.mkdir()
+    for part, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(len(table)), 6)):
+        pq.write_table(table.take(rows), folder / f"{part}.parquet")
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), query(spark, small_dir).toArrow())
+
 
 def test_transactions_drive_churn_and_rates_hardly_do(spark, medium_dir):
     ranking = queries.trained_forest_importance(spark, medium_dir).toPandas().set_index("feature")
@@ -228,3 +346,25 @@ def test_command_line_trains_on_csv_files_and_scores_them(spark, small_dir, tmp_
     assert scores.where("probability IS NOT NULL").count() == len(good_lines(small_dir, DEFAULTS))
     assert main(["query", "null_counts", small_dir]) == main(["list"]) == 0
     assert "n_missing" in capsys.readouterr().out
+
+
+def test_command_line_needs_no_list_of_measures(spark, tmp_path):
+    # Made-up members; those with few visits cancel.
+    records = [f'{"ab"[at % 2]},{at % 20},{at % 7}.5,"a\nnote",{"gone" if at % 20 < 6 else "here"}' for at in range(200)]
+    (tmp_path / "members.csv").write_text("\n".join(["Plan,Visits,Avg. fee,Note,Status", *records]))
+    (tmp_path / "members.toml").write_text(
+        'categories = ["Plan"]\nmeasures_from = "table"\ngrid.enabled = false\nforest.n_estimators = 5\n'
+        'target = { column = "Status", mapping = { gone = 1 } }\n'
+        'tuning = { folds = 2, logistic = "none", forest = { max_features = [1, "all"] } }\n'
+    )
+    options = [f"{tmp_path}/members.csv", "--settings", f"{tmp_path}/members.toml", "--output", str(tmp_path)]
+    for command in ("profile", "run", "tune", "score"):
+        assert main([command, *options, "--multi-line"]) == 0
+
+    def written(name):
+        return spark.read.parquet(str(tmp_path / "results" / name)).toPandas()
+
+    assert set(written("export_profile").query("statistic == 'r'").column_name) == {"Visits", "Avg. fee"}
+    assert set(written("feature_ranking").feature) == {"Visits", "Avg. fee", "Plan_churn"}
+    assert written("tuning").max_features.tolist() == ["1", "all"]
+    assert written("export_scores").prediction.sum() == 60
