@@ -1,25 +1,27 @@
-"""Fast encoding with a byte-level BPE tokenizer, by remembering the ids of the words already met.
+"""Fast encoding with a byte-level BPE tokenizer: a word is encoded once and then remembered.
 
-Such a tokenizer first splits a text by a fixed pattern, and no merge crosses those splits. The
-pattern always splits between a visible character and white space, and between a letter and a
-sentence mark. Texts are cut there, and only chunks not met before go to the tokenizer.
+Such a tokenizer first splits a text by a fixed pattern, and no merge crosses those splits. Texts are
+cut into chunks where the pattern is sure to split. A chunk that is one plain word needs only the
+tokenizer's merges, which are applied to all such words together; any other goes to the tokenizer.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stayline.llm import arrays
+from stayline.llm.merges import ABSORBED, Merges
 
-_MOST_REMEMBERED_BYTES = 48 * 2**20
-_ENTRY_BYTES = 130
-_SENTENCE_MARKS = ".,!?"
+# Latin, Greek or Cyrillic letters, after at most one space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωЀ-ҁ]+\z"
+_BRACKETED_TOKEN = re.compile(r"<\|[A-Za-z]+\|>")
+_MOST_REMEMBERED_BYTES = 8 * 2**20
 
 
 class ByteBpe:
@@ -32,62 +34,90 @@ class ByteBpe:
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _splits_by_pattern(json.loads(file))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        settings = json.loads(file)
+        self._byte_ids, self._merges = _byte_merges(settings["model"]) if _is_plain(settings) else (None, None)
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
+        if not self._merges:
+            return self._by_tokenizer(texts.cast(pa.large_binary()))
         data, bounds = arrays.flat_bytes(texts)
-        starts_chunk = _safe_cuts(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        starts_chunk = _safe_cuts(data)
         starts_chunk[bounds] = True
         cuts = np.flatnonzero(starts_chunk)
-        chunks = arrays.binary_column(data, cuts).dictionary_encode()
-        distinct = pa.array(self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_bounds = arrays.flat_bytes(distinct.take(chunks.indices))
+        n_known = len(self._known)
+        chunks = pa.concat_arrays([self._known, arrays.binary_column(data, cuts)]).dictionary_encode()
+        distinct_ids = pa.concat_arrays([self._known_ids, self._packed_ids(chunks.dictionary[n_known:])])
+        if chunks.dictionary.nbytes + distinct_ids.nbytes <= _MOST_REMEMBERED_BYTES:
+            self._known, self._known_ids = chunks.dictionary, distinct_ids
+        ids, id_bounds = arrays.flat_bytes(distinct_ids.take(chunks.indices[n_known:]))
         return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids_of(self, chunks: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 4096):
-            lot = missing[start : start + 4096]
-            texts = [chunk.decode(errors="replace") for chunk in chunks[lot]]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(encoded), np.uint32).tobytes()
-            ends = (4 * arrays.bounds_of(list(map(len, encoded)))).tolist()
-            for place, low, high in zip(lot, ends, ends[1:], strict=False):
-                found[place] = flat[low:high]
-            if self._known_bytes < _MOST_REMEMBERED_BYTES:
-                self._known.update((chunks[place], found[place]) for place in lot)
-                self._known_bytes += len(flat) + sum(map(len, texts)) + _ENTRY_BYTES * len(lot)
-        return found
-
-
-def _splits_by_pattern(settings: dict) -> bool:
-    splitter = settings.get("pre_tokenizer") or {}
-    spans_a_cut = re.compile(rf"[\s{_SENTENCE_MARKS}]").search
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as one binary value."""
+        is_word = pc.match_substring_regex(chunks.view(pa.large_string()), _PLAIN_WORD)
+        encoded = (self._by_merges(chunks.filter(is_word)), self._by_tokenizer(chunks.filter(pc.invert(is_word))))
+        words_first = pa.concat_arrays(arrays.binary_column(ids.view(np.uint8), 4 * ends) for ids, ends in encoded)
+        return words_first.take(pc.subtract(pc.rank(is_word, "descending"), 1))
+
+    def _by_merges(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = arrays.flat_bytes(words)
+        symbols = self._byte_ids.take(data)
+        self._merges.apply(symbols, bounds)
+        kept = np.flatnonzero(symbols != ABSORBED)
+        return symbols.take(kept).astype(np.uint32), np.searchsorted(kept, bounds)
+
+    def _by_tokenizer(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = (chunk.decode(errors="replace") for chunk in chunks.to_pylist())
+        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids = pa.array(encoded, pa.list_(pa.uint32()))
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+
+def _is_plain(settings: dict) -> bool:
+    """Whether the tokenizer does nothing but split by the usual pattern, merge bytes, and match ``<|tokens|>``."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
-        and not any(
-            spans_a_cut(token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]
+        and "merges" in model
+        and not any(map(model.get, options))
+        and all(
+            _BRACKETED_TOKEN.fullmatch(token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in settings.get("added_tokens", [])
         )
     )
 
 
+def _byte_merges(model: dict) -> tuple[np.ndarray | None, Merges | None]:
+    """The id of each byte, and the merges; None unless every byte has an id and every piece one merge."""
+    ids = model["vocab"]
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    pieces = {(ids[left], ids[right]): ids[left + right] for left, right in pairs}
+    # A visible byte is spelt by its own code point, and the others in their order from U+0100 on.
+    invisible = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    byte_ids = [ids.get(chr(256 + invisible.index(byte) if byte in invisible else byte)) for byte in range(256)]
+    if None in byte_ids or len(set(pieces.values())) < len(pairs):
+        return None, None
+    ranks = np.zeros(max(ids.values()) + 1, np.int64)
+    ranks[list(pieces.values())] = range(len(pieces))
+    return np.array(byte_ids), Merges(pieces, ranks)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position up to the end, whether the pattern is sure to split before it."""
     visible = (data > 0x20) & (data < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    space = (data == ord(" ")) | (data == ord("\n"))
-    mark = np.logical_or.reduce([data == ord(each) for each in _SENTENCE_MARKS])
+    ends_word = visible & ~letter & (data != ord("|"))
+    # No two-byte character from U+00C0 on is white space.
+    leads_two_bytes = (data >= 0xC3) & (data <= 0xDF)
+    visible[1:] |= leads_two_bytes[:-1]
+    newline = data == ord("\n")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & mark[1:])
+    cuts[1:-1] = (visible[:-1] & (newline | (data == ord(" ")))[1:]) | (letter[:-1] & ends_word[1:])
+    cuts[2:-1] |= visible[:-2] & newline[1:-1] & (letter | leads_two_bytes)[2:]
     return cuts

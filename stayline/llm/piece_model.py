@@ -1,31 +1,22 @@
 """A SentencePiece BPE vocabulary that encodes with merge dropout and decodes without loss.
 
-A text starts as single characters, with an agenda of the merges that neighbouring symbols offer.
-The best merge leaves the agenda, the leftmost among equals. It is skipped if a keyed hash of its
-place and piece falls below the dropout rate (Provilkov et al., "BPE-Dropout", 2020); otherwise it
-is made, and the new symbol's merges join the agenda.
-
 No merge crosses two characters that no piece has side by side, so the chunks between such
-characters have independent agendas. All short chunks of a batch take their steps together.
+characters have independent agendas.
 """
 
 from __future__ import annotations
 
-import heapq
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
 from stayline.llm import arrays
+from stayline.llm.merges import ABSORBED, Merges
 
 # How pieces spell a space.
 _SPACE_MARK = "▁"
-_ABSORBED = -1
-_LONGEST_SHORT_CHUNK = 96
-_LOT_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class PieceModel:
@@ -45,15 +36,14 @@ class PieceModel:
             if not (model.is_control(each) or model.is_unknown(each) or model.is_byte(each) or model.is_unused(each))
         }
 
-        self._merges = {
-            ids[piece[:cut]] * self._size + ids[piece[cut:]]: whole
+        pieces = {
+            (ids[piece[:cut]], ids[piece[cut:]]): whole
             for piece, whole in ids.items()
             for cut in range(1, len(piece))
             if piece[:cut] in ids and piece[cut:] in ids
         }
-        self._pairs, self._merged = pd.Index(list(self._merges)), np.array([*self._merges.values(), self._none])
-        self._rank = np.unique([-model.get_score(each) for each in range(self._size)], return_inverse=True)[1]
-        self._rank[self._none] = self._size
+        scores = np.array([model.get_score(each) for each in range(self._size)])
+        self._merges = Merges(pieces, np.unique(-scores, return_inverse=True)[1])
 
         alphabet = [piece for piece in ids if len(piece) == 1]
         self._letter_of_code = np.zeros(0x110000, np.int32)
@@ -74,22 +64,15 @@ class PieceModel:
         codes = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), np.uint32)
         letters = self._letter_of_code.take(codes)
         symbols = self._id_of_letter.take(letters)
-        lots = arrays.mixed(arrays.ranges(keys, lengths))
-        threshold = round(dropout * 2**32)
 
         continues = np.zeros(len(codes) + 1, bool)
         continues[1:-1] = self._joinable.take(letters[:-1] * len(self._joinable) + letters[1:])
         continues[arrays.bounds_of(lengths)] = False
-        cuts = np.flatnonzero(~continues)
-        starts, sizes = cuts[:-1], np.diff(cuts)
-        is_short = sizes <= _LONGEST_SHORT_CHUNK
-        self._merge_together(symbols, lots, starts[is_short], sizes[is_short], threshold)
-        for start, end in zip(starts[~is_short], cuts[1:][~is_short], strict=True):
-            symbols[start:end] = self._merge_by_heap(symbols[start:end].tolist(), lots[start:end].tolist(), threshold)
+        self._merges.apply(symbols, np.flatnonzero(~continues), arrays.mixed(arrays.ranges(keys, lengths)), dropout)
 
         is_unspelled = symbols == self._none
         unspelled = [chr(code).encode(errors="surrogateescape") for code in codes[is_unspelled].tolist()]
-        counts = (symbols != _ABSORBED).astype(np.int64)
+        counts = (symbols != ABSORBED).astype(np.int64)
         counts[is_unspelled] = list(map(len, unspelled))
         ids = np.repeat(symbols.astype(np.int32), counts)
         ids[ids == self._none] = self._byte_ids[np.frombuffer(b"".join(unspelled), np.uint8)]
@@ -101,68 +84,3 @@ class PieceModel:
         data, ends = arrays.flat_bytes(self._surfaces.take(known))
         prefix = self._prefix.encode()
         return [text.removeprefix(prefix) for text in arrays.binary_column(data, ends[bounds]).to_pylist()]
-
-    def _offered(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._merged.take(self._pairs.get_indexer(left * self._size + right))
-
-    def _merge_together(
-        self, symbols: np.ndarray, lots: np.ndarray, starts: np.ndarray, sizes: np.ndarray, threshold: int
-    ) -> None:
-        """Work off many agendas in place, one merge of each per round."""
-        places = arrays.ranges(starts, sizes)
-        agenda = np.full(len(symbols), self._none)
-        agenda[:-1] = self._offered(symbols[:-1], symbols[1:])
-        agenda[starts + sizes - 1] = self._none
-        urgency = self._rank << 32
-        while len(sizes):
-            bounds = arrays.bounds_of(sizes)
-            best = np.minimum.reduceat(urgency.take(agenda.take(places)) | np.arange(len(places)), bounds[:-1])
-            is_open = best < urgency[self._none]
-            chunk = np.flatnonzero(is_open)
-            at = best.take(chunk) & (2**32 - 1)
-            left = places.take(at)
-            piece = agenda.take(left)
-            agenda[left] = self._none
-
-            made = np.flatnonzero(_draw(lots.take(left), piece.view(np.uint64)) >= threshold)
-            chunk, at, left, piece = chunk.take(made), at.take(made), left.take(made), piece.take(made)
-            symbols[left], symbols[places.take(at + 1)] = piece, _ABSORBED
-            inner = np.flatnonzero(at > bounds.take(chunk))
-            before = places.take(at.take(inner) - 1)
-            agenda[before] = self._offered(symbols.take(before), piece.take(inner))
-            inner = np.flatnonzero(at + 2 < bounds.take(chunk + 1))
-            agenda[left.take(inner)] = self._offered(piece.take(inner), symbols.take(places.take(at.take(inner) + 2)))
-
-            stays = np.repeat(is_open, sizes)
-            stays[at + 1] = False
-            sizes[chunk] -= 1
-            places, sizes = places[stays], sizes[is_open]
-
-    def _merge_by_heap(self, symbols: list[int], lots: list[int], threshold: int) -> list[int]:
-        """Work off the agenda of one long chunk, which would take as many rounds as it has characters."""
-        previous, following, agenda = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1)), []
-
-        def offered(left: int) -> int | None:
-            has_pair = left >= 0 and symbols[left] != _ABSORBED and following[left] < len(symbols)
-            return self._merges.get(symbols[left] * self._size + symbols[following[left]]) if has_pair else None
-
-        def enqueue(left: int) -> None:
-            if (piece := offered(left)) is not None:
-                heapq.heappush(agenda, (self._rank.item(piece), left, piece))
-
-        for left in range(len(symbols)):
-            enqueue(left)
-        while agenda:
-            _, left, piece = heapq.heappop(agenda)
-            if offered(left) == piece and _draw(lots[left], piece) >= threshold:
-                right = following[left]
-                symbols[left], symbols[right] = piece, _ABSORBED
-                following[left], previous[following[right]] = following[right], left
-                enqueue(previous[left])
-                enqueue(left)
-        return symbols
-
-
-def _draw(lot, piece):
-    """A merge's 32-bit hash, from the lot of its place and its piece; for integers and uint64 arrays alike."""
-    return ((lot ^ piece) * _LOT_MULTIPLIER >> 32) & (2**32 - 1)
