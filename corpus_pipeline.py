@@ -7,11 +7,14 @@ count as empty, null and repeated ids are allowed, and an empty table stays empt
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm import exact_dedup, quality, queries, simhash, suffix_dedup
-from stayline.plans.workspace import job_folder
+from stayline.plans.workspace import OUTPUT_SETTING, job_folder
+from stayline.session import open_session
 from stayline.sources.tables import write_table
 
 
@@ -57,3 +60,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py DATA_DIR OUTPUT_DIR")
+    run(open_session(settings={OUTPUT_SETTING: sys.argv[2]}), sys.argv[1]).show()

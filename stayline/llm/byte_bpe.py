@@ -79,6 +79,7 @@ def _is_plain(settings: dict) -> bool:
     """Whether the tokenizer does nothing but split by the usual pattern, merge bytes, and match ``<|tokens|>``."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    token_options = ("lstrip", "rstrip", "single_word")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -87,7 +88,7 @@ def _is_plain(settings: dict) -> bool:
         and "merges" in model
         and not any(map(model.get, options))
         and all(
-            _BRACKETED_TOKEN.fullmatch(token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            _BRACKETED_TOKEN.fullmatch(token["content"]) and not any(map(token.get, token_options))
             for token in settings.get("added_tokens", [])
         )
     )

@@ -61,7 +61,7 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
-    """``digest``, ``keep_id`` and ``group_size`` of every repeated digest in over ``1 / (counters + 1)`` of the rows."""
+    """Each repeated ``digest`` in over ``1 / (counters + 1)`` of the rows, with ``keep_id`` and ``group_size``."""
     if not 1 <= counters <= MOST_COUNTERS:
         raise ValueError(f"counters must lie between 1 and {MOST_COUNTERS}")
     schema = "digest binary, weight long, undercount long"

@@ -31,12 +31,15 @@ _PIECES = (
 )
 
 
-def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
     """Cut the documents' ids, each followed by ``end_id``, into the pieces of gapless sequences.
 
     A piece has ``doc_id``, ``start`` and ``length`` within its document of ``doc_tokens`` ids,
     ``sequence_id`` and ``offset`` within that sequence, the document's ``curve_key``, and its ``ids``
-    as little-endian unsigned 32-bit numbers. Sequences count from 0 along the curve.
+    as little-endian unsigned 32-bit numbers. Sequences count from 0 along the curve. The result reads
+    the tokenized documents from a new table in the shared folder.
 
     A null or empty text is ``end_id`` alone, and a long one spans several sequences. Ties on the
     curve go by id, nulls first, then by a hash of the text. Every row is packed, repeated ones too.

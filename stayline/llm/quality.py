@@ -80,9 +80,11 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
     def score(batch: pa.RecordBatch) -> list:
         features, bounds = describe_passages(batch["text"])
         scores, attention = model.predict(features, bounds)
-        return [batch["doc_id"], scores.round(_DECIMALS), pa.ListArray.from_arrays(bounds, attention.astype(np.float32))]
+        by_text = pa.ListArray.from_arrays(bounds, attention.astype(np.float32))
+        return [batch["doc_id"], scores.round(_DECIMALS), by_text]
 
-    return map_batches(texts_of(docs).select("doc_id", "text"), score, "doc_id long, score double, attention array<float>")
+    texts = texts_of(docs).select("doc_id", "text")
+    return map_batches(texts, score, "doc_id long, score double, attention array<float>")
 
 
 def drop_low_quality(docs: DataFrame, model: GatedAttention, threshold: float = THRESHOLD) -> DataFrame:

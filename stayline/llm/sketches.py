@@ -31,8 +31,8 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
 
     def hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        shingled = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
-        return F.when(F.size(words) > 0, rescaled(shingled, scale)).otherwise(F.array())
+        each = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
+        return F.when(F.size(words) > 0, rescaled(each, scale)).otherwise(F.array())
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]"), "")
     return F.sort_array(F.array_distinct(_computed_once(words, hashes)))
@@ -55,7 +55,8 @@ def containment(part: Column, whole: Column) -> Column:
 
 def resemblance(one: Column, other: Column) -> Column:
     """The estimated share of both texts' shingles that they have in common; 1 if both sketches are empty."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))), F.lit(1.0))
+    common = F.size(F.array_intersect(one, other))
+    return F.coalesce(F.try_divide(common, F.size(one) + F.size(other) - common), F.lit(1.0))
 
 
 def as_hex(hashes: Column) -> Column:

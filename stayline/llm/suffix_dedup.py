@@ -67,7 +67,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, most_segm
     """
     rows = _with_spans(docs, window, most_segments).withColumn("kept", _without(F.col("text"), F.col("spans")))
     n_bytes = F.length("text").cast("long")
-    return rows.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"), "spans", "kept")
+    n_removed = n_bytes - F.length("kept")
+    return rows.select("doc_id", n_bytes.alias("n_bytes"), n_removed.alias("n_removed"), "spans", "kept")
 
 
 def drop_repeated_text(docs: DataFrame, window: int = WINDOW_BYTES, most_segments: int = MOST_SEGMENTS) -> DataFrame:
@@ -89,7 +90,8 @@ def drop_repeated_text(docs: DataFrame, window: int = WINDOW_BYTES, most_segment
         spans, lambda span: _span(whole_character(span["start"], -1), whole_character(span["end"], 1))
     )
     cut = F.when(F.size(spans) > 0, _without(text, widened).cast("string")).otherwise(F.col("row.text"))
-    return _with_spans(docs, window, most_segments).select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+    rows = _with_spans(docs, window, most_segments)
+    return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 
 def _with_spans(docs: DataFrame, window: int, most_segments: int) -> DataFrame:
@@ -168,7 +170,8 @@ def _merged_repeats(segments: DataFrame, window: int) -> DataFrame:
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_lots(batches):
             windows = _indexed_windows(batch, window)
-            rows, first, last = _first_and_last(windows.segment[windows.is_repeated], windows.start[windows.is_repeated])
+            repeated = windows.is_repeated
+            rows, first, last = _first_and_last(windows.segment[repeated], windows.start[repeated])
             yield as_batch([*(batch[name].take(rows) for name in _SEGMENT), first, last, *[pa.nulls(len(rows))] * 2])
             anchors, meetings, packed = _to_swap(batch, windows, window)
             yield as_batch([anchors, *[pa.nulls(len(anchors))] * 3, meetings, packed])
@@ -274,8 +277,8 @@ def _span(start: Column, end: Column) -> Column:
 
 def _united(spans: Column) -> Column:
     """Unite spans that overlap or touch. Their starts and their ends must both rise."""
-    opening = F.filter(spans, lambda span, place: (place == 0) | (F.get(spans, place - 1)["end"] < span["start"]))
-    closing = F.filter(spans, lambda span, place: F.coalesce(span["end"] < F.get(spans, place + 1)["start"], F.lit(True)))
+    opening = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1)["end"] < span["start"]))
+    closing = F.filter(spans, lambda span, at: F.coalesce(span["end"] < F.get(spans, at + 1)["start"], F.lit(True)))
     return F.zip_with(opening, closing, lambda first, last: _span(first["start"], last["end"]))
 
 

@@ -5,9 +5,9 @@
 writes for the loss. Each closes with ``{% end... %}``; a dash inside a tag strips the white space beside it.
 
 Expressions have literals, the template's constants, ``message.role``, ``message.content``,
-``loop.index``, ``index0``, ``first``, ``last`` and ``length``, ``+ - %``, comparisons, ``in``, ``and``, ``or``, ``not``,
-``a if b else c`` and a few string methods. They are translated into this module's own tree and never
-handed to Python to run, so a template can reach nothing else, and its work is linear in the turns.
+``loop.index``, ``index0``, ``first``, ``last`` and ``length``, ``+ - %``, comparisons, ``in``, ``and``, ``or``,
+``not``, ``a if b else c`` and a few string methods. They are translated into this module's own tree and
+never handed to Python to run, so a template can reach nothing else, and its work is linear in the turns.
 """
 
 from __future__ import annotations
@@ -46,6 +46,15 @@ class Choice:
     otherwise: Expression
 
 
+@dataclass(frozen=True)
+class Connective:
+    """``or`` if it ``stops_at`` a true left side, ``and`` if at a false one."""
+
+    stops_at: bool
+    left: Expression
+    right: Expression
+
+
 @dataclass(frozen=True)
 class Write:
     value: Expression
@@ -68,7 +77,7 @@ class EachTurn:
     body: Block
 
 
-Expression = Constant | Variable | Apply | Choice
+Expression = Constant | Variable | Apply | Choice | Connective
 Statement = Write | Branch | Generation | EachTurn
 Block = tuple[Statement, ...]
 Scope = Mapping[str, object]
@@ -224,8 +233,8 @@ def _parse_expression(text: str, turn: str | None) -> Expression:
             case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in _OPERATORS:
                 return Apply(_OPERATORS[type(sign)], (translate(left), translate(right)))
             case ast.BoolOp(sign, [first, *others]):
-                first, rest = translate(first), translate(ast.BoolOp(sign, others) if others[1:] else others[0])
-                return Choice(first, rest, first) if isinstance(sign, ast.And) else Choice(first, first, rest)
+                rest = ast.BoolOp(sign, others) if others[1:] else others[0]
+                return Connective(isinstance(sign, ast.Or), translate(first), translate(rest))
             case ast.IfExp(condition, chosen, otherwise):
                 return Choice(translate(condition), translate(chosen), translate(otherwise))
             case ast.Call(ast.Attribute(owner, name), arguments, []) if name in _METHODS:
@@ -275,6 +284,11 @@ def _fold_expression(expression: Expression, constants: Scope) -> Expression:
             if isinstance(condition, Constant):
                 return _fold_expression(chosen if condition.value else otherwise, constants)
             return Choice(condition, _fold_expression(chosen, constants), _fold_expression(otherwise, constants))
+        case Connective(stops_at, left, right):
+            left = _fold_expression(left, constants)
+            if isinstance(left, Constant):
+                return left if bool(left.value) == stops_at else _fold_expression(right, constants)
+            return Connective(stops_at, left, _fold_expression(right, constants))
         case Apply(function, arguments):
             arguments = tuple(_fold_expression(each, constants) for each in arguments)
             if not all(isinstance(each, Constant) for each in arguments):
@@ -323,6 +337,9 @@ def _expression_closure(expression: Expression) -> Callable[[Scope], object]:
         case Choice(condition, chosen, otherwise):
             holds, first, second = map(_expression_closure, (condition, chosen, otherwise))
             return lambda scope: first(scope) if holds(scope) else second(scope)
+        case Connective(stops_at, left, right):
+            first, second = _expression_closure(left), _expression_closure(right)
+            return lambda scope: found if bool(found := first(scope)) == stops_at else second(scope)
         case Apply(function, arguments):
             computes = [_expression_closure(each) for each in arguments]
             return lambda scope: function(*(compute(scope) for compute in computes))

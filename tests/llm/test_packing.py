@@ -16,7 +16,7 @@ from stayline.llm.byte_bpe import ByteBpe
 from stayline.llm.documents import vocabulary_path
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "it", "'s", "'", ".", ",", "!", "7", "é", "×", "日"]
+FRAGMENTS = [*" \n\t\xa0\u2003\x85a'.,!|7é×ω日", "  ", "it", "'s", "<|endoftext|>", "internationalisation" * 6]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def assert_gapless(pieces, size):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "|", "ω", "internationalisation" * 6])).map("".join) | st.text(), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_chunks_give_the_tokenizers_ids(encoder, ids_of, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))

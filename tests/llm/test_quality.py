@@ -42,7 +42,8 @@ def test_attention_finds_the_one_bad_passage_at_the_end_of_a_text(spark):
 
 
 def test_odd_rows_and_labels(spark):
-    labels = labels_of(spark, [(901, 0), (902, 0), (906, 1), (906, 1), (907, 1), (904, None), (905, 7), (None, 1), (5, 0)])
+    unusable = [(904, None), (905, 7), (None, 1), (5, 0), (909, 0), (909, 1)]
+    labels = labels_of(spark, [(901, 0), (902, 0), (906, 1), (906, 1), (907, 1), *unusable])
     docs = documents(spark, ODD_ROWS)
     model = quality.fit_quality(docs, labels)
     scores = quality.score_quality(docs, model).drop("attention").collect()
@@ -54,7 +55,8 @@ def test_odd_rows_and_labels(spark):
     numbered = quality.score_quality(documents(spark, [(at, row[1]) for at, row in enumerate(ODD_ROWS)], 1), refitted)
     by_place = dict(numbered.drop("attention").collect())
     assert bag((ODD_ROWS[at][0], score) for at, score in by_place.items()) == bag(scores)
-    assert_keeps(quality.drop_low_quality(docs, model), [ODD_ROWS[at] for at, score in by_place.items() if score >= 0.7])
+    good = [ODD_ROWS[at] for at, score in by_place.items() if score >= 0.7]
+    assert_keeps(quality.drop_low_quality(docs, model), good)
 
 
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):

@@ -33,10 +33,8 @@ def test_near_copies_and_odd_rows(spark, as_if_large):
 def test_every_plan_finds_exactly_the_close_pairs(spark, distance, probe_cost):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(20)]
-    values = {
-        centres[max(0, draw.randrange(-20, 20))] ^ sum({1 << draw.randrange(0, 64, 3) for _ in range(draw.randrange(6))})
-        for _ in range(600)
-    }
+    flips = (sum({1 << draw.randrange(0, 64, 3) for _ in range(draw.randrange(6))}) for _ in range(600))
+    values = {centres[max(0, draw.randrange(-20, 20))] ^ own for own in flips}
     rows = [(node, value - (value >> 63 << 64)) for node, value in enumerate(values)]
     found = hamming.close_pairs(local_frame(spark, rows, "node long, fingerprint long"), distance, probe_cost)
     assert set(found.collect()) == brute_force.close_pairs(dict(enumerate(values)), distance)

@@ -26,7 +26,7 @@ def test_passages_at_every_alignment_and_odd_rows(spark, as_if_large):
             passage = prose(f"{shift} {length}", length)
             rows.append((first_id + shift, f"{prose(first_id + shift, shift)} {passage}"))
             rows.append((first_id + 50 + shift, f"{passage.replace(' ', chr(10) + ' ')} {prose(-shift - 1, 7)}"))
-        rows.append((200 + shift, f"{prose(200 + shift, shift % 3)} {prose('boilerplate', 80)} {prose(300 + shift, 9)}"))
+        rows.append((200 + shift, f"{prose(200 + shift, shift % 3)} {prose('common', 80)} {prose(300 + shift, 9)}"))
     rows += [(400, "la " * 300), (401, "la " * 60), (402, f"{prose('twice', 60)} " * 2), (403, prose("no id", 100))]
 
     found = check(spark, rows, 50)
