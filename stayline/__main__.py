@@ -80,7 +80,8 @@ def _on_exports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     if arguments.command == "check":
         return check_files(lines, settings)
     if arguments.command == "score":
-        return imports.score_exports(lines, load_model(spark, settings.models_dir, arguments.model, settings), settings)
+        saved = load_model(spark, settings.models_dir, arguments.model, settings)
+        return imports.score_exports(lines, saved, saved.settings)
     return (runs.study_run if arguments.command == "study" else runs.churn_run)(lines, settings)
 
 

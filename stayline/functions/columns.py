@@ -60,6 +60,12 @@ def as_double(name: str) -> Column:
     return F.expr(f"double({quoted(name)}) AS {quoted(name)}")
 
 
+def numbered_doubles(names: Iterable[str]) -> list[Column]:
+    """The columns as doubles named ``_x0``, ``_x1`` and so on, for Arrow tasks, which take no dots in names."""
+    # Not plain aliases: Catalyst multiplies a condition on many columns by each alias of them.
+    return [F.expr(f"double({quoted(name)}) + 0D AS _x{at}") for at, name in enumerate(names)]
+
+
 def finite_double(name: str) -> Column:
     """The column as a double, with NaN and infinities turned into null."""
     return F.expr(f"if({is_finite_sql(name)}, double({quoted(name)}), NULL) AS {quoted(name)}")

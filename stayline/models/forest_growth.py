@@ -79,8 +79,8 @@ def grow_forests(
             tables.append(_grown(planted(math.ceil(len(trees) / tasks), splits.roots(trees, n_rows)), rows.blocks))
         else:
             for some in (trees[start : start + _TREES_PER_WAVE] for start in trees[::_TREES_PER_WAVE]):
-                described = (rows.digest, rows.features, rows.seed, held_out_fold, forest, model_id, first_tree_id, some)
-                path = f"{folder}/{hashlib.sha256(repr(described).encode()).hexdigest()[:16]}"
+                name = (rows.digest, rows.features, rows.seed, held_out_fold, forest, model_id, first_tree_id, some)
+                path = f"{folder}/{hashlib.sha256(repr(name).encode()).hexdigest()[:16]}"
                 if files.is_complete(spark, path):
                     log.info("reusing trees %d to %d", some[0], some[-1])
                 else:
@@ -162,7 +162,9 @@ class _Wave:
             low, high = np.minimum(low, own_low), np.maximum(high, own_high)
         yield pa.record_batch({"place": np.arange(tried.size), "low": low, "high": high})
 
-    def count(self, nodes: np.ndarray, ranges: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(
+        self, nodes: np.ndarray, ranges: np.ndarray, blocks: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """One partition's part of the histograms of ``nodes``."""
         tried, zoomed = splits.tried_features(nodes, self.rules), splits.is_zoomed(nodes, self.rules)
         totals = np.zeros((2, tried.size * self.rules.bins), np.int64)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from stayline.functions.columns import constant, quoted
+from stayline.functions.columns import constant, numbered_doubles, quoted
 from stayline.models.tree_shap import add_shap
 from stayline.models.trees import Tree, leaf_values, trees_of
 from stayline.plans.joins import broadcast_limit
@@ -204,12 +204,13 @@ class Forests:
         ``keep`` must start with a unique id. If it includes ``model_id``, a row meets that forest only.
         ``n_rows`` saves counting the rows.
         """
-        task = _Task(list(keep), list(self.features), list(outputs), kernel)
-        features = (f"double({quoted(name)}) AS _x{at}" for at, name in enumerate(self.features))
-        inputs = rows.selectExpr(*map(quoted, keep), *features)
-        types = {name: inputs.schema[name].dataType for name in keep} | {"model_id": LongType()}
-        keys, figures = list(map(quoted, types)), list(map(quoted, outputs))
-        types |= {"_trees": LongType()} | dict.fromkeys(outputs, DoubleType())
+        kept = {name: name if name == "model_id" else f"_k{at}" for at, name in enumerate(keep)}
+        figures = {name: f"_y{at}" for at, name in enumerate(outputs)}
+        task = _Task(list(kept.values()), list(self.features), list(figures.values()), kernel)
+        renamed = (F.col(quoted(name)).alias(inside) for name, inside in kept.items())
+        inputs = rows.select(*renamed, *numbered_doubles(self.features))
+        keys = {inside: inputs.schema[inside].dataType for inside in task.keep} | {"model_id": LongType()}
+        types = keys | {"_trees": LongType()} | dict.fromkeys(task.outputs, DoubleType())
         schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
 
         if self._is_small:
@@ -220,8 +221,11 @@ class Forests:
                 n_rows = inputs.count()
             blocks = max(1, math.ceil(n_rows / BLOCK_ROWS))
             parts = self._by_cogroup(inputs, task, schema, blocks, self._shard_count(blocks, shard_nodes))
-            sums = parts.groupBy(keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in ["_trees", *figures]))
-        return sums.selectExpr(*keys, *(f"{name} / _trees AS {name}" for name in figures))
+            sums = parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ["_trees", *task.outputs]))
+        return sums.selectExpr(
+            *(f"{inside} AS {quoted(name)}" for name, inside in (kept | {"model_id": "model_id"}).items()),
+            *(f"{inside} / _trees AS {quoted(name)}" for name, inside in figures.items()),
+        )
 
     @cached_property
     def _nodes(self) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.errors import UnfitData
-from stayline.functions.columns import all_finite, as_double, constant, number, quoted
+from stayline.functions.columns import all_finite, constant, number, numbered_doubles, quoted
 from stayline.models.newton import NewtonSearch
 from stayline.models.training_rows import ClassCounts, labelled_vectors
 from stayline.operators.roc import as_scores, roc_auc
@@ -66,7 +66,7 @@ def fit_logistic(
     # Spark ML stops near the minimum, but with an arbitrary division of weight among collinear
     # features, which would show in rankings and SHAP values. A few Newton steps settle that.
     search = NewtonSearch.from_coefficients(np.r_[fitted.intercept, fitted.coefficients.toArray()])
-    values = rows.select(*map(as_double, [label, *features]))
+    values = rows.select(numbered_doubles([label, *features]))
     for _ in range(max(1, settings.max_iterations - fitted.summary.totalIterations)):
         search = search.advanced(_summed(values, search.terms), settings.c)
         if search.is_done:
@@ -151,11 +151,11 @@ def fold_accuracies(
 
     All these models take their Newton steps in the same passes, about a dozen however many they are.
     """
-    values = pinned(folded.select(*map(as_double, ["fold", label, *features])))
-    means = np.array(values.agg(*(F.avg(quoted(name)) for name in (label, *features))).first())
+    values = pinned(folded.select(numbered_doubles(["fold", label, *features])))
+    means = np.array(values.agg(*map(F.avg, values.columns[1:])).first())
     searches = {(cell, fold): NewtonSearch.from_means(means) for cell in cells for fold in range(folds)}
     for step in range(max(cell.max_iterations for cell in cells)):
-        active = {key: search for key, search in searches.items() if not search.is_done and step < key[0].max_iterations}
+        active = {key: own for key, own in searches.items() if not own.is_done and step < key[0].max_iterations}
         if not active:
             break
         sums = np.split(_summed(values, partial(_training_terms, active)), len(active))

@@ -30,7 +30,8 @@ def profile_files(lines: DataFrame) -> DataFrame:
     schemas = pinned(file_schemas(lines))
     # NaN stands for a present text, so that one array tells missing values, texts and numbers apart.
     values = F.expr("zip_with(cells, types, (text, type) -> if(type = 'string' AND text IS NOT NULL, 'NaN', text))")
-    rows = pinned(accepted_lines(lines, schemas).select("line_id", "file_name", values.cast("array<double>").alias("values")))
+    values = values.cast("array<double>").alias("values")
+    rows = pinned(accepted_lines(lines, schemas).select("line_id", "file_name", values))
     cells = rows.select("file_name", F.posexplode("values").alias("column_no", "value"))
     columns = pinned(
         cells.groupBy(_COLUMN).agg(
@@ -58,7 +59,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
 
 
 def _pair_moments(rows: DataFrame, numeric: DataFrame) -> DataFrame:
-    """For each two numeric columns of a file, over the lines that have both: ``r``, and the first's moments in units."""
+    """Per file and pair of numeric columns, over the lines with both: ``r``, and the first's moments in its unit."""
     by_file = numeric.groupBy("file_name").agg(F.collect_list(F.struct("column_no", "unit")).alias("numeric"))
     x, y = (f"values[{side}.column_no] / {side}.unit" for side in ("one", "other"))
     r = "greatest(-1, least(1, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
@@ -100,8 +101,5 @@ def _quartile_name(share: float) -> str:
 
 
 def _long_form(columns: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
-    each = [
-        F.struct(F.lit(name).alias("statistic"), F.lit(-1).alias("other_column_no"), value.cast("double").alias("value"))
-        for name, value in statistics.items()
-    ]
-    return columns.select(*_COLUMN, F.inline(F.array(*each)))
+    each = [F.struct(F.lit(name), F.lit(-1), value.cast("double").alias("value")) for name, value in statistics.items()]
+    return columns.select(*_COLUMN, F.inline(F.array(*each)).alias("statistic", "other_column_no", "value"))

@@ -121,14 +121,14 @@ def train_remaining_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluation.write_feature_ranking({linear.kind: linear, forest.kind: forest}, settings)
 
     keep = ["account", "churn", "is_test", *settings.features]
-    scored = linear.score(prepared.rows, keep).selectExpr(*keep, "probability_1 AS logistic_probability")
-    return forest.score(scored, scored.columns).select(
+    scored = forest.score(prepared.rows, keep).selectExpr(*keep, "probability_1 AS forest_probability")
+    return linear.score(scored, scored.columns).select(
         F.col("account").alias("row_id"),
         "churn",
         "is_test",
         F.array(*settings.features).alias("features"),
-        "logistic_probability",
-        F.col("probability_1").alias("forest_probability"),
+        F.col("probability_1").alias("logistic_probability"),
+        "forest_probability",
     )
 
 

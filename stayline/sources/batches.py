@@ -138,7 +138,7 @@ class KeyedTable:
 
     def _manifest(self, before: int) -> _Manifest:
         if before == 0:
-            buckets = self._spark.conf.get(BUCKETS_SETTING, None) or self._spark.conf.get("spark.sql.shuffle.partitions")
+            buckets = self._spark.conf.get(BUCKETS_SETTING, self._spark.conf.get("spark.sql.shuffle.partitions"))
             return _Manifest([[] for _ in range(int(buckets))])
         note = files.read_note(self._spark, self._manifest_path(before - 1))
         if note is None:

@@ -84,8 +84,8 @@ class ExportImport(StreamJob):
 
     def _last_line_id(self, before: int) -> int:
         """The highest id so far, which is in the latest batch that had any line."""
-        latest = (self.files.rows_of([batch]).agg(F.max("last_line_id")).first()[0] for batch in reversed(range(before)))
-        return next(filter(None, latest), 0)
+        earlier = (self.files.rows_of([batch]) for batch in reversed(range(before)))
+        return next(filter(None, (own.agg(F.max("last_line_id")).first()[0] for own in earlier)), 0)
 
     def result(self) -> DataFrame:
         """Per file: its good and rejected lines, and the good ones that are leavers or complete."""

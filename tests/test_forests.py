@@ -24,7 +24,7 @@ from stayline.plans.small import local_frame
 from stayline.settings import ForestGrid, ForestSettings, LogisticSettings, RunSettings, varied
 from stayline.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_table, physical_plan
+from tests.support import physical_plan
 
 FEATURES = ["a", "b", "c", "d", "e"]
 SETTINGS = RunSettings(
@@ -274,7 +274,8 @@ def test_scores_and_shap_values_match_brute_force(spark, configure, monkeypatch,
 def test_a_large_forest_reads_the_rows_once_and_is_never_collected(spark, rows, configure, monkeypatch, tmp_path):
     configure({"spark.stayline.broadcastBytes": "0"})
     rows.write.parquet(str(tmp_path / "rows"))
-    forest = as_forests(spark, [brute_force.random_tree(np.random.default_rng(at), FEATURES, 6, at, 0) for at in range(40)])
+    random = np.random.default_rng(4)
+    forest = as_forests(spark, [brute_force.random_tree(random, FEATURES, 6, at, 0) for at in range(40)])
     monkeypatch.setattr(Forests, "_broadcast", None)
     monkeypatch.setattr(forests, "BLOCK_ROWS", 10)
     stored = spark.read.parquet(str(tmp_path / "rows"))
@@ -347,7 +348,8 @@ def test_a_search_over_any_parameters_reports_each_cells_smallest_nodes(rows, tm
 def test_a_logistic_search_equals_fitting_each_fold_on_its_own(rows):
     settings = replace(SETTINGS, measures=("a", "b", "c"))
     folds = search.Folds.of(rows, settings, 3)
-    usual, penalised = search.search_logistic(folds, [LogisticSettings(), LogisticSettings(1e-9)], settings).fold_accuracies
+    cells = [LogisticSettings(), LogisticSettings(1e-9)]
+    usual, penalised = search.search_logistic(folds, cells, settings).fold_accuracies
     data = folds.rows.toPandas()
     for fold in range(3):
         train, test = data[data.fold != fold], data[data.fold == fold]

@@ -179,7 +179,8 @@ def test_trained_forest_shap_explains_the_test_rows_under_the_best_forest(spark,
     totals = rows.base_value + rows.filter(like="shap_").sum(axis=1)
     assert totals.tolist() == pytest.approx(rows.probability.tolist(), abs=1e-9)
 
-    trees, best = saved_trees(spark, folder), spark.read.parquet(f"{folder}/results/grid_search").where("is_best").first()
+    trees = saved_trees(spark, folder)
+    best = spark.read.parquet(f"{folder}/results/grid_search").where("is_best").first()
     assert [tree["criterion"] for tree in trees] == [best.criterion] * best.n_estimators
     for row in rows.merge(complete_accounts(small_dir)).head(10).to_dict("records"):
         assert row["probability"] == pytest.approx(forest_probability(trees, row), abs=1e-9)
@@ -211,7 +212,8 @@ def test_a_published_forest_is_fully_grown_on_as_many_draws_as_rows(spark, small
 
 
 def test_every_remaining_numeric_column_is_a_feature(spark, medium_dir, output, caplog):
-    rows = queries.train_remaining_columns(spark, medium_dir).toPandas().merge(complete_accounts(medium_dir), how="outer")
+    rows = queries.train_remaining_columns(spark, medium_dir).toPandas()
+    rows = rows.merge(complete_accounts(medium_dir), how="outer")
     names = ["row_id", "customer_id", *FEATURES]
     assert rows.is_test.isna().equals(rows.customer_id.isna())
     rows = rows.dropna(subset="customer_id").astype({"is_test": bool})
@@ -232,8 +234,8 @@ def test_tuning_compares_both_kinds_and_saves_each_winner(spark, small_dir, outp
     cells = queries.estimator_grid_search(spark, small_dir).orderBy("cell_no").toPandas()
     linear, forest = (cells[cells.model_kind == kind] for kind in ("logistic", "forest"))
     assert linear.c.tolist() == [0.0001, 0.01, 1, 100] and linear.smallest_leaf.isna().all() and forest.c.isna().all()
-    assert forest[["min_samples_split", "min_samples_leaf"]].to_numpy().tolist() == [[2, 1], [2, 20], [100, 1], [100, 20]]
-    assert forest[["smallest_split", "smallest_leaf"]].to_numpy().tolist() == [[2, 1], [40, 20], [100, 1], [100, 20]]
+    assert forest.filter(like="min_samples").to_numpy().tolist() == [[2, 1], [2, 20], [100, 1], [100, 20]]
+    assert forest.filter(like="smallest").to_numpy().tolist() == [[2, 1], [40, 20], [100, 1], [100, 20]]
     assert (cells.n_rows == len(complete_accounts(small_dir))).all() and (cells.mean_accuracy > 0.85).all()
     for own in (linear, forest):
         assert own.index[own.is_best].tolist() == [own.mean_accuracy.idxmax()]
@@ -350,7 +352,7 @@ def test_command_line_trains_on_csv_files_and_scores_them(spark, small_dir, tmp_
 
 def test_command_line_needs_no_list_of_measures(spark, tmp_path):
     # Made-up members; those with few visits cancel.
-    records = [f'{"ab"[at % 2]},{at % 20},{at % 7}.5,"a\nnote",{"gone" if at % 20 < 6 else "here"}' for at in range(200)]
+    records = [f'{"ab"[at % 2]},{at % 20},{at % 7}.5,"a\nb",{"gone" if at % 20 < 6 else "here"}' for at in range(200)]
     (tmp_path / "members.csv").write_text("\n".join(["Plan,Visits,Avg. fee,Note,Status", *records]))
     (tmp_path / "members.toml").write_text(
         'categories = ["Plan"]\nmeasures_from = "table"\ngrid.enabled = false\nforest.n_estimators = 5\n'
