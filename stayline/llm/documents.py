@@ -46,6 +46,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def each_once(texts: DataFrame) -> DataFrame:
+    """One row for each ``KEY``. Repeats go before the shuffle, which a following join by ``KEY`` shares."""
+    return texts.dropDuplicates(KEY)
+
+
 def map_batches(
     frame: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm import arrays
-from stayline.llm.documents import KEY, map_batches, texts_of
+from stayline.llm.documents import KEY, each_once, map_batches, texts_of
 from stayline.plans.scratch import scratch_tables
 from stayline.plans.workspace import pinned
 
@@ -72,7 +72,7 @@ def remove_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
         runs = runs.withColumn("block", F.col("last") - F.col("last") % block)
         hits = stage(_probe(runs, stage(_block_index(runs))))
         chains = stage(_chains(hits.where("NOT crowded"), lengths))
-        asked = ordered.join(_requests(chains, hits.where("crowded"), lengths), KEY)
+        asked = each_once(ordered).join(_requests(chains, hits.where("crowded"), lengths), KEY)
         excerpts = stage(map_batches(asked, partial(_excerpts, lengths), _EXCERPTS))
 
         windows = excerpts.where("crowded")

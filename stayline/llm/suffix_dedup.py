@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm import arrays, burrows_wheeler
-from stayline.llm.documents import KEY, batch_maker, map_batches, texts_of
+from stayline.llm.documents import KEY, batch_maker, each_once, map_batches, texts_of
 from stayline.plans.scratch import scratch_tables
 from stayline.plans.workspace import pinned
 
@@ -154,7 +154,7 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
         places.groupBy(*_SEGMENT)
         .agg(F.count("*").alias("copies"), one_place)
         .select(*_SEGMENT, "copies", "place.*")
-        .join(texts, KEY)
+        .join(each_once(texts), KEY)
         .select(*_SEGMENT, "copies", "lead", "lots", content)
     )
 
