@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.documents import batch_maker, texts_of
@@ -31,19 +31,18 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     kept; a null id loses to any other. Repeated rows all count, and exactly one row of a group is
     kept. Other columns are ignored, and an empty table gives an empty result.
     """
-    digests = pinned(_with_digest(docs).drop("row"))
-    marked = digests.join(F.broadcast(heavy_hitters(digests, counters)), "digest", "left")
-    settled = marked.where(_loses()).select("doc_id", "digest", "keep_id", "group_size", F.lit(False).alias("kept"))
-    group = _best_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = marked.where(~_loses()).select(
+    numbered = pinned(_with_digest(docs).select("doc_id", "digest", F.monotonically_increasing_id().alias("row_no")))
+    digests = numbered.withColumn("rank", F.struct("doc_id", "row_no"))
+    winners = F.broadcast(heavy_hitters(digests, counters, by="rank"))
+    group = Window.partitionBy("digest")
+    others = digests.join(winners, "digest", "left_anti")
+    shuffled = others.withColumns({"winner": F.max("rank").over(group), "group_size": F.count("*").over(group)})
+    return shuffled.unionByName(digests.join(winners, "digest")).select(
         "doc_id",
-        "digest",
-        F.max("doc_id").over(group).alias("keep_id"),
-        F.coalesce("group_size", F.count("*").over(group)).alias("group_size"),
-        (F.row_number().over(_best_first()) == 1).alias("kept"),
-    )
-    return settled.unionByName(shuffled).select(
-        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+        F.col("winner.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row_no") == F.col("winner.row_no")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
@@ -51,17 +50,22 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     """The rows that ``exact_duplicates`` keeps, with all their columns as they were."""
     rows = _with_digest(docs)
     winners = heavy_hitters(pinned(rows.drop("row")), counters)
+    best_first = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
+    # Of the rows that tie with a winner, Spark shuffles only each task's first.
     return (
         rows.join(F.broadcast(winners), "digest", "left")
-        .where(~_loses())
-        .withColumn("place", F.row_number().over(_best_first()))
+        .where("group_size IS NULL OR doc_id <=> winner")
+        .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
         .select("row.*")
     )
 
 
-def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
-    """Each repeated ``digest`` in over ``1 / (counters + 1)`` of the rows, with ``keep_id`` and ``group_size``."""
+def heavy_hitters(digests: DataFrame, counters: int, by: str = "doc_id") -> DataFrame:
+    """Each repeated ``digest`` in over ``1 / (counters + 1)`` of the rows, with ``winner`` and ``group_size``.
+
+    The winner is the group's largest value of the column ``by``.
+    """
     if not 1 <= counters <= MOST_COUNTERS:
         raise ValueError(f"counters must lie between 1 and {MOST_COUNTERS}")
     schema = "digest binary, weight long, undercount long"
@@ -88,7 +92,7 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     return pinned(
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(by).alias("winner"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > threshold)
     )
 
@@ -110,11 +114,3 @@ class MisraGries:
 
 def _with_digest(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "row")
-
-
-def _loses() -> Column:
-    return F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-
-
-def _best_first() -> WindowSpec:
-    return Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
