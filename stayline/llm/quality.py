@@ -45,7 +45,7 @@ def fit_quality(
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.avg("quality").alias("label"))
         .where("label IN (0, 1)")
-        .join(texts_of(docs).select("doc_id"), "doc_id", "left_semi")
+        .join(texts_of(docs).select("doc_id").distinct(), "doc_id", "left_semi")
     )
     sample = usable.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw").limit(most_documents)
 

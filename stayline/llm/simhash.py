@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.components import connected_components
-from stayline.llm.documents import KEY, map_batches, texts_of
+from stayline.llm.documents import KEY, each_once, map_batches, texts_of
 from stayline.llm.hamming import close_pairs
 from stayline.plans.workspace import pinned
 
@@ -42,7 +42,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     fingerprint, or else null, and bridges none. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    return _components(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+    rows = _fingerprinted(docs, shingle_words)
+    labelled = rows.join(_components(rows, max_distance), "fingerprint", "left")
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -52,16 +54,18 @@ def drop_near_duplicates(
 
     Of rows that share that id, and of those without a component, one stays for each fingerprint.
     """
+    rows = _fingerprinted(docs, shingle_words)
     winners = (
-        _components(docs, shingle_words, max_distance)
-        .where("doc_id <=> component_id")
-        .groupBy("component_id", "fingerprint")
-        .agg(F.min("id_key").alias("id_key"), F.min("text_key").alias("text_key"))
+        rows.groupBy("fingerprint")
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", *KEY)).alias("first"))
+        .join(_components(rows, max_distance), "fingerprint", "left")
+        .where("first.doc_id <=> component_id")
+        .select("first.*")
     )
-    return texts_of(docs).select(*KEY, "row").join(winners, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    return each_once(texts_of(docs).select(*KEY, "row")).join(winners, KEY, "left_semi").select("row.*")
 
 
-def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
@@ -70,9 +74,13 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
         return [*(batch[name] for name in ("doc_id", *KEY)), values]
 
     schema = "doc_id long, id_key long, text_key long, fingerprint long"
-    rows = pinned(map_batches(texts_of(docs).drop("row"), fingerprints, schema))
+    return pinned(map_batches(texts_of(docs).drop("row"), fingerprints, schema))
+
+
+def _components(rows: DataFrame, max_distance: int) -> DataFrame:
+    """The ``component_id`` of each ``fingerprint`` that a row with an id has."""
     # Equal fingerprints, however many, become one node before any search.
     nodes = pinned(rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(close_pairs(nodes, max_distance))
-    labels = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node"))
-    return rows.join(labels.toDF("fingerprint", "component_id"), "fingerprint", "left")
+    component_id = F.coalesce("component", "node").alias("component_id")
+    return nodes.join(components, "node", "left").select("fingerprint", component_id)
