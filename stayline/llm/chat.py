@@ -15,11 +15,14 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.documents import batch_maker, map_batches, whole_text
 from stayline.llm.templates import compile_template
+from stayline.plans.joins import lookup
+from stayline.plans.ordered import Ordered, ranked
+from stayline.plans.workspace import pinned
 
 TURNS_PER_PART = 256
 
@@ -88,12 +91,12 @@ def format_conversations(
 ) -> DataFrame:
     """Per conversation and ``part``, from 0: its ``n_turns``, its ``text`` and the ``loss_spans`` in that text.
 
-    A part covers ``turns_per_part`` turn numbers, and the parts' texts in order are the conversation.
+    A part has ``turns_per_part`` turns at most, and the parts' texts in order are the conversation.
     Spans count code points and exclude their ends. Roles and texts are escaped, so neither can forge a turn.
 
-    A null role or text is empty. Rows go by ``turn``, nulls last, and ties by role and text; repeated
-    rows are all written. Rows without ``conv_id`` form one conversation. Other columns are ignored,
-    and an empty table gives an empty result.
+    A null role or text is empty. Rows go by ``turn``, nulls last, and ties by role and a hash of the
+    text; repeated rows are all written. Rows without ``conv_id`` form one conversation. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     style = chat_format or ChatFormat()
     markers = {"turn_start": style.turn_start, "turn_end": style.turn_end}
@@ -107,23 +110,40 @@ def format_conversations(
             parts.append((len(own), rendering.text, rendering.spans))
         return [batch["conv_id"], batch["part"], *zip(*parts, strict=True)]
 
-    turn = F.col("turn").cast("long")
-    rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(turn / turns_per_part).alias("stretch")),
-        F.struct(turn.isNull(), turn, F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")),
-    ).toDF("place", "turn")
-    in_order = Window.partitionBy("place.conv_id").orderBy(F.asc_nulls_last("place.stretch"))
-    places = rows.groupBy("place").count().select(
-        "place",
-        (F.row_number().over(in_order) - 1).alias("part"),
-        (F.sum("count").over(in_order) - F.col("count")).alias("before"),
-        F.sum("count").over(Window.partitionBy("place.conv_id")).alias("total"),
+    rows = _placed_turns(turns, turns_per_part)
+    sizes = pinned(rows.groupBy("place").count().select("place", "place.*", "count"))
+    in_order = Ordered.of(sizes, ["conv_id"], [F.asc_nulls_last("stretch"), "lot"])
+    places = in_order.with_totals({"parts": F.lit(1), "end": F.col("count")}).selectExpr(
+        "place", "int(parts - 1) AS part", "end - count AS before", "end_total AS total"
     )
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns")).join(places, "place")
     parts = parts.select("place.conv_id", "part", "before", "total", "turns")
     return map_batches(parts, write, _FORMATTED, sized_by="turns", batch_size=2**11)
 
 
+def _placed_turns(turns: DataFrame, most: int) -> DataFrame:
+    """Each row as a ``turn`` that sorts in its order, with a ``place`` that no more than ``most`` rows share.
+
+    A place is a conversation's ``stretch`` of ``most`` turn numbers. One that repeated or null numbers
+    crowd is ranked across tasks and cut into lots, each a place of its own.
+    """
+    number, role = F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role")
+    conv_id, stretch = F.col("conv_id").cast("long").alias("conv_id"), F.floor(number / most).alias("stretch")
+    rows = turns.select(
+        F.struct(conv_id, stretch, F.lit(0).cast("long").alias("lot")).alias("place"),
+        F.struct(number.isNull(), number, role, F.xxhash64(whole_text()), whole_text().alias("text")).alias("turn"),
+    )
+    crowded = pinned(rows.groupBy("place").count().where(F.col("count") > most))
+    if crowded.count() == 0:
+        return rows
+
+    marked = lookup(rows, crowded, ["place"], spread_by="turn")
+    numbered = pinned(marked.where("count IS NOT NULL").withColumn("row_no", F.monotonically_increasing_id()))
+    in_order = ranked(numbered, ["place"], [F.col("turn").dropFields("text"), "row_no"], "rank")
+    in_lots = in_order.select(F.col("place").withField("lot", F.floor((F.col("rank") - 1) / most)), "turn")
+    return marked.where("count IS NULL").select("place", "turn").union(in_lots)
+
+
 def audit_conversations(formatted: DataFrame, chat_format: ChatFormat | None = None) -> DataFrame:
     """Read the output of ``MARKED_TURNS`` back, and digest what each conversation really holds.
 
