@@ -26,20 +26,26 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
     Words are separated by ASCII white space and compared unchanged. A text of fewer words is one
     shingle. A null text or one without words has an empty sketch, and a short one may have.
     """
-    if shingle_words < 1 or scale < 1:
-        raise ValueError("shingle_words and scale must be positive")
+    return _chosen_hashes(text, shingle_words, lambda hashes: rescaled(hashes, scale))
 
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        each = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
-        return F.when(F.size(words) > 0, rescaled(each, scale)).otherwise(F.array())
 
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]"), "")
-    return F.sort_array(F.array_distinct(_computed_once(words, hashes)))
+def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
+    """The text's ``sketch`` or, if none of its hashes is below the threshold, the least of them alone.
+
+    So two unrelated short texts do not look alike for having no sample. Their least hashes agree
+    with a chance equal to their resemblance. ``rescaled`` turns a fingerprint back into the sketch.
+    """
+
+    def with_least(hashes: Column) -> Column:
+        return F.array_append(rescaled(hashes, scale), F.array_min(hashes))
+
+    return _chosen_hashes(text, shingle_words, with_least)
 
 
 def rescaled(hashes: Column, scale: int) -> Column:
     """The sketch at a coarser ``scale``, which needs no second look at the text."""
+    if scale < 1:
+        raise ValueError("scale must be positive")
     return F.filter(hashes, lambda value: value <= (2**63 - 1) // scale)
 
 
@@ -81,13 +87,13 @@ def compare_texts(
     The result has the columns ``keep``, the text's ``fingerprint``, and for each other column
     ``<name>_fingerprint``, the resemblance ``near_<name>`` and the text's containment ``within_<name>``.
     """
-    sketches = [sketch(F.col(name), shingle_words, scale).alias(name) for name in ("text", *others)]
+    sketches = [fingerprint(F.col(name), shingle_words, scale).alias(name) for name in ("text", *others)]
     own, figures = F.col("text"), []
     for name in others:
         figures += [
             as_hex(F.col(name)).alias(f"{name}_fingerprint"),
             resemblance(own, F.col(name)).alias(f"near_{name}"),
-            containment(own, F.col(name)).alias(f"within_{name}"),
+            containment(rescaled(own, scale), F.col(name)).alias(f"within_{name}"),
         ]
     sketched = rows.select(F.struct(*keep).alias("_kept"), *sketches)
     return sketched.select("_kept.*", as_hex(own).alias("fingerprint"), *figures)
@@ -113,6 +119,20 @@ def containment_in(sketches: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
+def _chosen_hashes(text: Column, shingle_words: int, choose: Callable[[Column], Column]) -> Column:
+    """What ``choose`` keeps of the hashes of all the text's shingles, rising and distinct."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+        each = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
+        return F.when(F.size(words) > 0, _computed_once(each, choose)).otherwise(F.array())
+
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]"), "")
+    return F.sort_array(F.array_distinct(_computed_once(words, hashes)))
+
+
 def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind ``value`` to a variable; inside a lambda, Spark would compute it anew for every element."""
     return F.transform(F.array(value), use)[0]

@@ -23,6 +23,10 @@ def plain_sketch(text, scale=8):
     return tuple(sorted(value for value in hashes if value < 2**63 / scale))
 
 
+def plain_fingerprint(text):
+    return plain_sketch(text) or plain_sketch(text, 1)[:1]
+
+
 @pytest.mark.parametrize("scale", [1, 8])
 def test_a_sketch_is_every_hash_below_the_threshold(spark, scale):
     found = sketches.sketch_documents(documents(spark, ODD_ROWS), scale=scale)
@@ -50,6 +54,14 @@ def test_a_page_is_found_in_a_book(spark):
     assert found[2].fingerprint == found[2].book_fingerprint == "".join(f"{value:016x}" for value in plain_sketch(page))
 
 
+def test_short_texts_without_a_sample_are_told_apart(spark):
+    one, other, *_ = (text for at in range(20) if not plain_sketch(text := prose(at, 6)))
+    rows = local_frame(spark, [(0, one, one), (1, one, other), (2, one, None)], "id int, text string, other string")
+    found = sketches.compare_texts(rows, ["other"], ["id"]).orderBy("id").collect()
+    assert [(row.near_other, row.within_other) for row in found] == [(1, None), (0, None), (0, None)]
+    assert (int(found[0].fingerprint, 16),) == plain_fingerprint(one)
+
+
 def test_containment_in_a_merged_corpus(spark):
     corpus = sketches.sketch_documents(documents(spark, [(at, prose(at, 300)) for at in range(20)]))
     probes = sketches.sketch_documents(documents(spark, [(1, prose(3, 200)), (2, prose(99, 200)), (None, None)]))
