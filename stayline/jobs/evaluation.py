@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayline.functions.columns import SCORE_DECIMALS
 from stayline.functions.labels import predicted_class
 from stayline.models.explanations import rank_importances, shap_by_value_bin, shap_ranking
+from stayline.models.forests import Forests
 from stayline.models.store import MODEL_KEYS, Models, ModelSet, stacked
 from stayline.operators import metrics, roc
 from stayline.operators.encoding import scorable, with_label
@@ -52,9 +53,18 @@ def write_feature_ranking(models: Mapping[str, Models], settings: RunSettings) -
     return write_table(feature_ranking(models), f"{settings.results_dir}/feature_ranking", MODEL_KEYS)
 
 
+def shap_values(
+    models: Models, rows: DataFrame, keep: Sequence[str], background: DataFrame, settings: RunSettings
+) -> DataFrame:
+    """The models' explanation of every row. For forests, a restart reuses the finished rows in ``shap_waves``."""
+    if isinstance(models, Forests):
+        return models.explain_in_waves(rows, keep, f"{settings.results_dir}/shap_waves")
+    return models.explain(rows, keep, background)
+
+
 def write_shap(models: Models, rows: DataFrame, background: DataFrame, settings: RunSettings) -> DataFrame:
     """Write one kind's ``shap_values`` beside the rows' features, then ``shap_summary`` and ``shap_ranking``."""
-    values = models.explain(rows, [settings.id_column, *settings.features], background)
+    values = shap_values(models, rows, [settings.id_column, *settings.features], background, settings)
     values = write_table(values, f"{settings.results_dir}/shap_values/{models.kind}")
     ranking = shap_ranking(values, ["model_id"], settings.features)
     writes = [

@@ -29,6 +29,7 @@ from stayline.functions.columns import constant, numbered_doubles, quoted
 from stayline.models.tree_shap import add_shap
 from stayline.models.trees import Tree, leaf_values, trees_of
 from stayline.plans.joins import broadcast_limit
+from stayline.plans.waves import content_name, in_waves
 from stayline.plans.workspace import pinned
 
 # Adds one tree's part to an array of (outputs, rows), given a block of (features, rows).
@@ -41,6 +42,12 @@ BLOCK_ROWS = 500_000
 # Explaining visits every leaf for every row. Smaller shards keep its tasks short, and cheap to repeat.
 EXPLAINED_SHARD_NODES = 100_000
 
+# Rows times nodes that are explained before the result is saved; the default is about an hour of one core.
+WAVE_WORK_SETTING = "spark.stayline.shapWaveWork"
+WAVE_WORK = 10**12
+# Beyond so many, the waves grow instead, so that each still fills a large cluster.
+_MOST_WAVES = 64
+
 # Above this size, splitting the trees among the cores beats sending all of them to each.
 _SMALL_FOREST_NODES = 100_000
 _ROWS_AT_ONCE = 40_000
@@ -155,8 +162,25 @@ class Forests:
         They explain the probability of leaving; those of staying are their negatives. The trees' own
         training counts serve as the background, so none is needed.
         """
+        return self._explained(rows, keep)
+
+    def explain_in_waves(self, rows: DataFrame, keep: Sequence[str], folder: str) -> DataFrame:
+        """``explain``, for rows that are cheap to read again. Long work is saved to ``folder`` wave by wave.
+
+        A restart with the same trees and rows computes only the waves that were not finished.
+        """
+        rows = rows.select(*map(quoted, dict.fromkeys([*keep, *self.features])))
+        n_rows, wave_work = rows.count(), int(self.spark.conf.get(WAVE_WORK_SETTING, str(WAVE_WORK)))
+        waves = min(math.ceil(n_rows * self._nodes / wave_work), _MOST_WAVES)
+        if waves <= 1:
+            return self._explained(rows, keep, n_rows)
+        explain = partial(self._explained, keep=keep, n_rows=math.ceil(n_rows / waves))
+        name = content_name(self.table, rows.select(*map(quoted, keep), *numbered_doubles(self.features)))
+        return in_waves(rows, keep[0], waves, explain, f"{folder}/{name}")
+
+    def _explained(self, rows: DataFrame, keep: Sequence[str], n_rows: int | None = None) -> DataFrame:
         outputs = ["base_value", "probability", *(f"shap_{name}" for name in self.features)]
-        return self.averaged(rows, keep, outputs, _add_explanation, EXPLAINED_SHARD_NODES)
+        return self.averaged(rows, keep, outputs, _add_explanation, EXPLAINED_SHARD_NODES, n_rows)
 
     def importances(self) -> DataFrame:
         """Each feature's share of a tree's decrease in impurity, averaged over the trees that have any."""

@@ -153,8 +153,8 @@ def trained_forest_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test account's score under the grid's best forest, explained by one exact SHAP value per feature."""
     prepared, settings = _prepared(spark, data_dir, "trained_forest_shap")
     forest, _ = training.train_forest(prepared, settings)
-    explained = forest.explain(prepared.test, ["row_id", "churn"]).drop("model_id")
-    return write_table(explained, f"{settings.results_dir}/shap_values/{forest.kind}")
+    explained = evaluation.shap_values(forest, prepared.test, ["row_id", "churn"], prepared.train, settings)
+    return write_table(explained.drop("model_id"), f"{settings.results_dir}/shap_values/{forest.kind}")
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
