@@ -40,7 +40,8 @@ MARKED_TURNS = """
 """
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_FORMATTED = "conv_id long, part int, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+_RENDERING = "text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = f"conv_id long, part int, n_parts int, n_turns long, {_RENDERING}"
 _AUDIT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -89,7 +90,7 @@ class ChatFormat:
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat | None = None, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Per conversation and ``part``, from 0: its ``n_turns``, its ``text`` and the ``loss_spans`` in that text.
+    """Per conversation and ``part``, from 0, of ``n_parts``: its ``n_turns``, ``text`` and the ``loss_spans`` in it.
 
     A part has ``turns_per_part`` turns at most, and the parts' texts in order are the conversation.
     Spans count code points and exclude their ends. Roles and texts are escaped, so neither can forge a turn.
@@ -108,16 +109,16 @@ def format_conversations(
             escaped = [(style.escape(each["role"]).replace("\n", "\\\n"), style.escape(each["text"])) for each in own]
             rendering = render(escaped, before, total)
             parts.append((len(own), rendering.text, rendering.spans))
-        return [batch["conv_id"], batch["part"], *zip(*parts, strict=True)]
+        return [batch["conv_id"], batch["part"], batch["n_parts"], *zip(*parts, strict=True)]
 
     rows = _placed_turns(turns, turns_per_part)
     sizes = pinned(rows.groupBy("place").count().select("place", "place.*", "count"))
     in_order = Ordered.of(sizes, ["conv_id"], [F.asc_nulls_last("stretch"), "lot"])
     places = in_order.with_totals({"parts": F.lit(1), "end": F.col("count")}).selectExpr(
-        "place", "int(parts - 1) AS part", "end - count AS before", "end_total AS total"
+        "place", "parts - 1 AS part", "parts_total AS n_parts", "end - count AS before", "end_total AS total"
     )
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns")).join(places, "place")
-    parts = parts.select("place.conv_id", "part", "before", "total", "turns")
+    parts = parts.select("place.conv_id", "part", "n_parts", "before", "total", "turns")
     return map_batches(parts, write, _FORMATTED, sized_by="turns", batch_size=2**11)
 
 
@@ -149,7 +150,8 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat | None = N
 
     The result has ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, line break, text and line break
     of each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
-    ``formatted_chars``. A digest is sequential, so a conversation's parts stream through one task.
+    ``formatted_chars``. A conversation of one part is digested where it lies. A digest is sequential, so
+    the parts of any other stream through one task.
     """
     style, as_batch = chat_format or ChatFormat(), batch_maker(_AUDIT)
 
@@ -166,10 +168,24 @@ def audit_conversations(formatted: DataFrame, chat_format: ChatFormat | None = N
             formatted_chars += len(part["text"])
         return conv_id, n_turns, all_turns.hexdigest(), loss_chars, masked.hexdigest(), formatted_chars
 
+    def digest_single_parts(batch: pa.RecordBatch) -> list:
+        rows = [
+            (None, None, digested(part["conv_id"], [part]))
+            if part["n_parts"] == 1
+            else (part["text"], part["loss_spans"], None)
+            for part in batch.to_pylist()
+        ]
+        return [batch["conv_id"], batch["part"], *zip(*rows, strict=True)]
+
+    def finished(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+        first = next(parts)
+        return tuple(first["audit"].values()) if first["audit"] else digested(conv_id, chain([first], parts))
+
     def audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = chain.from_iterable(batch.to_pylist() for batch in batches)
-        results = (digested(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
+        results = (finished(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
         while lot := list(islice(results, 1024)):
             yield as_batch(list(zip(*lot, strict=True)))
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, _AUDIT)
+    begun = map_batches(formatted, digest_single_parts, f"conv_id long, part int, {_RENDERING}, audit struct<{_AUDIT}>")
+    return begun.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(audit, _AUDIT)
