@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm import arrays
-from stayline.llm.documents import KEY, each_once, map_batches, texts_of
+from stayline.llm.documents import KEY, map_batches, texts_of
 from stayline.plans.scratch import scratch_tables
 from stayline.plans.workspace import pinned
 
@@ -72,14 +72,15 @@ def remove_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
         runs = runs.withColumn("block", F.col("last") - F.col("last") % block)
         hits = stage(_probe(runs, stage(_block_index(runs))))
         chains = stage(_chains(hits.where("NOT crowded"), lengths))
-        asked = each_once(ordered).join(_requests(chains, hits.where("crowded"), lengths), KEY)
+        asked = ordered.join(stage(_requests(chains, hits.where("crowded"), lengths)), KEY)
         excerpts = stage(map_batches(asked, partial(_excerpts, lengths), _EXCERPTS))
 
         windows = excerpts.where("crowded")
         earliest = windows.groupBy("content").agg(F.min("id_key").alias("earliest"), F.max("id_key").alias("latest"))
         repeated = windows.join(stage(earliest.where("earliest < latest")), "content").where("earliest < id_key")
         sources = excerpts.where("NOT crowded").withColumnsRenamed({"id_key": "source_id", "text_key": "source_text"})
-        compared = chains.join(sources, ["source_id", "source_text", "start", "end"])
+        # Each repeat of a whole row has made the same excerpts.
+        compared = chains.join(sources.distinct(), ["source_id", "source_text", "start", "end"])
         evidence = pinned(
             compared.select(*KEY, F.struct(F.expr("start + shift AS start"), "content").alias("excerpt"))
             .unionByName(repeated.select(*KEY, "start"), allowMissingColumns=True)
