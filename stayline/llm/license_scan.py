@@ -138,13 +138,16 @@ def _hits(automaton: ahocorasick.Automaton, spaced: str) -> Iterator[_Hit]:
 
 
 def _tag_statements(text: bytes, blanked: bytes, tags: list[_Hit]) -> Iterator[list[str] | None]:
-    """The tokens after each tag, read from the unchanged text; None if they are malformed."""
+    """The tokens after each tag, read from the unchanged text; None if they are malformed.
+
+    They end at the next tag at the latest, so no byte is read twice, however many tags share a line.
+    """
     if not tags:
         return
-    word_ends, line = arrays.true_runs(np.frombuffer(blanked, np.uint8) != ord(" "))[:, 1], text.decode("latin-1")
-    for tag in tags:
-        position = int(word_ends[tag.end - 1])
-        tokens = list(tokens_at(line, position + line.startswith(":", position)))
+    word_starts, word_ends = arrays.true_runs(np.frombuffer(blanked, np.uint8) != ord(" ")).T
+    limits = [*(word_starts[tag.start] for tag in tags[1:]), len(text)]
+    for tag, limit in zip(tags, limits, strict=True):
+        tokens = list(tokens_at(text[word_ends[tag.end - 1] : limit].decode("latin-1").removeprefix(":")))
         try:
             evaluate(tokens)
         except MalformedExpression:

@@ -52,6 +52,12 @@ def test_notices_tags_and_odd_rows(spark):
     assert (sum(row.n_tags for row in found), sum(row.n_malformed for row in found)) == (3, 1)
 
 
+def test_a_tag_ends_at_the_next_one_however_many_share_a_line(spark):
+    rows = [(1, "SPDX-License-Identifier:MIT:" * 20_000), (2, "SPDX-License-Identifier:ISC OR " * 20_000 + "MIT")]
+    found = scan_licenses(documents(spark, rows)).select("doc_id", "expression", "n_tags", "n_malformed").collect()
+    assert bag(found) == bag([(1, "MIT", 20_000, 0), (2, "(ISC OR MIT) AND unknown", 20_000, 19_999)])
+
+
 def test_precedence_and_exceptions():
     assert postfix(tokens_at("a OR b AND c WITH d OR e")) == ["a", "b", "c", "d", "WITH", "AND", "OR", "e", "OR"]
     assert evaluate(tokens_at("GPL-2.0-only WITH Classpath-exception-2.0")) == Terms.WEAK_COPYLEFT
