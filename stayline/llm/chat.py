@@ -63,8 +63,11 @@ class ChatFormat:
             raise ValueError("a control string needs two characters or more, and no backslash")
 
     def escape(self, text: str) -> str:
-        """Double each backslash, then break each control string with one after its first character."""
-        return self._control_start.sub(r"\g<0>\\", text.replace("\\", "\\\\"))
+        """Double each backslash, then break each control string with one after its first character.
+
+        Any case counts, so that a template's ``upper`` or ``lower`` cannot make a control string of a text.
+        """
+        return self._control_start.sub(self._broken, text.replace("\\", "\\\\"))
 
     def unescape(self, text: str) -> str:
         return _ESCAPED.sub(r"\1", text)
@@ -79,7 +82,16 @@ class ChatFormat:
 
     @cached_property
     def _control_start(self) -> re.Pattern:
-        return re.compile("|".join(f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in self._controls))
+        """Finds each character that starts some control string, and looks ahead as far as the longest reaches."""
+        firsts = re.escape("".join(sorted({each[0] for each in self._controls})))
+        return re.compile(f"[{firsts}](?=(.{{1,{max(map(len, self._controls))}}}))", re.DOTALL | re.IGNORECASE)
+
+    @cached_property
+    def _caseless_controls(self) -> tuple[str, ...]:
+        return tuple(map(_caseless, self._controls))
+
+    def _broken(self, found: re.Match) -> str:
+        return f"{found[0]}\\" if _caseless(found[0] + found[1]).startswith(self._caseless_controls) else found[0]
 
     @cached_property
     def _turn(self) -> re.Pattern:
@@ -87,6 +99,11 @@ class ChatFormat:
         return re.compile(rf"{start}((?:\\.|[^\\\n])*)\n(.*?){end}\n", re.DOTALL)
 
 
+def _caseless(text: str) -> str:
+    # By way of upper case, where a dotless i or a ligature becomes plain letters.
+    return text.upper().lower()
+
+
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat | None = None, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:

@@ -6,8 +6,9 @@ writes for the loss. Each closes with ``{% end... %}``; a dash inside a tag stri
 
 Expressions have literals, the template's constants, ``message.role``, ``message.content``,
 ``loop.index``, ``index0``, ``first``, ``last`` and ``length``, ``+ - %``, comparisons, ``in``, ``and``, ``or``,
-``not``, ``a if b else c`` and a few string methods. They are translated into this module's own tree and
-never handed to Python to run, so a template can reach nothing else, and its work is linear in the turns.
+``not``, ``a if b else c``, a few string methods, and filters such as ``| trim``. They are translated into
+this module's own tree and never handed to Python to run, so a template can reach nothing else, and its
+work is linear in the turns.
 """
 
 from __future__ import annotations
@@ -82,7 +83,13 @@ Statement = Write | Branch | Generation | EachTurn
 Block = tuple[Statement, ...]
 Scope = Mapping[str, object]
 
-_TAG = re.compile(r"(?:\s*(\{[{%#])-|(\{[{%#]))(.*?)(?:-[}%#]\}\s*|[}%#]\})", re.DOTALL)
+_STRING = r"'(?:\\.|[^'\\])*'" + r'|"(?:\\.|[^"\\])*"'
+# A tag ends at the first closer of its own kind that stands outside a string.
+_CODE = rf"""(?:{_STRING}|[^'"])*?"""
+_TAG = re.compile(r"(\{\{" + _CODE + r"\}\}|\{%" + _CODE + r"%\}|\{#.*?#\})", re.DOTALL)
+_STRING_OR_FILTER = re.compile(_STRING + r"|\|\s*(\w+)", re.DOTALL)
+# Each filter, and the string method that it stands for.
+_FILTERS = {"trim": "strip", "lower": "lower", "upper": "upper", "title": "title", "capitalize": "capitalize"}
 _LITERALS = {"true": True, "false": False, "none": None}
 _TURN_FIELDS = ("role", "content")
 _LOOP_FIELDS = ("index", "index0", "first", "last", "length")
@@ -161,19 +168,19 @@ def parse(source: str) -> Block:
 
 def _tokens(source: str) -> Iterator[tuple[str, str]]:
     """Pairs of a kind and its text: ``text``, ``write``, a block's keyword, and an empty kind at the end."""
-    position = 0
-    for tag in [*_TAG.finditer(source), None]:
-        text = source[position : tag and tag.start()]
+    pieces = _TAG.split(source)
+    texts, tags = pieces[::2], pieces[1::2]
+    for before, text, tag in zip(["", *tags], texts, [*tags, ""], strict=True):
         if re.search(r"\{[{%#]", text):
             raise TemplateError(f"a tag is not closed in {text!r}")
-        yield "text", text
-        if tag:
-            opening, inside, position = tag[1] or tag[2], tag[3].strip(), tag.end()
-            if opening == "{{":
-                yield "write", inside
-            elif opening == "{%":
-                keyword = re.match(r"\w*", inside)[0]
-                yield f"%{keyword}", inside[len(keyword) :].strip()
+        text = text.lstrip() if before[-3:-2] == "-" else text
+        yield "text", text.rstrip() if tag[2:3] == "-" else text
+        inside = tag[2:-2].removeprefix("-").removesuffix("-").strip()
+        if tag.startswith("{{"):
+            yield "write", inside
+        elif tag.startswith("{%"):
+            keyword = re.match(r"\w*", inside)[0]
+            yield f"%{keyword}", inside[len(keyword) :].strip()
     yield "", ""
 
 
@@ -241,12 +248,22 @@ def _parse_expression(text: str, turn: str | None) -> Expression:
                 return Apply(_METHODS[name], tuple(map(translate, (owner, *arguments))))
         raise TemplateError(f"{ast.unparse(node)} is not allowed in a template")
 
+    code = _STRING_OR_FILTER.sub(_in_python_syntax, text)
     try:
-        return translate(ast.parse(f"({text}\n)" if text else "", mode="eval").body)
+        return translate(ast.parse(f"({code}\n)" if code else "", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"malformed expression {text!r}") from error
 
 
+def _in_python_syntax(found: re.Match) -> str:
+    """A string with its line breaks escaped, or a filter as a method call, which binds as tightly."""
+    if not found[1]:
+        return found[0].replace("\n", "\\n")
+    if found[1] not in _FILTERS:
+        raise TemplateError(f"unknown filter {found[1]}")
+    return f".{_FILTERS[found[1]]}()"
+
+
 def fold(block: Block, constants: Scope) -> Block:
     """Compute all that does not depend on a turn, drop dead branches and join neighbouring texts."""
     folded: list[Statement] = []

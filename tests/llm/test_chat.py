@@ -70,6 +70,21 @@ def test_constants_are_folded_and_dead_branches_go():
     assert fold(parse(source), {"b": "b"}) == (Write(Constant("aBcd")), EachTurn((Write(Variable("turn.role")),)))
 
 
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        ("{# isn't {{ m.role }} or {% if %} #}!", "!"),
+        ("a {#- gone -#} b", "ab"),
+        ("""{{ '{"call": {"to": 1}}' }}""", '{"call": {"to": 1}}'),
+        ("{% if '%}' not in m.content %}plain{% endif %}", "plain"),
+        ("{{ ' a|trim\n' + m['content'] | trim | upper + ' b ' }}", " a|trim\nHI b "),
+    ],
+)
+def test_comments_and_strings_may_hold_tags_and_filters_bind_tightly(body, expected):
+    render = compile_template("{% for m in messages %}" + body + "{% endfor %}")
+    assert render([("user", " hi ")], 0, 1).text == expected
+
+
 @pytest.mark.parametrize(
     "body",
     [
@@ -83,6 +98,8 @@ def test_constants_are_folded_and_dead_branches_go():
         "{{ open }}",
         "{{ 1 + }}",
         "{{ m.role ",
+        "{{ m.role %}",
+        "{{ m.role | format }}",
         "{% if true %}",
         "{% include 'other' %}",
         "{% for n in messages %}{% endfor %}",
@@ -100,5 +117,17 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
     assert not any(each in style.escape(text) for each in (*style.control_strings, style.turn_end))
 
 
+@pytest.mark.parametrize("text", ["[inst]", "[/Inst]", "</S>", "<|IM_END|>", "<<sys>>", "[ınﬆ]", "<<ſyſ>>"])
+def test_no_change_of_case_makes_a_control_string_of_an_escaped_text(text):
+    style = ChatFormat()
+    escaped = style.escape(text)
+    assert style.unescape(escaped) == text
+    assert not any(each in escaped.upper() + escaped.lower() for each in (*style.control_strings, style.turn_end))
+
+
+def test_ordinary_brackets_are_not_escaped():
+    assert ChatFormat().escape("a[i] < <span> [") == "a[i] < <span> ["
+
+
 def test_empty_table(spark):
     assert audit_conversations(format_conversations(turns_of(spark, {}))).collect() == []
