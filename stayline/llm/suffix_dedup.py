@@ -103,6 +103,8 @@ def _with_spans(docs: DataFrame, window: int, most_segments: int) -> DataFrame:
 
     with scratch_tables(docs.sparkSession, "suffix-dedup") as stage:
         places = stage(map_batches(long_texts, partial(_segment_places, window), _PLACES, batch_size=2**16))
+        if _has_repeated_rows(places):
+            long_texts = each_once(long_texts)
         lots = F.when(F.min("digest") == F.max("digest"), 1).otherwise(F.ceil(F.count("*") / most_segments))
         anchors = places.groupBy("anchor").agg(F.count("*").alias("occurrences"), lots.alias("lots"))
         places = stage(places.join(stage(anchors.where("occurrences > 1").drop("occurrences")), "anchor"))
@@ -146,15 +148,20 @@ def _segment_places(window: int, batch: pa.RecordBatch) -> list:
     ]
 
 
+def _has_repeated_rows(places: DataFrame) -> bool:
+    """Whether two rows share id and text. Their first segments tell, far more cheaply than a sort of the texts."""
+    return not places.where("start = 0").groupBy(*KEY).count().where("count > 1").isEmpty()
+
+
 def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each segment once, with its number of copies and its bytes, read from one of its documents."""
+    """Each segment once, with its number of copies and its bytes, read from one of the distinct ``texts``."""
     one_place = F.min(F.struct(*KEY, "start", "length", "lead", "lots")).alias("place")
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
     return (
         places.groupBy(*_SEGMENT)
         .agg(F.count("*").alias("copies"), one_place)
         .select(*_SEGMENT, "copies", "place.*")
-        .join(each_once(texts), KEY)
+        .join(texts, KEY)
         .select(*_SEGMENT, "copies", "lead", "lots", content)
     )
 
