@@ -24,7 +24,7 @@ from stayline.plans.small import local_frame
 from stayline.settings import ForestGrid, ForestSettings, LogisticSettings, RunSettings, varied
 from stayline.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import physical_plan
+from tests.support import assert_same_table, physical_plan
 
 FEATURES = ["a", "b", "c", "d", "e"]
 SETTINGS = RunSettings(
@@ -284,6 +284,19 @@ def test_a_large_forest_reads_the_rows_once_and_is_never_collected(spark, rows,
     assert physical_plan(forest.explain(stored, ["id"])).count("Scan ExistingRDD") == 1
 
 
+def test_rows_and_trees_are_not_shuffled_once_per_task(spark, rows, configure, monkeypatch):
+    random = np.random.default_rng(5)
+    made_up = [brute_force.random_tree(random, FEATURES, 6, at, at % 2) for at in range(40)]
+    expected = as_forests(spark, made_up).score(rows, ["id"]).drop("probability_0").toArrow()
+    configure({"spark.stayline.broadcastBytes": "0"})
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 750)
+    forest = as_forests(spark, made_up)
+    scores = forest.averaged(rows, ["id"], ["probability_1"], forests._add_probability, n_rows=1500)
+    assert "explode" not in physical_plan(scores)
+    assert_same_table(scores.toArrow(), expected)
+    assert forest._shard_count(blocks=10_000, shard_nodes=1) == 4
+
+
 def test_shap_values_of_a_path_with_many_features_add_up():
     features = [f"x{at}" for at in range(25)]
     chain = {
