@@ -130,6 +130,23 @@ def test_a_restart_reuses_finished_waves(rows, configure, monkeypatch, tmp_path)
     assert started == [0, 2, 2]
 
 
+def test_only_one_lot_of_trees_has_its_rows_on_disk_at_a_time(spark, rows, configure, monkeypatch):
+    by_bins, settings = binned(rows), [ForestSettings(max_depth=3, n_estimators=4)]
+    in_tasks = nodes_of(grow_forests(by_bins, settings, 1500))
+    configure({TASK_ROWS_SETTING: "1499"})
+    monkeypatch.setattr(forest_growth, "_LOT_DRAWS_PER_CORE", 3000 // spark.sparkContext.defaultParallelism)
+    real, lots = forest_growth._grown, []
+
+    def watched(wave, blocks):
+        is_released = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+        lots.append((np.unique(wave.top["key"] >> 32).tolist(), is_released))
+        return real(wave, blocks)
+
+    monkeypatch.setattr(forest_growth, "_grown", watched)
+    assert nodes_of(grow_forests(by_bins, settings, 1500)).equals(in_tasks)
+    assert lots == [([0, 1], "true"), ([2, 3], "true")]
+
+
 def test_a_large_table_is_grown_to_pure_leaves(spark, configure):
     # Two features in 64 bins each cannot tell these rows apart, and a tenth of the labels is noise.
     configure({TASK_ROWS_SETTING: "100000"})
