@@ -147,6 +147,15 @@ def test_only_one_lot_of_trees_has_its_rows_on_disk_at_a_time(spark, rows, confi
     assert lots == [([0, 1], "true"), ([2, 3], "true")]
 
 
+def test_rows_follow_only_the_ways_to_the_wanted_leaves():
+    tree = np.zeros(7, splits.NODE)
+    # The left child splits on a feature that the rows lack, so following that way would raise.
+    tree["key"], tree["feature"], tree["threshold"] = (3 << 32) + np.arange(1, 8), [0, 9, 1, -1, -1, -1, -1], 0.5
+    values = np.array([[0, 1, 1, 1, 1], [0, 0.5, 1, 0, 1]])
+    found = splits.rows_by_leaf(tree["key"][5:].tolist(), tree, values, np.arange(4))
+    assert [(key - (3 << 32), rows.tolist()) for key, rows in found] == [(6, [1, 3]), (7, [2])]
+
+
 def test_a_large_table_is_grown_to_pure_leaves(spark, configure):
     # Two features in 64 bins each cannot tell these rows apart, and a tenth of the labels is noise.
     configure({TASK_ROWS_SETTING: "100000"})
