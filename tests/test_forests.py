@@ -384,6 +384,25 @@ def test_a_search_over_any_parameters_reports_each_cells_smallest_nodes(rows, tm
             assert 2 * leaf <= split < 3 * leaf + 2 and leaf == cell.min_samples_leaf and accuracy > 0.85
 
 
+def test_least_splits_are_read_off_one_forest(rows):
+    cells = varied(ForestSettings(n_estimators=3), {"min_samples_split": (2, 100, 2000), "min_samples_leaf": (1, 20)})
+    nesting = search._Nesting.of(cells, FEATURES, True)
+    assert nesting.forests == [replace(cell, max_depth=30, max_features=2) for cell in cells[:2]]
+    table, block = grown_table(rows, cells).toArrow(), np.random.default_rng(6).normal(1, size=(5, 300))
+
+    def read(nesting, model_id, cell):
+        own = table.filter(table["model_id"].to_numpy() == model_id)
+        out, reading = np.zeros((len(nesting.readings), 300)), nesting.place(cell)[1]
+        for tree in trees.trees_of(own, FEATURES):
+            nesting.add_readings(tree, block, out)
+        nodes = pa.Table.from_batches(nesting.smallest_nodes(own.sort_by("tree_id").to_batches())).to_pylist()
+        smallest = [(row["smallest_split"], row["smallest_leaf"]) for row in nodes if row["reading"] == reading]
+        return out[reading].tolist(), smallest
+
+    for at, cell in enumerate(cells):
+        assert read(nesting, nesting.place(cell)[0], cell) == read(search._Nesting.of([cell], FEATURES, True), at, cell)
+
+
 def test_a_logistic_search_equals_fitting_each_fold_on_its_own(rows):
     settings = replace(SETTINGS, measures=("a", "b", "c"))
     folds = search.Folds.of(rows, settings, 3)
