@@ -147,6 +147,19 @@ def test_only_one_lot_of_trees_has_its_rows_on_disk_at_a_time(spark, rows, confi
     assert lots == [([0, 1], "true"), ([2, 3], "true")]
 
 
+def test_the_trees_of_a_forest_share_their_passes(rows, configure, monkeypatch):
+    configure({TASK_ROWS_SETTING: "1499"})
+    real, passes = forest_growth._split_large, []
+
+    def watched(wave, large, blocks):
+        passes.append(len(large))
+        return real(wave, large, blocks)
+
+    monkeypatch.setattr(forest_growth, "_split_large", watched)
+    assert grown_table(rows, [ForestSettings(max_depth=1, max_features="all", n_estimators=120)]).count() == 120
+    assert passes == [120]
+
+
 def test_rows_follow_only_the_ways_to_the_wanted_leaves():
     tree = np.zeros(7, splits.NODE)
     # The left child splits on a feature that the rows lack, so following that way would raise.
