@@ -19,7 +19,7 @@ from stayline.settings import RunSettings, Target
 from stayline.sources import exports, inference
 from stayline.sources.tables import SCHEMAS
 from tests.odd_tables import ODD_EXPORTS
-from tests.support import run_sql
+from tests.support import physical_plan, run_sql
 
 
 def lines_of(spark, files):
@@ -137,3 +137,17 @@ def test_column_order_and_optional_quoting_do_not_matter(spark, records):
     parsed = exports.parse_lines(lines_of(spark, files), layout).orderBy("line_id").select("shop", "gender", "spend")
     expected = [tuple(None if value in NULL_TOKENS else value for value in record) for record in records]
     assert parsed.collect() == expected * 2
+
+
+def test_a_header_is_split_once_and_not_again_for_each_of_its_columns(spark, monkeypatch):
+    real, plans = inference.pinned, []
+
+    def watched(frame):
+        plans.append(physical_plan(frame))
+        return real(frame)
+
+    monkeypatch.setattr(inference, "pinned", watched)
+    lines = real(lines_of(spark, {"a.csv": ["Age,age,name", "1,2.5,x"]}))
+    assert inference.typed_lines(lines).first().asDict() == {"line_id": 1, "Age": 1, "age.1": 2.5, "name": "x"}
+    assert physical_plan(exports.header_names(lines)).count("regexp_extract_all") == 1
+    assert not [step for step in plans[0].splitlines() if "Filter" in step and "lambdafunction" in step]
