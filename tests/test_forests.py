@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stayline.errors import UnfitData
 from stayline.functions.columns import random_key
 from stayline.jobs import training
-from stayline.models import forest_growth, forests, search, splits, trees
-from stayline.models.binned_rows import BinnedRows, bin_borders
+from stayline.models import forest_growth, forests, search, splits, tree_shap, trees
+from stayline.models.binned_rows import BinnedRows, Block, bin_borders
 from stayline.models.forest_growth import TASK_ROWS_SETTING, grow_forests
 from stayline.models.forests import Forests
 from stayline.models.shallow_forests import fit_shallow_forest, tree_table
@@ -370,6 +370,47 @@ def test_shap_values_of_a_large_block_match_brute_force(depth):
         assert out[:, at] == pytest.approx(list(expected.values()), abs=1e-12)
 
 
+def full_tree(n_features, n_rows):
+    """A fully grown tree on made-up noise, as a row of a tree table."""
+    random, features = np.random.default_rng(n_features), FEATURES[:n_features]
+    bins, labels = random.integers(0, 64, (n_features, n_rows), np.uint8), random.integers(0, 2, n_rows)
+    block = Block(labels, np.zeros(n_rows), bins, np.ones(n_rows, bool), bins * 1.0)
+    rules = splits.Rules(ForestSettings(), np.tile(np.arange(63.0), (n_features, 1)), 42)
+    draws = splits.Draws.of_one_node(block, np.arange(n_rows), np.ones(n_rows))
+    nodes = splits.grow(splits.roots(range(1), n_rows), draws, rules)
+    return forest_growth._Wave(0, 0, rules, features, None, 0, 1, nodes).top_pieces()[0].to_pylist()[0]
+
+
+def assert_exact_shap(made_up, block):
+    features, out = FEATURES[: len(block)], np.zeros_like(block)
+    (tree,) = trees.trees_of(pa.Table.from_pylist([made_up]), features)
+    add_shap(tree, block, out)
+    np.testing.assert_allclose(out.sum(axis=0) + tree.value[0], trees.leaf_values(tree, block)[0], 0, 1e-12)
+    for at in range(min(5, block.shape[1])):
+        expected = brute_force.forest_shapley([made_up], dict(zip(features, block[:, at], strict=True)), features)
+        assert out[:, at] == pytest.approx(list(expected.values()), abs=1e-12)
+
+
+@pytest.mark.parametrize("n_rows", [1, 300, 3000, 50_000])
+@pytest.mark.parametrize("n_features", [1, 5])
+def test_shap_values_of_a_full_tree_match_brute_force(n_features, n_rows):
+    block = np.random.default_rng(n_rows).integers(-1, 65, (n_features, n_rows)) * 1.0
+    assert_exact_shap(full_tree(n_features, 1000), block)
+
+
+def test_rows_that_fall_into_one_cell_share_their_work(monkeypatch):
+    looked_up = []
+
+    def watched(values, places):
+        looked_up.append(places.size)
+        return trees.pick(values, places)
+
+    monkeypatch.setattr(tree_shap, "pick", watched)
+    made_up = full_tree(2, 3000)
+    assert_exact_shap(made_up, np.random.default_rng(7).uniform(0, 64, (2, 100_000)))
+    assert len(made_up["threshold"]) > 2000 and sum(looked_up) < 10 * 100_000
+
+
 def test_grid_search_equals_fitting_every_cell_on_its_own(spark, rows, tmp_path):
     result = search.search_grid(rows, SETTINGS, str(tmp_path))
     cells = SETTINGS.grid.cells()

@@ -3,12 +3,13 @@
 import pytest
 
 from stayline.jobs.evaluation import labelled_features
+from stayline.models import forests
 from stayline.models.forests import WAVE_WORK_SETTING, Forests
 from stayline.models.store import ModelSet
 from stayline.plans.small import local_frame
 from stayline.plans.waves import content_name, in_waves
 from stayline.plans.workspace import pinned
-from stayline.sources.tables import read_table
+from stayline.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same_table
 
 
@@ -52,3 +53,16 @@ def test_shap_values_in_waves_belong_to_their_own_trees(spark, small_dir, tmp_pa
         found = forest.explain_in_waves(rows, ["row_id", "customer_age"], str(tmp_path))
         assert_same_table(found.toArrow(), forest.explain(rows, ["row_id", "customer_age"]).toArrow())
     assert len(list(tmp_path.glob("*/2_waves/[01]/_SUCCESS"))) == 4
+
+
+def test_rows_that_can_share_their_work_are_explained_together(spark, tmp_path, configure, monkeypatch):
+    def count_rows(tree, block, out):
+        out[0] += block.shape[1]
+
+    configure({"spark.stayline.broadcastBytes": "0"})
+    monkeypatch.setattr(forests, "WAVE_WORK", 150_000)
+    monkeypatch.setattr(forests, "_add_explanation", count_rows)
+    stump = (0, 0, "gini", ["a", "", ""], [0.5, 0.0, 0.0], [1, -1, -1], [2, -1, -1], [1, 1, 0], [1, 0, 1], None)
+    forest = Forests(local_frame(spark, [stump], SCHEMAS["forest_trees"]), ["a"])
+    found = forest.explain_in_waves(spark.range(150_000).selectExpr("id", "id AS a"), ["id"], str(tmp_path))
+    assert found.groupBy("base_value").count().collect() == [(150_000, 150_000)]
