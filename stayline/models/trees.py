@@ -14,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# In a tree of up to so many nodes, trying every split on all rows is faster than following each row's way.
+_COMPARED_NODES = 63
+
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values.flat[places]`` for places known to be valid; this mode of take is the fastest."""
@@ -139,8 +142,19 @@ def descend(block: np.ndarray, steps: Steps, depths: Sequence[float] = (np.inf,)
         yield reached.copy()
 
 
+def _nodes_by_comparing(tree: Tree, block: np.ndarray, depth: float, node: int = 0) -> np.ndarray:
+    """What ``descend`` finds ``depth`` levels below a node of a small tree, worked out on one byte per row."""
+    if depth <= 0 or tree.left[node] < 0:
+        return np.full(block.shape[1], node, np.uint8)
+    left, right = (_nodes_by_comparing(tree, block, depth - 1, side[node]) for side in (tree.left, tree.right))
+    goes_right = block[tree.feature[node]] > tree.threshold[node]
+    return left ^ goes_right.view(np.uint8) * (left ^ right)
+
+
 def leaf_values(tree: Tree, block: np.ndarray, depths: Sequence[float] = (np.inf,)) -> list[np.ndarray]:
     """Each row's probability under the tree as cut off at each of the rising ``depths``."""
+    if len(tree.left) <= _COMPARED_NODES:
+        return [pick(tree.value, _nodes_by_comparing(tree, block, depth)) for depth in depths]
     if tree.is_own[0]:
         return [pick(tree.value, nodes) for nodes in descend(block, tree.steps, depths)]
     rows, values = tree.own_rows(block), np.zeros((len(depths), block.shape[1]))

@@ -398,6 +398,16 @@ def test_shap_values_of_a_full_tree_match_brute_force(n_features, n_rows):
     assert_exact_shap(full_tree(n_features, 1000), block)
 
 
+@pytest.mark.parametrize("least_split", [2, 8, 100])
+def test_a_small_tree_scores_the_same_without_following_each_row(monkeypatch, least_split):
+    (whole,) = trees.trees_of(pa.Table.from_pylist([full_tree(3, 32)]), FEATURES[:3])
+    tree, depths = whole.cut_below(least_split), [0, 1, 3, np.inf]
+    block = np.random.default_rng(3).choice([*range(64), np.nan, np.inf, -np.inf], (3, 5000))
+    expected = [tree.value[nodes] for nodes in trees.descend(block, tree.steps, depths)]
+    monkeypatch.setattr(trees, "descend", None)
+    np.testing.assert_array_equal(trees.leaf_values(tree, block, depths), expected)
+
+
 def test_rows_that_fall_into_one_cell_share_their_work(monkeypatch):
     looked_up = []
 
