@@ -72,6 +72,17 @@ def test_the_segments_of_a_repeated_row_are_merged_once(spark, rows_given_to):
     assert len(segments) == len({(row.anchor, row.digest) for row in segments}) > 0
 
 
+def test_a_phrase_said_over_and_over_takes_a_few_rows_however_long_it_goes_on(spark, rows_given_to):
+    places = rows_given_to(suffix_dedup, "_distinct_segments")
+    # Made-up stuttering texts.
+    rows = [(at, f"{prose(at, 20)} {'Is it so. ' * (40 + at**3)}{prose(-at, 20)}") for at in range(1, 13)]
+    rows += [(20, "x" * 5000), (21, "x" * 400), (22, "y" * 401), (23, "z" * 400), (24, "ab" * 900 + "|" + "ab" * 900)]
+    found = suffix_dedup.remove_repeated_bytes(documents(spark, rows)).collect()
+    expected = brute_force.without_repeated_bytes(rows, 400)
+    assert bag((*row[:3], len(row.spans), row.kept) for row in found) == bag(expected)
+    assert max(bag((row.id_key, row.text_key) for row in places).values()) <= 10
+
+
 def test_no_part_of_a_conversation_grows_with_repeated_or_missing_turn_numbers(spark, as_if_large):
     # Made-up turns.
     rows = [*[(None, 0, "user", "again")] * 100, *((1, None, "assistant", f"turn {at}") for at in range(100))]
