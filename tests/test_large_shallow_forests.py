@@ -1,9 +1,10 @@
 """Shallow forests on tables whose bootstrap samples are too large to keep. All rows are made up."""
 
+import numpy as np
 import pytest
 
 from stayline.jobs import training
-from stayline.models import forest_growth
+from stayline.models import binned_rows, forest_growth
 from stayline.models.binned_rows import BinnedRows
 from stayline.settings import ForestSettings, RunSettings
 from tests.support import assert_same_table
@@ -39,3 +40,43 @@ def test_passes_give_the_same_trees_as_tasks(spark, monkeypatch):
     forest = ForestSettings("gini", 3, 2, 5)
     in_tasks = forest_growth.grow_forests(rows, [forest], 2000)
     assert_same_table(forest_growth.grow_by_passes(rows, forest, 2000).toArrow(), in_tasks.toArrow())
+
+
+@pytest.mark.parametrize(("bins", "tried", "depth"), [(8, 3, 8), (64, 2, 3), (256, 1, 3)])
+def test_passes_store_no_single_rows_and_give_the_same_trees(spark, monkeypatch, bins, tried, depth):
+    real, kept = binned_rows.pinned, []
+
+    def watched(frame):
+        kept.append(real(frame))
+        return kept[-1]
+
+    monkeypatch.setattr(binned_rows, "pinned", watched)
+    noisy = planted(spark, 40_000).selectExpr("id", "a", "b", "c", "if(id % 7 = 0, 1 - churn, churn) AS churn")
+    rows = BinnedRows.of(noisy.coalesce(2), list("abc"), "churn", "id", 40_000, bins, 42)
+    forest = ForestSettings("entropy", depth, tried, 3, min_samples_split=400, max_bins=bins)
+    by_passes = forest_growth.grow_by_passes(rows, forest, 40_000).toArrow()
+    assert [frame.count() for frame in kept] == [2, 3]
+    assert_same_table(by_passes, forest_growth.grow_forests(rows, [forest], 40_000).toArrow())
+
+
+def test_passes_turn_to_exact_values_where_the_bins_cannot_split(spark):
+    rows = BinnedRows.of(planted(spark, 2000), list("ab"), "churn", "id", 2000, 2, 42)
+    forest = ForestSettings("gini", 4, "all", 3, max_bins=2)
+    by_passes = forest_growth.grow_by_passes(rows, forest, 2000).toArrow()
+    assert set(np.concatenate(by_passes["threshold"].to_pylist())) - {0, *rows.borders.ravel()}
+    assert_same_table(by_passes, forest_growth.grow_forests(rows, [forest], 2000).toArrow())
+
+
+def test_the_rows_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    given = planted(spark, 2000)
+    rows = BinnedRows.of(given.mapInArrow(counted, given.schema), list("abc"), "churn", "id", 2000, 16, 42)
+    forest_growth.grow_by_passes(rows, ForestSettings("gini", 1, "all", 2, max_bins=16), 2000)
+    assert read.value == 2000
+    assert np.array_equal(rows.borders, binned_rows.bin_borders(given, list("abc"), 16))
