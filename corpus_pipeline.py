@@ -12,8 +12,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.llm import exact_dedup, quality, queries, simhash, suffix_dedup
-from stayline.plans.workspace import OUTPUT_SETTING, job_folder
+from stayline.llm import exact_dedup, quality, queries, simhash, substring_dedup, suffix_dedup
+from stayline.plans.scratch import released_shuffles
+from stayline.plans.workspace import OUTPUT_SETTING, job_folder, pinned
 from stayline.session import open_session
 from stayline.sources.tables import write_table
 
@@ -34,8 +35,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, and recount ``n_chars``. Every row stays."""
-    cut = suffix_dedup.drop_repeated_text(docs)
+    """Cut out every 400-byte string that occurs twice, then each 50-word passage that an earlier document still has.
+
+    Such a passage outlasts the first cut if its words are short or its lines are broken elsewhere.
+    ``n_chars`` is recounted, and every row stays.
+    """
+    with released_shuffles(spark):
+        cut = pinned(suffix_dedup.drop_repeated_text(docs))
+    cut = substring_dedup.drop_earlier_passages(cut)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 

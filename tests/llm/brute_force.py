@@ -31,6 +31,21 @@ def without_earlier_passages(rows, window):
     return results
 
 
+def with_earlier_passages_cut(texts, window):
+    """Texts by their distinct ids, each without the stretches from a repeated window to the word after it."""
+    seen, results = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words, gone = words_of(text), set()
+        starts = [word.start() for word in re.finditer(r"[^\x20\x09-\x0D]+", text)] + [len(text)]
+        windows = [" ".join(words[at : at + window]) for at in range(len(words) - window + 1)]
+        for at, each in enumerate(windows):
+            if each in seen:
+                gone.update(range(starts[at], starts[at + window]))
+        seen.update(windows)
+        results[doc_id] = "".join(character for place, character in enumerate(text) if place not in gone)
+    return results
+
+
 def without_repeated_bytes(rows, window):
     """(doc_id, n_bytes, n_removed, number of spans, kept bytes) for each row."""
     texts = [(text or "").encode() for _, text in rows]

@@ -6,7 +6,7 @@ import corpus_pipeline
 from stayline.plans.small import local_frame
 from stayline.plans.workspace import OUTPUT_SETTING
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, assert_keeps, documents, prose
 
 
 @pytest.fixture
@@ -35,11 +35,22 @@ def test_every_stage_does_its_part(spark, medium_dir, run):
     assert sorted(unlike) == sorted(row for row in distinct if least[row.doc_id] == row.doc_id)
 
     expected = brute_force.without_repeated_bytes([(row.doc_id, row.text) for row in unlike], 400)
-    assert {row.doc_id: row.text for row in cut} == {row[0]: row[-1].decode(errors="ignore") for row in expected}
+    left = {row[0]: row[-1].decode(errors="ignore") for row in expected}
+    assert {row.doc_id: row.text for row in cut} == brute_force.with_earlier_passages_cut(left, 50) != left
     assert any(row[2] for row in expected) and all(row.n_chars == len(row.text) for row in cut)
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == sorted(row.doc_id for row in cut)
 
 
+def test_passages_of_short_words_or_with_other_line_breaks_are_cut(spark):
+    short, long, too_short = prose("short", 51, 90), prose("long", 120), prose("too short", 49, 90)
+    rewrapped, copied = long.replace(" w", "\nw"), prose("copied", 120)
+    assert len(short.encode()) < 400 < len(long.encode())
+    untouched = [(1, f"{short} a\n\n{long} b {too_short}"), (2, f" c\t{too_short}  d\n"), (3, None), (None, short)]
+    rows = [(4, f" e\n{short} f  g"), (4, f"h {rewrapped}\ni"), (5, short), (6, f"<{copied}>"), (7, f"[{copied}]")]
+    cut = corpus_pipeline.cut_repeated_text(spark, documents(spark, [*untouched, *rows]), "")
+    assert_keeps(cut, [*untouched, (4, " e\nf  g"), (4, "h i"), (5, ""), (6, "<>"), (7, "[]")])
+
+
 @pytest.mark.parametrize(("rows", "counts"), [(ODD_ROWS, [15, 11, 10, 10]), ([], [0, 0, 0, 0])])
 def test_odd_and_empty_tables(spark, tmp_path, run, rows, counts):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
